@@ -145,5 +145,5 @@ def backfill_documents(
     for days in batched(open_days, days_per_step):
         combine_documents(warehouse, days, inputs)
         progress = local_frame(warehouse.spark, [(run_name, day) for day in days], _PROGRESS_COLUMNS)
-        warehouse.append(BACKFILL_PROGRESS, progress.hint("rebalance"))
+        warehouse.append(BACKFILL_PROGRESS, progress.coalesce(1))
     return open_days

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -22,7 +22,7 @@ from dayfold.functions.keys import cleaned
 from dayfold.operators.profiling import NO_DATE
 from dayfold.session import cut_lineage
 
-_CATEGORY_SLOTS = 512
+_CATEGORY_SLOTS = 256
 
 
 def resale_values(assets: DataFrame, cutoff: date) -> DataFrame:
@@ -77,10 +77,20 @@ def charge_off_risks(leases: DataFrame, cutoff: date) -> DataFrame:
         scored = later.withColumn("risk", F.lit((charged_off + 1) / (trained_on + 2)))
     else:
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        scored = model.transform(later).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        scored = later.withColumn("risk", _probability(model))
     return scored.select(*ASSET_KEY, "contractnumber", (F.col("label") == 1).alias("charged_off"), "risk")
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as an expression.
+
+    Its ``transform`` would ship the training summary, and with it the session, which Spark 4.1 can no
+    longer serialize once any job has observed metrics.
+    """
+    terms = F.zip_with(vector_to_array(F.col("features")), F.lit(model.coefficients.toArray()), lambda x, w: x * w)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)))
+
+
 def _is_set(date_column: str) -> Column:
     return F.col(date_column) > NO_DATE
 

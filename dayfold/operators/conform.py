@@ -12,6 +12,8 @@ from dayfold.functions.sql_text import literal, quoted
 def conform(rows: DataFrame, types: ColumnTypes) -> DataFrame:
     """Give ``rows`` exactly the columns of ``types``, in order. One they lack is its default, or null."""
     present = column_types(rows.schema)
+    if rows.columns == list(types) and present == types:
+        return rows
     return rows.selectExpr(
         *(f"{_converted(name, present.get(name), target)} AS {quoted(name)}" for name, target in types.items())
     )

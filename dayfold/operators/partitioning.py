@@ -12,3 +12,13 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def clustered_by_day(scan: DataFrame) -> DataFrame:
+    """Arrange a scan so that writing it by day gives few, well-sized files.
+
+    Rebalancing splits a large day over tasks by size. It would also merge all days of a small scan into
+    one task that creates their files one by one, so those are dealt out over the cores instead.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, "calc_dt") if scan.rdd.getNumPartitions() <= 2 else scan.hint("rebalance", "calc_dt")

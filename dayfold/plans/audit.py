@@ -86,4 +86,4 @@ def append_checks(warehouse: Warehouse, checks: Sequence[SchemaCheck], now: date
     rows = (row for check in checks for row in check.log_rows())
     numbered = [(log_id, *row) for log_id, row in enumerate(rows, last_log_id(open_audit_log(warehouse)) + 1)]
     runs = local_frame(warehouse.spark, numbered, f"log_id bigint, {_DETAIL_COLUMNS}")
-    warehouse.append(AUDIT_LOG, runs.withColumn("execution_timestamp", clock(now)).hint("rebalance"))
+    warehouse.append(AUDIT_LOG, runs.withColumn("execution_timestamp", clock(now)).coalesce(1))

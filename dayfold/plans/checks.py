@@ -53,7 +53,7 @@ def run_quality_suite(
         }
     )
     results = local_frame(warehouse.spark, checks.collect(), checks.schema)
-    warehouse.append(QUALITY_RESULTS, results.hint("rebalance"), BY_DAY)
+    warehouse.append(QUALITY_RESULTS, results.coalesce(1), BY_DAY)
     return results
 
 

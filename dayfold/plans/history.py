@@ -54,11 +54,11 @@ def store_snapshot(
     """
     history, day = delivery.hist_table, delivery.calc_dt
     snapshot = stamp_date(warehouse.read(delivery.raw_table), day)
-    if delta_keys:
-        previous = snapshot_at(warehouse.read(history), _previous_day(warehouse, history, day, across_gaps))
+    if delta_keys and (previous_day := _previous_day(warehouse, history, day, across_gaps)):
+        previous = snapshot_at(warehouse.read(history), previous_day)
         both = (_like_history(warehouse, history, rows, delta_keys) for rows in (previous, snapshot))
         snapshot = _like_history(warehouse, history, carry_forward(*both, delta_keys, day))
-    return warehouse.replace_days(history, snapshot, [day])
+    return warehouse.overwrite(history, snapshot, BY_DAY, [(day,)])
 
 
 def promote_history(
@@ -105,8 +105,7 @@ def replay_history(
     touched. To repair a history after late rows, pass their earliest date and every later one.
     """
     delivered, replayed = changes.where(F.col("calc_dt").isin(*days)), sorted(days)
-    if days and warehouse.exists(history):
-        start = _previous_day(warehouse, history, min(days), across_gaps)
+    if days and (start := _previous_day(warehouse, history, min(days), across_gaps)):
         previous = snapshot_at(warehouse.read(history), start)
         delivered, replayed = previous.unionByName(delivered, allowMissingColumns=True), [start, *replayed]
     absent = {key: F.lit(None).cast("string") for key in delta_keys if key not in delivered.columns}
@@ -130,12 +129,10 @@ def _like_history(warehouse: Warehouse, history: str, rows: DataFrame, keys: Seq
     return conform(rows, dict.fromkeys(keys, STRING) | warehouse.types(history))
 
 
-def _previous_day(warehouse: Warehouse, history: str, day: date, across_gaps: bool) -> date:
-    """The date of the snapshot that ``day`` builds on."""
-    yesterday = day - ONE_DAY
+def _previous_day(warehouse: Warehouse, history: str, day: date, across_gaps: bool) -> date | None:
+    """The date of the stored snapshot that ``day`` builds on, if there is one."""
     latest = max((stored for stored in warehouse.days(history) if stored < day), default=None)
-    if across_gaps and latest:
+    if latest == day - ONE_DAY or (latest and across_gaps):
         return latest
-    if latest != yesterday:
-        log.warning("%s has no snapshot for %s, so %s holds only its own delivery.", history, yesterday, day)
-    return yesterday
+    log.warning("%s has no snapshot for %s, so %s holds only its own delivery.", history, day - ONE_DAY, day)
+    return None

@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from dayfold.functions.column_types import parse_columns
 from dayfold.functions.sql_text import clock
-from dayfold.plans.table_changes import merge_into, update_where
+from dayfold.plans.table_changes import update_where
 from dayfold.session import local_frame
 from dayfold.sources.stage import Delivery, is_one_of
 from dayfold.sources.warehouse import BY_DAY, Warehouse
 
 LEDGER = "load_ledger"
 
-_KEY = ("calc_dt", "stage_path", "base_name")
 _ENTRY_COLUMNS = (
     "calc_dt date, stage_path string, file_names string, base_name string, raw_table string, "
     "raw_loaded boolean, hist_table string, hist_loaded boolean, enable_ind string"
@@ -87,12 +86,15 @@ def record(warehouse: Warehouse, entries: Sequence[LedgerEntry], now: datetime |
     An entry replaces the flags and file names of earlier attempts, so a failed reload does not look loaded
     and a repaired file is enabled again.
     """
-    latest = {(entry.delivery, entry.stage_path): entry.as_row() for entry in entries}
-    if latest:
-        open_ledger(warehouse)
-        rows = local_frame(warehouse.spark, latest.values(), _ENTRY_COLUMNS)
-        stamped = rows.withColumns({"last_load_dttm": clock(now), "last_update_dttm": clock(now)})
-        merge_into(warehouse, LEDGER, stamped, _KEY)
+    latest = {f"{e.delivery.calc_dt}/{e.delivery.feed}/{e.stage_path}": e.as_row() for e in entries}
+    if not latest:
+        return
+    days = {entry.delivery.calc_dt for entry in entries}
+    is_replaced = F.concat_ws("/", "calc_dt", "base_name", "stage_path").isin(*latest)
+    kept = open_ledger(warehouse).where(F.col("calc_dt").isin(days) & ~is_replaced)
+    new = local_frame(warehouse.spark, latest.values(), _ENTRY_COLUMNS).coalesce(1)
+    stamped = new.withColumns({"last_load_dttm": clock(now), "last_update_dttm": clock(now)})
+    warehouse.overwrite(LEDGER, kept.unionByName(stamped, allowMissingColumns=True), BY_DAY)
 
 
 def set_history_loaded(

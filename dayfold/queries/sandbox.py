@@ -13,6 +13,7 @@ from dayfold.concurrency import in_parallel
 from dayfold.functions.column_types import parse_columns
 from dayfold.functions.sql_text import quoted
 from dayfold.operators.conform import conform
+from dayfold.operators.partitioning import clustered_by_day
 from dayfold.session import local_frame, shared_folder, unique_name
 from dayfold.sources.archive import restore_stage
 from dayfold.sources.extract import Extract
@@ -94,6 +95,6 @@ class Sandbox:
     def _copy(self, table: str) -> None:
         rows = self.extract.read(table)
         if "calc_dt" in rows.columns:
-            self.warehouse.replace(table, rows.hint("rebalance", "calc_dt"), BY_DAY)
+            self.warehouse.replace(table, clustered_by_day(rows), BY_DAY)
         else:
             self.warehouse.replace(table, rows)

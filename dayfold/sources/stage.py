@@ -87,10 +87,9 @@ def _relative_path(uri: Column) -> Column:
 class StagedFiles:
     """The files that a stage held when it was listed. Files that land later do not join a running load."""
 
-    spark: SparkSession
-    whole_files: DataFrame | None
-    split_files: DataFrame | None
-    small_file_bytes: int
+    listing: DataFrame
+    small_file_lines: DataFrame
+    large_files: DataFrame | None
     selection: Column
 
     def only(self, deliveries: Collection[Delivery]) -> StagedFiles:
@@ -103,8 +102,8 @@ class StagedFiles:
 
     def manifest(self) -> DataFrame:
         """One row per file, zero-byte ones too: ``file_path, file_name, calc_dt, feed, raw_table``."""
-        uris = self.whole_files.inputFiles() if self.whole_files is not None else []
-        paths = local_frame(self.spark, zip(uris), "uri string").select(_relative_path(F.col("uri")).alias("file_path"))
+        uris = local_frame(self.listing.sparkSession, zip(self.listing.inputFiles()), "uri string")
+        paths = uris.select(_relative_path(F.col("uri")).alias("file_path"))
         return (
             with_delivery(paths)
             .where(self.selection)
@@ -119,26 +118,21 @@ class StagedFiles:
 
     def lines(self) -> DataFrame:
         """Every line with its number and its file's columns, as described in :mod:`.delimited`."""
-        if self.whole_files is None:
-            return local_frame(self.spark, [], LINES_SCHEMA)
-        is_small = F.col("file_size") <= self.small_file_bytes
-        lines = _lines_of_small_files(self._selected(self.whole_files).where(is_small))
-        if self.split_files is None:
+        lines = self.small_file_lines.where(self.selection)
+        if self.large_files is None:
             return lines
-        return lines.unionByName(_lines_of_large_files(self._selected(self.split_files).where(~is_small)))
-
-    def _selected(self, text: DataFrame) -> DataFrame:
-        return with_delivery(with_source_file(text)).where(self.selection)
+        return lines.unionByName(_lines_of_large_files(self.large_files.where(self.selection)))
 
 
 def with_source_file(text: DataFrame) -> DataFrame:
-    """Add to rows read from a stage the path, size and split of the file they come from."""
-    return text.select(
+    """Add to rows read from a stage the path, feed, date, size and split of the file they come from."""
+    located = text.select(
         "*",
         _relative_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),
     )
+    return with_delivery(located)
 
 
 def _lines_of_small_files(files: DataFrame) -> DataFrame:
@@ -199,12 +193,13 @@ class Stage:
         """List the day folders from ``first`` to ``last``. A date without a folder has no files."""
         root = without_wildcards(self.folder)
         folders = [f"{root}/{day_folder(day)}" for day in self.dates() if first <= day <= last]
-        whole_files = split_files = None
-        if folders:
-            whole_files = self.spark.read.text(folders, wholetext=True)
-            if not whole_files.where(F.col("_metadata.file_size") > self.small_file_bytes).isEmpty():
-                split_files = self.spark.read.text(folders, lineSep="\n")
-        return StagedFiles(self.spark, whole_files, split_files, self.small_file_bytes, F.col("calc_dt").isNotNull())
+        if not folders:
+            nothing = local_frame(self.spark, [], LINES_SCHEMA)
+            return StagedFiles(nothing, nothing, None, F.lit(True))
+        listing, is_small = self.spark.read.text(folders, wholetext=True), F.col("file_size") <= self.small_file_bytes
+        small_file_lines = _lines_of_small_files(with_source_file(listing).where(is_small))
+        large_files = with_source_file(self.spark.read.text(folders, lineSep="\n")).where(~is_small)
+        return StagedFiles(listing, small_file_lines, None if large_files.isEmpty() else large_files, F.lit(True))
 
 
 def _folder_date(folder: str) -> date | None:
