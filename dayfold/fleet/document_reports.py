@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.fleet.documents import SECTIONS, is_first_page
-from dayfold.fleet.tables import SOURCE_DATE
-from dayfold.functions.amounts import MONEY, count_total, total
+from dayfold.fleet.tables import SOURCE_DATE, invoice_key_of_asset
+from dayfold.functions.amounts import MONEY, array_total, count_total, total
 from dayfold.functions.keys import row_fingerprint
-from dayfold.functions.variants import canonical_text, elements
+from dayfold.functions.variants import content, elements
 from dayfold.operators.changes import change_kind, day_pairs, presence
 from dayfold.operators.documents import Paths, extract, key_census, list_objects, section_objects, unnest
-from dayfold.operators.joins import join_null_safe
+from dayfold.operators.joins import has_complete_key, join_null_safe
+from dayfold.operators.reshape import union_labelled
 from dayfold.operators.snapshots import ONE_DAY
 
 CLIENT_NUMBER = {"clientnumber": ("ASSET_DATA.clientnumber", "string")}
@@ -24,9 +25,8 @@ CLIENT_NUMBER = {"clientnumber": ("ASSET_DATA.clientnumber", "string")}
 _DATE_KEYS = ("calc_dt", SOURCE_DATE)
 
 
-def _page_open_total():
-    amounts = F.col("recv_json").cast(f"array<struct<assetinvoiceopenar:{MONEY}>>")["assetinvoiceopenar"]
-    return F.aggregate(amounts, F.lit(0).cast(MONEY), lambda so_far, amount: (so_far + F.zeroifnull(amount)).cast(MONEY))
+def _page_open_total() -> Column:
+    return array_total(F.col("recv_json").cast(f"array<struct<assetinvoiceopenar:{MONEY}>>")["assetinvoiceopenar"])
 
 
 def document_values(documents: DataFrame, columns: Sequence[str], paths: Paths) -> DataFrame:
@@ -89,10 +89,10 @@ def document_changes(documents: DataFrame, calc_dt: date) -> DataFrame:
     paged, but not to how often a row occurs.
     """
     asset = ["clientnumber", "asset_id"]
-    hashes = F.transform(elements(F.col("recv_json")), lambda row: F.xxhash64(canonical_text(row, _DATE_KEYS)))
+    hashes = F.transform(elements(F.col("recv_json")), lambda row: F.xxhash64(content(row, _DATE_KEYS)))
     two_days = day_pairs(documents.where(F.col("calc_dt").between(calc_dt - ONE_DAY, calc_dt)), [calc_dt])
     texts = two_days.withColumns(
-        {name: canonical_text(F.variant_get("asset_json", f"$.{name}", "variant"), _DATE_KEYS) for name in SECTIONS}
+        {name: content(F.variant_get("asset_json", f"$.{name}", "variant"), _DATE_KEYS) for name in SECTIONS}
     )
     pages = texts.select(
         *extract("asset_json", CLIENT_NUMBER),
@@ -121,3 +121,38 @@ def document_changes(documents: DataFrame, calc_dt: date) -> DataFrame:
         F.when(F.col("before") & F.col("after"), F.col("body_changed")).alias("body_changed"),
         "receivables_changed",
     ).dropna(subset=["change_kind"])
+
+
+def reconcile_receivables(documents: DataFrame, assets: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Account for every invoice row: whether the documents hold it once, several times, or why not at all.
+
+    ``open_total`` is what the invoice history owes under each ``outcome``, and ``documented_total`` what a
+    reader who sums the documents gets. The three tables are counted by asset in one aggregation.
+    """
+    numbers = invoice_key_of_asset(invoices)
+    key = ["calc_dt", *(value.alias(name) for name, value in numbers.items())]
+    stored = documents.select("*", F.col("asset_id").alias("assetnumber"), *extract("asset_json", CLIENT_NUMBER))
+    parts = {
+        "invoice": invoices.select("calc_dt", *numbers, F.col("assetinvoiceopenar").alias("owed")),
+        "asset": assets.select(*key),
+        "page": stored.select(*key, is_first_page().alias("is_document"), _page_open_total().alias("documented")),
+    }
+    per_asset = union_labelled(parts, "part").groupBy("calc_dt", *numbers).agg(
+        F.count_if(F.col("part") == "invoice").alias("invoice_rows"),
+        F.count_if(F.col("part") == "asset").alias("asset_rows"),
+        F.count_if("is_document").alias("documents"),
+        F.sum("owed").alias("owed"),
+        F.sum("documented").alias("documented"),
+    )
+    outcome = (
+        F.when(~has_complete_key(list(numbers)), "NO_KEY")
+        .when(F.col("asset_rows") == 0, "UNKNOWN_ASSET")
+        .when(F.col("documents") == 0, "NOT_FUNDED")
+        .when(F.col("documents") == 1, "ONCE")
+        .otherwise("REPEATED")
+    )
+    return per_asset.where(F.col("invoice_rows") > 0).groupBy("calc_dt", outcome.alias("outcome")).agg(
+        F.sum("invoice_rows").alias("invoice_rows"),
+        total("owed").alias("open_total"),
+        total("documented").alias("documented_total"),
+    )

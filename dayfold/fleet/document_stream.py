@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dayfold.fleet.documents import DOCUMENT_COLUMNS, DocumentInputs, asset_documents
 from dayfold.functions.column_types import parse_columns
-from dayfold.functions.variants import canonical_text
+from dayfold.functions.keys import FINGERPRINT, row_fingerprint
+from dayfold.functions.variants import content
 from dayfold.operators.snapshots import business_dates
 from dayfold.sources.extract import Tables
 from dayfold.sources.warehouse import Warehouse
@@ -34,12 +35,12 @@ def add_documents(tables: Tables, warehouse: Warehouse, table: str, assets: Data
     days = business_dates(assets)
     if set(days) & set(warehouse.days(table)):
         earlier = warehouse.read(table).where(F.col("calc_dt").isin(days) & (F.col("batch_id") < batch_id))
-        known = earlier.select(_digest(F.variant_get("asset_json", "$.ASSET_DATA", "variant"))).distinct()
-        digested = assets.select("*", _digest(F.to_variant_object(F.struct("*"))))
-        assets = digested.join(known, "_digest", "left_anti").drop("_digest")
+        known = _fingerprinted(earlier, F.variant_get("asset_json", "$.ASSET_DATA", "variant")).select(*FINGERPRINT)
+        arrived = _fingerprinted(assets, F.to_variant_object(F.struct("*")))
+        assets = arrived.join(known, list(FINGERPRINT), "left_anti").drop(*FINGERPRINT)
     documents = asset_documents(DocumentInputs.read(tables).on(days)._replace(assets=assets))
     warehouse.overwrite(table, documents.withColumn("batch_id", F.lit(batch_id)), _BY_DAY_AND_BATCH)
 
 
-def _digest(asset: Column) -> Column:
-    return F.sha1(canonical_text(asset)).alias("_digest")
+def _fingerprinted(rows: DataFrame, asset: Column) -> DataFrame:
+    return rows.withColumn("_asset", content(asset)).select("*", *row_fingerprint(["_asset"])).drop("_asset")

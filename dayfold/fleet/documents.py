@@ -87,15 +87,15 @@ def asset_documents(inputs: DocumentInputs, now: datetime | None = None, page_si
         .select("a.*", sections(dict(zip(SECTIONS, ("a.asset", "c", "l")))).alias("body"))
     )
     on = {"calc_dt": F.col("calc_dt"), **invoice_key_of_asset(inputs.invoices)}
-    return nest_children(bodies, inputs.invoices, on, page_size).select(
+    return nest_children(bodies, inputs.invoices, on, "receivables", page_size).select(
         "calc_dt",
         F.col("assetnumber").alias("asset_id"),
         "fleetco_id",
         F.lit(False).alias("ineligible_ind"),
         F.to_variant_object("body").alias("asset_json"),
-        F.to_variant_object("children").alias("recv_json"),
-        F.col("child_count").alias("receivables_count"),
-        F.col("page").alias("recv_page"),
+        F.to_variant_object("receivables.rows").alias("recv_json"),
+        F.col("receivables.total").alias("receivables_count"),
+        F.col("receivables.page").alias("recv_page"),
         clock(now).alias("load_timestamp"),
         F.lit(MAPPING_ID).alias("mapping_id"),
     )

@@ -32,7 +32,8 @@ def resale_values(assets: DataFrame, cutoff: date) -> DataFrame:
     the purchase price that a sale recovered. Predictions stay within the shares seen in training.
     """
     price, is_earlier = F.col("vendorinvoiceamount").cast("double"), F.col("solddate") < cutoff
-    sales = assets.where(_is_set("solddate") & _is_set("vehicledeliverydate") & (F.col("grosssaleamount") > 0) & (price > 0))
+    is_dated = _is_set("solddate") & _is_set("vehicledeliverydate")
+    sales = assets.where(is_dated & (F.col("grosssaleamount") > 0) & (price > 0))
     numbers = {
         "age": F.datediff("solddate", "vehicledeliverydate") / 365.25,
         "price": F.log(price),
@@ -106,10 +107,10 @@ def _with_features(
     inputs = {f"_{name}": value.cast("double") for name, value in numbers.items()}
     labels = {f"_{name}": cleaned(name) for name in categories}
     stored = cut_lineage(cases.withColumns(inputs | labels))
-    spreads = stored.where(is_training).agg(*(F.percentile_approx(name, [0.002, 0.5, 0.998]) for name in inputs)).first()
+    percentiles = (F.percentile_approx(name, [0.002, 0.5, 0.998]) for name in inputs)
     tamed = {}
-    for name, percentiles in zip(inputs, spreads):
-        low, median, high = map(F.lit, percentiles or [0.0] * 3)
+    for name, found in zip(inputs, stored.where(is_training).agg(*percentiles).first()):
+        low, median, high = map(F.lit, found or [0.0] * 3)
         tamed[name] = F.greatest(low, F.least(high, F.coalesce(name, median)))
     hasher = FeatureHasher(inputCols=list(labels), outputCol="_categories", numFeatures=_CATEGORY_SLOTS)
     assembler = VectorAssembler(inputCols=[*inputs, "_categories"], outputCol="features")

@@ -10,10 +10,11 @@ from dayfold.functions.amounts import MONEY, total
 from dayfold.operators.dedup import distinct_rows
 from dayfold.operators.joins import has_complete_key
 from dayfold.operators.nesting import collect_in_order
-from dayfold.operators.ordering import top_rows
+from dayfold.operators.ordering import number_rows, top_rows
 from dayfold.session import cut_lineage
 
 _ASSET_DAY = ["calc_dt", *ASSET_KEY]
+_STATEMENT_LINE = ["invoiceduedate", "invoicenumber", "assetinvoiceopenar"]
 
 # The past-due bands, as conditions on the days since the due date.
 _BANDS = {
@@ -71,8 +72,8 @@ def client_concentration(leases: DataFrame, assets: DataFrame, lookup: DataFrame
     )
     pools = per_client.groupBy(pool).agg(F.sum("book_value").cast("double").alias("pool_value"))
     largest = top_rows(per_client, [F.desc("book_value"), "clientnumber"], top, "client_rank", within=pool)
-    share = F.col("book_value") / F.col("pool_value")
-    return largest.join(pools, pool).select(*pool, "client_rank", "clientnumber", "book_value", share.alias("pool_share"))
+    share = (F.col("book_value") / F.col("pool_value")).alias("pool_share")
+    return largest.join(pools, pool).select(*pool, "client_rank", "clientnumber", "book_value", share)
 
 
 def unbalanced_invoices(invoices: DataFrame) -> DataFrame:
@@ -97,9 +98,20 @@ def unbalanced_invoices(invoices: DataFrame) -> DataFrame:
 
 def asset_statements(invoices: DataFrame) -> DataFrame:
     """Each asset's open invoices of a day, oldest due first, as ``receivables`` and as an ``invoice_list``."""
-    shown = ["invoiceduedate", "invoicenumber", "assetinvoiceopenar"]
-    listed = collect_in_order(invoices.where(has_complete_key(ASSET_KEY)), _ASSET_DAY, shown, "receivables")
-    return listed.withColumns(
+    return _statements(invoices.where(has_complete_key(ASSET_KEY)), _ASSET_DAY)
+
+
+def statement_pages(invoices: DataFrame, lines_per_page: int) -> DataFrame:
+    """:func:`asset_statements` cut into numbered pages, which stay small however many invoices an asset has."""
+    lines = invoices.where(has_complete_key(ASSET_KEY)).select(*_ASSET_DAY, *_STATEMENT_LINE)
+    # Equal lines are interchangeable. Telling them apart lets the sort spread many copies over many tasks.
+    order = [*map(F.asc_nulls_last, _STATEMENT_LINE), "copy"]
+    numbered = number_rows(lines.withColumn("copy", F.monotonically_increasing_id()), order, "line", _ASSET_DAY)
+    return _statements(numbered.withColumn("page", F.ceil(F.col("line") / lines_per_page)), [*_ASSET_DAY, "page"])
+
+
+def _statements(lines: DataFrame, keys: list[str]) -> DataFrame:
+    return collect_in_order(lines, keys, _STATEMENT_LINE, "receivables").withColumns(
         {
             "receivables_count": F.array_size("receivables").cast("bigint"),
             "invoice_list": F.array_join(F.col("receivables.invoicenumber").cast("array<string>"), ", "),

@@ -14,7 +14,7 @@ from dayfold.operators.joins import has_complete_key, join_null_safe
 
 def ownership(clients: DataFrame) -> DataFrame:
     """Each client of a snapshot as a ``node``, with the least other known client that it names as ``parent``."""
-    named = clients.select(F.col("clientid").alias("node"), F.col("parentclientid").alias("parent")).dropna(subset=["node"])
+    named = clients.select("clientid", "parentclientid").toDF("node", "parent").dropna(subset=["node"])
     known = named.select(F.col("node").alias("parent"), F.lit(True).alias("is_known")).distinct()
     counts = F.col("is_known") & (F.col("parent") != F.col("node"))
     return (
@@ -37,7 +37,8 @@ def group_exposure(clients: DataFrame, invoices: DataFrame) -> DataFrame:
     numbered = ownership(clients).withColumn("clientnumber", number)
     valued = join_null_safe(numbered, owed.dropna(subset=["clientnumber"]), ["clientnumber"], "left")
     groups = subtree_totals(valued.select("node", "parent", F.zeroifnull(F.col("value")).alias("value")))
-    return groups.withColumn("total", F.col("total").cast(MONEY)).toDF("clientid", "own_open", "member_count", "group_open")
+    named = groups.toDF("clientid", "own_open", "member_count", "group_open")
+    return named.withColumn("group_open", F.col("group_open").cast(MONEY))
 
 
 def asset_lineage(leases: DataFrame) -> DataFrame:

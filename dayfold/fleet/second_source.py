@@ -14,7 +14,7 @@ from dayfold.functions.column_types import STRING, parse_columns
 from dayfold.functions.keys import cleaned
 from dayfold.operators.dedup import latest_rows
 from dayfold.operators.inference import DeliveryProfile, profile_deliveries
-from dayfold.operators.joins import JoinStep, join_chain
+from dayfold.operators.joins import join_table
 from dayfold.operators.matching import best_matches
 from dayfold.operators.nesting import sections
 from dayfold.operators.snapshots import stamp_date
@@ -45,11 +45,9 @@ def build_vehicle_documents(warehouse: Warehouse, stage: Stage, calc_dt: date) -
     values, vehicles, fleets = (
         _snapshot(feed, profiles, lambda sound: files.only(sound).lines(), calc_dt) for feed in _DECLARED_COLUMNS
     )
-    steps = [
-        JoinStep(vehicles, "vehicle", "vehicle.asset_id = asset_values.assetid", "left"),
-        JoinStep(fleets, "fleet", "fleet.fleet_id = asset_values.fleetid", "left"),
-    ]
-    documents = join_chain(values, "asset_values", steps).select(
+    joined = values.alias("asset_values")
+    joined = join_table(joined, vehicles, "vehicle", "vehicle.asset_id = asset_values.assetid", "left")
+    documents = join_table(joined, fleets, "fleet", "fleet.fleet_id = asset_values.fleetid", "left").select(
         "asset_values.calc_dt",
         F.col("asset_values.assetid").alias("asset_id"),
         F.to_variant_object(sections({feed: feed.lower() for feed in _DECLARED_COLUMNS})).alias("vehicle_json"),

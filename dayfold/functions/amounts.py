@@ -13,6 +13,11 @@ def total(amount: Column | str) -> Column:
     return F.zeroifnull(F.sum(amount)).cast(MONEY)
 
 
+def array_total(amounts: Column) -> Column:
+    """Like :func:`total`, over the elements of an array."""
+    return F.aggregate(amounts, F.lit(0).cast(MONEY), lambda so_far, one: (so_far + F.zeroifnull(one)).cast(MONEY))
+
+
 def count_total(count: Column | str) -> Column:
     """The sum of counts, with nulls as 0."""
     return F.zeroifnull(F.sum(count))

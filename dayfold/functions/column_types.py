@@ -112,8 +112,14 @@ class ColumnType:
         """The name to cast to. Text limits belong to tables, not to expressions."""
         return "string" if self.family == TEXT else self.name
 
+    def widened(self, digits: int) -> ColumnType:
+        """A decimal with up to ``digits`` more integer digits. Other types stay as they are."""
+        if self.family != NUMBER or self.is_integer:
+            return self
+        return self.decimal(min(self.integer_digits + self.scale + digits, MAX_PRECISION), self.scale)
+
     def loss_into(self, target: ColumnType) -> str | None:
-        """What a column of this type could lose in ``target``, judging by the two types alone."""
+        """What a column of this type could lose in ``target``, going by the two types alone."""
         if self.family == target.family == NUMBER:
             if self.integer_digits > target.integer_digits:
                 return "integer digits"

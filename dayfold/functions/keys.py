@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from dayfold.functions.sql_text import quoted
 
+FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
+
 _DIGITS = r"^[0-9]+\z"
 
 
@@ -37,7 +39,8 @@ def row_fingerprint(columns: Sequence[str]) -> list[Column]:
     """Two bigints that stand for the values of ``columns``, so that a shuffle need not carry wide rows.
 
     With 128 bits, the chance of any collision among a trillion rows is below one in 10^14. Spark's hash
-    skips nulls, so their positions are hashed too.
+    skips nulls, so their positions are hashed too. The struct keeps the generated methods small enough for
+    the JVM to compile.
     """
     values = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in columns)
-    return [F.expr(f"xxhash64({seed}, {values})").alias(f"_fingerprint_{seed}") for seed in (1, 2)]
+    return [F.expr(f"xxhash64({seed}, struct({values}))").alias(name) for seed, name in enumerate(FINGERPRINT)]

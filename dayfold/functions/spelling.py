@@ -8,7 +8,7 @@ Spark's casts forgive too much for a load that must be exact: they trim spaces a
 * date: an existing ``YYYY-MM-DD``
 * timestamp: an existing ``YYYY-MM-DD HH:MM:SS`` with up to six decimals
 
-Numbers are measured on their text, so that values of any length are judged exactly.
+Numbers are measured on their text, so that values of any length are checked exactly.
 """
 
 from __future__ import annotations
@@ -30,41 +30,50 @@ TRUNCATED = "truncated"
 
 
 def spelled_family(text: Column) -> Column:
-    """The type family that ``text`` spells; null for null."""
-    is_moment = text.rlike(_DATE_OR_TIMESTAMP) & text.try_cast("timestamp_ntz").isNotNull()
+    """The type family that ``text`` spells; null for null.
+
+    This runs on every delivered value, so byte comparisons first pick the one pattern that could match.
+    """
+    size = F.octet_length(text)
+    moment = F.when(
+        text.rlike(_DATE_OR_TIMESTAMP) & text.try_cast("timestamp_ntz").isNotNull(),
+        F.when(size == 10, DATE).otherwise(TIMESTAMP),
+    )
     return (
-        F.when(text.rlike(_NUMBER), NUMBER)
-        .when(is_moment, F.when(F.octet_length(text) == 10, DATE).otherwise(TIMESTAMP))
-        .when(text.rlike(_BOOLEAN), BOOLEAN)
+        F.when(~text.between("-", ":"), F.when(size.isin(4, 5) & text.rlike(_BOOLEAN), BOOLEAN).otherwise(TEXT))
+        .when((size >= 10) & (F.substring(text, 5, 1) == "-"), moment.otherwise(TEXT))
+        .when(text.rlike(_NUMBER), NUMBER)
         .when(text.isNotNull(), TEXT)
     )
 
 
-def _magnitude(number: Column) -> Column:
-    return F.ltrim(number, F.lit("-0"))
+def _whole_part(number: Column) -> Column:
+    return F.substring_index(number, ".", 1)
 
 
 def integer_digits(number: Column) -> Column:
     """Digits before the decimal point, leading zeros aside."""
-    return F.octet_length(F.substring_index(_magnitude(number), ".", 1))
+    return (
+        F.when(number >= "1", F.octet_length(_whole_part(number)))
+        .when(number.startswith("0."), 0)
+        .otherwise(F.octet_length(F.ltrim(_whole_part(number), F.lit("-0"))))
+    )
 
 
 def decimals(number: Column) -> Column:
     """Digits written after the decimal point."""
-    point = F.instr(number, ".")
-    return F.when(point > 0, F.octet_length(number) - point).otherwise(0)
+    return F.greatest(F.octet_length(number) - F.octet_length(_whole_part(number)) - 1, F.lit(0))
 
 
 def is_zero_padded(number: Column) -> Column:
     """Whether a number is written like ``007``, which marks it as an identifier."""
-    return (number.startswith("0") | number.startswith("-0")) & number.rlike("^-?0[0-9]")
+    return number.between("00", "0:") | number.between("-00", "-0:")
 
 
 def carry_scale(number: Column) -> Column:
     """The least scale at which rounding adds no integer digit: 2 for ``99.95``, 0 for ``98.95``."""
-    magnitude = _magnitude(number)
-    may_carry = magnitude.startswith("9") | magnitude.startswith(".")
-    return F.when(may_carry, F.length(F.regexp_extract(magnitude, r"^9*\.(9*[5-8]?)", 1))).otherwise(0)
+    cannot_carry = number.between("1", "9") | number.startswith("0.0")
+    return F.when(cannot_carry, 0).otherwise(F.octet_length(F.regexp_extract(number, r"^-?0*9*\.(9*[5-8]?)", 1)))
 
 
 def limits(target: ColumnType) -> dict:
@@ -72,40 +81,26 @@ def limits(target: ColumnType) -> dict:
     return {name: getattr(target, name) for name in ("family", "integer_digits", "scale", "length")}
 
 
-def limits_column(target: ColumnType) -> Column:
-    """A type's limits as a constant column of :data:`LIMITS_TYPE`."""
-    return F.struct(*map(F.lit, limits(target).values())).cast(LIMITS_TYPE)
-
-
-def conversion_problem(text: Column, target: Column) -> Column:
-    """What goes wrong when ``text`` is loaded into a type with the limits in ``target``; null if nothing.
+def conversion_problem(text: Column, spelled: Column, target: Column) -> Column:
+    """What goes wrong when ``text`` of the ``spelled`` family is loaded into the limits in ``target``.
 
     ``unreadable`` and ``overflowing`` values do not fit. ``truncated`` ones fit but lose decimals or their
-    time of day.
+    time of day. For all others, and for null, the result is null.
     """
-    spelled, family, scale = spelled_family(text), target["family"], target["scale"]
+    family, scale, room = target["family"], target["scale"], target["integer_digits"]
     digits_needed = integer_digits(text) + (scale < carry_scale(text)).cast("int")
-    as_number = (
-        F.when(~text.rlike(_NUMBER), UNREADABLE)
-        .when(digits_needed > target["integer_digits"], OVERFLOWING)
-        .when(decimals(F.rtrim(text, F.lit("0"))) > scale, TRUNCATED)
-    )
-    as_moment = F.when(~spelled.isin(DATE, TIMESTAMP), UNREADABLE).when(
-        (family == DATE) & text.rlike(" .*[1-9]"), TRUNCATED
+    as_number = F.when((F.octet_length(text) > room) & (digits_needed > room), OVERFLOWING).when(
+        (decimals(text) > scale) & (decimals(F.rtrim(text, F.lit("0"))) > scale), TRUNCATED
     )
+    takes_moments = family.isin(DATE, TIMESTAMP, ZONED_TIMESTAMP)
     return (
         F.when(family == TEXT, F.when(F.length(text) > target["length"], OVERFLOWING))
-        .when(family == NUMBER, as_number)
-        .when(family.isin(DATE, TIMESTAMP, ZONED_TIMESTAMP), as_moment)
-        .when(spelled != family, UNREADABLE)
+        .when((family == NUMBER) & (spelled == NUMBER), as_number)
+        .when((family == DATE) & (spelled == TIMESTAMP) & text.rlike(" .*[1-9]"), TRUNCATED)
+        .when((spelled != family) & ~(takes_moments & spelled.isin(DATE, TIMESTAMP)), UNREADABLE)
     )
 
 
-def misfits(text: Column, target: Column) -> Column:
-    """Whether ``text`` cannot be loaded into a type with the limits in ``target``. Null fits any type."""
-    return F.coalesce(conversion_problem(text, target) != TRUNCATED, F.lit(False))
-
-
 def read_as(value: str, target: ColumnType) -> str:
     """SQL that converts the fitting ``value``, itself SQL. Numbers are rounded half away from zero."""
     if target.is_integer:

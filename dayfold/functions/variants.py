@@ -30,13 +30,8 @@ def elements(value: Column) -> Column:
 
 
 def fields(value: Column) -> Column:
-    """An object variant as a map, null-valued keys included; null for any other variant."""
-    return value.try_cast("map<string,variant>")
-
-
-def is_filled(value: Column) -> Column:
-    """Whether a variant is neither absent nor a JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    """An object variant as a map of its values as text, null-valued keys included; null for other variants."""
+    return value.try_cast("map<string,string>")
 
 
 def json_field(value: Column, name: str, kind: ColumnType) -> Column:
@@ -54,6 +49,6 @@ def json_field(value: Column, name: str, kind: ColumnType) -> Column:
     return F.when(written.rlike(_NUMBER_KINDS) & keeps_value, converted)
 
 
-def canonical_text(value: Column, ignore: Collection[str] = ()) -> Column:
-    """An object as JSON text that is equal for equal content, without nulls and the ignored keys."""
-    return F.to_json(F.map_filter(fields(value), lambda key, field: ~key.isin(*ignore) & is_filled(field)))
+def content(value: Column, ignore: Collection[str] = ()) -> Column:
+    """An object's entries in key order, to compare or hash, without the null-valued and the ignored keys."""
+    return F.map_entries(F.map_filter(fields(value), lambda key, text: text.isNotNull() & ~key.isin(*ignore)))

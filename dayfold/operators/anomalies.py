@@ -1,7 +1,7 @@
 """Learning how a history's rows change from day to day, and scoring changes by how unusual they are.
 
 Two things can make a change unusual: which columns change together, and how far a number moves. The first
-is judged by how often that combination was seen. The second is judged on a logarithmic scale against the
+is rated by how often that combination was seen. The second is measured on a logarithmic scale against the
 column's median and quartiles, which bad rows in the training days hardly shift.
 """
 
@@ -40,7 +40,7 @@ def row_changes(history: DataFrame, keys: Sequence[str], ignore: Sequence[str] =
     ``moves`` lists each changed ``column_name`` with its ``move``, which is null unless both values are
     numbers. Of several rows of a key on one day, the greatest stands for it.
     """
-    types = {name: kind for name, kind in column_types(history.schema).items() if name not in ("calc_dt", *keys, *ignore)}
+    types = column_types(history.drop("calc_dt", *keys, *ignore).schema)
     row, is_current = F.struct(*map(column, types)), F.col("is_current")
     paired = day_pairs(history, comparable_dates(history)).groupBy("calc_dt", *keys).agg(
         F.max(F.when(~is_current, row)).alias("old"), F.max(F.when(is_current, row)).alias("new")
@@ -50,7 +50,8 @@ def row_changes(history: DataFrame, keys: Sequence[str], ignore: Sequence[str] =
         old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
         move = f"double({new}) - double({old})" if kind.family == NUMBER else "double(NULL)"
         moves.append(f"if({old} <=> {new}, NULL, struct({literal(name)} AS column_name, {move} AS move))")
-    changed = paired.where("old != new").selectExpr("calc_dt", *keys, f"array_compact(array({', '.join(moves)})) AS moves")
+    listed = f"array_compact(array({', '.join(moves)})) AS moves"
+    changed = paired.where("old != new").selectExpr("calc_dt", *keys, listed)
     return changed.withColumn("changed_columns", F.concat_ws(",", F.sort_array("moves.column_name")))
 
 

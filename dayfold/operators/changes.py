@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dayfold.functions.amounts import total
 from dayfold.functions.keys import row_fingerprint
 from dayfold.operators.dedup import distinct_rows
-from dayfold.operators.joins import BROADCAST_ROWS, join_null_safe
+from dayfold.operators.joins import broadcast_counted, join_null_safe
 from dayfold.operators.reshape import as_cells
 from dayfold.operators.snapshots import ONE_DAY, business_dates
 from dayfold.session import cut_lineage_and_count
@@ -64,7 +64,7 @@ def snapshot_diff(history: DataFrame, keys: Sequence[str], ignore: Sequence[str]
     differing, count = cut_lineage_and_count(classed.dropna(subset=["change_kind"]))
 
     is_changed = F.col("change_kind") == "CHANGED"
-    changed_keys = (F.broadcast(differing) if count <= BROADCAST_ROWS else differing).where(is_changed)
+    changed_keys = broadcast_counted(differing, count).where(is_changed)
     changed_rows = join_null_safe(day_pairs(history, dates), changed_keys, entity, "left_semi")
     changed_columns = (
         as_cells(changed_rows, [*entity, "is_current"], values)

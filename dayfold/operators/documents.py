@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayfold.functions.variants import elements, fields, is_filled
+from dayfold.functions.variants import elements, fields
 
 Paths = Mapping[str, tuple[str, str]]
 
@@ -30,17 +30,18 @@ def unnest(documents: DataFrame, keep: Sequence[Column | str], children: str, to
 
 def section_objects(documents: DataFrame, name: str) -> DataFrame:
     """The sections of an object column, as rows of ``section_name`` and ``content``."""
-    return documents.select(F.explode(fields(F.col(name))).alias("section_name", "content"))
+    return documents.select(F.explode(F.col(name).cast("map<string,variant>")).alias("section_name", "content"))
 
 
 def list_objects(documents: DataFrame, name: str) -> DataFrame:
     """The elements of an array column, shaped like :func:`section_objects` and named after the column."""
-    return documents.select(F.lit(name.upper()).alias("section_name"), F.explode(elements(F.col(name))).alias("content"))
+    listed = F.explode(elements(F.col(name)))
+    return documents.select(F.lit(name.upper()).alias("section_name"), listed.alias("content"))
 
 
 def key_census(objects: DataFrame) -> DataFrame:
     """For each section and key, how many objects have the key and in how many its value is not null."""
     entries = objects.select("section_name", F.explode(fields(F.col("content"))).alias("key_name", "value"))
     return entries.groupBy("section_name", "key_name").agg(
-        F.count("*").alias("object_count"), F.count_if(is_filled(F.col("value"))).alias("filled_count")
+        F.count("*").alias("object_count"), F.count("value").alias("filled_count")
     )

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions import spelling
-from dayfold.functions.column_types import NUMBER, OTHER, STRING, ColumnType, ColumnTypes, column_types
+from dayfold.functions.column_types import NUMBER, OTHER, STRING, TEXT, ColumnType, ColumnTypes, column_types
 from dayfold.functions.sql_text import column
+from dayfold.operators.reshape import keep_where
 from dayfold.session import local_frame
 from dayfold.sources.delimited import cells
 
@@ -37,7 +38,7 @@ class Finding(NamedTuple):
 def compare_columns(
     source: ColumnTypes, target: ColumnTypes, find_misfits: Callable[[ColumnTypes], Collection[str]]
 ) -> list[Finding]:
-    """Judge every source column against the target. Columns that only the target has are no concern.
+    """Check every source column against the target. Columns that only the target has are no concern.
 
     The types decide where they can. ``find_misfits`` is asked about the values of the remaining columns.
     """
@@ -61,8 +62,8 @@ def misfit_columns(rows: DataFrame, targets: ColumnTypes) -> list[str]:
     doubtful = [name for name, target in targets.items() if not _always_fits(types[name], target)]
     if not doubtful:
         return []
-    counts = rows.agg(*(F.count_if(_value_misfits(name, types[name], targets[name])) for name in doubtful)).first()
-    return [name for name, count in zip(doubtful, counts) if count]
+    tests = (F.bool_or(_value_misfits(name, types[name], targets[name])) for name in doubtful)
+    return [name for name, has_misfit in zip(doubtful, rows.agg(*tests).first()) if has_misfit]
 
 
 def _always_fits(source: ColumnType, target: ColumnType) -> bool:
@@ -81,7 +82,9 @@ def _value_misfits(name: str, source: ColumnType, target: ColumnType) -> Column:
     if OTHER in (source.family, target.family) and target.length is None:
         readable_as = f"decimal({target.integer_digits},0)" if target.is_integer else target.cast_name
         return value.isNotNull() & value.cast("string").try_cast(readable_as).isNull()
-    return spelling.misfits(value.cast("string"), spelling.limits_column(target))
+    text, limits = value.cast("string"), F.struct(*map(F.lit, spelling.limits(target).values()))
+    problem = spelling.conversion_problem(text, spelling.spelled_family(text), limits.cast(spelling.LIMITS_TYPE))
+    return problem != spelling.TRUNCATED
 
 
 def feed_targets(spark: SparkSession, types: Mapping[str, ColumnTypes]) -> DataFrame:
@@ -90,10 +93,16 @@ def feed_targets(spark: SparkSession, types: Mapping[str, ColumnTypes]) -> DataF
     return local_frame(spark, rows, f"feed string, column_name string, target {spelling.LIMITS_TYPE}")
 
 
-def _cells_with_target(lines: DataFrame, targets: DataFrame, how: str) -> DataFrame:
+def _cells_with_problem(lines: DataFrame, targets: DataFrame, how: str) -> DataFrame:
     """``targets`` is a list of configured columns and does not grow with the data, so it is broadcast."""
     keys = [name for name in ("feed", "calc_dt", "column_name") if name in targets.columns]
-    return cells(lines).join(F.broadcast(targets.select(*keys, "target")), keys, how)
+    value, target = F.col("value"), F.col("target")
+    return (
+        cells(lines)
+        .join(F.broadcast(targets.select(*keys, "target")), keys, how)
+        .withColumn("spelled", F.when(target["family"] != TEXT, spelling.spelled_family(value)))
+        .withColumn("problem", spelling.conversion_problem(value, F.col("spelled"), target))
+    )
 
 
 def conversion_problems(lines: DataFrame, targets: DataFrame) -> DataFrame:
@@ -101,11 +110,9 @@ def conversion_problems(lines: DataFrame, targets: DataFrame) -> DataFrame:
 
     ``targets`` is shaped like :func:`feed_targets`, optionally with a ``calc_dt``.
     """
-    problem = spelling.conversion_problem(F.col("value"), F.col("target"))
     kinds = (spelling.UNREADABLE, spelling.OVERFLOWING, spelling.TRUNCATED)
     return (
-        _cells_with_target(lines, targets, "inner")
-        .withColumn("problem", problem)
+        _cells_with_problem(lines, targets, "inner")
         .groupBy("feed", "calc_dt", "column_name")
         .agg(F.count("value").alias("non_null"), *(F.count_if(F.col("problem") == kind).alias(kind) for kind in kinds))
     )
@@ -114,10 +121,9 @@ def conversion_problems(lines: DataFrame, targets: DataFrame) -> DataFrame:
 def rejected_fields(lines: DataFrame, targets: DataFrame) -> DataFrame:
     """What a sender must repair: each ``RAGGED`` record once, and each ``MISFIT`` field of the others."""
     ragged = F.col("ragged")
-    misfit = F.col("target").isNotNull() & spelling.misfits(F.col("value"), F.col("target"))
+    is_rejected = F.when(ragged, F.col("position") == 0).otherwise(F.col("problem") != spelling.TRUNCATED)
     return (
-        _cells_with_target(lines, targets, "left")
-        .where(F.when(ragged, F.col("position") == 0).otherwise(misfit))
+        keep_where(_cells_with_problem(lines, targets, "left"), is_rejected)
         .select(
             "file_path",
             "line_no",
@@ -136,7 +142,9 @@ def column_timeline(headers: DataFrame) -> DataFrame:
     names = headers.select("feed", "calc_dt", F.explode("columns").alias("name"))
     deliveries = names.groupBy("feed", "calc_dt").agg(F.collect_set("name").alias("now"))
     by_date = Window.partitionBy("feed").orderBy("calc_dt")
-    paired = deliveries.withColumns({"previous_dt": F.lag("calc_dt").over(by_date), "before": F.lag("now").over(by_date)})
+    paired = deliveries.withColumns(
+        {"previous_dt": F.lag("calc_dt").over(by_date), "before": F.lag("now").over(by_date)}
+    )
     differing = F.coalesce(F.concat(F.array_except("now", "before"), F.array_except("before", "now")), "now")
     kind = (
         F.when(F.col("before").isNull(), "INITIAL")

@@ -26,7 +26,7 @@ from dayfold.functions.column_types import (
     ColumnType,
     ColumnTypes,
 )
-from dayfold.sources.delimited import cells
+from dayfold.sources.delimited import cells, is_header
 from dayfold.sources.stage import Delivery
 
 # A number's integer digits and carry scale are packed into one bigint, so that a plain maximum finds the
@@ -37,7 +37,8 @@ _CARRY_BITS = 32
 def profile_columns(lines: DataFrame) -> DataFrame:
     """One row per delivery and column, with its ``column_order``, narrowest ``data_type`` and measurements.
 
-    Columns are ordered by first appearance, taking files by path. Ragged records are only counted.
+    Columns are ordered by first appearance, taking files by path, so only header cells keep their
+    origin. Ragged records are counted and otherwise ignored.
     """
     value, family = F.col("value"), F.col("family")
     width = F.shiftleft(spelling.integer_digits(value).cast("bigint"), _CARRY_BITS) + spelling.carry_scale(value)
@@ -55,20 +56,22 @@ def profile_columns(lines: DataFrame) -> DataFrame:
         "decimals": F.when(family == NUMBER, spelling.decimals(value)),
         "longest": F.length(value),
     }
-    per_file = (
+    origin = {"file_path": "", "position": 0}
+    per_origin = (
         cells(lines)
+        .withColumns({name: F.when(is_header(), F.col(name)).otherwise(none) for name, none in origin.items()})
         .withColumn("family", spelling.spelled_family(value))
-        .groupBy("feed", "calc_dt", "file_path", "position", "column_name")
+        .groupBy("feed", "calc_dt", "column_name", *origin)
         .agg(
             *(F.count_if(test).alias(name) for name, test in counts.items()),
             *(F.max(size).alias(name) for name, size in maxima.items()),
         )
     )
     per_column = (
-        per_file.where(F.col("column_name").isNotNull())
+        per_origin.where(F.col("column_name").isNotNull())
         .groupBy("feed", "calc_dt", "column_name")
         .agg(
-            F.min(F.struct("file_path", "position")).alias("first_seen"),
+            F.min(F.when(F.col("file_path") != "", F.struct(*origin))).alias("first_seen"),
             *(F.sum(name).alias(name) for name in counts),
             *(F.max(name).alias(name) for name in maxima),
         )

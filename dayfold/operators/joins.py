@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +23,14 @@ def has_complete_key(keys: Sequence[str]) -> Column:
     return all_of(column(key).isNotNull() for key in keys)
 
 
+def broadcast_counted(rows: DataFrame, count: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast narrow ``rows`` if their ``count`` is at most ``max_rows``. Beyond it, a join shuffles them."""
+    return F.broadcast(rows) if count <= max_rows else rows
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute and count narrow ``rows``. Up to ``max_rows`` they are broadcast; beyond, a join shuffles them."""
-    stored, count = cut_lineage_and_count(rows)
-    return F.broadcast(stored) if count <= max_rows else stored
+    """Compute and count ``rows`` for :func:`broadcast_counted`."""
+    return broadcast_counted(*cut_lineage_and_count(rows), max_rows)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -73,18 +76,14 @@ def effective_lookup(
     return facts.join(periods, in_force).drop("_code", "_start", "_end")
 
 
-class JoinStep(NamedTuple):
-    """One join of a chain: the right side, its alias, a SQL condition and Spark's name for the join type."""
-
-    rows: DataFrame
-    alias: str
-    condition: str
-    how: str = "inner"
+def join_table(joined: DataFrame, rows: DataFrame, alias: str, condition: str, how: str = "inner") -> DataFrame:
+    """One step of a chain of joins, whose SQL ``condition`` may use the aliases of all tables so far.
 
-
-def join_chain(source: DataFrame, alias: str, steps: Iterable[JoinStep]) -> DataFrame:
-    """Apply joins in order. Each condition may use the aliases of all tables joined so far."""
-    joined = source.alias(alias)
-    for step in steps:
-        joined = joined.join(step.rows.alias(step.alias), F.expr(step.condition), step.how)
-    return joined
+    Spark can neither broadcast a full outer join nor split it on a hot key, such as null. So it is done as
+    a left join plus the right side's unmatched rows, both of which it can.
+    """
+    right, on = rows.alias(alias), F.expr(condition)
+    if how.replace("_", "") not in ("full", "outer", "fullouter"):
+        return joined.join(right, on, how)
+    unmatched = right.join(joined, on, "left_anti").selectExpr(*["NULL"] * len(joined.columns), "*")
+    return joined.join(right, on, "left").union(unmatched)

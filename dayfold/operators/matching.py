@@ -13,12 +13,12 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayfold.functions.keys import row_fingerprint
+from dayfold.functions.keys import FINGERPRINT, row_fingerprint
 from dayfold.operators.joins import join_null_safe
 from dayfold.session import cut_lineage
 
 # Words that state a company's legal form, not its identity.
-LEGAL_FORMS = ("AG", "AND", "CO", "COMPANY", "CORP", "CORPORATION", "GMBH", "GROUP", "INC", "LIMITED", "LLC", "LTD", "PLC")
+LEGAL_FORMS = "AG|AND|CO|COMPANY|CORP|CORPORATION|GMBH|GROUP|INC|LIMITED|LLC|LTD|PLC"
 
 # From the strongest evidence to the weakest.
 MATCH_RULES = ("SAME_NAME", "SAME_CORE_NAME", "ONE_TYPO", "ONE_TYPO_IN_CORE_NAME")
@@ -37,69 +37,82 @@ def whole_name(name: Column) -> Column:
 def core_name(name: Column) -> Column:
     """The name without remarks in parentheses and without its closing legal forms."""
     words = _words(F.regexp_replace(name, r"\([^()]*\)", " "))
-    return F.regexp_replace(words, rf"(?: (?:{'|'.join(LEGAL_FORMS)})\b)++\z| ", "")
+    return F.regexp_replace(words, rf"(?: (?:{LEGAL_FORMS})\b)++\z| ", "")
 
 
 def _words(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.translate(F.upper(name), _ACCENTED, _UNACCENTED), r"[^\p{L}\p{N}]+", " "))
 
 
-def best_matches(rows: DataFrame, name: str, candidates: DataFrame, candidate_id: str, candidate_name: str) -> DataFrame:
+def best_matches(
+    rows: DataFrame, name: str, candidates: DataFrame, candidate_id: str, candidate_name: str
+) -> DataFrame:
     """Add to each row the best candidate for its name, or nulls.
 
     Beside the candidate's id and name stand the ``match_rule``, the ``similarity`` of the whole names from
     0 to 1, and ``tied_candidates``, how many candidates match as well; of those the least id is shown.
     """
     rows = cut_lineage(rows)
-    offers = _lookup_keys(candidates.select(candidate_id, candidate_name).dropna().distinct(), candidate_name, False)
-    key = [column for column in offers.columns if column.startswith("_fingerprint")]
-    best_offers = offers.groupBy(key).agg(
-        F.min(F.struct(candidate_id, candidate_name)).alias("match"), F.count("*").alias("tied")
-    )
-    found = join_null_safe(_lookup_keys(rows.select(name).distinct(), name, True), best_offers, key)
-    per_rule = found.groupBy(name, "rule").agg(F.min("match").alias("match"), F.sum("tied").alias("tied"))
+    fewest = (F.min("match").alias("match"), F.sum("tied").alias("tied"))
+    named = candidates.select(candidate_id, candidate_name).dropna().distinct()
+    namesakes = named.groupBy(candidate_name).agg(F.min(F.struct("*")).alias("match"), F.count("*").alias("tied"))
+    offers = _lookup_keys(namesakes, candidate_name, seeking=False).groupBy(*FINGERPRINT).agg(*fewest)
+    found = join_null_safe(_lookup_keys(rows.select(name).distinct(), name, seeking=True), offers, FINGERPRINT)
+    per_rule = found.groupBy(name, "rule").agg(*fewest)
     best = per_rule.groupBy(name).agg(F.min(F.struct("rule", "match", "tied")).alias("best"))
+
     own, other = whole_name(F.col(name)), whole_name(F.col("best.match")[candidate_name])
+    distance = F.try_divide(F.levenshtein(own, other), F.greatest(F.length(own), F.length(other)))
     return join_null_safe(rows, best, [name], "left").select(
         *rows.columns,
         "best.match.*",
         F.get(F.lit(list(MATCH_RULES)), F.col("best.rule")).alias("match_rule"),
-        (1 - F.try_divide(F.levenshtein(own, other), F.greatest(F.length(own), F.length(other)))).alias("similarity"),
+        (1 - distance).alias("similarity"),
         F.col("best.tied").alias("tied_candidates"),
     )
 
 
-def _lookup_keys(rows: DataFrame, name: str, seeking: bool) -> DataFrame:
-    """The keys under which a name is offered, or with ``seeking`` those under which its matches are offered.
+def _lookup_keys(names: DataFrame, name: str, seeking: bool) -> DataFrame:
+    """One row per name and lookup key, with the ``rule`` that the key stands for.
+
+    A name yields about a hundred keys, so the names get a fixed number of partitions that adaptive
+    execution will not merge on seeing how small they are.
+    """
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both_forms = F.posexplode(F.array(whole_name(F.col(name)), core_name(F.col(name)))).alias("form", "text")
+    keyed = (
+        names.repartition(partitions, F.xxhash64(name))
+        .select("*", both_forms)
+        .where(F.col("text") != "")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .select("*", F.inline(_keys_at(F.col("text"), F.col("place"), seeking)))
+        .where(F.col("key").isNotNull())
+    )
+    rule = 2 * F.col("typos") + F.col("form")
+    return keyed.select(*names.columns, rule.alias("rule"), *row_fingerprint(["form", "key"]))
+
+
+def _keys_at(text: Column, place: Column, seeking: bool) -> Column:
+    """The keys that concern one letter of a name, or the name as a whole at place 0.
 
     A name is offered as it is, less each of its letters, and with a gap in place of each letter. It seeks
     an equal name, a longer one that is offered as this name, and its own variants with a letter dropped,
     swapped with the next or replaced by a gap. A match therefore meets under exactly one key of its rule.
     """
-    forms = rows.select("*", F.posexplode(F.array(whole_name(F.col(name)), core_name(F.col(name)))).alias("form", "text"))
-    text, place = F.col("text"), F.col("place")
-    size = F.length(text)
-    places = forms.where(size > 0).withColumn("place", F.explode(F.sequence(F.lit(0), size)))
-
-    head, letter, following = F.left(text, place - 1), F.substr(text, place, F.lit(1)), F.substr(text, place + 1, F.lit(1))
-    dropped = F.concat(head, F.substr(text, place + 1))
-    gapped = F.concat(head, F.lit("?"), F.substr(text, place + 1))
+    size, head, tail = F.length(text), F.left(text, place - 1), F.substr(text, place + 1)
+    letter, following = F.substr(text, place, F.lit(1)), F.left(tail, F.lit(1))
+    dropped, gapped = F.concat(head, tail), F.concat(head, F.lit("?"), tail)
     swapped = F.concat(head, following, letter, F.substr(text, place + 2))
-    long_enough = size >= MIN_TYPO_LENGTH
-    ends_run = (place > 0) & (letter != following)
+    long_enough, ends_run = size >= MIN_TYPO_LENGTH, (place > 0) & (letter != following)
     droppable = ends_run & (size > MIN_TYPO_LENGTH)
 
-    variants = [(place == 0, text, 0), ((place > 0) & long_enough, gapped, 1)]
+    keys = [(place == 0, text, 0), ((place > 0) & long_enough, gapped, 1)]
     if seeking:
-        variants += [
-            ((place == 0) & long_enough, F.concat(F.lit("-"), text), 1),
-            (droppable, dropped, 1),
-            (ends_run & long_enough & (place < size), swapped, 1),
-        ]
+        keys.append(((place == 0) & long_enough, F.concat(F.lit("-"), text), 1))
+        keys.append((droppable, dropped, 1))
+        keys.append((ends_run & long_enough & (place < size), swapped, 1))
     else:
-        variants.append((droppable, F.concat(F.lit("-"), dropped), 1))
-    listed = F.array(
-        *(F.struct(F.when(applies, key).alias("key"), F.lit(typos).alias("typos")) for applies, key, typos in variants)
+        keys.append((droppable, F.concat(F.lit("-"), dropped), 1))
+    return F.array(
+        *(F.struct(F.when(applies, key).alias("key"), F.lit(typos).alias("typos")) for applies, key, typos in keys)
     )
-    keyed = places.select("*", F.inline(listed)).where(F.col("key").isNotNull())
-    return keyed.select(*rows.columns, (2 * F.col("typos") + F.col("form")).alias("rule"), *row_fingerprint(["form", "key"]))

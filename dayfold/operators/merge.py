@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.sql_text import column
+from dayfold.operators.joins import has_complete_key, join_null_safe, missing_keys
 
 
 def updated(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -20,12 +21,14 @@ def updated(rows: DataFrame, condition: Column, assignments: Mapping[str, Column
 def upserted(target: DataFrame, source: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
     """Give matched target rows the ``update`` columns of the source, nulls too, and add the other source rows.
 
-    Null keys never match. The source must hold each key once. A left join and an anti join stand in for
-    one full outer join, which Spark could neither broadcast nor split on a hot key.
+    Null keys never match, and a key that the source repeats fails the job. A left join and an anti join
+    stand in for one full outer join, which Spark could neither broadcast nor split on a hot key.
     """
-    keys = list(keys)
-    changes = source.select(*map(column, keys), F.struct(*map(column, update)).alias("_new"))
-    new = F.col("_new")
-    known = updated(target.join(changes, keys, "left"), new.isNotNull(), {name: new[name] for name in update})
-    unknown = source.join(target.select(*map(column, keys)).distinct(), keys, "left_anti")
-    return known.select(*map(column, target.columns)).unionByName(unknown, allowMissingColumns=True)
+    key_columns, new = [column(key) for key in keys], F.col("_new")
+    repeated = F.raise_error("The source of a merge holds a key more than once.")
+    only_change = F.when(F.count("*") == 1, F.first(F.struct(*map(column, update)))).otherwise(repeated)
+    changes = source.where(has_complete_key(keys)).groupBy(key_columns).agg(only_change.alias("_new"))
+    matched = join_null_safe(target, changes, keys, "left")
+    known = updated(matched, new.isNotNull(), {name: new[name] for name in update}).drop("_new")
+    unknown = missing_keys(source, target.where(has_complete_key(keys)), keys)
+    return known.unionByName(unknown, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.sql_text import column, literal, quoted
-from dayfold.operators.joins import BROADCAST_ROWS, has_complete_key, join_null_safe
+from dayfold.operators.joins import broadcast_counted, has_complete_key, join_null_safe
 from dayfold.session import cut_lineage_and_count
 
 # About how many children one row holds at most. A page of ordinary rows is a few megabytes.
@@ -37,8 +37,8 @@ def prefixed_fields(joined: DataFrame, prefixes: Mapping[str, str]) -> str:
 def collect_in_order(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
     """One row per key, whose array ``name`` lists ``fields`` in their ascending order, nulls last.
 
-    The whole list is one value by definition. Where a key's rows may not fit in memory, use the pages of
-    :func:`nest_children` instead.
+    The whole list is one value by definition. Where a key's rows may not fit in memory, make a page number
+    part of the key.
     """
     sortable = ", ".join(f"isnull({quoted(field)}), {quoted(field)}" for field in fields)
     plain = ", ".join(f"item.{quoted(field)} AS {quoted(field)}" for field in fields)
@@ -47,34 +47,37 @@ def collect_in_order(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]
 
 
 def nest_children(
-    parents: DataFrame, children: DataFrame, on: Mapping[str, Column], page_size: int = PAGE_SIZE
+    parents: DataFrame, children: DataFrame, on: Mapping[str, Column], name: str, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Give each parent its child rows, repeats included, as the array ``children``; none give an empty one.
+    """Give each parent its child rows, repeats included, in a struct ``name`` of ``rows, total, page``.
 
     ``on`` maps each key column of the children to the parent expression it must equal. Null keys never
-    match. Children are grouped before they meet the wide parent rows.
+    match, and no children give an empty array. Children are grouped before they meet the wide parent rows.
 
-    A parent normally stays one row, with ``page`` 0. One with more than ``page_size`` children continues on
+    A parent normally stays one row, with page 0. One with more than ``page_size`` children continues on
     further rows, numbered from 1, that each hold a part of them, so no task ever gathers a whole hot key.
-    ``child_count`` is the parent's total on all of its rows.
+    ``total`` counts all of the parent's children on each of its rows.
     """
     keys = [f"_parent_key_{number}" for number in range(len(on))]
     parents = parents.withColumns(dict(zip(keys, on.values())))
-    keyed = children.select(*(column(name).alias(key) for name, key in zip(on, keys)), F.struct("*").alias("child"))
+    keyed = children.select(*(column(own).alias(key) for own, key in zip(on, keys)), F.struct("*").alias("child"))
     keyed = keyed.where(has_complete_key(keys))
 
-    sizes = keyed.groupBy(keys).agg(F.count("*").alias("child_count"))
-    crowded, crowded_keys = cut_lineage_and_count(sizes.where(F.col("child_count") > page_size))
+    sizes = keyed.groupBy(keys).agg(F.count("*").alias("_total"))
+    crowded, crowded_keys = cut_lineage_and_count(sizes.where(F.col("_total") > page_size))
     if crowded_keys:
-        crowded = crowded.withColumn("_pages", F.ceil(F.col("child_count") / page_size).cast("int"))
-        nested = _paged(parents, keyed, F.broadcast(crowded) if crowded_keys <= BROADCAST_ROWS else crowded, keys)
+        crowded = crowded.withColumn("_pages", F.ceil(F.col("_total") / page_size).cast("int"))
+        nested = _paged(parents, keyed, broadcast_counted(crowded, crowded_keys), keys)
     else:
-        lists = keyed.groupBy(keys).agg(F.collect_list("child").alias("children"))
-        nested = parents.join(lists, keys, "left").withColumns({"page": F.lit(0), "child_count": F.lit(None)})
+        lists = keyed.groupBy(keys).agg(F.collect_list("child").alias("_rows"))
+        nested = parents.join(lists, keys, "left").withColumns({"_page": F.lit(0), "_total": F.lit(None)})
 
-    listed = nested.withColumn("children", F.coalesce("children", F.array()))
-    total = F.coalesce("child_count", F.array_size("children")).cast("bigint")
-    return listed.withColumn("child_count", total).drop(*keys)
+    listed = F.struct(
+        F.coalesce("_rows", F.array()).alias("rows"),
+        F.coalesce("_total", F.array_size("_rows"), F.lit(0)).cast("bigint").alias("total"),
+        F.col("_page").alias("page"),
+    )
+    return nested.select("*", listed.alias(name)).drop(*keys, "_rows", "_total", "_page")
 
 
 def _paged(parents: DataFrame, keyed: DataFrame, crowded: DataFrame, keys: list[str]) -> DataFrame:
@@ -84,7 +87,7 @@ def _paged(parents: DataFrame, keyed: DataFrame, crowded: DataFrame, keys: list[
     counted, dealt out over the pages and only then repeated again.
     """
     pages, copies, turn = F.col("_pages"), F.col("copies"), F.col("turn")
-    ordinary = join_null_safe(keyed, crowded, keys, "left_anti").withColumns({"page": F.lit(0), "copies": F.lit(1)})
+    ordinary = join_null_safe(keyed, crowded, keys, "left_anti").withColumns({"_page": F.lit(0), "copies": F.lit(1)})
     dealt = (
         join_null_safe(keyed, crowded, keys)
         .groupBy(*keys, "child", "_pages")
@@ -93,16 +96,16 @@ def _paged(parents: DataFrame, keyed: DataFrame, crowded: DataFrame, keys: list[
         .select(
             *keys,
             "child",
-            F.pmod(F.hash("child") + turn, pages).cast("int").alias("page"),
+            F.pmod(F.hash("child") + turn, pages).cast("int").alias("_page"),
             F.ceil((copies - turn) / pages).cast("int").alias("copies"),
         )
     )
     repeated = F.transform(
         F.collect_list(F.struct("child", "copies")), lambda share: F.array_repeat(share["child"], share["copies"])
     )
-    lists = ordinary.unionByName(dealt).groupBy(*keys, "page").agg(F.flatten(repeated).alias("children"))
+    lists = ordinary.unionByName(dealt).groupBy(*keys, "_page").agg(F.flatten(repeated).alias("_rows"))
     parent_pages = join_null_safe(parents, crowded, keys, "left").withColumn(
-        "page", F.explode(F.sequence(F.lit(0), F.coalesce(pages, F.lit(1)) - 1))
+        "_page", F.explode(F.sequence(F.lit(0), F.coalesce(pages, F.lit(1)) - 1))
     )
-    nested = parent_pages.join(lists, [*keys, "page"], "left")
-    return nested.where((F.col("page") == 0) | F.col("children").isNotNull()).drop("_pages")
+    nested = parent_pages.join(lists, [*keys, "_page"], "left")
+    return nested.where((F.col("_page") == 0) | F.col("_rows").isNotNull()).drop("_pages")

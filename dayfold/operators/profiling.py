@@ -12,6 +12,7 @@ from dayfold.functions.amounts import count_total
 from dayfold.functions.column_types import DATE, NUMBER, TEXT, TIMESTAMP, column_types
 from dayfold.functions.sql_text import literal, quoted
 from dayfold.operators.dedup import distinct_rows
+from dayfold.operators.joins import has_complete_key
 from dayfold.operators.ordering import top_rows
 from dayfold.operators.partitioning import spread
 from dayfold.operators.reshape import as_cells
@@ -33,7 +34,8 @@ def column_profile(history: DataFrame, number_type: str = "decimal(24,5)") -> Da
         return F.col("column_name").isin([name for name, kind in types.items() if kind.family in families])
 
     value, rows = F.col("value"), F.col("count")
-    is_placeholder = (of_family(TEXT) & (F.trim(value) == "")) | (of_family(DATE, TIMESTAMP) & value.startswith(NO_DATE))
+    is_blank = of_family(TEXT) & (F.trim(value) == "")
+    is_placeholder = is_blank | (of_family(DATE, TIMESTAMP) & value.startswith(NO_DATE))
     number = F.when(of_family(NUMBER), value.cast(number_type))
     values = as_cells(spread(history), ["calc_dt"], list(types)).groupBy("calc_dt", "column_name", "value").count()
     return values.groupBy("calc_dt", "column_name").agg(
@@ -51,13 +53,14 @@ def rate_keys(history: DataFrame, columns: Sequence[str], max_width: int = 2) ->
     candidates = {
         ",".join(key): key for width in range(1, max_width + 1) for key in combinations(sorted(columns), width)
     }
-    entries = (
-        f"struct({literal(name)} AS key_columns, array({', '.join(f'string({quoted(c)})' for c in key)}) AS key)"
-        for name, key in candidates.items()
-    )
+    slots = [f"part_{number}" for number in range(max_width)]
+    entries = []
+    for name, key in candidates.items():
+        parts = [*(f"string({quoted(part)})" for part in key), *["''"] * max_width]
+        entries.append(f"struct({literal(name)} AS key_columns, {', '.join(map('{} AS {}'.format, parts, slots))})")
     keyed = distinct_rows(history, ["calc_dt", *columns]).selectExpr("calc_dt", f"inline(array({', '.join(entries)}))")
-    rows, complete = F.col("count"), F.forall("key", F.isnotnull)
-    rated = keyed.groupBy("key_columns", "calc_dt", "key").count().groupBy("key_columns").agg(
+    rows, complete = F.col("count"), has_complete_key(slots)
+    rated = keyed.groupBy(keyed.columns).count().groupBy("key_columns").agg(
         F.sum(rows).alias("row_count"),
         F.sum(F.when(~complete, rows)).alias("null_rows"),
         F.count_if(complete & (rows == 1)).alias("unique_rows"),
@@ -67,3 +70,23 @@ def rate_keys(history: DataFrame, columns: Sequence[str], max_width: int = 2) ->
     listed = local_frame(history.sparkSession, widths, "key_columns string, width int")
     order = [F.desc("unique_rows"), "width", "key_columns"]
     return top_rows(listed.join(rated, "key_columns", "left").fillna(0), order, len(widths), "key_rank").drop("width")
+
+
+def type_headroom(history: DataFrame) -> DataFrame:
+    """How near each numeric column has come to the limit of its type, which a history can never widen.
+
+    A column is ``FULL`` if its largest value uses every integer digit, ``TIGHT`` with one to spare, and
+    otherwise ``OK``. ``rows_at_limit`` counts the values that use the last digit.
+    """
+    types = {name: kind for name, kind in column_types(history.schema).items() if kind.family == NUMBER}
+    measures = (
+        f"struct({literal(name)} AS column_name, {literal(kind.name)} AS data_type, "
+        f"{kind.integer_digits} AS integer_digits, "
+        f"zeroifnull(length(nullif(floor(max(abs({quoted(name)}))), 0))) AS digits_used, "
+        f"count_if(abs({quoted(name)}) >= {10 ** max(kind.integer_digits - 1, 0)}) AS rows_at_limit)"
+        for name, kind in types.items()
+    )
+    spare = F.col("integer_digits") - F.col("digits_used")
+    status = F.when(spare <= 0, "FULL").when(spare == 1, "TIGHT").otherwise("OK")
+    measured = history.selectExpr(f"array({', '.join(measures)}) AS columns")
+    return measured.select(F.inline("columns")).withColumn("status", status)

@@ -19,8 +19,8 @@ def union_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def as_cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per row and column, with its ``column_name`` and its ``value`` as text, nulls included."""
-    texts = rows.selectExpr(*map(quoted, keep), *(f"CAST({quoted(name)} AS string) AS {quoted(name)}" for name in columns))
-    return texts.unpivot([column(name) for name in keep], None, "column_name", "value")
+    texts = (f"CAST({name} AS string) AS {name}" for name in map(quoted, columns))
+    return rows.selectExpr(*map(quoted, keep), *texts).unpivot([*map(column, keep)], None, "column_name", "value")
 
 
 def per_column(columns: Sequence[str], **aggregates: str) -> Column:
@@ -31,3 +31,12 @@ def per_column(columns: Sequence[str], **aggregates: str) -> Column:
     measures = "".join(f", {aggregate} AS {name}" for name, aggregate in aggregates.items())
     structs = (f"struct({literal(name.lower())} AS column_name{measures.format(quoted(name))})" for name in columns)
     return F.expr(f"array({', '.join(structs)})")
+
+
+def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on costly computed columns without computing them again.
+
+    The optimizer pushes a plain filter below the projections it depends on, copying their expressions once
+    for every use. Emitting each row once or not at all has the same effect and stays where it is.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

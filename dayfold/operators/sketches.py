@@ -17,9 +17,10 @@ def column_cardinality(rows: DataFrame, precision: int = 14) -> DataFrame:
 
     The standard error is about 1.04 / 2^(precision / 2), so 0.8% by default.
     """
-    hashed = "CASE WHEN {0} IS NOT NULL THEN xxhash64({0}) END"
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {precision}))"
-    measured = rows.agg(per_column(rows.columns, non_null="count({0})", distinct_estimate=estimate).alias("columns"))
+    names = map(quoted, rows.columns)
+    hashes = rows.selectExpr(*(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names))
+    estimate = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {precision}))"
+    measured = hashes.agg(per_column(rows.columns, non_null="count({0})", distinct_estimate=estimate).alias("columns"))
     return measured.select(F.inline("columns"))
 
 

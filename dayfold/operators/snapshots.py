@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions.sql_text import column, literal
@@ -59,3 +59,17 @@ def replay_changes(
     dated = join_null_safe(changes, delivery_days, keys).withColumn("_until", replaced_on)
     valid_on = F.filter(all_days, lambda day: (day >= own_day) & ((day < F.col("_until")) | F.isnull("_until")))
     return dated.select(F.explode(valid_on).alias("calc_dt"), *map(column, changes.drop("calc_dt").columns))
+
+
+def carried_row_ages(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each snapshot of a delta feed, how many rows were last delivered how many days before.
+
+    Keys are never deleted, so a growing share of old rows is how retired or forgotten keys show.
+    """
+    delivered = changes.select("calc_dt", *keys, F.col("calc_dt").alias("delivered_on"))
+    per_key = delivered.groupBy(delivered.columns).agg(F.count("*").alias("key_rows"))
+    snapshots = replay_changes(per_key, keys, business_dates(changes), across_gaps=True)
+    ages = snapshots.groupBy("calc_dt", F.datediff("calc_dt", "delivered_on").alias("age_days")).agg(
+        F.count("*").alias("key_count"), F.sum("key_rows").alias("row_count")
+    )
+    return ages.withColumn("row_share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("calc_dt")))

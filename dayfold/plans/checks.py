@@ -68,5 +68,6 @@ def reconcile_day(
         delivered = stamp_date(warehouse.read(delivery.raw_table), calc_dt)
         two_days = warehouse.read(delivery.hist_table).where(F.col("calc_dt").between(calc_dt - ONE_DAY, calc_dt))
         raw_counts[feed] = stamp_date(delivered.agg(F.count("*").alias("raw_rows")), calc_dt)
-        stored[feed] = stored_counts(two_days, warehouse.shaped(delivery.hist_table, delivered), delta_keys.get(feed, ()))
+        comparable = warehouse.shaped(delivery.hist_table, delivered)
+        stored[feed] = stored_counts(two_days, comparable, delta_keys.get(feed, ()))
     return reconcile_counts(union_labelled(raw_counts, "feed"), stored, list(delta_keys.keys() & set(feeds)))

@@ -40,12 +40,14 @@ class FeedSettings:
     """The load rules of all feeds. A feed that is not mentioned delivers all rows and follows its history.
 
     ``delta_keys`` names the key columns of each feed that delivers only changed rows. A feed in
-    ``dynamic`` has its types inferred anew on every load.
+    ``dynamic`` has its types inferred anew on every load. A history's types never widen, so ``headroom``
+    can add that many integer digits to each inferred decimal that is about to enter one.
     """
 
     delta_keys: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     dynamic: frozenset[str] = frozenset()
     overrides: tuple[TypeOverride, ...] = ()
+    headroom: int = 0
 
     @classmethod
     def from_tables(cls, config: DataFrame | None, overrides: DataFrame | None) -> FeedSettings:
@@ -82,11 +84,11 @@ class FeedSettings:
         A feed with a history is typed like it, followed by any new columns in their narrowest types. A
         dynamic feed, or one without a history, gets its narrowest types as corrected by overrides.
         """
+        new = {name: kind.widened(self.headroom) for name, kind in narrowest.items() if name not in (history or ())}
         if history is None or delivery.feed in self.dynamic:
             forced = self.overrides_in_force(delivery, narrowest)
-            return narrowest | {name: override.data_type for name, override in forced.items()}
-        template = {name: kind for name, kind in history.items() if name != "calc_dt"}
-        return template | {name: kind for name, kind in narrowest.items() if name not in template}
+            return narrowest | new | {name: override.data_type for name, override in forced.items()}
+        return {name: kind for name, kind in history.items() if name != "calc_dt"} | new
 
 
 def _usable_overrides(rows: Iterable[Row]) -> Iterable[TypeOverride]:

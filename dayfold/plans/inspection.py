@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayfold.concurrency import in_parallel
 from dayfold.functions import spelling
-from dayfold.operators.drift import conversion_problems, rejected_fields
+from dayfold.functions.column_types import column_types
+from dayfold.operators.drift import conversion_problems, feed_targets, rejected_fields
 from dayfold.operators.inference import profile_deliveries
 from dayfold.plans.feeds import FeedSettings
 from dayfold.session import local_frame
 from dayfold.sources.delimited import inspect_files
-from dayfold.sources.stage import StagedFiles
+from dayfold.sources.extract import Tables
+from dayfold.sources.stage import StagedFiles, history_table
 from dayfold.sources.warehouse import Warehouse
 
 FILE_INSPECTIONS = "file_inspections"
@@ -19,6 +22,14 @@ QUARANTINED_FILES = "quarantined_files"
 REJECTED_RECORDS = "rejected_records"
 
 
+def history_targets(tables: Tables) -> DataFrame:
+    """The column types of every history, by feed, for delivered values to be checked against."""
+    suffix = history_table("")
+    histories = {table.upper().removesuffix(suffix): table for table in tables.tables(f"*{suffix}")}
+    types = in_parallel(tables.spark, lambda table: column_types(tables.read(table).schema), histories.values())
+    return feed_targets(tables.spark, dict(zip(histories, types)))
+
+
 def quarantine_files(warehouse: Warehouse, files: StagedFiles) -> DataFrame:
     """Store and return every file's structure, and store the list of those that have no header."""
     warehouse.replace(FILE_INSPECTIONS, inspect_files(files.manifest(), files.lines()))
@@ -43,7 +54,8 @@ def override_report(lines: DataFrame, settings: FeedSettings) -> DataFrame:
         for name, override in settings.overrides_in_force(delivery, profile.columns).items():
             measured, forced = profile.columns[name], override.data_type
             target = spelling.limits(forced) if profile.misfit_columns({name: forced}) else None
-            rows.append((*delivery, name, measured.data_type, forced.name, override.start_dt, measured.non_null, target))
+            types = (measured.data_type, forced.name)
+            rows.append((*delivery, name, *types, override.start_dt, measured.non_null, target))
     applied = local_frame(
         lines.sparkSession,
         rows,

@@ -67,7 +67,8 @@ def run_mapping(
 def _write(warehouse: Warehouse, spec: MappingSpec, rows: DataFrame, creates: bool) -> MappingResult:
     target = spec.target_table
     if creates:
-        return MappingResult(inserted=warehouse.replace(target, rows, spec.partition_by, target_types(rows, spec.columns)))
+        types = target_types(rows, spec.columns)
+        return MappingResult(inserted=warehouse.replace(target, rows, spec.partition_by, types))
     if RUN_TIME not in warehouse.types(target):
         rows = rows.drop(RUN_TIME)
     if spec.load_type == INSERT:

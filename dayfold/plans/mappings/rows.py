@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from dayfold.functions.column_types import ColumnTypes, column_types
 from dayfold.functions.sql_text import clock, quoted
-from dayfold.operators.joins import JoinStep, join_chain
-from dayfold.operators.nesting import prefixed_fields
-from dayfold.plans.mappings.spec import EXPOSED, MappedColumn, MappingSpec
+from dayfold.operators.joins import join_table
+from dayfold.operators.nesting import nest_children, prefixed_fields
+from dayfold.plans.mappings.spec import EXPOSED, NEST, MappedColumn, MappedJoin, MappingSpec
 from dayfold.sources.warehouse import Warehouse
 
 RUN_TIME = "run_dttm"
@@ -33,16 +33,26 @@ def mapped_rows(
         return given[name.lower()] if name.lower() in given else warehouse.read(name)
 
     with warehouse.as_current():
-        steps = [JoinStep(table(join.table), join.alias, join.on, join.how) for join in spec.joins]
-        joined = join_chain(table(spec.source_table), spec.source_alias, steps).where(spec.load_filter or "true")
+        joined = table(spec.source_table).alias(spec.source_alias)
+        for join in spec.joins:
+            joined = _joined(joined, table(join.table), join)
+        joined = joined.where(spec.load_filter or "true")
         expressions = [column.expression or prefixed_fields(joined, column.prefixes) for column in spec.columns]
         if spec.group_by:
-            values = group_by_clause(joined, [spec.source_alias, *(s.alias for s in steps)], expressions, spec.group_by)
+            values = group_by_clause(joined, spec.visible_aliases, expressions, spec.group_by)
         else:
             values = joined.selectExpr(*expressions)
     return pack_groups(values, spec.columns).withColumn(RUN_TIME, clock(now))
 
 
+def _joined(joined: DataFrame, rows: DataFrame, join: MappedJoin) -> DataFrame:
+    if join.how != NEST:
+        return join_table(joined, rows, join.alias, join.on, join.how)
+    types = column_types(rows.schema)
+    on = {name: F.expr(value).try_cast(types[name.lower()].cast_name) for name, value in join.keys.items()}
+    return nest_children(joined, rows, on, join.alias)
+
+
 def group_by_clause(joined: DataFrame, aliases: Sequence[str], expressions: Sequence[str], clause: str) -> DataFrame:
     """Aggregate by any ``GROUP BY`` clause, including ``ALL``, ``ROLLUP``, ``CUBE`` and ``GROUPING SETS``.
 

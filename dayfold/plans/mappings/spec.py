@@ -15,6 +15,7 @@ DELETE = "DELETE"
 INSERT_DELETE = "INSERT_DELETE"
 
 EXPOSED = "exposed"
+NEST = "nest"
 
 # The keys allowed in a mapping, in each of its columns and in each of its joins.
 _MAPPING_KEYS = {
@@ -30,7 +31,7 @@ _MAPPING_KEYS = {
     "level_variables",
 }
 _COLUMN_KEYS = {"source", "transformation", "prefixes", "target", "target_type", "data_type", "ordinal_position"}
-_JOIN_KEYS = {"type", "table", "alias", "on"}
+_JOIN_KEYS = {"type", "table", "alias", "on", "keys"}
 
 # Other accepted spellings of those keys.
 _SYNONYMS = {"join_type": "type", "condition": "on", "filter_clause": "load_filter"}
@@ -53,12 +54,17 @@ class MappedColumn:
 
 @dataclass(frozen=True)
 class MappedJoin:
-    """A join with a table, or with a query in parentheses."""
+    """A join with a table, or with a query in parentheses, ``on`` a condition.
+
+    The join type ``NEST`` instead attaches the matching rows as a list. Its ``keys`` give each key column
+    of the table the expression that it must equal.
+    """
 
     how: str
     table: str
     alias: str
-    on: str
+    on: str | None
+    keys: dict[str, str]
 
 
 @dataclass(frozen=True)
@@ -77,6 +83,11 @@ class MappingSpec:
     partition_by: list[str]
     level_variables: ColumnTypes
 
+    @property
+    def visible_aliases(self) -> list[str]:
+        """The tables whose columns expressions can use. Semi and anti joins only filter."""
+        return [self.source_alias, *(join.alias for join in self.joins if not join.how.endswith(("semi", "anti")))]
+
 
 class _Entry:
     """One JSON object of a mapping. An unknown key is refused, because a misspelled filter filters nothing."""
@@ -165,7 +176,11 @@ def _column(entry: _Entry) -> MappedColumn:
 def _join(entry: _Entry) -> MappedJoin:
     table = entry.table("table", required=True)
     how = "_".join((entry.name("type") or "inner").lower().split())
-    return MappedJoin(how, table, _alias(entry, "alias", table), entry.sql("on", required=True))
+    keys = {name: fill_sql(value, entry.variables) for name, value in (entry.get("keys", dict) or {}).items()}
+    on = entry.sql("on")
+    if (bool(keys), bool(on)) != (how == NEST, how != NEST):
+        raise MappingError(f"The join with {table} needs keys if it is a NEST join, and otherwise a condition.")
+    return MappedJoin(how, table, _alias(entry, "alias", table), on, keys)
 
 
 def _alias(entry: _Entry, key: str, table: str) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dayfold.functions.column_types import ColumnTypes
 from dayfold.functions.variants import elements, fields, json_field, parse_whole_json
+from dayfold.operators.partitioning import spread
 from dayfold.plans.mappings.errors import VariableError
 from dayfold.plans.mappings.store import StoredMapping
 from dayfold.sources.warehouse import Warehouse
@@ -29,7 +30,8 @@ def flatten_json(rows: DataFrame, text: str, keep: Sequence[str], types: ColumnT
     Beside the ``keep`` columns stand ``element_no``, from 0, an object's ``field_count``, and its fields
     named in ``types``.
     """
-    listed = rows.select(*keep, F.posexplode(elements(parse_whole_json(F.col(text)))).alias("element_no", "element"))
+    parsed = elements(parse_whole_json(F.col(text)))
+    listed = spread(rows.select(*keep, text)).select(*keep, F.posexplode(parsed).alias("element_no", "element"))
     element = F.col("element")
     return listed.select(
         *keep,

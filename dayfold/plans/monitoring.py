@@ -31,7 +31,9 @@ def recent_activity(ledger: DataFrame, now: datetime, period: timedelta = timede
     feeds = ledger.groupBy("base_name").agg(
         F.count(recent_time).alias("recent_loads"), F.max(recent_time).alias("last_load_time")
     )
-    overall = feeds.agg(count_total("recent_loads").alias("recent_loads"), F.max("last_load_time").alias("last_load_time"))
+    overall = feeds.agg(
+        count_total("recent_loads").alias("recent_loads"), F.max("last_load_time").alias("last_load_time")
+    )
     return feeds.unionByName(overall, allowMissingColumns=True)
 
 

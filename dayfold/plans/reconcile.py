@@ -65,11 +65,11 @@ def reconcile_deliveries(
     """Reconcile deliveries with their feeds' histories, by feed and date, and give a row per column."""
     ordered = sorted(profiles, key=lambda profile: profile.delivery)
     checks = reconcile_schemas(warehouse, [(profile, profile.delivery.hist_table) for profile in ordered], execute, now)
-    rows = [
-        (*profile.delivery, f.column_name, f.source_type.name, f.target_type and f.target_type.name, f.verdict, f.problem)
-        for profile, check in zip(ordered, checks)
-        for f in check.findings
-    ]
+    rows = []
+    for profile, check in zip(ordered, checks):
+        for found in check.findings:
+            types = (found.source_type.name, found.target_type and found.target_type.name)
+            rows.append((*profile.delivery, found.column_name, *types, found.verdict, found.problem))
     return local_frame(
         warehouse.spark,
         rows,

@@ -72,7 +72,7 @@ def merge_into(
     """
     target, partition_by = warehouse.read(table), warehouse.partition_columns(table)
     update = [name for name in source.columns if name not in keys] if update is None else update
-    source = warehouse.shaped(table, source)
+    source = cut_lineage(warehouse.shaped(table, source))
     if set(partition_by) <= set(keys):
         touched = _rows_per_partition(source, partition_by) if partition_by else [()]
         target = target.where(_within(partition_by, touched))

@@ -17,6 +17,7 @@ from dayfold.operators.ordering import top_rows
 from dayfold.operators.quality import lookup_coverage
 from dayfold.operators.snapshots import ONE_DAY, business_dates
 from dayfold.queries.sandbox import CLOSED_DATE, Sandbox, staged_files
+from dayfold.sources.extract import Extract
 
 _CLIENT_NAME = {"clientname": ("CLIENT_DATA.clientname", "string")}
 
@@ -50,7 +51,8 @@ def documents_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         count_total(F.when(F.col("periods") == 0, F.col("fact_rows"))).alias("dropped_rows"),
     )
     stored = reports.control_totals(documents.open_documents(warehouse), ["calc_dt"])
-    return offered.join(stored.select("calc_dt", "documents", "receivables_count", "longest_list"), "calc_dt", "left").fillna(0)
+    counts = stored.select("calc_dt", "documents", "receivables_count", "longest_list")
+    return offered.join(counts, "calc_dt", "left").fillna(0)
 
 
 def document_extract(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DATE) -> DataFrame:
@@ -75,7 +77,8 @@ def document_keys(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DAT
 
 def document_preview(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DATE, count: int = 5) -> DataFrame:
     """Show the first few stored documents in asset order, each with its number of receivables."""
-    columns, order = ["calc_dt", "asset_id", "fleetco_id", "receivables_count"], ["asset_id", "clientnumber", "fleetco_id"]
+    columns = ["calc_dt", "asset_id", "fleetco_id", "receivables_count"]
+    order = ["asset_id", "clientnumber", "fleetco_id"]
     listed = reports.document_values(_stored_documents(spark, data_dir, calc_dt), columns, reports.CLIENT_NUMBER)
     first = top_rows(listed, [F.asc_nulls_last(name) for name in order], count, "report_order")
     return first.select("report_order", "calc_dt", *order, "receivables_count")
@@ -98,6 +101,12 @@ def document_changes(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_
     return reports.document_changes(_stored_documents(spark, data_dir, calc_dt - ONE_DAY, calc_dt), calc_dt)
 
 
+def document_reconciliation(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DATE) -> DataFrame:
+    """Explain the difference between a day's open receivables and what its stored documents add up to."""
+    inputs = documents.DocumentInputs.read(Extract(spark, data_dir)).on([calc_dt])
+    return reports.reconcile_receivables(_stored_documents(spark, data_dir, calc_dt), inputs.assets, inputs.invoices)
+
+
 def vehicle_documents(spark: SparkSession, data_dir: str, calc_dt: date = date(2025, 5, 3)) -> DataFrame:
     """Store the second source system's documents from its staged files, and show their main values."""
     sandbox = Sandbox(spark, data_dir, stage=staged_files(feeds=["ASSET_VALUES", *DELTA_KEYS]))

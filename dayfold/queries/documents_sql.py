@@ -72,7 +72,9 @@ FROM closed
 
 _KEY_COUNTS = " UNION ALL ".join(
     f"""SELECT '{section}' AS section_name, key_name, object_count, filled_count
-    FROM (SELECT count(*) AS object_count, count(COLUMNS(*)) FROM (SELECT unnest({value}, recursive := true) FROM closed))
+    FROM (
+        SELECT count(*) AS object_count, count(COLUMNS(*)) FROM (SELECT unnest({value}, recursive := true) FROM closed)
+    )
     UNPIVOT (filled_count FOR key_name IN (COLUMNS(* EXCLUDE (object_count))))"""
     for section, value in {"ASSET_DATA": "a", "CLIENT_DATA": "c", "LEASE_DATA": "l", "RECV_JSON": "receivables"}.items()
 )
@@ -111,6 +113,27 @@ SELECT clientnumber, asset_id,
 FROM contents GROUP BY clientnumber, asset_id HAVING count(*) = 1 OR body_changed OR receivables_changed
 """
 
+_SAME_ASSET = (
+    f"o.calc_dt = i.calc_dt AND {as_number('o.clientnumber')} = i.clientnumber "
+    f"AND {as_number('o.assetnumber')} = i.assetnumber"
+)
+
+DOCUMENT_RECONCILIATION = f"""
+WITH {_CLOSED},
+traced AS (
+    SELECT *, EXISTS (FROM asset_hist o WHERE {_SAME_ASSET}) AS has_asset,
+        (SELECT count(*) FROM (SELECT calc_dt, clientnumber, asset_id AS assetnumber FROM closed) o WHERE {_SAME_ASSET})
+            AS documents
+    FROM invoice_hist i WHERE calc_dt = DATE '2025-04-29'
+)
+SELECT calc_dt, CASE WHEN clientnumber IS NULL OR assetnumber IS NULL THEN 'NO_KEY'
+        WHEN NOT has_asset THEN 'UNKNOWN_ASSET' WHEN documents = 0 THEN 'NOT_FUNDED' WHEN documents = 1 THEN 'ONCE'
+        ELSE 'REPEATED' END AS outcome,
+    count(*) AS invoice_rows, coalesce(sum(assetinvoiceopenar), 0)::DECIMAL(20,2) AS open_total,
+    coalesce(sum(assetinvoiceopenar * documents), 0)::DECIMAL(20,2) AS documented_total
+FROM traced GROUP BY ALL
+"""
+
 VEHICLE_DOCUMENTS = f"""
 WITH {STAGE_TABLES},
 declared (feed, column_name, target_type) AS (

@@ -13,7 +13,7 @@ from dayfold.functions.sql_text import literal
 from dayfold.operators import changes
 from dayfold.operators.dedup import greatest_per_key
 from dayfold.operators.joins import has_complete_key
-from dayfold.operators.snapshots import business_dates, snapshot_at
+from dayfold.operators.snapshots import business_dates, carried_row_ages, snapshot_at
 from dayfold.plans.feeds import FeedSettings
 from dayfold.plans.history import promote_history, replay_history
 from dayfold.plans.ledger import LEDGER
@@ -99,3 +99,8 @@ def history_export_restore(spark: SparkSession, data_dir: str) -> DataFrame:
         "creditexpirationdate",
         "lastupdate",
     )
+
+
+def carried_row_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each vehicle snapshot is carried forward, and from how long ago."""
+    return carried_row_ages(Extract(spark, data_dir).read(VEHICLE_CHANGES), DELTA_KEYS["VEHICLE"])

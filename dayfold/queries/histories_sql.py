@@ -76,3 +76,9 @@ HISTORY_EXPORT_RESTORE = """
 SELECT calc_dt, clientkey, clientid, clientname, address2, zip, marketdescription, creditexpirationdate, lastupdate
 FROM client_hist
 """
+
+CARRIED_ROW_AGE = f"""
+SELECT calc_dt, (calc_dt - delivered_on)::INT AS age_days, count(DISTINCT [asset_id]) AS key_count,
+    count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY calc_dt) AS row_share
+FROM {vehicle_snapshots(True)} GROUP BY calc_dt, age_days
+"""

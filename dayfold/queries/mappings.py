@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayfold.fleet.documents import is_first_page
 from dayfold.fleet.mappings import register_functions, shipped_mapping
 from dayfold.fleet.tables import ASSET_KEY, ASSETS, CLIENTS, FUNDING_LOOKUP, HISTORIES, INVOICES, LEASES
 from dayfold.functions.amounts import total
@@ -56,16 +57,9 @@ def load_mapping_documents(spark: SparkSession, data_dir: str, calc_dt: date = C
         "c_clientname": ("ASSET_JSON.C_CLIENTNAME", "string"),
         "l_remainingbookvalue": ("ASSET_JSON.L_REMAININGBOOKVALUE", "decimal(14,2)"),
     }
-    receivables = F.variant_get("recv_json", "$.RECV_JSON", "array<variant>")
-    return _create_and_load(sandbox, "flat_documents", calc_dt).select(
-        "calc_dt",
-        "asset_id",
-        "fleetco_id",
-        "ineligible_ind",
-        "mapping_id",
-        *extract("asset_json", paths),
-        F.array_size(receivables).cast("bigint").alias("receivables_count"),
-    )
+    columns = ["calc_dt", "asset_id", "fleetco_id", "ineligible_ind", "mapping_id"]
+    documents = _create_and_load(sandbox, "flat_documents", calc_dt).where(is_first_page())
+    return documents.select(*columns, *extract("asset_json", paths), "receivables_count")
 
 
 def load_mapping_create(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DATE) -> DataFrame:
@@ -115,7 +109,8 @@ def load_mapping_replace(spark: SparkSession, data_dir: str, calc_dt: date = CLO
     _create_and_load(sandbox, "book_values", calc_dt)
     store_mapping(sandbox.warehouse, shipped_mapping("book_value_restatement"))
     load_mapping(sandbox.warehouse, "book_value_restatement", calc_dt)
-    return sandbox.warehouse.read("book_values").select("calc_dt", *ASSET_KEY, "leaseineligibleind", "book_value", "restated")
+    stored = sandbox.warehouse.read("book_values")
+    return stored.select("calc_dt", *ASSET_KEY, "leaseineligibleind", "book_value", "restated")
 
 
 def load_mapping_variables(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DATE) -> DataFrame:

@@ -32,6 +32,11 @@ def collect_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.asset_statements(Extract(spark, data_dir).read(INVOICES))
 
 
+def statement_pages(spark: SparkSession, data_dir: str, lines_per_page: int = 40) -> DataFrame:
+    """Cut each asset's statement into pages, so that no row grows with an asset's number of invoices."""
+    return portfolio.statement_pages(Extract(spark, data_dir).read(INVOICES), lines_per_page)
+
+
 def invoice_allocation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the invoices whose per-asset amounts do not add up to their stated total."""
     return portfolio.unbalanced_invoices(Extract(spark, data_dir).read(INVOICES))

@@ -134,3 +134,15 @@ SELECT asset.clientnumber, asset.assetnumber, min(other).clientnumber AS lineage
     min(other).assetnumber AS lineage_asset, count(*) AS lineage_size
 FROM reaches GROUP BY asset
 """
+
+STATEMENT_PAGES = """
+SELECT calc_dt, clientnumber, assetnumber, (line + 39) // 40 AS page,
+    list(struct_pack(invoiceduedate, invoicenumber, assetinvoiceopenar) ORDER BY line) AS receivables,
+    count(*) AS receivables_count, coalesce(string_agg(invoicenumber, ', ' ORDER BY line), '') AS invoice_list
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY calc_dt, clientnumber, assetnumber ORDER BY invoiceduedate, invoicenumber, assetinvoiceopenar
+    ) AS line
+    FROM invoice_hist WHERE clientnumber IS NOT NULL AND assetnumber IS NOT NULL
+) GROUP BY ALL
+"""

@@ -105,8 +105,8 @@ def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which lender codes the funding lookup would silently drop or multiply on each day."""
-    extract = Extract(spark, data_dir)
-    coverage = quality.lookup_coverage(extract.read(ASSETS), extract.read(FUNDING_LOOKUP), "lendercode", "fleetco_id_input")
+    assets, lookup = in_parallel(spark, Extract(spark, data_dir).read, (ASSETS, FUNDING_LOOKUP))
+    coverage = quality.lookup_coverage(assets, lookup, "lendercode", "fleetco_id_input")
     return coverage.withColumnRenamed("fact_rows", "asset_rows")
 
 
@@ -121,6 +121,11 @@ def key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.rate_keys(Extract(spark, data_dir).read(LEASES), candidates)
 
 
+def type_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how near each history's numeric columns are to the limits at which deliveries would fail."""
+    return _per_table(Extract(spark, data_dir), HISTORIES.values(), lambda _, rows: profiling.type_headroom(rows))
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values in every column of every history."""
     return _per_table(Extract(spark, data_dir), HISTORIES.values(), lambda _, rows: sketches.column_cardinality(rows))
@@ -134,5 +139,5 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_clients(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the clients that hold a large share of a history's rows."""
-    tables = [ASSETS, LEASES, INVOICES]
-    return _per_table(Extract(spark, data_dir), tables, lambda _, rows: sketches.heavy_keys(rows, "clientnumber", share))
+    extract, tables = Extract(spark, data_dir), [ASSETS, LEASES, INVOICES]
+    return _per_table(extract, tables, lambda _, rows: sketches.heavy_keys(rows, "clientnumber", share))

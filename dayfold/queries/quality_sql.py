@@ -5,7 +5,7 @@ from itertools import combinations
 from dayfold.queries.documents_sql import as_number
 from dayfold.queries.histories_sql import vehicle_snapshots
 from dayfold.queries.loading_sql import GIVEN_SIZES
-from dayfold.queries.staging_sql import STAGE_TABLES
+from dayfold.queries.staging_sql import STAGE_TABLES, scale_of, size_of
 
 _KEYED_ROWS = """keyed AS (
     SELECT 'asset_hist' AS table_name, calc_dt, calcdate, clientnumber, assetnumber, NULL::BIGINT AS invoicenumber,
@@ -147,3 +147,20 @@ WITH leases AS MATERIALIZED (SELECT DISTINCT * FROM lease_hist)
 SELECT *, (row_number() OVER (ORDER BY unique_rows DESC, contains(key_columns, ','), key_columns))::INT AS key_rank
 FROM ({_KEY_GROUPS})
 """
+
+_DIGIT_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, column_name, lower(column_type) AS data_type,
+        length(ltrim(split_part(value, '.', 1), '-0')) AS digits
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    JOIN (DESCRIBE {table}) USING (column_name) WHERE regexp_matches(column_type, 'INT|DECIMAL')"""
+    for table in ("asset_hist", "client_hist", "invoice_hist", "lease_hist")
+)
+
+TYPE_HEADROOM = f"""
+SELECT table_name, column_name, data_type, integer_digits, coalesce(max(digits), 0)::INT AS digits_used,
+    count(*) FILTER (digits >= integer_digits) AS rows_at_limit,
+    CASE WHEN digits_used >= integer_digits THEN 'FULL' WHEN digits_used = integer_digits - 1 THEN 'TIGHT'
+        ELSE 'OK' END AS status
+FROM (SELECT *, {size_of("data_type")} - {scale_of("data_type")} AS integer_digits FROM ({_DIGIT_COUNTS}))
+GROUP BY table_name, column_name, data_type, integer_digits
+"""

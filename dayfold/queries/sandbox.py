@@ -68,7 +68,8 @@ class Sandbox:
     def link(self, table: str, view: str | None = None, where: str = "true") -> None:
         """Show one of the extract's tables, or some of its rows, in the warehouse."""
         source = f"parquet.{quoted(qualified(self.spark, self.extract.path(table)))}"
-        self.spark.sql(f"CREATE VIEW {self.warehouse.identifier(view or table)} AS SELECT * FROM {source} WHERE {where}")
+        name = self.warehouse.identifier(view or table)
+        self.spark.sql(f"CREATE VIEW {name} AS SELECT * FROM {source} WHERE {where}")
 
     def read_back(self, table: str, columns: str) -> DataFrame:
         """A stored table in the given columns and types. If a refused load never made it, there are no rows."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.fleet.tables import HISTORIES
-from dayfold.functions.column_types import TEXT, column_types
+from dayfold.functions.column_types import TEXT
 from dayfold.operators import drift
 from dayfold.operators.dedup import latest_rows
 from dayfold.operators.inference import profile_columns, profile_deliveries
@@ -28,11 +28,6 @@ def lines_of_feeds(extract: Extract, feeds: Collection[str]) -> DataFrame:
     return archived_lines(archive, archived_headers(archive).where(F.col("feed").isin(*feeds)))
 
 
-def _history_targets(extract: Extract) -> DataFrame:
-    types = {feed: column_types(extract.read(table).schema) for feed, table in HISTORIES.items()}
-    return drift.feed_targets(extract.spark, types)
-
-
 def stage_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged files with their date, feed and RAW table, and whether the ledger leaves them pending."""
     sandbox = Sandbox(spark, data_dir, stage=staged_files())
@@ -61,7 +56,7 @@ def type_override(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the delivered values that the histories' types could not read, hold or keep in full."""
     extract = Extract(spark, data_dir)
-    typed = _history_targets(extract).where(F.col("target.family") != TEXT)
+    typed = inspection.history_targets(extract).where(F.col("target.family") != TEXT)
     return drift.conversion_problems(lines_of_feeds(extract, HISTORIES), typed)
 
 
@@ -69,7 +64,7 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ragged lines of all feeds, and the fields that do not fit their history, for repair."""
     sandbox = Sandbox(spark, data_dir)
     lines = archived_lines(sandbox.extract.read(STAGE_ARCHIVE))
-    return inspection.store_rejects(sandbox.warehouse, lines, _history_targets(sandbox.extract))
+    return inspection.store_rejects(sandbox.warehouse, lines, inspection.history_targets(sandbox.extract))
 
 
 def schema_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def scale_of(kind: str) -> str:
 def fits(kind: str) -> str:
     """Whether a cell's value fits the type named by ``kind``.
 
-    A number fits if its digits, padded to the type's width, sort below 99...95, the first that rounds too high.
+    A number fits if its digits, padded to the type's width, sort below 99...95, where rounding overflows.
     """
     digits = f"({size_of(kind)} - {scale_of(kind)})"
     return f"""CASE
@@ -160,7 +160,7 @@ FROM forced LEFT JOIN cells USING (feed, calc_dt, column_name) GROUP BY ALL
 
 SCHEMA_DRIFT_GATE = f"""
 WITH {STAGE_TABLES},
-judged AS (
+classed AS (
     SELECT feed, calc_dt, column_name, value, CASE
         WHEN NOT {fits("target_type")}
             THEN if(spelled = 'number' AND {scale_of("target_type")} IS NOT NULL, 'overflowing', 'unreadable')
@@ -172,7 +172,7 @@ judged AS (
 )
 SELECT feed, calc_dt, column_name, count(value) AS non_null, count(*) FILTER (problem = 'unreadable') AS unreadable,
     count(*) FILTER (problem = 'overflowing') AS overflowing, count(*) FILTER (problem = 'truncated') AS truncated
-FROM judged GROUP BY ALL
+FROM classed GROUP BY ALL
 """
 
 REJECTED_RECORDS = f"""

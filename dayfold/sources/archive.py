@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dayfold.functions.amounts import count_total
 from dayfold.operators.joins import broadcast_if_small
 from dayfold.operators.partitioning import spread
-from dayfold.sources.delimited import header_columns
+from dayfold.sources.delimited import header_columns, holds_header
 from dayfold.sources.filesystem import qualified
 from dayfold.sources.stage import with_delivery
 
@@ -37,7 +37,7 @@ def archived_record_counts(archive: DataFrame) -> DataFrame:
     """One row per archived delivery with its records, ragged ones too: ``feed, calc_dt, raw_rows``."""
     line_no, text = F.col("line_no"), F.col("line_text")
     files = archive.groupBy("file_path").agg(
-        F.bool_or((line_no == 1) & header_columns(text).isNotNull()).alias("has_header"),
+        F.bool_or((line_no == 1) & holds_header(text)).alias("has_header"),
         F.count_if((line_no > 1) & (text != "")).alias("records"),
     )
     records = count_total(F.when(F.col("has_header"), F.col("records")))

@@ -22,18 +22,22 @@ from dayfold.functions.sql_text import literal, quoted
 LINES_SCHEMA = "file_path string, feed string, calc_dt date, columns array<string>, line_no bigint, line_text string"
 
 _SEPARATOR = r"\|"
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def holds_header(first_line: Column) -> Column:
+    return ~first_line.isin("", _BYTE_ORDER_MARK)
 
 
 def header_columns(first_line: Column) -> Column:
     """A header's lower-case names, or null for an empty line. A name's repeats are null: the first counts."""
-    header = F.regexp_replace(first_line, "^\ufeff", "")
-    names = F.split(F.lower(header), _SEPARATOR)
+    names = F.split(F.lower(F.regexp_replace(first_line, f"^{_BYTE_ORDER_MARK}", "")), _SEPARATOR)
     unrepeated = F.aggregate(
         names,
         F.array().cast("array<string>"),
         lambda seen, name: F.array_append(seen, F.when(F.array_position(seen, name) == 0, name)),
     )
-    return F.when(header != "", unrepeated)
+    return F.when(holds_header(first_line), unrepeated)
 
 
 def is_header() -> Column:
@@ -63,7 +67,7 @@ def cells(lines: DataFrame) -> DataFrame:
     """
     spread = with_fields(lines).select("*", F.posexplode("columns").alias("position", "column_name"))
     value = F.when(~F.col("ragged"), F.nullif(F.get("fields", F.col("position")), F.lit("")))
-    return spread.withColumn("value", value).drop("columns", "fields")
+    return spread.withColumn("value", value)
 
 
 def load_by_name(lines: DataFrame, types: ColumnTypes, keep: Sequence[str] = ()) -> DataFrame:

@@ -27,6 +27,10 @@ from dayfold.sources.filesystem import qualified
 
 BY_DAY = ("calc_dt",)
 
+# Documents are written and handed on whole. Splitting variants into columns would save a third of the space,
+# but take about four times as long to write and nine times as long to read back.
+_TABLE_OPTIONS = "partitionOverwriteMode 'dynamic', `spark.sql.variant.inferShreddingSchema` 'false'"
+
 _CURRENT_DATABASE_LOCK = RLock()
 
 
@@ -97,7 +101,7 @@ class Warehouse:
         partitioning = f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier(table)} ({column_definitions(types)}) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic'){partitioning}"
+            f"USING parquet OPTIONS ({_TABLE_OPTIONS}){partitioning}"
         )
 
     def drop(self, table: str) -> None:

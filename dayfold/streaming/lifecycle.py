@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayfold.functions.amounts import MONEY, total
+from dayfold.functions.amounts import array_total, total
 from dayfold.session import local_frame
 from dayfold.sources.warehouse import Warehouse
 from dayfold.streaming.runner import run_available
@@ -15,7 +15,13 @@ from dayfold.streaming.state_table import BUCKETS, StateTable
 
 
 def track_lifecycles(
-    snapshots: DataFrame, warehouse: Warehouse, table: str, key: str, amount: str, checkpoint: str, buckets: int = BUCKETS
+    snapshots: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    key: str,
+    amount: str,
+    checkpoint: str,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep one row per item in ``table``, and return when each was seen and what was open then.
 
@@ -53,6 +59,6 @@ def _merged(states: DataFrame, key: str) -> DataFrame:
 
     def open_on(edge, name: str):
         at_edge = F.filter("parts", lambda part: edge(part["days"]) == edge("days"))
-        return F.aggregate(at_edge, F.lit(0).cast(MONEY), lambda so_far, part: (so_far + part[name]).cast(MONEY)).alias(name)
+        return array_total(at_edge[name]).alias(name)
 
     return dated.select(key, "days", open_on(F.array_min, "first_open"), open_on(F.array_max, "last_open"))

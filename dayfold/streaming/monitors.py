@@ -22,7 +22,9 @@ _RUN_KEY = ("run_start_id", "target_table")
 _RUN_COUNTS = ("columns_checked", "columns_added", "errors", "closings")
 
 
-def track_load_activity(ledger: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, days: int = 7) -> DataFrame:
+def track_load_activity(
+    ledger: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, days: int = 7
+) -> DataFrame:
     """Keep in ``table`` the load totals of every period of ``days`` that starts at a midnight.
 
     There is no watermark, so a row counts however late it arrives. A load is late if it ran more than a
@@ -45,7 +47,9 @@ def track_load_activity(ledger: DataFrame, warehouse: Warehouse, table: str, che
     return warehouse.read(table)
 
 
-def track_schema_runs(log: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, buckets: int = BUCKETS) -> DataFrame:
+def track_schema_runs(
+    log: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, buckets: int = BUCKETS
+) -> DataFrame:
     """Assemble audit rows, which arrive in ``log_id`` order, into one row of ``table`` per schema check.
 
     A run takes its target's rows from a ``STARTED`` row up to the next. It is ``BLOCKED`` by any error,

@@ -54,7 +54,8 @@ class StateTable:
         touched = set(seen.get["buckets"]) - {row.state_bucket for row in done}
         if not touched:
             return
-        stored, new = (rows.where(F.col("state_bucket").isin(touched)).select(changes.columns) for rows in (stored, new))
+        is_touched = F.col("state_bucket").isin(touched)
+        stored, new = (rows.where(is_touched).select(changes.columns) for rows in (stored, new))
         changed_keys = new.select(*self.keys).distinct()
         unchanged = join_null_safe(stored, changed_keys, self.keys, "left_anti")
         combined = self.combine(join_null_safe(stored, changed_keys, self.keys, "left_semi").unionByName(new))
