@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.sql_text import column
+from dayfold.operators.partitioning import without_partitioning
 from dayfold.session import cut_lineage_and_count
 
 BROADCAST_ROWS = 200_000
@@ -79,11 +80,12 @@ def effective_lookup(
 def join_table(joined: DataFrame, rows: DataFrame, alias: str, condition: str, how: str = "inner") -> DataFrame:
     """One step of a chain of joins, whose SQL ``condition`` may use the aliases of all tables so far.
 
-    Spark can neither broadcast a full outer join nor split it on a hot key, such as null. So it is done as
-    a left join plus the right side's unmatched rows, both of which it can.
+    The step is shaped so that adaptive execution can split a hot key, whatever ``rows`` are. It cannot do
+    so in a full outer join, which therefore runs as a left join plus the right side's unmatched rows.
     """
-    right, on = rows.alias(alias), F.expr(condition)
+    right, on = without_partitioning(rows).alias(alias), F.expr(condition)
     if how.replace("_", "") not in ("full", "outer", "fullouter"):
         return joined.join(right, on, how)
-    unmatched = right.join(joined, on, "left_anti").selectExpr(*["NULL"] * len(joined.columns), "*")
-    return joined.join(right, on, "left").union(unmatched)
+    compared = joined.drop(*(name for name in joined.columns if name.lower() not in condition.lower())).distinct()
+    unmatched = right.join(without_partitioning(compared), on, "left_anti")
+    return joined.join(right, on, "left").union(unmatched.selectExpr(*["NULL"] * len(joined.columns), "*"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+_MORE_THAN_ANY_JOB_HAS = 100_000_000
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores.
@@ -22,3 +24,12 @@ def clustered_by_day(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, "calc_dt") if scan.rdd.getNumPartitions() <= 2 else scan.hint("rebalance", "calc_dt")
+
+
+def without_partitioning(rows: DataFrame) -> DataFrame:
+    """Make Spark forget how ``rows`` are partitioned, without moving any.
+
+    Adaptive execution splits a join's skewed partition only if both sides come straight from a shuffle. A
+    side that was just grouped by the join key needs none, and so would pin the hot key to one task.
+    """
+    return rows.coalesce(_MORE_THAN_ANY_JOB_HAS)

@@ -12,7 +12,7 @@ from dayfold.sources.exports import export_history, read_export
 from tests.helpers import MON, bag
 
 AWKWARD = st.none() | st.text(' ,"\\\n\r\t#é😀a0', max_size=6)
-ODD_TEXTS = [None, "", " ", '""', "null", "\\N", "007", "a\r\nb", "\r", "\x00", "﻿", "x" * 50_000]
+ODD_TEXTS = [None, "", " ", '""', "null", "\\N", "007", "a\r\nb", "\r", "\x00", "\ufeff", "x" * 50_000]
 
 
 @settings(max_examples=4, deadline=None, database=None)

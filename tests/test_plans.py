@@ -38,7 +38,7 @@ def one_per_key(rows):
         lambda rows: missing_keys(rows, one_per_key(rows), ["key"]),
         lambda rows: replay_changes(rows, ["key"], [MON]),
         lambda rows: upserted(rows, one_per_key(rows), ["key"], ["payload"]),
-        lambda rows: join_table(rows.alias("a"), one_per_key(rows).limit(99), "b", "a.key = b.key", "full"),
+        lambda rows: join_table(rows.alias("a"), one_per_key(rows), "b", "a.key = b.key", "full"),
     ],
     ids=["latest_rows", "missing_keys", "replay_changes", "upserted", "full_join"],
 )
