@@ -30,12 +30,9 @@ def test_a_restored_export_equals_the_history(spark, tmp_path_factory, texts):
 
 
 # The malformed files are made up for the test.
-@pytest.mark.parametrize(
-    "content",
-    ["CALC_DT,ID\n2025-06-02,x\n", "CALC_DT,ID\n2025-06-02\n", "CALC_DT,ID\n2025-06-02,1,2\n", "CALC_DT,KEY\n2025-06-02,1\n"],
-)
-def test_malformed_files_are_refused(spark, tmp_path, content):
-    (tmp_path / "part.csv").write_text(content)
+@pytest.mark.parametrize(("header", "rest"), [("ID", ",x"), ("ID", ""), ("ID", ",1,2"), ("KEY", ",1")])
+def test_malformed_files_are_refused(spark, tmp_path, header, rest):
+    (tmp_path / "part.csv").write_text(f"CALC_DT,{header}\n2025-06-02{rest}\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_export(spark, str(tmp_path), StructType.fromDDL("id int, calc_dt date")).collect()
 

@@ -32,10 +32,10 @@ def small_extract(spark, data_root):
 def test_resale_predictions_err_far_less_than_the_mean_of_earlier_sales(spark, data_root):
     duck = duckdb_over(data_root / "sf0.1")
     ((mean,),) = duck.sql(f"SELECT avg(grosssaleamount) {SALES} AND solddate < '2025-01-01'").fetchall()
-    later = duck.sql(f"SELECT clientnumber, assetnumber, solddate, grosssaleamount {SALES} AND solddate >= '2025-01-01'")
+    later = f"SELECT clientnumber, assetnumber, solddate, grosssaleamount {SALES} AND solddate >= '2025-01-01'"
     sales = learning.resale_value_model(spark, str(data_root / "sf0.1")).collect()
 
-    assert bag([sale[:4] for sale in sales]) == bag(later.fetchall())
+    assert bag([sale[:4] for sale in sales]) == bag(duck.sql(later).fetchall())
     error = fmean(abs(float(sale.grosssaleamount) - sale.predicted_amount) for sale in sales)
     assert error < 0.3 * fmean(abs(float(sale.grosssaleamount) - mean) for sale in sales)
 

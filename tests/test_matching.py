@@ -9,8 +9,8 @@ from tests.helpers import bag
 
 
 def match(spark, names: list, candidates: list):
-    sought = local_frame(spark, zip(names), "name string")
-    return best_matches(sought, "name", local_frame(spark, enumerate(candidates), "id int, known string"), "id", "known")
+    offered = local_frame(spark, enumerate(candidates), "id int, known string")
+    return best_matches(local_frame(spark, zip(names), "name string"), "name", offered, "id", "known")
 
 
 def is_one_typo(left: str, right: str) -> bool:

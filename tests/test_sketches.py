@@ -58,5 +58,5 @@ def test_heavy_clients_are_all_found_and_light_ones_left_out(spark, data_dir, du
 
 
 def test_a_key_at_the_threshold_is_found_among_far_more_keys_than_counters(spark):
-    rows = spark.range(300_000).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS key")
+    rows = spark.range(300_000).selectExpr("if(id % 100 = 0, -1, if(id % 250 = 1, -2, id)) AS key")
     assert bag(heavy_keys(rows, "key", 0.01), "key") == bag([("-1",)])

@@ -106,7 +106,8 @@ def test_schema_runs_span_batches_and_interleave(warehouse, two_batches):
 
 def test_streamed_documents_equal_those_built_at_once_though_asset_rows_repeat(spark, warehouse, two_batches):
     fleet = small_fleet(spark)
-    tables = SimpleNamespace(spark=spark, read=dict(zip((ASSETS, CLIENTS, LEASES, INVOICES, FUNDING_LOOKUP), fleet)).get)
+    by_name = dict(zip((ASSETS, CLIENTS, LEASES, INVOICES, FUNDING_LOOKUP), fleet))
+    tables = SimpleNamespace(spark=spark, read=by_name.get)
     assets = fleet.assets.collect()
     streamed = two_batches(
         lambda stream, checkpoint: stream_documents(stream, tables, warehouse, "documents", checkpoint),
