@@ -17,7 +17,7 @@ from dayfold.fleet.mappings import register_functions
 from dayfold.fleet.tables import FEED_KEYS, SOURCE_DATE
 from dayfold.plans.checks import run_quality_suite
 from dayfold.plans.feeds import FeedSettings
-from dayfold.plans.history import promote_history
+from dayfold.plans.history import promote_history, replay_after
 from dayfold.plans.ingest import LOADED, SKIPPED, Loader, outcome_report
 from dayfold.plans.inspection import history_targets, quarantine_files, store_rejects
 from dayfold.plans.mappings.errors import MappingError
@@ -27,7 +27,7 @@ from dayfold.plans.reconcile import reconcile_schema
 from dayfold.queries.catalog import all_queries
 from dayfold.session import build_session
 from dayfold.sources.exports import export_history, read_export
-from dayfold.sources.stage import Stage
+from dayfold.sources.stage import Delivery, Stage
 from dayfold.sources.warehouse import BY_DAY, Warehouse
 from dayfold.streaming.stage_watcher import ingest_available
 
@@ -82,6 +82,15 @@ def promote(spark: SparkSession, options: Namespace) -> bool:
     return not promotion.check.problems
 
 
+def replay(spark: SparkSession, options: Namespace) -> bool:
+    """Rebuild a delta feed's snapshots after a date from their RAW tables, as is due after reloading that date."""
+    warehouse = _warehouse(spark, options)
+    delta_keys = FeedSettings.stored_in(warehouse).delta_keys.get(options.feed, ())
+    days = replay_after(warehouse, Delivery(options.feed, options.date), delta_keys, options.across_gaps)
+    print(f"Rebuilt {len(days)} dates.")
+    return True
+
+
 def reconcile(spark: SparkSession, options: Namespace) -> bool:
     """Compare two tables' columns and, on request, add the new ones to the target."""
     check = reconcile_schema(_warehouse(spark, options), options.source, options.target, options.execute)
@@ -172,6 +181,7 @@ _COMMANDS: dict[Command, str] = {
     watch: f"stage checkpoint {_LOADING}",
     inspect: "stage date",
     promote: "feed date --across-gaps",
+    replay: "feed date --across-gaps",
     reconcile: "source target --execute",
     store: "file",
     load: "mapping date --create",

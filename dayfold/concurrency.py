@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from queue import SimpleQueue
+from threading import Event
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+_LINGER_SECONDS = 3
+
 
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``work`` to every item concurrently. An error is raised only after all the others have ended."""
@@ -25,28 +28,31 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
 
 
 @contextmanager
-def batched_writes(
-    spark: SparkSession, write: Callable[[list[Item]], object]
-) -> Iterator[Callable[[Item], None]]:
+def batched_writes(spark: SparkSession, write: Callable[[list[Item]], object]) -> Iterator[Callable[[Item], None]]:
     """Give many threads one writer for a table.
 
-    The yielded function queues an item and returns at once. A background thread passes whatever has
-    queued up, in order, to ``write``. Everything is written by the time the block ends, also on an error.
+    The yielded function queues an item and returns at once. A background thread waits a moment for more,
+    then passes all that have queued up, in order, to ``write``. Everything is written by the time the block
+    ends, also if it ends in an error.
     """
     waiting: SimpleQueue[Item] = SimpleQueue()
-    flushes = []
+    closing, flushes = Event(), []
 
     def flush() -> None:
-        items = [waiting.get() for _ in range(waiting.qsize())]
-        if items:
-            write(items)
+        if not waiting.empty():
+            closing.wait(_LINGER_SECONDS)
+            write([waiting.get() for _ in range(waiting.qsize())])
 
     with ThreadPoolExecutor(1) as writer:
+        flush_as_this_job = inheritable_thread_target(spark)(flush)
 
         def add(item: Item) -> None:
             waiting.put(item)
-            flushes.append(writer.submit(inheritable_thread_target(spark)(flush)))
+            flushes.append(writer.submit(flush_as_this_job))
 
-        yield add
+        try:
+            yield add
+        finally:
+            closing.set()
     for job in flushes:
         job.result()

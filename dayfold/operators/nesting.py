@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dayfold.functions.sql_text import column, literal, quoted
 from dayfold.operators.joins import broadcast_counted, has_complete_key, join_null_safe
+from dayfold.operators.partitioning import without_partitioning
 from dayfold.session import cut_lineage_and_count
 
 # About how many children one row holds at most. A page of ordinary rows is a few megabytes.
@@ -70,7 +71,8 @@ def nest_children(
         nested = _paged(parents, keyed, broadcast_counted(crowded, crowded_keys), keys)
     else:
         lists = keyed.groupBy(keys).agg(F.collect_list("child").alias("_rows"))
-        nested = parents.join(lists, keys, "left").withColumns({"_page": F.lit(0), "_total": F.lit(None)})
+        nested = parents.join(without_partitioning(lists), keys, "left")
+        nested = nested.withColumns({"_page": F.lit(0), "_total": F.lit(None)})
 
     listed = F.struct(
         F.coalesce("_rows", F.array()).alias("rows"),
@@ -107,5 +109,5 @@ def _paged(parents: DataFrame, keyed: DataFrame, crowded: DataFrame, keys: list[
     parent_pages = join_null_safe(parents, crowded, keys, "left").withColumn(
         "_page", F.explode(F.sequence(F.lit(0), F.coalesce(pages, F.lit(1)) - 1))
     )
-    nested = parent_pages.join(lists, [*keys, "_page"], "left")
+    nested = parent_pages.join(without_partitioning(lists), [*keys, "_page"], "left")
     return nested.where((F.col("_page") == 0) | F.col("_rows").isNotNull()).drop("_pages")

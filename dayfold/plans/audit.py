@@ -5,7 +5,7 @@ A run is a ``STARTED`` row, one row per source column, and a closing ``SUCCESS``
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,6 +17,7 @@ from dayfold.functions.sql_text import clock
 from dayfold.operators.drift import BREAKING, NEW, Finding
 from dayfold.plans.feeds import LANDING
 from dayfold.session import local_frame
+from dayfold.sources.stage import Delivery
 from dayfold.sources.warehouse import Warehouse
 
 AUDIT_LOG = "schema_audit_log"
@@ -81,6 +82,16 @@ def last_log_id(log: DataFrame) -> int:
     return log.agg(F.max("log_id")).first()[0] or 0
 
 
+def columns_added_from(warehouse: Warehouse, deliveries: Collection[Delivery]) -> set[str]:
+    """The columns of a history that only these deliveries of its feed have brought or filled."""
+    of_history = F.col("target_table").isin({delivery.hist_table for delivery in deliveries})
+    is_theirs = F.col("source_table").isin([delivery.raw_table for delivery in deliveries])
+    applied = open_audit_log(warehouse).where(of_history).where("action_type = 'EXECUTE' AND status = 'SUCCESS'")
+    only_theirs = F.bool_or(F.col("log_action") == "ADD_COLUMN") & F.bool_and(is_theirs)
+    columns = applied.groupBy("column_name").agg(only_theirs.alias("only_theirs")).where("only_theirs")
+    return {row.column_name.lower() for row in columns.collect()}
+
+
 def append_checks(warehouse: Warehouse, checks: Sequence[SchemaCheck], now: datetime | None = None) -> None:
     """Append one run per check in a single write. The ids continue from the greatest in the log."""
     rows = (row for check in checks for row in check.log_rows())

@@ -20,7 +20,7 @@ from dayfold.plans.audit import SchemaCheck, append_checks
 from dayfold.plans.feeds import FeedSettings
 from dayfold.plans.ledger import set_history_loaded
 from dayfold.plans.reconcile import check_schema
-from dayfold.sources.stage import Delivery, history_table
+from dayfold.sources.stage import Delivery
 from dayfold.sources.warehouse import BY_DAY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -114,14 +114,24 @@ def replay_history(
     return warehouse.replace_days(history, rows.hint("rebalance", "calc_dt"), days)
 
 
-def replay_raw_tables(
-    warehouse: Warehouse, feed: str, delta_keys: Sequence[str], days: Collection[date], across_gaps: bool = False
-) -> int:
-    """:func:`replay_history` for days that were promoted before, from their RAW tables."""
-    history = history_table(feed)
-    stamped = (stamp_date(warehouse.read(Delivery(feed, day).raw_table), day) for day in days)
-    changes = reduce(DataFrame.unionByName, (warehouse.shaped(history, rows) for rows in stamped))
-    return replay_history(warehouse, history, changes, delta_keys, days, across_gaps)
+def replay_after(
+    warehouse: Warehouse,
+    reloaded: Delivery,
+    delta_keys: Sequence[str],
+    across_gaps: bool = False,
+    before: date = date.max,
+) -> list[date]:
+    """Rebuild from their RAW tables the snapshots that were carried forward from a reloaded delivery.
+
+    These are all of a delta feed's later dates, up to ``before``, and are returned. A full feed has none.
+    """
+    history = reloaded.hist_table
+    days = [day for day in warehouse.days(history) if reloaded.calc_dt < day < before] if delta_keys else []
+    if days:
+        stamped = (stamp_date(warehouse.read(Delivery(reloaded.feed, day).raw_table), day) for day in days)
+        changes = reduce(DataFrame.unionByName, (warehouse.shaped(history, rows) for rows in stamped))
+        replay_history(warehouse, history, changes, delta_keys, days, across_gaps)
+    return days
 
 
 def _like_history(warehouse: Warehouse, history: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

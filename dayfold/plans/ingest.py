@@ -17,7 +17,6 @@ from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dayfold.concurrency import batched_writes, in_parallel
 from dayfold.operators.inference import DeliveryProfile, profile_deliveries
@@ -66,14 +65,6 @@ def outcome_report(spark: SparkSession, outcomes: Collection[Outcome]) -> DataFr
     )
 
 
-def staged_deliveries(files: StagedFiles, finished: DataFrame) -> tuple[dict[Delivery, list[str]], set[Delivery]]:
-    """The file names of every staged delivery, and which deliveries are not among ``finished``."""
-    listed = files.manifest().groupBy("feed", "calc_dt").agg(F.collect_list("file_name").alias("file_names"))
-    rows = {Delivery(row.feed, row.calc_dt): row for row in ledger.with_pending(listed, finished).collect()}
-    names = {delivery: sorted(row.file_names) for delivery, row in rows.items()}
-    return names, {delivery for delivery, row in rows.items() if row.pending}
-
-
 @dataclass(frozen=True)
 class Loader:
     """Loads deliveries from one stage into one warehouse.
@@ -104,17 +95,23 @@ class Loader:
         """Load every staged date from ``first`` to ``last``, as :meth:`ingest_day` would one after another."""
         files = self.stage.files(first, last)
         files = files if feeds is None else files.of_feeds(feeds)
-        names, pending = self._discover(files, first, last, reload)
-        loaded = self.load(files, {delivery: names[delivery] for delivery in pending})
-        skipped = [Outcome(delivery, names[delivery], SKIPPED) for delivery in names.keys() - pending]
+        names = files.deliveries()
+        done = self.finished(names)
+        if reload:
+            self.reopen({delivery: names[delivery] for delivery in done})
+            done = set()
+        loaded = self.load(files, {delivery: names[delivery] for delivery in names.keys() - done})
+        skipped = [Outcome(delivery, names[delivery], SKIPPED) for delivery in done]
         return sorted(loaded + skipped, key=lambda outcome: outcome.delivery)
 
     def ingest_raw(self, feed: str, calc_dt: date) -> Outcome | None:
         """Create or replace one delivery's RAW table and stop there. Without files there is no outcome."""
         files = self.stage.files(calc_dt, calc_dt).of_feeds([feed])
-        names, _ = self._discover(files, calc_dt, calc_dt, reload=True)
+        names = files.deliveries()
         if not names:
             return None
+        if self.finished(names):
+            self.reopen(names)
         with self._run(files, names) as run:
             return run.load_raw(Delivery(feed, calc_dt))
 
@@ -127,6 +124,10 @@ class Loader:
             per_feed = in_parallel(self.warehouse.spark, lambda days: [run.load(day) for day in days], by_feed)
         return [outcome for outcomes in per_feed for outcome in outcomes]
 
+    def finished(self, deliveries: Collection[Delivery]) -> set[Delivery]:
+        """Those of ``deliveries`` that the ledger shows as finished, under any path."""
+        return ledger.among(ledger.finished_deliveries(ledger.open_ledger(self.warehouse)), deliveries)
+
     def reopen(self, deliveries: Mapping[Delivery, Sequence[str]]) -> None:
         """Clear the ledger flags of deliveries that are loaded again, so that a crash leaves them open."""
         entries = [
@@ -135,16 +136,6 @@ class Loader:
         ]
         ledger.record(self.warehouse, entries, self.now)
 
-    def _discover(
-        self, files: StagedFiles, first: date, last: date, reload: bool
-    ) -> tuple[dict[Delivery, list[str]], set[Delivery]]:
-        in_range = ledger.open_ledger(self.warehouse).where(F.col("calc_dt").between(str(first), str(last)))
-        names, pending = staged_deliveries(files, ledger.finished_deliveries(in_range))
-        if not reload:
-            return names, pending
-        self.reopen({delivery: names[delivery] for delivery in names.keys() - pending})
-        return names, set(names)
-
     @contextmanager
     def _run(self, files: StagedFiles, deliveries: Mapping[Delivery, Sequence[str]]) -> Iterator[_Run]:
         spark = self.warehouse.spark

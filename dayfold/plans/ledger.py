@@ -74,6 +74,12 @@ def finished_deliveries(ledger: DataFrame) -> DataFrame:
     return ledger.where(is_finished()).select(F.col("base_name").alias("feed"), "calc_dt").distinct()
 
 
+def among(listed: DataFrame, deliveries: Collection[Delivery]) -> set[Delivery]:
+    """Those of ``deliveries`` that are ``listed`` by ``feed`` and ``calc_dt``. Only their dates are read."""
+    on_their_dates = listed.where(F.col("calc_dt").isin({delivery.calc_dt for delivery in deliveries}))
+    return {Delivery(row.feed, row.calc_dt) for row in on_their_dates.where(is_one_of(deliveries)).collect()}
+
+
 def with_pending(files: DataFrame, finished: DataFrame) -> DataFrame:
     """Add ``pending`` to rows of ``feed`` and ``calc_dt``: whether their delivery is not among ``finished``."""
     marked = files.join(finished.withColumn("pending", F.lit(False)), ["feed", "calc_dt"], "left")

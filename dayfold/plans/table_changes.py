@@ -68,17 +68,17 @@ def merge_into(
 ) -> None:
     """Upsert ``source``, which holds each key once. By default a match updates all of its other columns.
 
-    If the key includes the partition columns, only the source's partitions are read and rewritten.
+    If the key includes the partition columns, no partition but the source's is even read.
     """
     target, partition_by = warehouse.read(table), warehouse.partition_columns(table)
     update = [name for name in source.columns if name not in keys] if update is None else update
     source = cut_lineage(warehouse.shaped(table, source))
-    if set(partition_by) <= set(keys):
-        touched = _rows_per_partition(source, partition_by) if partition_by else [()]
-        target = target.where(_within(partition_by, touched))
-    else:
-        touched = _rows_per_partition(target, partition_by)
-    warehouse.overwrite(table, upserted(target, source, keys, update), partition_by, touched)
+    touched = _rows_per_partition(source, partition_by)
+    if not set(partition_by) <= set(keys):
+        touched |= _rows_per_partition(target.join(source, list(keys), "left_semi"), partition_by)
+    if touched:
+        merged = upserted(target.where(_within(partition_by, touched)), source, keys, update)
+        warehouse.overwrite(table, merged, partition_by, touched)
 
 
 def _rows_per_partition(rows: DataFrame, partition_by: Sequence[str]) -> dict[tuple, int]:

@@ -69,24 +69,29 @@ def restore_stage(archive: DataFrame, folder: str) -> None:
     """Write the archived files under ``folder``, each streamed out by one task.
 
     Spark's own writers choose their file names, so tasks write through Arrow's file systems. A file gets
-    its name only when it is complete, which makes a retried task harmless.
+    its name only when it is complete, which makes a retried task harmless. A missing first line is written
+    as an empty one, so that a record never becomes the header.
     """
     uri = re.sub(r"^s3[an]:", "s3:", qualified(archive.sparkSession, folder))
     file_system, root = FileSystem.from_uri(quote(uri, safe=":/@"))
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def chunks() -> Iterator[tuple[str, pa.Buffer]]:
-            for batch in batches:
-                files = pc.run_end_encode(batch["file_path"])
-                lines = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], batch["content"].cast(pa.binary()))
-                yield from zip(files.values.to_pylist(), (text.as_buffer() for text in pc.binary_join(lines, b"")))
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Buffer]]:
+        """Each run of one file's lines in a batch: the file, its first line number and its bytes."""
+        for batch in batches:
+            bounds = [0, *pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()]
+            joined = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["content"].cast(pa.binary())), b"")
+            for start, content in zip(bounds, joined):
+                yield batch["file_path"][start].as_py(), batch["line_no"][start].as_py(), content.as_buffer()
 
-        for path, parts in groupby(chunks(), key=lambda chunk: chunk[0]):
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, parts in groupby(chunks(batches), key=lambda chunk: chunk[0]):
             parent = posixpath.dirname(f"{root}/{path}")
             unfinished = f"{parent}/.{uuid.uuid4().hex}"
             file_system.create_dir(parent)
             with file_system.open_output_stream(unfinished) as output:
-                for _, content in parts:
+                for _, first_line_no, content in parts:
+                    if first_line_no > 1 and output.tell() == 0:
+                        output.write(b"\n")
                     output.write(content)
             file_system.move(unfinished, f"{root}/{path}")
         yield from ()
@@ -96,5 +101,6 @@ def restore_stage(archive: DataFrame, folder: str) -> None:
     ordered = archive.repartition("file_path").sortWithinPartitions("file_path", "line_no")
     ordered.select(
         F.when(F.col("file_path").rlike(_LEAVES_FOLDER), outside).otherwise(F.col("file_path")).alias("file_path"),
+        "line_no",
         line.cast("binary").alias("content"),
     ).mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()

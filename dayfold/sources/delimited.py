@@ -41,17 +41,17 @@ def header_columns(first_line: Column) -> Column:
 
 
 def is_header() -> Column:
-    return F.col("columns").isNotNull() & (F.col("line_no") == 1)
+    return F.expr("columns IS NOT NULL AND line_no = 1")
 
 
 def is_record() -> Column:
-    return F.col("columns").isNotNull() & (F.col("line_no") > 1) & (F.col("line_text") != "")
+    return F.expr("columns IS NOT NULL AND line_no > 1 AND line_text != ''")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add each record's ``fields`` and whether it is ``ragged``. Both are null on other lines."""
     split = lines.withColumn("fields", F.when(is_record(), F.split("line_text", _SEPARATOR)))
-    return split.withColumn("ragged", F.array_size("fields") != F.array_size("columns"))
+    return split.withColumn("ragged", F.expr("array_size(fields) != array_size(columns)"))
 
 
 def headers(lines: DataFrame) -> DataFrame:

@@ -116,6 +116,13 @@ class StagedFiles:
             )
         )
 
+    def deliveries(self) -> dict[Delivery, list[str]]:
+        """Each delivery's sorted file names. They come from the listing, so no job runs."""
+        names = {}
+        for feed, calc_dt, name in sorted(self.manifest().select("feed", "calc_dt", "file_name").collect()):
+            names.setdefault(Delivery(feed, calc_dt), []).append(name)
+        return names
+
     def lines(self) -> DataFrame:
         """Every line with its number and its file's columns, as described in :mod:`.delimited`."""
         lines = self.small_file_lines.where(self.selection)

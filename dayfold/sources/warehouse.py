@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dayfold.functions.column_types import ColumnTypes, column_definitions, column_types
 from dayfold.functions.sql_text import column, literal, quoted
 from dayfold.operators.conform import conform
-from dayfold.session import cut_lineage, observed
+from dayfold.session import observed, unique_name
 from dayfold.sources.filesystem import qualified
 
 BY_DAY = ("calc_dt",)
@@ -120,13 +120,17 @@ class Warehouse:
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), types: ColumnTypes | None = None
     ) -> int:
-        """Create or replace a table, columns and all. An old table goes only once the rows are computed."""
+        """Create or replace a table, columns and all. An old table goes only once its successor is written."""
         types = types or column_types(rows.schema)
-        if self.exists(table):
-            rows = cut_lineage(conform(rows, types))
-            self.drop(table)
-        self.create(table, types, partition_by)
-        return self._insert(table, self.shaped(table, rows))["rows"]
+        if not self.exists(table):
+            self.create(table, types, partition_by)
+            return self._insert(table, self.shaped(table, rows))["rows"]
+        successor, count = self._write_beside(table, rows, types, partition_by)
+        self.drop(table)
+        self.spark.sql(f"ALTER TABLE {self.identifier(successor)} RENAME TO {self.identifier(table)}")
+        if partition_by:
+            self.spark.sql(f"REPAIR TABLE {self.identifier(table)} SYNC PARTITIONS")
+        return count
 
     def replace_days(self, table: str, rows: DataFrame, days: Collection[date]) -> int:
         """Make ``rows`` the content of their dates and of ``days``, creating the table if needed."""
@@ -143,7 +147,10 @@ class Warehouse:
         self._require_layout(table, partition_by, rows.sparkSession)
         shaped = self.shaped(table, rows)
         if not partition_by:
-            return self._insert(table, cut_lineage(shaped), overwrite=True)["rows"]
+            pending, count = self._write_beside(table, shaped, self.types(table))
+            self._insert(table, self.read(pending), overwrite=True)
+            self.drop(pending)
+            return count
         filled = F.collect_set(F.struct(*map(column, partition_by)))
         written = self._insert(table, shaped, overwrite=True, partitions=filled)
         self.drop_partitions(table, partition_by, set(partitions) - set(map(tuple, written["partitions"])))
@@ -166,6 +173,17 @@ class Warehouse:
             raise ValueError(f"Table {table} has no column named {', '.join(unknown)}.")
         return conform(rows, types)
 
+    def _write_beside(
+        self, table: str, rows: DataFrame, types: ColumnTypes, partition_by: Sequence[str] = ()
+    ) -> tuple[str, int]:
+        """Write a table's next content to a new table. Should the final step fail, the rows are still there."""
+        pending = unique_name(f"{table}_pending")
+        try:
+            return pending, self.replace(pending, rows, partition_by, types)
+        except Exception:
+            self.drop(pending)
+            raise
+
     def _insert(self, table: str, shaped: DataFrame, overwrite: bool = False, **metrics) -> dict:
         watched, observation = observed(shaped, **metrics)
         watched.write.insertInto(self.identifier(table), overwrite)

@@ -7,23 +7,19 @@ then repaired. A file that is rewritten under the same name is not unseen and ne
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dayfold.plans import ledger
-from dayfold.plans.audit import open_audit_log
 from dayfold.plans.feeds import FeedSettings
-from dayfold.plans.history import replay_raw_tables
-from dayfold.plans.ingest import LOADED, Loader, staged_deliveries
-from dayfold.sources.delimited import headers
+from dayfold.plans.ingest import Loader
+from dayfold.plans.late_files import load_and_repair
 from dayfold.sources.filesystem import matching_paths, without_wildcards
-from dayfold.sources.stage import DAY_FOLDERS, Delivery, StagedFiles, with_delivery, with_source_file
-from dayfold.sources.warehouse import BY_DAY, Warehouse
+from dayfold.sources.stage import DAY_FOLDERS, Delivery, with_source_file
+from dayfold.sources.warehouse import Warehouse
 from dayfold.streaming.runner import run_available
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -41,7 +37,7 @@ def ingest_available(loader: Loader, checkpoint: str) -> None:
     spark = loader.warehouse.spark
     loader = replace(loader, settings=loader.settings or FeedSettings.stored_in(loader.warehouse))
     reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).option("maxFileAge", _ANY_AGE)
-    unseen = with_delivery(with_source_file(reader.load(f"{without_wildcards(loader.stage.folder)}/{DAY_FOLDERS}")))
+    unseen = with_source_file(reader.load(f"{without_wildcards(loader.stage.folder)}/{DAY_FOLDERS}"))
     process = partial(_load_arrivals, loader, _finished_at_first_run(loader.warehouse, f"{checkpoint}/finished"))
     run_available(unseen.select("feed", "calc_dt").dropna(), f"{checkpoint}/stream", process)
 
@@ -53,79 +49,14 @@ def _finished_at_first_run(warehouse: Warehouse, folder: str) -> DataFrame:
     return warehouse.spark.read.schema(finished.schema).parquet(folder)
 
 
-def _load_arrivals(loader: Loader, off_limits: DataFrame, batch: DataFrame, _batch_id: int) -> None:
-    """Load a batch's deliveries, and any from its first date on that an earlier batch left unfinished.
+def _load_arrivals(loader: Loader, left_alone: DataFrame, batch: DataFrame, _batch_id: int) -> None:
+    """Load a batch's deliveries, and any from its first date on that are still unfinished.
 
     That second kind includes zero-byte files, which Spark counts as seen but gives no row for.
     """
-    warehouse = loader.warehouse
     arrived = {Delivery(*row) for row in batch.distinct().collect()}
     first = min((delivery.calc_dt for delivery in arrived), default=max(loader.stage.dates(), default=date.max))
-    files, in_range = loader.stage.files(first), F.col("calc_dt") >= first
-    names, allowed = staged_deliveries(files, off_limits.where(in_range))
-    _, unfinished = staged_deliveries(files, ledger.finished_deliveries(ledger.open_ledger(warehouse).where(in_range)))
-    due = allowed & (arrived | unfinished)
-    stored_before = allowed - unfinished
-
-    late = _earliest_late(warehouse, arrived & allowed)
-    surplus = _columns_to_redo(warehouse, files, late, allowed)
-    redone = {d for d in allowed for start in surplus if d.feed == start.feed and d.calc_dt >= start.calc_dt}
-    loader.reopen({delivery: names[delivery] for delivery in (due | redone) & stored_before})
-    for start, columns in surplus.items():
-        _rewind(warehouse, start, columns)
-
-    for outcome in loader.load(files, {delivery: names[delivery] for delivery in due | redone}):
-        if outcome.status != LOADED and outcome.delivery in stored_before - redone:
-            warehouse.drop_partitions(outcome.delivery.hist_table, BY_DAY, [(outcome.delivery.calc_dt,)])
-    for start in late - surplus.keys():
-        _replay_later_days(loader, start, allowed)
-
-
-def _earliest_late(warehouse: Warehouse, arrived: Collection[Delivery]) -> set[Delivery]:
-    """Each feed's earliest arrival, if its history already holds that day or a later one."""
-    earliest = {delivery.feed: delivery for delivery in sorted(arrived, reverse=True)}
-    return {d for d in earliest.values() if any(day >= d.calc_dt for day in warehouse.days(d.hist_table))}
-
-
-def _columns_to_redo(
-    warehouse: Warehouse, files: StagedFiles, late: Collection[Delivery], staged: Collection[Delivery]
-) -> Mapping[Delivery, set[str]]:
-    """For late deliveries that bring a column into their history: all columns it gained from their day on.
-
-    Those columns were typed without the late records, and types never change, so the history must give them
-    up again. That is possible only while every day stored since can be loaded anew from the stage.
-    """
-    if not late:
-        return {}
-    delivered = headers(files.only(late).lines()).select("feed", F.explode("columns")).dropna().distinct().collect()
-    additions = open_audit_log(warehouse).where("log_action = 'ADD_COLUMN' AND status = 'SUCCESS'")
-    to_redo = {}
-    for start in late:
-        since = [d for d in staged if d.feed == start.feed and d.calc_dt >= start.calc_dt]
-        added = additions.where(F.col("source_table").isin([d.raw_table for d in since])).select("column_name")
-        gained = {row.column_name.lower() for row in added.collect()}
-        older = warehouse.types(start.hist_table).keys() - gained
-        brings_column = any(feed == start.feed and name not in older for feed, name in delivered)
-        stored_since = {day for day in warehouse.days(start.hist_table) if day >= start.calc_dt}
-        if brings_column and stored_since <= {d.calc_dt for d in since}:
-            to_redo[start] = gained
-    return to_redo
-
-
-def _rewind(warehouse: Warehouse, start: Delivery, columns: Collection[str]) -> None:
-    """Take a history back to before ``start``: without the days and the ``columns`` that came since."""
-    history = start.hist_table
-    kept = {name: kind for name, kind in warehouse.types(history).items() if name not in columns}
-    warehouse.drop_partitions(history, BY_DAY, [(day,) for day in warehouse.days(history) if day >= start.calc_dt])
-    if kept.keys() == set(BY_DAY):
-        warehouse.drop(history)
-    elif columns:
-        warehouse.replace(history, warehouse.read(history), BY_DAY, kept)
-
-
-def _replay_later_days(loader: Loader, start: Delivery, staged: Collection[Delivery]) -> None:
-    delta_keys = loader.settings.delta_keys.get(start.feed)
-    stored = (Delivery(start.feed, day) for day in loader.warehouse.days(start.hist_table))
-    later = [delivery.calc_dt for delivery in stored if delivery > start and delivery in staged]
-    if delta_keys and later:
-        replay_raw_tables(loader.warehouse, start.feed, delta_keys, later, loader.across_gaps)
+    files = loader.stage.files(first)
+    names = files.deliveries()
+    allowed = names.keys() - ledger.among(left_alone, names)
+    load_and_repair(loader, files, {delivery: names[delivery] for delivery in allowed}, arrived & allowed)

@@ -8,11 +8,10 @@ from dayfold.session import build_session, unique_name
 from dayfold.sources.stage import Stage
 from dayfold.sources.warehouse import Warehouse
 
-# The tests run thousands of tiny jobs, on which the optimizing compiler and checksum files only cost time.
+# The tests run thousands of tiny jobs, on which the optimizing compiler only costs time.
 _SMALL_JOB_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
     "spark.driver.memory": "6g",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.shuffle.partitions": "8",
 }
 

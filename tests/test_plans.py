@@ -9,6 +9,7 @@ from dayfold.fleet.documents import DocumentInputs, asset_documents
 from dayfold.operators.dedup import latest_rows
 from dayfold.operators.joins import broadcast_if_small, join_table, missing_keys
 from dayfold.operators.merge import upserted
+from dayfold.operators.nesting import nest_children
 from dayfold.operators.ordering import top_rows
 from dayfold.operators.snapshots import replay_changes, snapshot_at
 from dayfold.queries import portfolio
@@ -39,8 +40,9 @@ def one_per_key(rows):
         lambda rows: replay_changes(rows, ["key"], [MON]),
         lambda rows: upserted(rows, one_per_key(rows), ["key"], ["payload"]),
         lambda rows: join_table(rows.alias("a"), one_per_key(rows), "b", "a.key = b.key", "full"),
+        lambda rows: nest_children(rows, one_per_key(rows), {"key": F.col("key")}, "listed"),
     ],
-    ids=["latest_rows", "missing_keys", "replay_changes", "upserted", "full_join"],
+    ids=["latest_rows", "missing_keys", "replay_changes", "upserted", "full_join", "nest_children"],
 )
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure, operator):
     configure(LARGE_DATA)

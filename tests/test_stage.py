@@ -96,6 +96,11 @@ def test_a_restored_archive_has_the_same_bytes_and_lines(spark, tmp_path, config
     assert bag(restored) == bag(archived_lines(archive).where("line_text != ''"), *restored.columns)
 
 
+def test_a_record_does_not_become_the_header_of_a_file_whose_first_line_is_missing(spark, stage):
+    restore_stage(local_frame(spark, [("2025_06/2025_06_04/a.csv", 2, "1|x")], ARCHIVE_COLUMNS), stage.folder)
+    assert set(bag(stage.files().lines(), "columns")) == {(None,)}
+
+
 def test_an_archive_cannot_write_outside_the_stage(spark, tmp_path):
     # The escaping path is made up for the test.
     archive = local_frame(spark, [("../outside.csv", 1, "id")], ARCHIVE_COLUMNS)

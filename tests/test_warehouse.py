@@ -54,6 +54,13 @@ def test_a_failing_change_leaves_the_old_rows(spark, warehouse, table):
         with pytest.raises(Exception, match="no luck"):
             change()
     assert bag(warehouse.read(table)) == bag(ROWS)
+    assert warehouse.tables() == [table]
+
+
+def test_a_table_can_be_replaced_by_other_columns_computed_from_itself(warehouse, table):
+    assert warehouse.replace(table, warehouse.read(table).drop("amount"), BY_DAY) == len(ROWS)
+    assert bag(warehouse.read(table)) == bag([(key, day) for key, _, day in ROWS])
+    assert warehouse.tables() == [table]
 
 
 def test_merge_refuses_a_source_that_repeats_a_key(spark, warehouse):
