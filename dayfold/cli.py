@@ -10,21 +10,25 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayfold.fleet.close import daily_close
 from dayfold.fleet.documents import backfill_documents, combine_documents
 from dayfold.fleet.mappings import register_functions
 from dayfold.fleet.tables import FEED_KEYS, SOURCE_DATE
+from dayfold.operators.snapshots import business_dates
 from dayfold.plans.checks import run_quality_suite
 from dayfold.plans.feeds import FeedSettings
 from dayfold.plans.history import promote_history, replay_after
 from dayfold.plans.ingest import LOADED, SKIPPED, Loader, outcome_report
 from dayfold.plans.inspection import history_targets, quarantine_files, store_rejects
+from dayfold.plans.ledger import finished_deliveries, open_ledger
 from dayfold.plans.mappings.errors import MappingError
 from dayfold.plans.mappings.load import load_mapping
 from dayfold.plans.mappings.store import StoredMapping, store_mapping
 from dayfold.plans.reconcile import reconcile_schema
 from dayfold.queries.catalog import all_queries
+from dayfold.queries.sandbox import Sandbox
 from dayfold.session import build_session
 from dayfold.sources.exports import export_history, read_export
 from dayfold.sources.stage import Delivery, Stage
@@ -86,7 +90,8 @@ def replay(spark: SparkSession, options: Namespace) -> bool:
     """Rebuild a delta feed's snapshots after a date from their RAW tables, as is due after reloading that date."""
     warehouse = _warehouse(spark, options)
     delta_keys = FeedSettings.stored_in(warehouse).delta_keys.get(options.feed, ())
-    days = replay_after(warehouse, Delivery(options.feed, options.date), delta_keys, options.across_gaps)
+    promoted = business_dates(finished_deliveries(open_ledger(warehouse)).where(F.col("feed") == options.feed))
+    days = replay_after(warehouse, Delivery(options.feed, options.date), promoted, delta_keys, options.across_gaps)
     print(f"Rebuilt {len(days)} dates.")
     return True
 
@@ -154,7 +159,10 @@ def restore(spark: SparkSession, options: Namespace) -> bool:
 
 def query(spark: SparkSession, options: Namespace) -> bool:
     """Run a ready-made query over a folder of Parquet tables."""
-    return _show(all_queries()[options.name](spark, options.data_dir), options)
+    try:
+        return _show(all_queries()[options.name](spark, options.data_dir), options)
+    finally:
+        Sandbox.discard_all()
 
 
 _ARGUMENTS = {

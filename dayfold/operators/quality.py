@@ -104,9 +104,12 @@ def lookup_coverage(facts: DataFrame, lookup: DataFrame, code: str, lookup_code:
 
 
 def stored_counts(history: DataFrame, delivered: DataFrame | None = None, delta_keys: Sequence[str] = ()) -> DataFrame:
-    """For each day, its ``hist_rows`` and how many ``carried_rows`` it should hold beside those delivered."""
+    """For each day, its ``hist_rows`` and how many ``carried_rows`` it should hold beside those ``delivered``.
+
+    A full feed carries nothing, and needs neither its deliveries nor keys here.
+    """
     parts = {"stored": history.select("calc_dt")}
-    if delta_keys:
+    if delivered is not None:
         next_day = history.select(F.date_add("calc_dt", 1).alias("calc_dt"), *delta_keys)
         parts["carried"] = missing_keys(next_day, delivered, ["calc_dt", *delta_keys]).select("calc_dt")
     return union_labelled(parts, "part").groupBy("calc_dt").agg(

@@ -69,5 +69,6 @@ def reconcile_day(
         two_days = warehouse.read(delivery.hist_table).where(F.col("calc_dt").between(calc_dt - ONE_DAY, calc_dt))
         raw_counts[feed] = stamp_date(delivered.agg(F.count("*").alias("raw_rows")), calc_dt)
         comparable = warehouse.shaped(delivery.hist_table, delivered)
-        stored[feed] = stored_counts(two_days, comparable, delta_keys.get(feed, ()))
+        keys = [key for key in delta_keys.get(feed, ()) if key in comparable.columns]
+        stored[feed] = stored_counts(two_days, comparable if feed in delta_keys else None, keys)
     return reconcile_counts(union_labelled(raw_counts, "feed"), stored, list(delta_keys.keys() & set(feeds)))

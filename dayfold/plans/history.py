@@ -6,14 +6,14 @@ import logging
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date, datetime
 from functools import partial, reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.concurrency import batched_writes
-from dayfold.functions.column_types import STRING, ColumnType
-from dayfold.operators.conform import conform
+from dayfold.functions.column_types import ColumnType
 from dayfold.operators.drift import Finding
 from dayfold.operators.snapshots import ONE_DAY, carry_forward, replay_changes, snapshot_at, stamp_date
 from dayfold.plans.audit import SchemaCheck, append_checks
@@ -56,8 +56,8 @@ def store_snapshot(
     snapshot = stamp_date(warehouse.read(delivery.raw_table), day)
     if delta_keys and (previous_day := _previous_day(warehouse, history, day, across_gaps)):
         previous = snapshot_at(warehouse.read(history), previous_day)
-        both = (_like_history(warehouse, history, rows, delta_keys) for rows in (previous, snapshot))
-        snapshot = _like_history(warehouse, history, carry_forward(*both, delta_keys, day))
+        keys = _stored_keys(warehouse, history, delta_keys)
+        snapshot = carry_forward(previous, warehouse.shaped(history, snapshot), keys, day)
     return warehouse.overwrite(history, snapshot, BY_DAY, [(day,)])
 
 
@@ -108,35 +108,38 @@ def replay_history(
     if days and (start := _previous_day(warehouse, history, min(days), across_gaps)):
         previous = snapshot_at(warehouse.read(history), start)
         delivered, replayed = previous.unionByName(delivered, allowMissingColumns=True), [start, *replayed]
-    absent = {key: F.lit(None).cast("string") for key in delta_keys if key not in delivered.columns}
-    snapshots = replay_changes(delivered.withColumns(absent), delta_keys, replayed, across_gaps).drop(*absent)
-    rows = snapshots.where(F.col("calc_dt").isin(*days))
+    rows = replay_changes(delivered, delta_keys, replayed, across_gaps).where(F.col("calc_dt").isin(*days))
     return warehouse.replace_days(history, rows.hint("rebalance", "calc_dt"), days)
 
 
 def replay_after(
     warehouse: Warehouse,
     reloaded: Delivery,
+    promoted: Collection[date],
     delta_keys: Sequence[str],
     across_gaps: bool = False,
-    before: date = date.max,
 ) -> list[date]:
-    """Rebuild from their RAW tables the snapshots that were carried forward from a reloaded delivery.
+    """Rebuild from their RAW tables the snapshots that follow a reloaded delivery, and return their dates.
 
-    These are all of a delta feed's later dates, up to ``before``, and are returned. A full feed has none.
+    Only the ``promoted`` dates can be rebuilt. Any other stored day stays, and so do those that build on it.
+    A full feed has nothing to rebuild.
     """
     history = reloaded.hist_table
-    days = [day for day in warehouse.days(history) if reloaded.calc_dt < day < before] if delta_keys else []
+    later = sorted(day for day in {*promoted, *warehouse.days(history)} if day > reloaded.calc_dt)
+    days = list(takewhile(lambda day: day in promoted, later)) if delta_keys else []
     if days:
         stamped = (stamp_date(warehouse.read(Delivery(reloaded.feed, day).raw_table), day) for day in days)
         changes = reduce(DataFrame.unionByName, (warehouse.shaped(history, rows) for rows in stamped))
-        replay_history(warehouse, history, changes, delta_keys, days, across_gaps)
+        replay_history(warehouse, history, changes, _stored_keys(warehouse, history, delta_keys), days, across_gaps)
     return days
 
 
-def _like_history(warehouse: Warehouse, history: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Keys are compared in the history's types. One that was never delivered is null, like any absent column."""
-    return conform(rows, dict.fromkeys(keys, STRING) | warehouse.types(history))
+def _stored_keys(warehouse: Warehouse, history: str, delta_keys: Sequence[str]) -> list[str]:
+    """A key column that was never delivered is null in every row, and so tells no rows apart."""
+    columns = warehouse.types(history)
+    if absent := [key for key in delta_keys if key not in columns]:
+        log.warning("%s lacks the configured key column %s.", history, ", ".join(absent))
+    return [key for key in delta_keys if key in columns]
 
 
 def _previous_day(warehouse: Warehouse, history: str, day: date, across_gaps: bool) -> date | None:

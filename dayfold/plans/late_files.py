@@ -29,7 +29,8 @@ def load_and_repair(
     No other delivery's snapshot is touched. The loader must carry its settings.
     """
     warehouse, finished = loader.warehouse, loader.finished(staged)
-    late = _earliest_late(warehouse, arrived)
+    earliest = {delivery.feed: delivery for delivery in sorted(arrived, reverse=True)}.values()
+    late = {start for start in earliest if _since(start, finished) or _days_since(warehouse, start)}
     rewound = {start for start in late if _must_rewind(warehouse, files, start, staged)}
     redone = {delivery for start in rewound for delivery in _since(start, staged)}
     due = arrived | redone | (staged.keys() - finished)
@@ -41,9 +42,8 @@ def load_and_repair(
         if outcome.status != LOADED and outcome.delivery in finished - redone:
             warehouse.drop_partitions(outcome.delivery.hist_table, BY_DAY, [(outcome.delivery.calc_dt,)])
     for start in late - rewound:
-        delta_keys = loader.settings.delta_keys.get(start.feed, ())
-        untouched_from = min(_other_days_since(warehouse, start, staged), default=date.max)
-        replay_after(warehouse, start, delta_keys, loader.across_gaps, before=untouched_from)
+        promoted = [delivery.calc_dt for delivery in loader.finished(_since(start, staged))]
+        replay_after(warehouse, start, promoted, loader.settings.delta_keys.get(start.feed, ()), loader.across_gaps)
 
 
 def _since(start: Delivery, staged: Collection[Delivery]) -> list[Delivery]:
@@ -54,19 +54,9 @@ def _days_since(warehouse: Warehouse, start: Delivery) -> list[date]:
     return [day for day in warehouse.days(start.hist_table) if day >= start.calc_dt]
 
 
-def _other_days_since(warehouse: Warehouse, start: Delivery, staged: Collection[Delivery]) -> list[date]:
-    """The stored days from ``start`` on that this run could not load again."""
-    return [day for day in _days_since(warehouse, start) if Delivery(start.feed, day) not in staged]
-
-
-def _earliest_late(warehouse: Warehouse, arrived: Collection[Delivery]) -> set[Delivery]:
-    """Each feed's earliest arrival, if its history already holds that day or a later one."""
-    earliest = {delivery.feed: delivery for delivery in sorted(arrived, reverse=True)}
-    return {delivery for delivery in earliest.values() if _days_since(warehouse, delivery)}
-
-
 def _must_rewind(warehouse: Warehouse, files: StagedFiles, start: Delivery, staged: Collection[Delivery]) -> bool:
-    if _other_days_since(warehouse, start, staged):
+    """Whether ``start`` brings a column into its history, and every day stored since can be loaded again."""
+    if any(Delivery(start.feed, day) not in staged for day in _days_since(warehouse, start)):
         return False
     older = warehouse.types(start.hist_table).keys() - columns_added_from(warehouse, _since(start, staged))
     delivered = headers(files.only([start]).lines()).select(F.explode("columns").alias("name"))

@@ -152,7 +152,7 @@ _DIGIT_COUNTS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, column_name, lower(column_type) AS data_type,
         length(ltrim(split_part(value, '.', 1), '-0')) AS digits
     FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    JOIN (DESCRIBE {table}) USING (column_name) WHERE regexp_matches(column_type, 'INT|DECIMAL')"""
+    RIGHT JOIN (DESCRIBE {table}) USING (column_name) WHERE regexp_matches(column_type, 'INT|DECIMAL')"""
     for table in ("asset_hist", "client_hist", "invoice_hist", "lease_hist")
 )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from dayfold.operators.partitioning import clustered_by_day
 from dayfold.session import local_frame, shared_folder, unique_name
 from dayfold.sources.archive import restore_stage
 from dayfold.sources.extract import Extract
-from dayfold.sources.filesystem import qualified
+from dayfold.sources.filesystem import OwnFolder, qualified
 from dayfold.sources.stage import Stage, day_folder, feed_of
 from dayfold.sources.warehouse import BY_DAY, Warehouse
 
@@ -42,8 +43,12 @@ class Sandbox:
 
     The tables in ``copy`` are stored in the warehouse and may be changed; those in ``link`` are read-only
     views of the extract. The archived files that match ``stage`` are restored to the stage folder.
+
+    A query's result reads from its sandbox, so sandboxes stay until :meth:`discard_all` is called.
     """
 
+    _opened: ClassVar[list[Sandbox]] = []
+
     def __init__(
         self,
         spark: SparkSession,
@@ -52,16 +57,25 @@ class Sandbox:
         link: Iterable[str] = (),
         stage: Column | None = None,
     ):
-        name = unique_name("sandbox")
+        self._own_folder = OwnFolder(spark, shared_folder(spark))
         self.spark = spark
         self.extract = Extract(spark, data_dir)
-        self.folder = f"{shared_folder(spark)}/{name}"
-        self.warehouse = Warehouse.open(spark, name, f"{self.folder}/warehouse")
+        self.folder = self._own_folder.location
+        self.warehouse = Warehouse.open(spark, unique_name("sandbox"), f"{self.folder}/warehouse")
         self.stage = Stage(spark, f"{self.folder}/stage", STAGE_NAME)
+        self._opened.append(self)
         steps = [] if stage is None else [partial(self.restore, stage)]
         steps += [partial(self._copy, table) for table in copy] + [partial(self.link, table) for table in link]
         in_parallel(spark, lambda step: step(), steps)
 
+    @classmethod
+    def discard_all(cls) -> None:
+        """Remove the databases and folders of the sandboxes that this process has made."""
+        while cls._opened:
+            sandbox = cls._opened.pop()
+            sandbox.spark.sql(f"DROP DATABASE {sandbox.warehouse.database} CASCADE")
+            sandbox._own_folder.close()
+
     def restore(self, files: Column) -> None:
         restore_stage(self.extract.read(STAGE_ARCHIVE).where(files), self.stage.folder)
 

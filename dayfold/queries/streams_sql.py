@@ -7,7 +7,8 @@ STREAM_INGEST_AVAILABLE = f"""
 WITH {load_tables(*STAGED_DATES)}
 SELECT feed, calc_dt, coalesce(outcomes.hist_rows, given.hist_rows) AS hist_rows, column_count
 FROM ({GIVEN_SIZES}) given FULL JOIN outcomes USING (feed, calc_dt)
-JOIN (SELECT feed, (count(*) + 1)::INT AS column_count FROM final_types GROUP BY feed) USING (feed)
+JOIN (SELECT feed, (count(*) + 1)::INT AS column_count FROM final_types WHERE column_name <> 'calc_dt' GROUP BY feed)
+    USING (feed)
 WHERE coalesce(outcomes.hist_rows, given.hist_rows) > 0
 """
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dayfold.sources.filesystem import own_folder
+from dayfold.sources.filesystem import OwnFolder
 
 RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -91,10 +91,10 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., tuple[DataFram
     written table shows the optimizer its true size, where a checkpoint would inherit an estimate that
     squares with every self-join.
     """
-    with own_folder(spark, shared_folder(spark)) as folder:
+    with closing(OwnFolder(spark, shared_folder(spark))) as folder:
 
         def store(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-            path = f"{folder}/{unique_name('pass')}"
+            path = f"{folder.location}/{unique_name('pass')}"
             watched, observation = observed(rows, **metrics)
             watched.write.parquet(path)
             return spark.read.schema(rows.schema).parquet(path), observation.get

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,13 +31,13 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString()[len(root) + 1 :] for found in file_system.globStatus(path) or ())
 
 
-@contextmanager
-def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder with a random name inside ``parent``, and remove that folder when the block ends."""
-    folder = f"{parent}/scratch_{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    try:
-        yield folder
-    finally:
-        file_system.delete(path, True)
+class OwnFolder:
+    """A new folder with a random name inside ``parent``. It is the only kind of folder that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/scratch_{uuid.uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+
+    def close(self) -> None:
+        self._file_system.delete(self._path, True)

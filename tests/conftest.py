@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from dayfold.plans.ingest import Loader
+from dayfold.queries.sandbox import Sandbox
 from dayfold.session import build_session, unique_name
 from dayfold.sources.stage import Stage
 from dayfold.sources.warehouse import Warehouse
@@ -25,6 +26,7 @@ def spark(tmp_path_factory):
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
+    Sandbox.discard_all()
     session.stop()
 
 

@@ -13,7 +13,7 @@ ON_TIME = [
     (TUE, "part.csv", "id|v", "1|b"),
     (WED, "part.csv", "id|v|extra", "3|c|x"),
     (MON, "gap.csv", "id|v", "1|a"),
-    (WED, "gap.csv", "id|v", "2|c"),
+    (WED, "gap.csv", "id|v"),
     (MON, "spoiled.csv", "id|v", "1|a"),
     (TUE, "spoiled.csv", "id|v", "2|b"),
     (WED, "spoiled.csv", "id|v", "3|c"),
@@ -27,7 +27,7 @@ ON_TIME = [
 # an added column. The ragged one is made up for the test.
 LATE = [
     (TUE, "part.2.csv", "v|id", "b|2"),
-    (TUE, "gap.csv", "id|v"),
+    (TUE, "gap.csv", "id|v", "2|b"),
     (TUE, "spoiled.2.csv", "id|v", "4"),
     (MON, "first.2.csv", "amount", "10.25"),
     (TUE, "added.2.csv", "id|code", "3|007"),
