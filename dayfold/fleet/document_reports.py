@@ -8,21 +8,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayfold.fleet.documents import SECTIONS, is_first_page
-from dayfold.fleet.tables import SOURCE_DATE, invoice_key_of_asset
+from dayfold.fleet.documents import is_first_page
+from dayfold.fleet.tables import invoice_key_of_asset
 from dayfold.functions.amounts import MONEY, array_total, count_total, total
-from dayfold.functions.keys import row_fingerprint
-from dayfold.functions.variants import content, elements
 from dayfold.operators.changes import change_kind, day_pairs, presence
 from dayfold.operators.documents import Paths, extract, key_census, list_objects, section_objects, unnest
 from dayfold.operators.joins import has_complete_key, join_null_safe
 from dayfold.operators.reshape import union_labelled
 from dayfold.operators.snapshots import ONE_DAY
 
-CLIENT_NUMBER = {"clientnumber": ("ASSET_DATA.clientnumber", "string")}
-
-# These move every day without anything having changed.
-_DATE_KEYS = ("calc_dt", SOURCE_DATE)
+_ASSET = ["clientnumber", "asset_id"]
 
 
 def _page_open_total() -> Column:
@@ -35,17 +30,17 @@ def document_values(documents: DataFrame, columns: Sequence[str], paths: Paths)
 
 
 def document_totals(documents: DataFrame, columns: Sequence[str], paths: Paths) -> DataFrame:
-    """Like :func:`document_values`, with the asset's ``clientnumber``, ``receivables_count`` and ``open_total``.
+    """Like :func:`document_values`, followed by each document's ``receivables_count`` and ``open_total``.
 
     All documents of one asset and day have the same receivables, so their further pages are summed once.
     """
-    asset = ["calc_dt", "asset_id", "clientnumber"]
-    pages = documents.select("*", *extract("asset_json", CLIENT_NUMBER | paths), _page_open_total().alias("page_total"))
-    further = pages.where(~is_first_page()).select(*asset, "recv_page", "page_total").distinct()
-    further_totals = further.groupBy(asset).agg(F.sum("page_total").alias("further_total"))
+    asset_day = ["calc_dt", *_ASSET]
+    pages = documents.select("*", *extract("asset_json", paths), _page_open_total().alias("page_total"))
+    further = pages.where(~is_first_page()).select(*asset_day, "recv_page", "page_total").distinct()
+    further_totals = further.groupBy(asset_day).agg(F.sum("page_total").alias("further_total"))
     open_total = (F.col("page_total") + F.zeroifnull(F.col("further_total"))).cast(MONEY)
-    return join_null_safe(pages.where(is_first_page()), further_totals, asset, "left").select(
-        *columns, "clientnumber", *paths, "receivables_count", open_total.alias("open_total")
+    return join_null_safe(pages.where(is_first_page()), further_totals, asset_day, "left").select(
+        *columns, *paths, "receivables_count", open_total.alias("open_total")
     )
 
 
@@ -84,39 +79,25 @@ def document_keys(documents: DataFrame) -> DataFrame:
 def document_changes(documents: DataFrame, calc_dt: date) -> DataFrame:
     """The assets whose documents on ``calc_dt`` differ from the day before, dates and load time aside.
 
-    Documents are reduced to fingerprints where they are read, so only a few numbers per document are
-    shuffled. A list's fingerprint is the sum of its elements' hashes: blind to order and to how the list is
-    paged, but not to how often a row occurs.
+    Only the documents' keys and hashes are read.
     """
-    asset = ["clientnumber", "asset_id"]
-    hashes = F.transform(elements(F.col("recv_json")), lambda row: F.xxhash64(content(row, _DATE_KEYS)))
-    two_days = day_pairs(documents.where(F.col("calc_dt").between(calc_dt - ONE_DAY, calc_dt)), [calc_dt])
-    texts = two_days.withColumns(
-        {name: content(F.variant_get("asset_json", f"$.{name}", "variant"), _DATE_KEYS) for name in SECTIONS}
-    )
-    pages = texts.select(
-        *extract("asset_json", CLIENT_NUMBER),
-        "asset_id",
-        "is_current",
-        F.struct(*row_fingerprint(["fleetco_id", *SECTIONS])).alias("body"),
-        F.aggregate(hashes, F.lit(0).cast("decimal(38,0)"), lambda so_far, one: so_far + one).alias("listed"),
-        is_first_page().cast("int").alias("documents"),
-    )
 
-    def per_day(name: str):
-        sides = {"before": ~F.col("is_current"), "after": F.col("is_current")}
-        return [F.sum(F.when(test, F.col(name))).alias(f"{name}_{side}") for side, test in sides.items()]
+    def list_hash(on_day: Column) -> Column:
+        """Documents that differ only in a date share a body hash, and each of them holds the same list."""
+        return F.try_divide(F.sum(F.when(on_day, F.col("recv_hash"))), F.count_if(on_day & is_first_page()))
 
-    bodies = pages.groupBy(*asset, "body").agg(*presence(), *per_day("listed"), *per_day("documents"))
-    one_list = {side: F.max(F.col(f"listed_{side}") / F.col(f"documents_{side}")) for side in ("before", "after")}
-    compared = bodies.groupBy(asset).agg(
+    two_days = day_pairs(documents.where(F.col("calc_dt").between(calc_dt - ONE_DAY, calc_dt)), [calc_dt])
+    bodies = two_days.groupBy(*_ASSET, "body_hash").agg(
+        *presence(), list_hash(~F.col("is_current")).alias("old_list"), list_hash(F.col("is_current")).alias("new_list")
+    )
+    compared = bodies.groupBy(_ASSET).agg(
         F.bool_or("before").alias("before"),
         F.bool_or("after").alias("after"),
         F.bool_or(F.col("before") != F.col("after")).alias("body_changed"),
-        (one_list["before"] != one_list["after"]).alias("receivables_changed"),
+        (F.max("old_list") != F.max("new_list")).alias("receivables_changed"),
     )
     return compared.select(
-        *asset,
+        *_ASSET,
         change_kind(F.col("body_changed") | F.col("receivables_changed")).alias("change_kind"),
         F.when(F.col("before") & F.col("after"), F.col("body_changed")).alias("body_changed"),
         "receivables_changed",
@@ -131,7 +112,7 @@ def reconcile_receivables(documents: DataFrame, assets: DataFrame, invoices: Dat
     """
     numbers = invoice_key_of_asset(invoices)
     key = ["calc_dt", *(value.alias(name) for name, value in numbers.items())]
-    stored = documents.select("*", F.col("asset_id").alias("assetnumber"), *extract("asset_json", CLIENT_NUMBER))
+    stored = documents.withColumnRenamed("asset_id", "assetnumber")
     parts = {
         "invoice": invoices.select("calc_dt", *numbers, F.col("assetinvoiceopenar").alias("owed")),
         "asset": assets.select(*key),

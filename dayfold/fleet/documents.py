@@ -5,6 +5,10 @@ whole invoice rows. Both are variants, so a column that a feed gains appears wit
 
 A document is one row, with ``recv_page`` 0. Only if its receivables are too many for one row does it
 continue on rows with higher pages. ``receivables_count`` is always the whole document's.
+
+``body_hash`` and ``recv_hash`` stand for a row's content without its dates, so that changes can be found
+without reading the documents. The second is a sum over the receivables: blind to their order and paging,
+but not to how often a row occurs.
 """
 
 from __future__ import annotations
@@ -20,9 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.concurrency import in_parallel
-from dayfold.fleet.tables import ASSETS, CLIENTS, FUNDING_LOOKUP, INVOICES, LEASES, invoice_key_of_asset, with_funding
+from dayfold.fleet.tables import (
+    ASSETS,
+    CLIENTS,
+    FUNDING_LOOKUP,
+    INVOICES,
+    LEASES,
+    SOURCE_DATE,
+    invoice_key_of_asset,
+    with_funding,
+)
 from dayfold.functions.column_types import parse_columns
-from dayfold.functions.sql_text import clock, column
+from dayfold.functions.keys import content_hash
+from dayfold.functions.sql_text import clock, column, quoted
 from dayfold.operators.nesting import PAGE_SIZE, nest_children, sections
 from dayfold.operators.snapshots import business_dates
 from dayfold.session import local_frame, observed
@@ -38,8 +52,9 @@ MAPPING_ID = "Inputs_Combined_V1"
 SECTIONS = ("ASSET_DATA", "CLIENT_DATA", "LEASE_DATA")
 
 DOCUMENT_COLUMNS = (
-    "calc_dt date, asset_id string, fleetco_id bigint, ineligible_ind boolean, asset_json variant, recv_json variant, "
-    "receivables_count bigint, recv_page int, load_timestamp timestamp_ntz, mapping_id string"
+    "calc_dt date, asset_id string, clientnumber string, fleetco_id bigint, ineligible_ind boolean, "
+    "asset_json variant, recv_json variant, receivables_count bigint, recv_page int, "
+    "body_hash bigint, recv_hash decimal(38,0), load_timestamp timestamp_ntz, mapping_id string"
 )
 _PROGRESS_COLUMNS = "run_name string, calc_dt date"
 
@@ -90,17 +105,29 @@ def asset_documents(inputs: DocumentInputs, now: datetime | None = None, page_si
     return nest_children(bodies, inputs.invoices, on, "receivables", page_size).select(
         "calc_dt",
         F.col("assetnumber").alias("asset_id"),
+        "clientnumber",
         "fleetco_id",
         F.lit(False).alias("ineligible_ind"),
         F.to_variant_object("body").alias("asset_json"),
         F.to_variant_object("receivables.rows").alias("recv_json"),
         F.col("receivables.total").alias("receivables_count"),
         F.col("receivables.page").alias("recv_page"),
+        *_change_hashes(inputs),
         clock(now).alias("load_timestamp"),
         F.lit(MAPPING_ID).alias("mapping_id"),
     )
 
 
+def _change_hashes(inputs: DocumentInputs) -> list[Column]:
+    def undated(row: str, history: DataFrame) -> list[str]:
+        return [f"{row}.{quoted(name)}" for name in history.columns if name not in ("calc_dt", SOURCE_DATE)]
+
+    body = [value for name, history in zip(SECTIONS, inputs) for value in undated(f"body.{name}", history)]
+    invoice = content_hash(undated("invoice", inputs.invoices))
+    listed = f"aggregate(receivables.rows, CAST(0 AS decimal(38,0)), (so_far, invoice) -> so_far + {invoice})"
+    return [F.expr(content_hash(["fleetco_id", *body])).alias("body_hash"), F.expr(listed).alias("recv_hash")]
+
+
 def open_documents(warehouse: Warehouse) -> DataFrame:
     """A warehouse's document table, created empty on first use."""
     warehouse.create(DOCUMENTS, parse_columns(DOCUMENT_COLUMNS), BY_DAY)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,20 @@ def cleaned(text: Column | str) -> Column:
     return F.upper(F.trim(text))
 
 
+def content_hash(values: Iterable[str], seed: int = 0) -> str:
+    """SQL for a 64-bit hash of some columns or struct fields, given as SQL.
+
+    Each value that is not null is hashed with a tag for its name. So it matters which value is null, while
+    neither their order nor a further null column does. The struct keeps the generated methods small enough
+    for the JVM to compile.
+    """
+    tagged = (f"if({value} IS NULL, NULL, {crc32(value.encode())}L), {value}" for value in sorted(values))
+    return f"xxhash64({seed}, struct({', '.join(tagged)}))"
+
+
 def row_fingerprint(columns: Sequence[str]) -> list[Column]:
-    """Two bigints that stand for the values of ``columns``, so that a shuffle need not carry wide rows.
+    """Two hashes that stand for the values of ``columns``, so that a shuffle need not carry wide rows.
 
-    With 128 bits, the chance of any collision among a trillion rows is below one in 10^14. Spark's hash
-    skips nulls, so their positions are hashed too. The struct keeps the generated methods small enough for
-    the JVM to compile.
+    With 128 bits, the chance of any collision among a trillion rows is below one in 10^14.
     """
-    values = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in columns)
-    return [F.expr(f"xxhash64({seed}, struct({values}))").alias(name) for seed, name in enumerate(FINGERPRINT)]
+    return [F.expr(content_hash(map(quoted, columns), seed)).alias(name) for seed, name in enumerate(FINGERPRINT)]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +47,6 @@ def json_field(value: Column, name: str, kind: ColumnType) -> Column:
     return F.when(written.rlike(_NUMBER_KINDS) & keeps_value, converted)
 
 
-def content(value: Column, ignore: Collection[str] = ()) -> Column:
-    """An object's entries in key order, to compare or hash, without the null-valued and the ignored keys."""
-    return F.map_entries(F.map_filter(fields(value), lambda key, text: text.isNotNull() & ~key.isin(*ignore)))
+def content(value: Column) -> Column:
+    """An object's entries that are not null, in key order, to compare or hash."""
+    return F.map_entries(F.map_filter(fields(value), lambda _, text: text.isNotNull()))

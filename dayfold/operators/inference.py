@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions import spelling
@@ -33,13 +33,29 @@ from dayfold.sources.stage import Delivery
 # number that overflows first at any scale and the aggregation stays hash-based.
 _CARRY_BITS = 32
 
+_PRECISION = f"greatest(shiftright(widest, {_CARRY_BITS}), 1) + decimals"
+_NARROWEST_TYPE = f"""CASE
+    WHEN non_null = 0 THEN 'string'
+    WHEN booleans = non_null THEN 'boolean'
+    WHEN numbers = non_null AND padded = 0 AND {_PRECISION} <= {MAX_PRECISION}
+        THEN format_string('decimal(%d,%d)', {_PRECISION}, decimals)
+    WHEN dates = non_null THEN 'date'
+    WHEN dates + timestamps = non_null THEN 'timestamp_ntz'
+    ELSE 'string'
+END"""
+
 
 def profile_columns(lines: DataFrame) -> DataFrame:
     """One row per delivery and column, with its ``column_order``, narrowest ``data_type`` and measurements.
 
-    Columns are ordered by first appearance, taking files by path, so only header cells keep their
-    origin. Ragged records are counted and otherwise ignored.
+    Columns are ordered by first appearance, taking files by path. Ragged records are only counted.
     """
+    order = F.row_number().over(Window.partitionBy("feed", "calc_dt").orderBy("first_seen"))
+    return _measure(lines).withColumn("column_order", order).drop("first_seen")
+
+
+def _measure(lines: DataFrame) -> DataFrame:
+    """Only header cells keep their file and position, so that the values group under short keys."""
     value, family = F.col("value"), F.col("family")
     width = F.shiftleft(spelling.integer_digits(value).cast("bigint"), _CARRY_BITS) + spelling.carry_scale(value)
     counts = {
@@ -76,22 +92,7 @@ def profile_columns(lines: DataFrame) -> DataFrame:
             *(F.max(name).alias(name) for name in maxima),
         )
     )
-    order = F.expr("row_number() OVER (PARTITION BY feed, calc_dt ORDER BY first_seen)")
-    return per_column.withColumns({"column_order": order, "data_type": _narrowest_type()}).drop("first_seen")
-
-
-def _narrowest_type() -> Column:
-    values = F.col("non_null")
-    precision = F.greatest(F.shiftright("widest", _CARRY_BITS), F.lit(1)) + F.col("decimals")
-    is_decimal = (F.col("numbers") == values) & (F.col("padded") == 0) & (precision <= MAX_PRECISION)
-    return (
-        F.when(values == 0, "string")
-        .when(F.col("booleans") == values, "boolean")
-        .when(is_decimal, F.format_string("decimal(%d,%d)", precision, "decimals"))
-        .when(F.col("dates") == values, "date")
-        .when(F.col("dates") + F.col("timestamps") == values, "timestamp_ntz")
-        .otherwise("string")
-    )
+    return per_column.withColumn("data_type", F.expr(_NARROWEST_TYPE))
 
 
 @dataclass(frozen=True)
@@ -130,10 +131,10 @@ def _all_fit(measured: Row, target: ColumnType) -> bool:
 
 def profile_deliveries(lines: DataFrame) -> dict[Delivery, DeliveryProfile]:
     """The profile of every delivery that has a header. Like a schema, it has one entry per column."""
-    return {profile.delivery: profile for profile in _profiles(profile_columns(lines).collect())}
+    return {profile.delivery: profile for profile in _profiles(_measure(lines).collect())}
 
 
 def _profiles(columns: list[Row]) -> Iterable[DeliveryProfile]:
-    ordered = sorted(columns, key=lambda row: (row.feed, row.calc_dt, row.column_order))
+    ordered = sorted(columns, key=lambda row: (row.feed, row.calc_dt, row.first_seen))
     for delivery, rows in groupby(ordered, key=lambda row: Delivery(row.feed, row.calc_dt)):
         yield DeliveryProfile(delivery, {row.column_name: row for row in rows})

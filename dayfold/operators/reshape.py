@@ -40,3 +40,15 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     for every use. Emitting each row once or not at all has the same effect and stays where it is.
     """
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
+def select_wide(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Select many SQL expressions, given by column name, outside whole-stage code generation.
+
+    That would put them all into one method, which from about thirty conversions on is too long for the JVM
+    to compile and runs eight times slower. A projection that holds a higher-order function is generated on
+    its own, in short methods, so the first value passes through one.
+    """
+    values = list(expressions.values())
+    values[0] = f"transform(array({values[0]}), unchanged -> unchanged)[0]"
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in zip(expressions, values)))

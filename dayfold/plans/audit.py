@@ -79,7 +79,8 @@ def open_audit_log(warehouse: Warehouse) -> DataFrame:
 
 
 def last_log_id(log: DataFrame) -> int:
-    return log.agg(F.max("log_id")).first()[0] or 0
+    last = log.select("log_id").orderBy(F.desc("log_id")).first()
+    return last.log_id if last else 0
 
 
 def columns_added_from(warehouse: Warehouse, deliveries: Collection[Delivery]) -> set[str]:

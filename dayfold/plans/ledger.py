@@ -70,8 +70,8 @@ def open_ledger(warehouse: Warehouse) -> DataFrame:
 
 
 def finished_deliveries(ledger: DataFrame) -> DataFrame:
-    """The ``feed`` and ``calc_dt`` of each finished delivery, once, whatever path it was loaded from."""
-    return ledger.where(is_finished()).select(F.col("base_name").alias("feed"), "calc_dt").distinct()
+    """The ``feed`` and ``calc_dt`` of each finished delivery, once for every path it was loaded from."""
+    return ledger.where(is_finished()).selectExpr("base_name AS feed", "calc_dt")
 
 
 def among(listed: DataFrame, deliveries: Collection[Delivery]) -> set[Delivery]:
@@ -82,7 +82,7 @@ def among(listed: DataFrame, deliveries: Collection[Delivery]) -> set[Delivery]:
 
 def with_pending(files: DataFrame, finished: DataFrame) -> DataFrame:
     """Add ``pending`` to rows of ``feed`` and ``calc_dt``: whether their delivery is not among ``finished``."""
-    marked = files.join(finished.withColumn("pending", F.lit(False)), ["feed", "calc_dt"], "left")
+    marked = files.join(finished.distinct().withColumn("pending", F.lit(False)), ["feed", "calc_dt"], "left")
     return marked.select(*files.columns, F.coalesce("pending", F.lit(True)).alias("pending"))
 
 

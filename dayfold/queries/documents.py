@@ -32,7 +32,7 @@ def combine_documents(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED
     """Store a day's document for each asset, and show each one's client, lease and open receivables."""
     return reports.document_totals(
         _stored_documents(spark, data_dir, calc_dt),
-        ["calc_dt", "asset_id", "fleetco_id", "ineligible_ind", "mapping_id"],
+        ["calc_dt", "asset_id", "fleetco_id", "ineligible_ind", "mapping_id", "clientnumber"],
         _CLIENT_NAME | {"contractnumber": ("LEASE_DATA.contractnumber", "string")},
     )
 
@@ -77,11 +77,10 @@ def document_keys(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DAT
 
 def document_preview(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DATE, count: int = 5) -> DataFrame:
     """Show the first few stored documents in asset order, each with its number of receivables."""
-    columns = ["calc_dt", "asset_id", "fleetco_id", "receivables_count"]
     order = ["asset_id", "clientnumber", "fleetco_id"]
-    listed = reports.document_values(_stored_documents(spark, data_dir, calc_dt), columns, reports.CLIENT_NUMBER)
-    first = top_rows(listed, [F.asc_nulls_last(name) for name in order], count, "report_order")
-    return first.select("report_order", "calc_dt", *order, "receivables_count")
+    columns = ["calc_dt", *order, "receivables_count"]
+    listed = reports.document_values(_stored_documents(spark, data_dir, calc_dt), columns, {})
+    return top_rows(listed, [*map(F.asc_nulls_last, order)], count, "report_order").select("report_order", *columns)
 
 
 def document_unnest(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DATE) -> DataFrame:
@@ -93,7 +92,7 @@ def document_unnest(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_D
         "assetinvoicepercentage": ("assetinvoicepercentage", "decimal(18,15)"),
     }
     stored = _stored_documents(spark, data_dir, calc_dt)
-    return reports.receivable_rows(stored, ["asset_id", "fleetco_id"], reports.CLIENT_NUMBER | _CLIENT_NAME, receivable)
+    return reports.receivable_rows(stored, ["asset_id", "fleetco_id", "clientnumber"], _CLIENT_NAME, receivable)
 
 
 def document_changes(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DATE) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
@@ -10,11 +11,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayfold.concurrency import in_parallel
 from dayfold.fleet import close
 from dayfold.fleet.tables import ASSETS, FUNDING_LOOKUP, HISTORIES, INVOICES
 from dayfold.operators.reshape import union_labelled
 from dayfold.operators.snapshots import snapshot_at
-from dayfold.plans.feeds import FEED_CONFIG, TYPE_OVERRIDES
+from dayfold.plans.feeds import FEED_CONFIG, TYPE_OVERRIDES, FeedSettings
 from dayfold.plans.history import promote_history
 from dayfold.plans.ingest import RAW_LOADED, Loader, Outcome, outcome_report
 from dayfold.plans.ledger import LEDGER
@@ -22,10 +24,13 @@ from dayfold.queries.sandbox import CLOSED_DATE, LOAD_DATE, Sandbox, staged_file
 from dayfold.sources.stage import Delivery
 
 
-def loading_sandbox(spark: SparkSession, data_dir: str, files: Column | None) -> tuple[Sandbox, Loader]:
-    """A sandbox with the extract's histories, ledger and feed configuration, and a loader for it."""
-    sandbox = Sandbox(spark, data_dir, [LEDGER, *HISTORIES.values()], [FEED_CONFIG, TYPE_OVERRIDES], files)
-    return sandbox, Loader(sandbox.warehouse, sandbox.stage)
+def loading_sandbox(
+    spark: SparkSession, data_dir: str, files: Column | None, histories: Iterable[str] = HISTORIES.values()
+) -> tuple[Sandbox, Loader]:
+    """A sandbox with the extract's ledger and histories, and a loader with its feed configuration."""
+    sandbox = Sandbox(spark, data_dir, [LEDGER, *histories], stage=files)
+    settings = FeedSettings.from_tables(*in_parallel(spark, sandbox.extract.read, (FEED_CONFIG, TYPE_OVERRIDES)))
+    return sandbox, Loader(sandbox.warehouse, sandbox.stage, settings)
 
 
 def ingest_day(spark: SparkSession, data_dir: str, calc_dt: date = LOAD_DATE) -> DataFrame:
@@ -79,8 +84,8 @@ def ingest_raw_templated(spark: SparkSession, data_dir: str, calc_dt: date = LOA
 
 def ingest_raw_inferred(spark: SparkSession, data_dir: str, calc_dt: date = LOAD_DATE) -> DataFrame:
     """Load the asset values into a RAW table whose types are inferred and then corrected by overrides."""
-    sandbox = Sandbox(spark, data_dir, [LEDGER], [FEED_CONFIG, TYPE_OVERRIDES], staged_files(calc_dt, ["ASSET_VALUES"]))
-    Loader(sandbox.warehouse, sandbox.stage).ingest_raw("ASSET_VALUES", calc_dt)
+    sandbox, loader = loading_sandbox(spark, data_dir, staged_files(calc_dt, ["ASSET_VALUES"]), histories=())
+    loader.ingest_raw("ASSET_VALUES", calc_dt)
     return sandbox.read_back(
         Delivery("ASSET_VALUES", calc_dt).raw_table,
         "assetid string, fleetid string, assetstatus string, stipcostamt decimal(18,2), bookvalueamt decimal(20,4), "

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from dayfold.functions.column_types import ColumnTypes
 from dayfold.functions.spelling import read_as
-from dayfold.functions.sql_text import literal, quoted
+from dayfold.functions.sql_text import literal
+from dayfold.operators.reshape import select_wide
 
 LINES_SCHEMA = "file_path string, feed string, calc_dt date, columns array<string>, line_no bigint, line_text string"
 
@@ -79,13 +80,14 @@ def load_by_name(lines: DataFrame, types: ColumnTypes, keep: Sequence[str] = ())
     ragged = F.raise_error(F.format_string("Line %d of %s is ragged.", "line_no", "file_path"))
     records = with_fields(lines.where(is_record()))
     sound = records.select(*keep, "columns", F.when(F.col("ragged"), ragged).otherwise(F.col("fields")).alias("fields"))
-    return sound.selectExpr(
-        *keep, *(f"{read_as(_field_named(name), kind)} AS {quoted(name)}" for name, kind in types.items())
-    )
+    values = {name: read_as(_field_named(name), kind) for name, kind in types.items()}
+    return select_wide(sound, {name: name for name in keep} | values)
 
 
 def _field_named(name: str) -> str:
-    return f"nullif(get(fields, CAST(array_position(columns, {literal(name)}) AS int) - 1), '')"
+    """Not ``nullif``, whose argument the optimizer would move out of the projection of ``select_wide``."""
+    field = f"get(fields, CAST(array_position(columns, {literal(name)}) AS int) - 1)"
+    return f"if({field} = '', NULL, {field})"
 
 
 def inspect_files(manifest: DataFrame, lines: DataFrame) -> DataFrame:

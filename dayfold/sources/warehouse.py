@@ -27,9 +27,13 @@ from dayfold.sources.filesystem import qualified
 
 BY_DAY = ("calc_dt",)
 
-# Documents are written and handed on whole. Splitting variants into columns would save a third of the space,
-# but take about four times as long to write and nine times as long to read back.
-_TABLE_OPTIONS = "partitionOverwriteMode 'dynamic', `spark.sql.variant.inferShreddingSchema` 'false'"
+_TABLE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # Documents are written and handed on whole. Splitting variants into columns would save a third of the
+    # space, but take about four times as long to write and nine times as long to read back.
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
 
 _CURRENT_DATABASE_LOCK = RLock()
 
@@ -99,9 +103,10 @@ class Warehouse:
     def create(self, table: str, types: ColumnTypes, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table unless it exists. Spark lists partition columns last."""
         partitioning = f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+        options = ", ".join(f"{quoted(name)} {literal(value)}" for name, value in _TABLE_OPTIONS.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier(table)} ({column_definitions(types)}) "
-            f"USING parquet OPTIONS ({_TABLE_OPTIONS}){partitioning}"
+            f"USING parquet OPTIONS ({options}){partitioning}"
         )
 
     def drop(self, table: str) -> None:

@@ -46,21 +46,20 @@ class StateTable:
         self.warehouse.create(self.name, column_types(self._stamped(like, 0).schema), _BY_BUCKET)
 
     def fold(self, changes: DataFrame, batch_id: int) -> None:
-        """Combine one batch's rows with the stored state. Keys that the batch lacks are only copied."""
+        """Combine one batch's rows with the stored state. A stream's first batch has none to combine with."""
+        state = self.combine(changes) if batch_id == 0 else self._open_buckets_with(changes, batch_id)
+        self.warehouse.overwrite(self.name, self._stamped(state, batch_id).hint("rebalance", *_BY_BUCKET), _BY_BUCKET)
+
+    def _open_buckets_with(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The next state of the buckets that the batch touches and has not written yet."""
         watched, seen = observed(self._stamped(changes, batch_id), buckets=F.collect_set("state_bucket"))
-        new = cut_lineage(watched)
-        stored = self.warehouse.read(self.name)
-        done = stored.where(F.col("state_batch") == batch_id).select("state_bucket").distinct().collect()
-        touched = set(seen.get["buckets"]) - {row.state_bucket for row in done}
-        if not touched:
-            return
-        is_touched = F.col("state_bucket").isin(touched)
-        stored, new = (rows.where(is_touched).select(changes.columns) for rows in (stored, new))
+        new, stored = cut_lineage(watched), self.warehouse.read(self.name)
+        written = stored.where(F.col("state_batch") == batch_id).select("state_bucket").distinct().collect()
+        is_open = F.col("state_bucket").isin(set(seen.get["buckets"]) - {row.state_bucket for row in written})
+        new, stored = (rows.where(is_open).select(changes.columns) for rows in (new, stored))
         changed_keys = new.select(*self.keys).distinct()
-        unchanged = join_null_safe(stored, changed_keys, self.keys, "left_anti")
         combined = self.combine(join_null_safe(stored, changed_keys, self.keys, "left_semi").unionByName(new))
-        state = self._stamped(unchanged.unionByName(combined), batch_id)
-        self.warehouse.overwrite(self.name, state.hint("rebalance", *_BY_BUCKET), _BY_BUCKET)
+        return join_null_safe(stored, changed_keys, self.keys, "left_anti").unionByName(combined)
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         bucket = F.pmod(F.xxhash64(*self.keys), self.buckets).cast("int")

@@ -95,6 +95,7 @@ def test_a_backfill_resumes_and_a_rebuild_replaces_only_its_date_with_any_new_co
     combine_documents(warehouse, TUE, fleet._replace(assets=fleet.assets.withColumn("colour", F.lit("red"))))
     colours = reports.document_values(warehouse.read(DOCUMENTS), ["calc_dt"], {"c": ("ASSET_DATA.colour", "string")})
     assert bag(colours) == {(MON, None): 8, (TUE, "red"): 7}
+    assert reports.document_changes(warehouse.read(DOCUMENTS), TUE).where("body_changed").count() == 5
 
     assert combine_documents(warehouse, TUE, fleet._replace(assets=fleet.assets.limit(0))).documents == 0
     assert warehouse.days(DOCUMENTS) == [MON]

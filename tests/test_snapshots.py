@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from dayfold.functions.keys import content_hash
 from dayfold.operators.changes import OPEN_END, rollforward, snapshot_diff, state_intervals
 from dayfold.operators.dedup import distinct_rows, greatest_per_key
 from dayfold.operators.snapshots import replay_changes
@@ -98,6 +99,12 @@ def test_rows_that_differ_only_in_where_a_null_or_a_boundary_falls_stay_distinct
     assert distinct_rows(local_frame(spark, rows, "id int, a string, b string"), ["id"]).count() == 5
 
 
+def test_a_hash_ignores_column_order_and_a_new_null_column(spark):
+    row = local_frame(spark, [(1, "x", None)], "a int, b string, added date")
+    (hashes,) = row.selectExpr(content_hash(["a", "b"]), content_hash(["b", "added", "a"])).collect()
+    assert hashes[0] == hashes[1]
+
+
 def test_the_greatest_row_of_a_key_puts_nulls_last(spark):
     rows = local_frame(spark, [("k", None, 9), ("k", 1, None), ("k", 1, 2), (None, 0, 0)], "id string, a int, b int")
     assert bag(greatest_per_key(rows, ["id"], ["a", "b"])) == bag([("k", 1, 2), (None, 0, 0)])
