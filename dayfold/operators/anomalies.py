@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.amounts import signed_log
@@ -79,7 +79,7 @@ def score_changes(
     entries = (F.lit(part) for name, usual in model.usual_moves.items() for part in (name, list(usual)))
     usual_moves = F.create_map(*entries).cast("map<string,array<double>>")
 
-    def deviation(item):
+    def deviation(item: Column) -> Column:
         usual = F.coalesce(F.try_element_at(usual_moves, item["column_name"]), F.lit([0.0, _MIN_SPREAD]))
         size = F.abs(signed_log(item["move"]) - usual[0]) / usual[1]
         return F.when(size.isNotNull(), F.struct(size.alias("size"), item["column_name"].alias("column_name")))

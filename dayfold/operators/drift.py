@@ -122,15 +122,12 @@ def rejected_fields(lines: DataFrame, targets: DataFrame) -> DataFrame:
     """What a sender must repair: each ``RAGGED`` record once, and each ``MISFIT`` field of the others."""
     ragged = F.col("ragged")
     is_rejected = F.when(ragged, F.col("position") == 0).otherwise(F.col("problem") != spelling.TRUNCATED)
-    return (
-        keep_where(_cells_with_problem(lines, targets, "left"), is_rejected)
-        .select(
-            "file_path",
-            "line_no",
-            F.when(~ragged, F.col("column_name")).alias("column_name"),
-            F.when(ragged, "RAGGED").otherwise("MISFIT").alias("reason"),
-            F.when(ragged, F.col("line_text")).otherwise(F.col("value")).alias("bad_text"),
-        )
+    return keep_where(_cells_with_problem(lines, targets, "left"), is_rejected).select(
+        "file_path",
+        "line_no",
+        F.when(~ragged, F.col("column_name")).alias("column_name"),
+        F.when(ragged, "RAGGED").otherwise("MISFIT").alias("reason"),
+        F.when(ragged, F.col("line_text")).otherwise(F.col("value")).alias("bad_text"),
     )
 
 

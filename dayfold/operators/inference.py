@@ -7,9 +7,7 @@ values fit any given type. Only one row per file and column is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -131,10 +129,7 @@ def _all_fit(measured: Row, target: ColumnType) -> bool:
 
 def profile_deliveries(lines: DataFrame) -> dict[Delivery, DeliveryProfile]:
     """The profile of every delivery that has a header. Like a schema, it has one entry per column."""
-    return {profile.delivery: profile for profile in _profiles(_measure(lines).collect())}
-
-
-def _profiles(columns: list[Row]) -> Iterable[DeliveryProfile]:
-    ordered = sorted(columns, key=lambda row: (row.feed, row.calc_dt, row.first_seen))
-    for delivery, rows in groupby(ordered, key=lambda row: Delivery(row.feed, row.calc_dt)):
-        yield DeliveryProfile(delivery, {row.column_name: row for row in rows})
+    columns: dict[Delivery, dict[str, Row]] = {}
+    for measured in sorted(_measure(lines).collect(), key=lambda row: row.first_seen):
+        columns.setdefault(Delivery(measured.feed, measured.calc_dt), {})[measured.column_name] = measured
+    return {delivery: DeliveryProfile(delivery, measured) for delivery, measured in columns.items()}

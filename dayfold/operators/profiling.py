@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.amounts import count_total
 from dayfold.functions.column_types import DATE, NUMBER, TEXT, TIMESTAMP, column_types
-from dayfold.functions.sql_text import literal, quoted
+from dayfold.functions.sql_text import column, literal, quoted
 from dayfold.operators.dedup import distinct_rows
 from dayfold.operators.joins import has_complete_key
 from dayfold.operators.ordering import top_rows
@@ -30,7 +30,7 @@ def column_profile(history: DataFrame, number_type: str = "decimal(24,5)") -> Da
     """
     types = column_types(history.drop("calc_dt").schema)
 
-    def of_family(*families: str):
+    def of_family(*families: str) -> Column:
         return F.col("column_name").isin([name for name, kind in types.items() if kind.family in families])
 
     value, rows = F.col("value"), F.col("count")
@@ -54,11 +54,13 @@ def rate_keys(history: DataFrame, columns: Sequence[str], max_width: int = 2) ->
         ",".join(key): key for width in range(1, max_width + 1) for key in combinations(sorted(columns), width)
     }
     slots = [f"part_{number}" for number in range(max_width)]
-    entries = []
-    for name, key in candidates.items():
-        parts = [*(f"string({quoted(part)})" for part in key), *["''"] * max_width]
-        entries.append(f"struct({literal(name)} AS key_columns, {', '.join(map('{} AS {}'.format, parts, slots))})")
-    keyed = distinct_rows(history, ["calc_dt", *columns]).selectExpr("calc_dt", f"inline(array({', '.join(entries)}))")
+
+    def entry(name: str, key: Sequence[str]) -> Column:
+        parts = [column(part).cast("string") for part in key] + [F.lit("")] * (max_width - len(key))
+        return F.struct(F.lit(name).alias("key_columns"), *(part.alias(slot) for part, slot in zip(parts, slots)))
+
+    entries = F.array(*(entry(name, key) for name, key in candidates.items()))
+    keyed = distinct_rows(history, ["calc_dt", *columns]).select("calc_dt", F.inline(entries))
     rows, complete = F.col("count"), has_complete_key(slots)
     rated = keyed.groupBy(keyed.columns).count().groupBy("key_columns").agg(
         F.sum(rows).alias("row_count"),

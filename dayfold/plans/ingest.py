@@ -104,16 +104,20 @@ class Loader:
         skipped = [Outcome(delivery, names[delivery], SKIPPED) for delivery in done]
         return sorted(loaded + skipped, key=lambda outcome: outcome.delivery)
 
-    def ingest_raw(self, feed: str, calc_dt: date) -> Outcome | None:
-        """Create or replace one delivery's RAW table and stop there. Without files there is no outcome."""
-        files = self.stage.files(calc_dt, calc_dt).of_feeds([feed])
+    def ingest_raw(self, feed: str, calc_dt: date, files: StagedFiles | None = None) -> Outcome | None:
+        """Create or replace one delivery's RAW table and stop there. Without files there is no outcome.
+
+        The delivery is taken from ``files``, or else from a new listing of its day folder.
+        """
+        delivery = Delivery(feed, calc_dt)
+        files = (files or self.stage.files(calc_dt, calc_dt)).only([delivery])
         names = files.deliveries()
         if not names:
             return None
         if self.finished(names):
             self.reopen(names)
         with self._run(files, names) as run:
-            return run.load_raw(Delivery(feed, calc_dt))
+            return run.load_raw(delivery)
 
     def load(self, files: StagedFiles, deliveries: Mapping[Delivery, Sequence[str]]) -> list[Outcome]:
         """Load exactly these deliveries, given with their file names, whatever the ledger says."""

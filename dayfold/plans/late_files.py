@@ -31,13 +31,13 @@ def load_and_repair(
     warehouse, finished = loader.warehouse, loader.finished(staged)
     earliest = {delivery.feed: delivery for delivery in sorted(arrived, reverse=True)}.values()
     late = {start for start in earliest if _since(start, finished) or _days_since(warehouse, start)}
-    rewound = {start for start in late if _must_rewind(warehouse, files, start, staged)}
+    rewound = {start for start in late if _must_rewind(warehouse, files, start, finished)}
     redone = {delivery for start in rewound for delivery in _since(start, staged)}
     due = arrived | redone | (staged.keys() - finished)
 
     loader.reopen({delivery: staged[delivery] for delivery in due & finished})
     for start in rewound:
-        _rewind(warehouse, start, staged)
+        _rewind(warehouse, start, finished)
     for outcome in loader.load(files, {delivery: staged[delivery] for delivery in due}):
         if outcome.status != LOADED and outcome.delivery in finished - redone:
             warehouse.drop_partitions(outcome.delivery.hist_table, BY_DAY, [(outcome.delivery.calc_dt,)])
@@ -46,26 +46,26 @@ def load_and_repair(
         replay_after(warehouse, start, promoted, loader.settings.delta_keys.get(start.feed, ()), loader.across_gaps)
 
 
-def _since(start: Delivery, staged: Collection[Delivery]) -> list[Delivery]:
-    return [delivery for delivery in staged if delivery.feed == start.feed and delivery.calc_dt >= start.calc_dt]
+def _since(start: Delivery, deliveries: Collection[Delivery]) -> list[Delivery]:
+    return [other for other in deliveries if other.feed == start.feed and other.calc_dt >= start.calc_dt]
 
 
 def _days_since(warehouse: Warehouse, start: Delivery) -> list[date]:
     return [day for day in warehouse.days(start.hist_table) if day >= start.calc_dt]
 
 
-def _must_rewind(warehouse: Warehouse, files: StagedFiles, start: Delivery, staged: Collection[Delivery]) -> bool:
-    """Whether ``start`` brings a column into its history, and every day stored since can be loaded again."""
-    if any(Delivery(start.feed, day) not in staged for day in _days_since(warehouse, start)):
+def _must_rewind(warehouse: Warehouse, files: StagedFiles, start: Delivery, loaded: Collection[Delivery]) -> bool:
+    """Whether ``start`` brings a column into its history, and all days stored since came from staged files."""
+    if any(Delivery(start.feed, day) not in loaded for day in _days_since(warehouse, start)):
         return False
-    older = warehouse.types(start.hist_table).keys() - columns_added_from(warehouse, _since(start, staged))
+    older = warehouse.types(start.hist_table).keys() - columns_added_from(warehouse, _since(start, loaded))
     delivered = headers(files.only([start]).lines()).select(F.explode("columns").alias("name"))
     return not delivered.where(~F.col("name").isin(older)).isEmpty()
 
 
-def _rewind(warehouse: Warehouse, start: Delivery, staged: Collection[Delivery]) -> None:
+def _rewind(warehouse: Warehouse, start: Delivery, loaded: Collection[Delivery]) -> None:
     """Take a history back to before ``start``: without the days and the columns that came since."""
-    history, gained = start.hist_table, columns_added_from(warehouse, _since(start, staged))
+    history, gained = start.hist_table, columns_added_from(warehouse, _since(start, loaded))
     kept = {name: kind for name, kind in warehouse.types(history).items() if name not in gained}
     warehouse.drop_partitions(history, BY_DAY, [(day,) for day in _days_since(warehouse, start)])
     if kept.keys() == set(BY_DAY):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions.amounts import count_total
@@ -79,7 +79,7 @@ def status_view(log: DataFrame, pattern: str) -> DataFrame:
 def latest_runs(log: DataFrame) -> DataFrame:
     """The audit rows of each table's most recent check, and whether that check ``blocked`` loading."""
 
-    def last_id(status: str):
+    def last_id(status: str) -> Column:
         return F.max(F.when(F.col("status") == status, F.col("log_id")))
 
     runs = log.groupBy("target_table").agg(

@@ -1,4 +1,4 @@
-"""A database of Parquet tables in the session's catalog, with writes that are safe to repeat.
+"""A database of managed Parquet tables in the session's catalog, with writes that are safe to repeat.
 
 Rows are always matched to a table by column name. Large tables are partitioned by business date and
 change through dynamic partition overwrite, which keeps the old rows until the new ones are all written.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.amounts import array_total, total
@@ -57,7 +58,7 @@ def _merged(states: DataFrame, key: str) -> DataFrame:
     both = states.groupBy(key).agg(F.collect_list(F.struct("days", "first_open", "last_open")).alias("parts"))
     dated = both.withColumn("days", F.sort_array(F.array_distinct(F.flatten("parts.days"))))
 
-    def open_on(edge, name: str):
+    def open_on(edge: Callable[..., Column], name: str) -> Column:
         at_edge = F.filter("parts", lambda part: edge(part["days"]) == edge("days"))
         return array_total(at_edge[name]).alias(name)
 
