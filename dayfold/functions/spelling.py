@@ -56,7 +56,7 @@ def integer_digits(number: Column) -> Column:
     return (
         F.when(number >= "1", F.octet_length(_whole_part(number)))
         .when(number.startswith("0."), 0)
-        .otherwise(F.octet_length(F.ltrim(_whole_part(number), F.lit("-0"))))
+        .otherwise(F.octet_length(F.regexp_extract(number, "^-?0*([0-9]*)", 1)))
     )
 
 
@@ -89,8 +89,9 @@ def conversion_problem(text: Column, spelled: Column, target: Column) -> Column:
     """
     family, scale, room = target["family"], target["scale"], target["integer_digits"]
     digits_needed = integer_digits(text) + (scale < carry_scale(text)).cast("int")
+    significant_decimals = F.octet_length(F.regexp_extract(text, r"\.([0-9]*[1-9])", 1))
     as_number = F.when((F.octet_length(text) > room) & (digits_needed > room), OVERFLOWING).when(
-        (decimals(text) > scale) & (decimals(F.rtrim(text, F.lit("0"))) > scale), TRUNCATED
+        (decimals(text) > scale) & (significant_decimals > scale), TRUNCATED
     )
     takes_moments = family.isin(DATE, TIMESTAMP, ZONED_TIMESTAMP)
     return (
