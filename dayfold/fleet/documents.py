@@ -38,6 +38,7 @@ from dayfold.functions.column_types import parse_columns
 from dayfold.functions.keys import content_hash
 from dayfold.functions.sql_text import clock, column, quoted
 from dayfold.operators.nesting import PAGE_SIZE, nest_children, sections
+from dayfold.operators.partitioning import spread
 from dayfold.operators.snapshots import business_dates
 from dayfold.session import local_frame, observed
 from dayfold.sources.extract import Tables
@@ -92,7 +93,7 @@ def asset_documents(inputs: DocumentInputs, now: datetime | None = None, page_si
     """
     asset_row = F.struct(*map(column, inputs.assets.columns))
     keyed = inputs.assets.select("calc_dt", "clientnumber", "assetnumber", "lendercode", asset_row.alias("asset"))
-    funded = with_funding(keyed, inputs.lookup, "fleetco_id").distinct()
+    funded = with_funding(spread(keyed, "asset"), inputs.lookup, "fleetco_id").distinct()
     same_client = "a.calc_dt = c.calc_dt AND a.clientnumber = c.clientid"
     same_asset = "a.calc_dt = l.calc_dt AND a.clientnumber = l.clientnumber AND a.assetnumber = l.assetnumber"
     bodies = (

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 _MORE_THAN_ANY_JOB_HAS = 100_000_000
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Give every core a share of a scan that has fewer splits than there are cores, evenly or ``by`` columns.
 
     Meant for scans ahead of costly per-row work. A large scan has enough splits and is left unshuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def clustered_by_day(scan: DataFrame) -> DataFrame:

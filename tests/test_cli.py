@@ -3,8 +3,10 @@ import json
 import pytest
 
 from dayfold.cli import main
+from dayfold.plans.feeds import FEED_CONFIG
 from dayfold.plans.inspection import REJECTED_RECORDS
 from dayfold.plans.table_changes import delete_where
+from dayfold.session import local_frame
 from tests.helpers import MON, TUE, bag, put
 
 
@@ -39,3 +41,15 @@ def test_loading_inspecting_exporting_and_mapping_from_the_command_line(dayfold,
 def test_a_query_runs_by_name(dayfold, data_root, capsys):
     assert dayfold("query", "load_summary", data_root / "sf0.001") == 0
     assert "total_loads" in capsys.readouterr().out
+
+
+def test_a_reloaded_delta_day_is_carried_into_the_later_ones_on_request(dayfold, spark, warehouse, stage):
+    config = "base_name string, delta_ind boolean, delta_key string, dynamic_raw_ind boolean"
+    warehouse.replace(FEED_CONFIG, local_frame(spark, [("CARS", True, "ID", False)], config))
+    put(stage, MON, "cars.csv", "id|colour", "1|rde")
+    put(stage, TUE, "cars.csv", "id|colour", "2|blue")
+    assert dayfold("ingest", stage.folder, MON, "--to", TUE) == 0
+    put(stage, MON, "cars.csv", "id|colour", "1|red")
+    assert dayfold("ingest", stage.folder, MON, "--reload") == 0
+    assert dayfold("replay", "cars", MON) == 0
+    assert bag(warehouse.read("cars_hist")) == bag([(1, "red", MON), (1, "red", TUE), (2, "blue", TUE)])

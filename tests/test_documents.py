@@ -34,7 +34,7 @@ def monday(stored):
 
 def test_documents_pair_distinct_rows_and_hold_only_their_own_invoices(monday):
     paths = {"name": ("CLIENT_DATA.clientname", "string"), "value": ("LEASE_DATA.remainingbookvalue", "int")}
-    assert bag(reports.document_totals(monday, ["asset_id", "fleetco_id"], paths)) == bag(
+    assert bag(reports.document_totals(monday, ["asset_id", "fleetco_id", "clientnumber"], paths)) == bag(
         [
             ("7", 1, "1", "One", 100, 11, Decimal("6.5")),
             ("7", 1, "1", "One", None, 11, Decimal("6.5")),
