@@ -13,7 +13,7 @@ from dayfold.functions.column_types import NUMBER, OTHER, STRING, TEXT, ColumnTy
 from dayfold.functions.sql_text import column
 from dayfold.operators.reshape import keep_where
 from dayfold.session import local_frame
-from dayfold.sources.delimited import cells
+from dayfold.sources.delimited import field_at, with_fields
 
 NEW = "NEW"
 COMPATIBLE = "COMPATIBLE"
@@ -93,36 +93,47 @@ def feed_targets(spark: SparkSession, types: Mapping[str, ColumnTypes]) -> DataF
     return local_frame(spark, rows, f"feed string, column_name string, target {spelling.LIMITS_TYPE}")
 
 
-def _cells_with_problem(lines: DataFrame, targets: DataFrame, how: str) -> DataFrame:
-    """``targets`` is a list of configured columns and does not grow with the data, so it is broadcast."""
-    keys = [name for name in ("feed", "calc_dt", "column_name") if name in targets.columns]
-    value, target = F.col("value"), F.col("target")
+def _checked_values(lines: DataFrame, targets: DataFrame, how: str) -> DataFrame:
+    """One row per line and targeted column of its feed, with the ``value``, if any, and its ``problem``.
+
+    ``targets`` is a list of configured columns and does not grow with the data, so it is broadcast. Text
+    without a limit takes any value and is not looked at.
+    """
+    keys = [name for name in ("feed", "calc_dt") if name in targets.columns]
+    limited = targets.where((F.col("target.family") != TEXT) | F.col("target.length").isNotNull())
+    per_feed = limited.groupBy(keys).agg(F.collect_list(F.struct("column_name", "target")).alias("checks"))
+    value = F.col("value")
     return (
-        cells(lines)
-        .join(F.broadcast(targets.select(*keys, "target")), keys, how)
-        .withColumn("spelled", F.when(target["family"] != TEXT, spelling.spelled_family(value)))
-        .withColumn("problem", spelling.conversion_problem(value, F.col("spelled"), target))
+        with_fields(lines.join(F.broadcast(per_feed), keys, how))
+        .select("*", F.posexplode_outer("checks").alias("check_no", "check"))
+        .select("*", "check.*")
+        .withColumn("position", F.array_position("columns", F.col("column_name")).cast("int") - 1)
+        .withColumn("value", field_at(F.col("position")))
+        .withColumn("spelled", spelling.spelled_family(value))
+        .withColumn("problem", spelling.conversion_problem(value, F.col("spelled"), F.col("target")))
     )
 
 
 def conversion_problems(lines: DataFrame, targets: DataFrame) -> DataFrame:
     """Count, per delivery and targeted column, the values that are unreadable, overflow or lose detail.
 
-    ``targets`` is shaped like :func:`feed_targets`, optionally with a ``calc_dt``.
+    ``targets`` is shaped like :func:`feed_targets`, optionally with a ``calc_dt``. Columns that were not
+    delivered, or whose target is unlimited text, give no row.
     """
     kinds = (spelling.UNREADABLE, spelling.OVERFLOWING, spelling.TRUNCATED)
-    return (
-        _cells_with_problem(lines, targets, "inner")
-        .groupBy("feed", "calc_dt", "column_name")
-        .agg(F.count("value").alias("non_null"), *(F.count_if(F.col("problem") == kind).alias(kind) for kind in kinds))
+    counted = _checked_values(lines, targets, "inner").groupBy("feed", "calc_dt", "column_name").agg(
+        F.count("value").alias("non_null"),
+        *(F.count_if(F.col("problem") == kind).alias(kind) for kind in kinds),
+        F.bool_or(F.col("position") >= 0).alias("delivered"),
     )
+    return counted.where("delivered").drop("delivered")
 
 
 def rejected_fields(lines: DataFrame, targets: DataFrame) -> DataFrame:
     """What a sender must repair: each ``RAGGED`` record once, and each ``MISFIT`` field of the others."""
-    ragged = F.col("ragged")
-    is_rejected = F.when(ragged, F.col("position") == 0).otherwise(F.col("problem") != spelling.TRUNCATED)
-    return keep_where(_cells_with_problem(lines, targets, "left"), is_rejected).select(
+    ragged, is_first = F.col("ragged"), F.zeroifnull(F.col("check_no")) == 0
+    is_rejected = F.when(ragged, is_first).otherwise(F.col("problem") != spelling.TRUNCATED)
+    return keep_where(_checked_values(lines, targets, "left"), is_rejected).select(
         "file_path",
         "line_no",
         F.when(~ragged, F.col("column_name")).alias("column_name"),

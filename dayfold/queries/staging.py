@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.fleet.tables import HISTORIES
-from dayfold.functions.column_types import TEXT
 from dayfold.operators import drift
 from dayfold.operators.dedup import latest_rows
 from dayfold.operators.inference import profile_columns, profile_deliveries
@@ -56,8 +55,7 @@ def type_override(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the delivered values that the histories' types could not read, hold or keep in full."""
     extract = Extract(spark, data_dir)
-    typed = inspection.history_targets(extract).where(F.col("target.family") != TEXT)
-    return drift.conversion_problems(lines_of_feeds(extract, HISTORIES), typed)
+    return drift.conversion_problems(lines_of_feeds(extract, HISTORIES), inspection.history_targets(extract))
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:

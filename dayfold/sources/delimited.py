@@ -60,6 +60,11 @@ def headers(lines: DataFrame) -> DataFrame:
     return lines.where(is_header()).select("file_path", "feed", "calc_dt", "columns")
 
 
+def field_at(position: Column) -> Column:
+    """Of lines :func:`with_fields`, a sound record's field, from 0. It is null if empty and on other lines."""
+    return F.when(~F.col("ragged"), F.nullif(F.get("fields", position), F.lit("")))
+
+
 def cells(lines: DataFrame) -> DataFrame:
     """One row per line and header position, with its ``position``, ``column_name`` and ``value``.
 
@@ -67,8 +72,7 @@ def cells(lines: DataFrame) -> DataFrame:
     name is null where the header repeats an earlier one.
     """
     spread = with_fields(lines).select("*", F.posexplode("columns").alias("position", "column_name"))
-    value = F.when(~F.col("ragged"), F.nullif(F.get("fields", F.col("position")), F.lit("")))
-    return spread.withColumn("value", value)
+    return spread.withColumn("value", field_at(F.col("position")))
 
 
 def load_by_name(lines: DataFrame, types: ColumnTypes, keep: Sequence[str] = ()) -> DataFrame:
