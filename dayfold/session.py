@@ -66,9 +66,13 @@ def unique_name(prefix: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
+    """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
+
+    The columns are named anew first. Otherwise Spark can take them for those they were computed from, and
+    fail on a join of the two.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:

@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from dayfold.operators.dedup import latest_rows
 from dayfold.session import local_frame
-from dayfold.sources.archive import archived_lines, restore_stage
+from dayfold.sources.archive import archived_headers, archived_lines, restore_stage
 from dayfold.sources.delimited import inspect_files
 from dayfold.sources.stage import Delivery, Stage
 from tests.helpers import MON, TUE, WED, bag, put
@@ -107,3 +108,11 @@ def test_an_archive_cannot_write_outside_the_stage(spark, tmp_path):
     with pytest.raises(Exception, match="leaves the stage folder"):
         restore_stage(archive, str(tmp_path / "stage"))
     assert not (tmp_path / "outside.csv").exists()
+
+
+def test_headers_computed_from_an_archive_can_be_joined_back_to_it(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(f"2025_06/2025_06_0{day}/a.csv", number, "id") for day in (3, 4) for number in (1, 2)]
+    local_frame(spark, rows, ARCHIVE_COLUMNS).write.parquet(str(tmp_path / "archive"))
+    archive = spark.read.parquet(str(tmp_path / "archive"))
+    assert bag(archived_lines(archive, latest_rows(archived_headers(archive), ["feed"])), "calc_dt") == {(WED,): 2}
