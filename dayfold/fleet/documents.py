@@ -49,6 +49,7 @@ log = logging.getLogger(__name__)
 DOCUMENTS = "asset_documents"
 BACKFILL_PROGRESS = "document_backfills"
 
+# The layout version that every document is stamped with, and the names of its sections.
 MAPPING_ID = "Inputs_Combined_V1"
 SECTIONS = ("ASSET_DATA", "CLIENT_DATA", "LEASE_DATA")
 
@@ -93,7 +94,7 @@ def asset_documents(inputs: DocumentInputs, now: datetime | None = None, page_si
     """
     asset_row = F.struct(*map(column, inputs.assets.columns))
     keyed = inputs.assets.select("calc_dt", "clientnumber", "assetnumber", "lendercode", asset_row.alias("asset"))
-    funded = with_funding(spread(keyed, "asset"), inputs.lookup, "fleetco_id").distinct()
+    funded = spread(with_funding(keyed, inputs.lookup, "fleetco_id").distinct(), inputs.assets.select("calc_dt"))
     same_client = "a.calc_dt = c.calc_dt AND a.clientnumber = c.clientid"
     same_asset = "a.calc_dt = l.calc_dt AND a.clientnumber = l.clientnumber AND a.assetnumber = l.assetnumber"
     bodies = (

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 _MORE_THAN_ANY_JOB_HAS = 100_000_000
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores, evenly or ``by`` columns.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of ``rows`` if they are, or come from, a ``scan`` with fewer splits than cores.
 
-    Meant for scans ahead of costly per-row work. A large scan has enough splits and is left unshuffled.
+    Meant for rows ahead of costly per-row work. A large scan has enough splits and causes no shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows
 
 
 def clustered_by_day(scan: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ from dayfold.sources.filesystem import matching_paths, without_wildcards
 # Files up to this size are cut into lines inside one task, without a shuffle. Larger ones are read in splits.
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
+# The stage's naming rules: day folders as a glob and as a pattern, and the date suffix of a file name.
 DAY_FOLDERS = "????_??/????_??_??"
-
 _IN_DAY_FOLDER = r"^([0-9]{4}_[0-9]{2})/(\1_[0-9]{2})/[^/]+\z"
 _DATE_SUFFIX = r"_(?:[0-9]{8})*\z"
 

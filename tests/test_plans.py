@@ -6,14 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayfold.fleet.documents import DocumentInputs, asset_documents
+from dayfold.fleet.mappings import shipped_mapping
+from dayfold.fleet.tables import FUNDING_LOOKUP, HISTORIES
+from dayfold.functions.keys import register_key_number
 from dayfold.operators.dedup import latest_rows
 from dayfold.operators.joins import broadcast_if_small, join_table, missing_keys
 from dayfold.operators.merge import upserted
 from dayfold.operators.nesting import nest_children
 from dayfold.operators.ordering import top_rows
 from dayfold.operators.snapshots import replay_changes, snapshot_at
+from dayfold.plans.mappings.rows import group_by_clause, mapped_rows
+from dayfold.plans.mappings.spec import parse_mapping
 from dayfold.queries import portfolio
-from dayfold.queries.sandbox import CLOSED_DATE
+from dayfold.queries.sandbox import CLOSED_DATE, Sandbox
 from dayfold.session import local_frame
 from dayfold.sources.extract import Extract
 from tests.helpers import MON, TUE, executed_plan
@@ -27,6 +32,8 @@ LARGE_DATA = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
 }
 
+DATE_PUSHED_DOWN = r"PushedFilters: \[[^\]]*EqualTo\(calc_dt,2025-04-29\)"
+
 
 def one_per_key(rows):
     return rows.where("id < 100").dropDuplicates(["key"])
@@ -72,10 +79,27 @@ def test_documents_filter_every_history_at_the_scan_and_stay_in_the_jvm(spark, d
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     inputs = DocumentInputs.read(Extract(spark, str(data_root / "sf0.001"))).on([CLOSED_DATE])
     plan = executed_plan(asset_documents(inputs))
-    assert len(re.findall(r"PushedFilters: \[[^\]]*EqualTo\(calc_dt,2025-04-29\)", plan)) == 4
+    assert len(re.findall(DATE_PUSHED_DOWN, plan)) == 4
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_a_mappings_date_filter_reaches_the_scan_of_every_joined_history(spark, data_root, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    register_key_number(spark)
+    sandbox = Sandbox(spark, str(data_root / "sf0.001"), link=[*HISTORIES.values(), FUNDING_LOOKUP])
+    spec = parse_mapping(shipped_mapping("flat_documents"), {"V_CALC_DT": CLOSED_DATE})
+    plan = executed_plan(mapped_rows(sandbox.warehouse, spec, {}))
+    assert len(re.findall(DATE_PUSHED_DOWN, plan)) == 4
+    assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+def test_a_grouping_clause_adds_no_join_and_reads_only_its_columns(spark, data_root):
+    assets = Extract(spark, str(data_root / "sf0.001")).read("asset_hist").alias("a")
+    plan = executed_plan(group_by_clause(assets, ["a"], ["make", "count(a.vin)"], "ROLLUP (a.make)"))
+    assert "ReadSchema: struct<vin:string,make:string>" in plan
+    assert not re.search("Join|Cartesian", plan)
+
+
 def test_aging_reads_five_invoice_columns_and_shuffles_each_table_once(spark, data_root, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "3k", "spark.sql.maxMetadataStringLength": "2000"})
     plan = executed_plan(portfolio.receivables_aging(spark, str(data_root / "sf0.01")))
