@@ -19,9 +19,11 @@ _SMALL_JOB_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session with Spark's own overwrite mode, which tables must not rely on, and patience for lost stages."""
     settings = _SMALL_JOB_SETTINGS | {
         "spark.sql.sources.partitionOverwriteMode": "static",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-warehouse")),
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
