@@ -33,9 +33,12 @@ def run_available(
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS, None)
     spark.conf.set(_SHUFFLE_PARTITIONS, count)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        if usual is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
