@@ -7,14 +7,14 @@ stay shallow and a lost executor costs one pass at most.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayfold.operators.joins import join_null_safe
-from dayfold.session import cut_lineage, scratch_tables
+from dayfold.operators.joins import broadcast_counted, join_null_safe
+from dayfold.session import Store, cut_lineage, scratch_tables
 
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:
@@ -123,30 +123,34 @@ def connected_groups(links: DataFrame, keys: Sequence[str], token: str) -> DataF
         holders = join_null_safe(distinct_links.dropna(subset=[token]), nodes, keys).select(token, "high")
         hubs = holders.groupBy(token).agg(F.min("high").alias("low"))
         edges = join_null_safe(holders, hubs, [token]).where("high != low").select("high", "low").distinct()
-        grouped = nodes.join(_stars(edges, store), "high", "left").select(*keys, F.coalesce("low", "high").alias("hub"))
+        grouped = nodes.join(stars(edges, store), "high", "left").select(*keys, F.coalesce("low", "high").alias("hub"))
         groups = grouped.groupBy("hub").agg(F.min(F.struct(*keys)).alias("first"), F.count("*").alias("size"))
         return cut_lineage(join_null_safe(grouped, groups, ["hub"]).drop("hub"))
 
 
-def _stars(edges: DataFrame, store: Callable) -> DataFrame:
+def stars(edges: DataFrame, store: Store) -> DataFrame:
     """Reshape edges from a ``high`` to a ``low`` node until each group is a star around its lowest node.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). Neither step adds edges.
+    MapReduce and Beyond" (2014). Neither step adds edges, so their count bounds every side that is joined.
     """
     edges, seen = store(edges, moved=F.count("*"))
     while seen["moved"]:
-        lowest = edges.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("lowest"))
-        lifted = join_null_safe(edges.select("high", F.col("low").alias("via")), lowest, ["via"], "left").select(
-            "high", F.coalesce("lowest", "via").alias("low"), F.col("lowest").isNotNull().alias("moved")
+        lowest = broadcast_counted(_lowest_neighbours(edges).withColumnRenamed("high", "low"), seen["rows"])
+        lifted = join_null_safe(edges.select("high", "low"), lowest, ["low"], "left").select(
+            "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
         )
-        beside = join_null_safe(lifted, lifted.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
+        beside = join_null_safe(lifted, broadcast_counted(_lowest_neighbours(lifted), seen["rows"]), ["high"])
         is_sibling = F.col("low") != F.col("lowest")
         merged = beside.groupBy(
             F.when(is_sibling, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("lowest").alias("low")
         ).agg(F.bool_or(F.col("moved") | is_sibling).alias("moved"))
         edges, seen = store(merged, moved=F.count_if("moved"))
-    return edges.select("high", "low")
+    return broadcast_counted(edges.select("high", "low"), seen["rows"])
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:

@@ -34,6 +34,8 @@ LOCAL_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings. Results do not depend on them."""
@@ -46,6 +48,22 @@ def _is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` within a block. Afterwards each has its earlier value, or is unset again."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -88,20 +106,24 @@ def cut_lineage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return cut_lineage(watched), observation.get["rows"]
 
 
+Store = Callable[..., tuple[DataFrame, dict]]
+
+
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., tuple[DataFrame, dict]]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Tables for the passes of an iterative job, written in the shared folder and removed afterwards.
 
     The yielded ``store(rows, **metrics)`` returns the written table and its :func:`observed` metrics. A
     written table shows the optimizer its true size, where a checkpoint would inherit an estimate that
-    squares with every self-join.
+    squares with every self-join. A pass's shuffle files are freed as soon as its table is complete.
     """
     with closing(OwnFolder(spark, shared_folder(spark))) as folder:
 
         def store(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
             path = f"{folder.location}/{unique_name('pass')}"
             watched, observation = observed(rows, **metrics)
-            watched.write.parquet(path)
+            with session_settings(spark, _FREE_SHUFFLE_FILES):
+                watched.write.parquet(path)
             return spark.read.schema(rows.schema).parquet(path), observation.get
 
         yield store
