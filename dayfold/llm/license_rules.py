@@ -15,7 +15,10 @@ CATEGORIES = ("public-domain", "permissive", "copyleft", "unknown", "no-derivati
 UNKNOWN_SENTENCE = "unknown"
 
 # A sentence is about legal terms only if it holds one of these.
-LEGAL_WORDS = ("copyright", "dedicat", "liab", "licen", "permission", "public", "redistribut", "reserved", "warrant")
+LEGAL_WORDS = (
+    "cc by", "cc-by", "cc0", "commons", "copyright", "gpl", "liable", "licen", "permission", "public domain",
+    "redistribut", "reserved", "warrant",
+)
 
 # Words by which an unrecognised sentence sets terms of its own.
 SETS_TERMS = r"licensed under|under the .{0,60}license|permission is|redistributions? .{0,80}(must|may|prohibited)"
@@ -32,18 +35,19 @@ class Rule(NamedTuple):
     sentences: str
 
 
-_GRANT = r"(under|license is|license|identifier)( the terms( and conditions)? of)?( the| an?)?"
+_GRANT = r"(under|subject to|license is|license|identifier)( the terms( and conditions)? of)?( the| an?)?"
 _VERSION_END = r"(?![.0-9])"
+_AS_A_LICENSE = r"(?= license| or | ?$)"
 
 # Licences that one sentence can name: identifier, category, and how the name is written.
 _NAMED = (
     ("Apache-2.0", "permissive", rf"apache( software)?( license)? 2{_VERSION_END}"),
-    ("MIT", "permissive", r"mit(?! 0)"),
+    ("MIT", "permissive", rf"mit{_AS_A_LICENSE}"),
     ("BSD-3-Clause", "permissive", r"(bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
     ("BSD-2-Clause", "permissive", r"(bsd 2 clause|2 clause bsd|simplified bsd)"),
-    ("ISC", "permissive", r"isc"),
+    ("ISC", "permissive", rf"isc{_AS_A_LICENSE}"),
     ("BSL-1.0", "permissive", r"(boost software license|bsl) 1"),
-    ("Zlib", "permissive", r"zlib"),
+    ("Zlib", "permissive", rf"zlib{_AS_A_LICENSE}"),
     ("MPL-2.0", "copyleft", rf"(mozilla public license|mpl) 2{_VERSION_END}"),
     ("EPL-2.0", "copyleft", rf"(eclipse public license|epl) 2{_VERSION_END}"),
     ("EPL-1.0", "copyleft", rf"(eclipse public license|epl) 1{_VERSION_END}"),

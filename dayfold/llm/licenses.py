@@ -29,7 +29,7 @@ from dayfold.llm.license_rules import (
 )
 
 # A line break alone ends no sentence, because notices are usually wrapped. Nor does the dot of "v. 2" or "Inc.".
-_SENTENCE_END = r"(?<!\b(?:v|inc|ltd|co))\.\s|(?<=\bmet):|\n[ \t\r*#/]*+\n"
+_SENTENCE_END = r"(?<!\b(?:v|inc|ltd|co))\.\s|(?<=\bmet|\bconditions):|\n[ \t\r*#/]*+\n"
 
 # Spellings that mean the same, as patterns and their replacements in the order in which they apply.
 _NORMALISATIONS = (
