@@ -74,8 +74,9 @@ def judge_quality(
     get the same verdict, and an empty table gives no rows.
     """
     sketches = cut_lineage(sketch_signals(docs, rules)) if sketches is None else sketches
+    fences = signal_fences(docs.select(*_GROUP).distinct(), sketches, rules)
     measured = add_from(docs, _measure(text_of(), MEASURES), lambda found: {name: found[name] for name in MEASURES})
-    found = Lookup(measured, F.struct(*_GROUP), broadcast_if_small(signal_fences(sketches, rules)))
+    found = Lookup(measured, F.struct(*_GROUP), broadcast_if_small(fences))
 
     def if_outside(signal: Signal) -> Column:
         value, fence = signal.of(F.struct(*MEASURES)), found["fences"][signal.name]
@@ -100,8 +101,8 @@ def sketch_signals(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     return long_enough.groupBy(*_GROUP).agg(F.count("*").alias("documents"), *sketches)
 
 
-def signal_fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each ``key`` of language and source, the ``fences``: every signal's ``low`` and ``high`` threshold."""
+def signal_fences(groups: DataFrame, sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """For each language and source in ``groups``, as a ``key``, every signal's ``low`` and ``high`` ``fences``."""
 
     def fence(signal: Signal) -> Column:
         merged = F.kll_merge_agg_double(signal.name, _SKETCH_SIZE)
@@ -113,10 +114,10 @@ def signal_fences(sketches: DataFrame, rules: QualityRules = QualityRules()) ->
         fences = F.when(F.sum("documents") >= min_documents, F.struct(*map(fence, rules.signals)))
         return sketches.groupBy(*keys).agg(fences.alias(name))
 
-    groups = fences_by(_GROUP, "own", rules.min_documents)
-    languages = fences_by(["lang"], "of_language", rules.min_documents)
+    groups = join_null_safe(groups, fences_by(_GROUP, "own", rules.min_documents), _GROUP, "left")
+    groups = join_null_safe(groups, fences_by(["lang"], "of_language", rules.min_documents), ["lang"], "left")
     fences = F.coalesce("own", "of_language", fences_by([], "of_corpus", 1).scalar())
-    return join_null_safe(groups, languages, ["lang"]).select(F.struct(*_GROUP).alias("key"), fences.alias("fences"))
+    return groups.select(F.struct(*_GROUP).alias("key"), fences.alias("fences"))
 
 
 def _measure(text: Column, names: Sequence[str]) -> Column:
