@@ -10,18 +10,23 @@ from pyspark.sql import DataFrame
 from dayfold.operators.dedup import latest_rows
 from dayfold.sources.warehouse import Warehouse
 from dayfold.streaming.runner import run_available
-from dayfold.streaming.state_table import BUCKETS, StateTable
+from dayfold.streaming.state_table import MAX_VERSIONS, StateTable
 
 
 def maintain_current_rows(
-    changes: DataFrame, warehouse: Warehouse, table: str, keys: Sequence[str], checkpoint: str, buckets: int = BUCKETS
+    changes: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    keys: Sequence[str],
+    checkpoint: str,
+    max_versions: int = MAX_VERSIONS,
 ) -> DataFrame:
     """Keep in ``table`` all rows of each key's greatest ``calc_dt``, and return them.
 
     The business date decides, not the order of arrival: a late row never replaces a newer one, and rows of
     one date that come in different batches all stay.
     """
-    state = StateTable(warehouse, table, keys, partial(latest_rows, keys=keys), buckets)
+    state = StateTable(warehouse, table, keys, partial(latest_rows, keys=keys), max_versions)
     state.create(changes)
     run_available(changes, checkpoint, state.fold)
     return state.read()

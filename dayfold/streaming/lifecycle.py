@@ -12,7 +12,7 @@ from dayfold.functions.amounts import array_total, total
 from dayfold.session import local_frame
 from dayfold.sources.warehouse import Warehouse
 from dayfold.streaming.runner import run_available
-from dayfold.streaming.state_table import BUCKETS, StateTable
+from dayfold.streaming.state_table import MAX_VERSIONS, StateTable
 
 
 def track_lifecycles(
@@ -22,7 +22,7 @@ def track_lifecycles(
     key: str,
     amount: str,
     checkpoint: str,
-    buckets: int = BUCKETS,
+    max_versions: int = MAX_VERSIONS,
 ) -> DataFrame:
     """Keep one row per item in ``table``, and return when each was seen and what was open then.
 
@@ -38,7 +38,7 @@ def track_lifecycles(
             F.max_by("open", "calc_dt").alias("last_open"),
         )
 
-    state = StateTable(warehouse, table, [key], partial(_merged, key=key), buckets)
+    state = StateTable(warehouse, table, [key], partial(_merged, key=key), max_versions)
     state.create(batch_states(local_frame(warehouse.spark, [], snapshots.schema)))
     needed = snapshots.select(key, "calc_dt", amount)
     run_available(needed, checkpoint, lambda batch, batch_id: state.fold(batch_states(batch), batch_id))

@@ -13,7 +13,7 @@ from dayfold.plans.table_changes import merge_into
 from dayfold.session import cut_lineage, local_frame
 from dayfold.sources.warehouse import Warehouse
 from dayfold.streaming.runner import run_available
-from dayfold.streaming.state_table import BUCKETS, StateTable
+from dayfold.streaming.state_table import MAX_VERSIONS, StateTable
 
 # The state is one row per calendar day, and each task aggregates its input before the shuffle.
 _PERIOD_STATE_PARTITIONS = 4
@@ -48,14 +48,14 @@ def track_load_activity(
 
 
 def track_schema_runs(
-    log: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, buckets: int = BUCKETS
+    log: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, max_versions: int = MAX_VERSIONS
 ) -> DataFrame:
     """Assemble audit rows, which arrive in ``log_id`` order, into one row of ``table`` per schema check.
 
     A run takes its target's rows from a ``STARTED`` row up to the next. It is ``BLOCKED`` by any error,
     ``PASSED`` once it closes with success, and ``UNFINISHED`` until then.
     """
-    state = StateTable(warehouse, table, _RUN_KEY, _merged_runs, buckets)
+    state = StateTable(warehouse, table, _RUN_KEY, _merged_runs, max_versions)
     rows = log.select("log_id", "target_table", "column_name", "log_action", "status")
     state.create(_runs(local_frame(warehouse.spark, [], rows.schema)))
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from dayfold.session import session_settings
 
 
 def run_available(
@@ -25,20 +24,8 @@ def run_available(
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True).foreachBatch(process)
-    with _shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
+    own_settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    # A stream copies the session's settings as it starts, so they can be put back at once.
+    with session_settings(stream.sparkSession, own_settings):
         query = writer.start()
     query.awaitTermination()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back at once."""
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS, None)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        if usual is None:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
-        else:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

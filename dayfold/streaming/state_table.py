@@ -1,9 +1,9 @@
 """Per-key stream state in a warehouse table, updated exactly once per batch.
 
 These streams may drop no row for being late, so their state never expires. In a table it can outgrow
-executor memory and be queried like any other. The table is partitioned by a hash of the key, and every row
-shows the batch that last wrote its bucket, which is how a repeated batch recognises work already done. A
-state table and its stream's checkpoint therefore belong together.
+executor memory and be queried like any other. A batch writes only the keys that it changes, as a new version
+in a partition of its own, and a key's latest version counts. It builds only on earlier versions, so repeating
+it gives the same rows again. A state table and its stream's checkpoint therefore belong together.
 """
 
 from __future__ import annotations
@@ -15,52 +15,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.column_types import column_types
-from dayfold.operators.joins import join_null_safe
-from dayfold.session import cut_lineage, observed
+from dayfold.operators.dedup import latest_rows
+from dayfold.operators.joins import broadcast_counted, join_null_safe
+from dayfold.session import cut_lineage_and_count
 from dayfold.sources.warehouse import Warehouse
 
-BUCKETS = 8
+MAX_VERSIONS = 32
 
-_BY_BUCKET = ("state_bucket",)
+_VERSION = "state_version"
 
 
 @dataclass(frozen=True)
 class StateTable:
     """``combine`` reduces a key's stored and new rows, which have the same columns, to its new state.
 
-    A batch rewrites the buckets that it touches. Any number of tasks may write one bucket, so the number
-    of ``buckets`` limits no parallelism; it must stay the same for the life of the table.
+    Once ``max_versions`` have gathered, the next batch first merges them into one.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
-    buckets: int = BUCKETS
+    max_versions: int = MAX_VERSIONS
 
     def read(self) -> DataFrame:
-        return self.warehouse.read(self.name).drop("state_batch", *_BY_BUCKET)
+        return self._current(self.warehouse.read(self.name))
 
     def create(self, like: DataFrame) -> None:
         """Create the table, unless it exists, for rows with the columns of ``like``."""
-        self.warehouse.create(self.name, column_types(self._stamped(like, 0).schema), _BY_BUCKET)
+        self.warehouse.create(self.name, column_types(_stamped(like, 0).schema), [_VERSION])
 
     def fold(self, changes: DataFrame, batch_id: int) -> None:
-        """Combine one batch's rows with the stored state. A stream's first batch has none to combine with."""
-        state = self.combine(changes) if batch_id == 0 else self._open_buckets_with(changes, batch_id)
-        self.warehouse.overwrite(self.name, self._stamped(state, batch_id).hint("rebalance", *_BY_BUCKET), _BY_BUCKET)
-
-    def _open_buckets_with(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """The next state of the buckets that the batch touches and has not written yet."""
-        watched, seen = observed(self._stamped(changes, batch_id), buckets=F.collect_set("state_bucket"))
-        new, stored = cut_lineage(watched), self.warehouse.read(self.name)
-        written = stored.where(F.col("state_batch") == batch_id).select("state_bucket").distinct().collect()
-        is_open = F.col("state_bucket").isin(set(seen.get["buckets"]) - {row.state_bucket for row in written})
-        new, stored = (rows.where(is_open).select(changes.columns) for rows in (new, stored))
-        changed_keys = new.select(*self.keys).distinct()
-        combined = self.combine(join_null_safe(stored, changed_keys, self.keys, "left_semi").unionByName(new))
-        return join_null_safe(stored, changed_keys, self.keys, "left_anti").unionByName(combined)
-
-    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*self.keys), self.buckets).cast("int")
-        return rows.withColumns({"state_batch": F.lit(batch_id).cast("bigint"), "state_bucket": bucket})
+        """Combine one batch's rows with the stored state. Batches write even versions, and merges odd ones."""
+        version = 2 * batch_id
+        earlier = [stored for stored in map(int, self.warehouse.partitions(self.name, _VERSION)) if stored < version]
+        if len(earlier) >= self.max_versions:
+            self._merge(earlier, version - 1)
+        if earlier:
+            changes, count = cut_lineage_and_count(changes)
+            changed_keys = broadcast_counted(changes.select(*self.keys).distinct(), count)
+            stored = join_null_safe(self._before(version), changed_keys, self.keys, "left_semi")
+            changes = self._current(stored).unionByName(changes)
+        self._write(self.combine(changes), version)
+
+    def _merge(self, versions: Sequence[int], into: int) -> None:
+        if into not in versions:
+            self._write(self._current(self._before(into)), into)
+        self.warehouse.drop_partitions(self.name, [_VERSION], [(version,) for version in versions if version < into])
+
+    def _before(self, version: int) -> DataFrame:
+        return self.warehouse.read(self.name).where(F.col(_VERSION) < version)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return latest_rows(versions, self.keys, _VERSION).drop(_VERSION)
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        self.warehouse.overwrite(self.name, _stamped(rows, version), [_VERSION])
+
+
+def _stamped(rows: DataFrame, version: int) -> DataFrame:
+    return rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
