@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dayfold.functions.amounts import signed_log
 from dayfold.functions.column_types import NUMBER, column_types
 from dayfold.functions.sql_text import column, literal, quoted
-from dayfold.operators.changes import comparable_dates, day_pairs
+from dayfold.operators.changes import comparable_dates, day_pairs, presence
 from dayfold.operators.joins import broadcast_if_small, join_null_safe
 
 # The distance between the quartiles of a standard normal distribution.
@@ -35,23 +35,24 @@ class ChangeModel(NamedTuple):
 
 
 def row_changes(history: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
-    """One row per date and key whose row differs from the day before.
+    """One row for each distinct row of a date that its key, though present, did not have the day before.
 
     ``moves`` lists each changed ``column_name`` with its ``move``, which is null unless both values are
-    numbers. Of several rows of a key on one day, the greatest stands for it.
+    numbers. If the key had several rows, the change is measured from the greatest that has gone, or else
+    from the greatest of all.
     """
     types = column_types(history.drop("calc_dt", *keys, *ignore).schema)
-    row, is_current = F.struct(*map(column, types)), F.col("is_current")
-    paired = day_pairs(history, comparable_dates(history)).groupBy("calc_dt", *keys).agg(
-        F.max(F.when(~is_current, row)).alias("old"), F.max(F.when(is_current, row)).alias("new")
-    )
+    row, entity = F.struct(*map(column, types)), ["calc_dt", *keys]
+    versions = day_pairs(history, comparable_dates(history)).groupBy(*entity, row.alias("new")).agg(*presence())
+    earlier = versions.where("before").groupBy(entity).agg(F.max(F.struct(~F.col("after"), "new"))["new"].alias("old"))
+    paired = join_null_safe(versions.where("NOT before"), earlier, entity)
     moves = []
     for name, kind in types.items():
         old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
         move = f"double({new}) - double({old})" if kind.family == NUMBER else "double(NULL)"
         moves.append(f"if({old} <=> {new}, NULL, struct({literal(name)} AS column_name, {move} AS move))")
     listed = f"array_compact(array({', '.join(moves)})) AS moves"
-    changed = paired.where("old != new").selectExpr("calc_dt", *keys, listed)
+    changed = paired.selectExpr(*entity, listed)
     return changed.withColumn("changed_columns", F.concat_ws(",", F.sort_array("moves.column_name")))
 
 

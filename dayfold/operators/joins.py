@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
@@ -15,6 +16,8 @@ from dayfold.session import cut_lineage_and_count
 
 BROADCAST_ROWS = 200_000
 
+_INCOMPARABLE = re.compile(r"\bvariant\b|\bmap<")
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
@@ -86,6 +89,8 @@ def join_table(joined: DataFrame, rows: DataFrame, alias: str, condition: str, h
     right, on = without_partitioning(rows).alias(alias), F.expr(condition)
     if how.replace("_", "") not in ("full", "outer", "fullouter"):
         return joined.join(right, on, how)
-    compared = joined.drop(*(name for name in joined.columns if name.lower() not in condition.lower())).distinct()
+    compared = joined.drop(*(name for name in joined.columns if name.lower() not in condition.lower()))
+    if not any(_INCOMPARABLE.search(kind) for _, kind in compared.dtypes):
+        compared = compared.distinct()
     unmatched = right.join(without_partitioning(compared), on, "left_anti")
     return joined.join(right, on, "left").union(unmatched.selectExpr(*["NULL"] * len(joined.columns), "*"))

@@ -78,10 +78,11 @@ def test_planted_anomalies_on_a_held_out_day_are_flagged_and_nothing_else(spark)
     # The corrupted rows are made up for the test.
     planted = {1: ("v", 2_000_000, 28), 2: ("other", 19_100, 28), 3: ("v", 19_100, 3), 4: ("v", None, 29)}
     rows = [(*row[:2], *planted[row[1]]) if row[0] == WED and row[1] in planted else row for row in rows]
+    rows.append((WED, 5, "v", -999_999, 28))
 
     changes = row_changes(local_frame(spark, rows, "calc_dt date, id int, vin string, balance int, months int"), ["id"])
     scores = score_changes(changes, learn_changes(changes.where(F.col("calc_dt") < WED)))
-    assert bag(scores.where("flagged"), "calc_dt", "id") == bag([(WED, number) for number in planted])
+    assert bag(scores.where("flagged"), "calc_dt", "id") == bag([(WED, number) for number in [*planted, 5]])
 
 
 def test_few_of_the_real_lease_changes_are_flagged(spark, data_root):
