@@ -10,23 +10,22 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from dayfold.errors import Refusal
 from dayfold.fleet.close import daily_close
 from dayfold.fleet.documents import backfill_documents, combine_documents
 from dayfold.fleet.mappings import register_functions
 from dayfold.fleet.tables import FEED_KEYS, SOURCE_DATE
-from dayfold.operators.snapshots import business_dates
-from dayfold.plans.checks import run_quality_suite
+from dayfold.plans.checks import reconcile_loaded_feeds, run_quality_suite
 from dayfold.plans.feeds import FeedSettings
 from dayfold.plans.history import promote_history, replay_after
 from dayfold.plans.ingest import LOADED, SKIPPED, Loader, outcome_report
 from dayfold.plans.inspection import history_targets, quarantine_files, store_rejects
-from dayfold.plans.ledger import finished_deliveries, open_ledger
-from dayfold.plans.mappings.errors import MappingError
+from dayfold.plans.ledger import finished_days
 from dayfold.plans.mappings.load import load_mapping
 from dayfold.plans.mappings.store import StoredMapping, store_mapping
 from dayfold.plans.reconcile import reconcile_schema
+from dayfold.plans.widening import widen_history
 from dayfold.queries.catalog import all_queries
 from dayfold.queries.sandbox import Sandbox
 from dayfold.session import build_session
@@ -89,13 +88,27 @@ def promote(spark: SparkSession, options: Namespace) -> bool:
 def replay(spark: SparkSession, options: Namespace) -> bool:
     """Rebuild a delta feed's snapshots after a date from their RAW tables, as is due after reloading that date."""
     warehouse = _warehouse(spark, options)
-    delta_keys = FeedSettings.stored_in(warehouse).delta_keys.get(options.feed, ())
-    promoted = business_dates(finished_deliveries(open_ledger(warehouse)).where(F.col("feed") == options.feed))
-    days = replay_after(warehouse, Delivery(options.feed, options.date), promoted, delta_keys, options.across_gaps)
+    carry = FeedSettings.stored_in(warehouse).carry(options.feed, options.across_gaps)
+    days = replay_after(warehouse, Delivery(options.feed, options.date), finished_days(warehouse, options.feed), carry)
     print(f"Rebuilt {len(days)} dates.")
     return True
 
 
+def widen(spark: SparkSession, options: Namespace) -> bool:
+    """Widen the number types of a feed's history, and promote the deliveries that they had blocked."""
+    promotions = widen_history(_warehouse(spark, options), options.feed, across_gaps=options.across_gaps)
+    for delivery, check, hist_rows in promotions:
+        print(delivery.calc_dt, "; ".join(check.problems) or f"Stored {hist_rows} rows.")
+    return not any(promotion.check.problems for promotion in promotions)
+
+
+def verify(spark: SparkSession, options: Namespace) -> bool:
+    """Compare the RAW and history counts of every feed that the ledger shows as loaded on a date."""
+    results = reconcile_loaded_feeds(_warehouse(spark, options), options.date, across_gaps=options.across_gaps)
+    _show(results.drop("execution_time"), options)
+    return results.where("status != 'PASS'").isEmpty()
+
+
 def reconcile(spark: SparkSession, options: Namespace) -> bool:
     """Compare two tables' columns and, on request, add the new ones to the target."""
     check = reconcile_schema(_warehouse(spark, options), options.source, options.target, options.execute)
@@ -190,6 +203,8 @@ _COMMANDS: dict[Command, str] = {
     inspect: "stage date",
     promote: "feed date --across-gaps",
     replay: "feed date --across-gaps",
+    widen: "feed --across-gaps",
+    verify: "date --across-gaps",
     reconcile: "source target --execute",
     store: "file",
     load: "mapping date --create",
@@ -222,6 +237,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     try:
         return 0 if options.command(spark or build_session(), options) else 1
-    except MappingError as refusal:
+    except Refusal as refusal:
         log.error("%s", refusal)
         return 1

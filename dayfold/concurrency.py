@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from queue import SimpleQueue
-from threading import Event
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,42 +14,18 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-_LINGER_SECONDS = 3
+
+def attempt_all(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Future[Result]]:
+    """Apply ``work`` to every item concurrently, and return when each has its result or its error."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
 
 
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``work`` to every item concurrently. An error is raised only after all the others have ended."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return [job.result() for job in running]
-
-
-@contextmanager
-def batched_writes(spark: SparkSession, write: Callable[[list[Item]], object]) -> Iterator[Callable[[Item], None]]:
-    """Give many threads one writer for a table.
-
-    The yielded function queues an item and returns at once. A background thread waits a moment for more,
-    then passes all that have queued up, in order, to ``write``. Everything is written by the time the block
-    ends, also if it ends in an error.
-    """
-    waiting: SimpleQueue[Item] = SimpleQueue()
-    closing, flushes = Event(), []
-
-    def flush() -> None:
-        if not waiting.empty():
-            closing.wait(_LINGER_SECONDS)
-            write([waiting.get() for _ in range(waiting.qsize())])
-
-    with ThreadPoolExecutor(1) as writer:
-        flush_as_this_job = inheritable_thread_target(spark)(flush)
-
-        def add(item: Item) -> None:
-            waiting.put(item)
-            flushes.append(writer.submit(flush_as_this_job))
-
-        try:
-            yield add
-        finally:
-            closing.set()
-    for job in flushes:
-        job.result()
+    return [job.result() for job in attempt_all(spark, work, items)]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps concurrently and return their results."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.fleet.tables import DELTA_KEYS, VIN_LENGTH
@@ -15,11 +15,11 @@ from dayfold.functions.keys import cleaned
 from dayfold.operators.dedup import latest_rows
 from dayfold.operators.inference import DeliveryProfile, profile_deliveries
 from dayfold.operators.joins import join_table
-from dayfold.operators.matching import best_matches
+from dayfold.operators.matching import MIN_TYPO_LENGTH, best_matches
 from dayfold.operators.nesting import sections
 from dayfold.operators.snapshots import stamp_date
-from dayfold.sources.delimited import load_by_name
-from dayfold.sources.stage import Delivery, Stage, is_one_of
+from dayfold.sources.delimited import load_by_name, with_positions
+from dayfold.sources.stage import Delivery, Stage
 from dayfold.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,11 +39,12 @@ def build_vehicle_documents(warehouse: Warehouse, stage: Stage, calc_dt: date) -
 
     ``vehicle_json`` has one section per feed. The two delta feeds are carried over any skipped days.
     """
-    files = stage.files(last=calc_dt)
-    needed = [Delivery("ASSET_VALUES", calc_dt), *(Delivery(feed, day) for feed in DELTA_KEYS for day in stage.dates())]
-    profiles = profile_deliveries(files.only(needed).lines())
+    is_needed = F.col("feed").isin(*DELTA_KEYS) | (F.col("calc_dt") == calc_dt)
+    files = stage.files(last=calc_dt, feeds=_DECLARED_COLUMNS).where(is_needed)
+    profiles = profile_deliveries(files.lines())
     values, vehicles, fleets = (
-        _snapshot(feed, profiles, lambda sound: files.only(sound).lines(), calc_dt) for feed in _DECLARED_COLUMNS
+        _snapshot(feed, profiles, lambda which, wanted: files.where(which).lines(wanted), calc_dt)
+        for feed in _DECLARED_COLUMNS
     )
     joined = values.alias("asset_values")
     joined = join_table(joined, vehicles, "vehicle", "vehicle.asset_id = asset_values.assetid", "left")
@@ -59,13 +60,13 @@ def current_fleets(lines: DataFrame) -> DataFrame:
     """The fleets after all sound deliveries among the staged ``lines`` of that feed."""
     profiles = profile_deliveries(lines)
     latest = max((delivery.calc_dt for delivery in profiles), default=date.today())
-    return _snapshot("FLEET", profiles, lambda sound: lines.where(is_one_of(sound)), latest)
+    return _snapshot("FLEET", profiles, lambda which, wanted: with_positions(lines.where(which), wanted), latest)
 
 
 def _snapshot(
     feed: str,
     profiles: Mapping[Delivery, DeliveryProfile],
-    lines_of: Callable[[Collection[Delivery]], DataFrame],
+    lines_of: Callable[[Column, Collection[str]], DataFrame],
     calc_dt: date,
 ) -> DataFrame:
     """A feed's rows as of ``calc_dt``, ignoring deliveries with a ragged record or a value that does not fit."""
@@ -76,14 +77,15 @@ def _snapshot(
         else:
             sound.append(delivery)
     delivered = {name: STRING for delivery in sound for name in profiles[delivery].columns if name != "calc_dt"}
-    rows = load_by_name(lines_of(sound), delivered | declared, keep=["calc_dt"])
+    is_sound = (F.col("feed") == feed) & F.col("calc_dt").isin([delivery.calc_dt for delivery in sound])
+    rows = load_by_name(lines_of(is_sound, delivered | declared), delivered | declared, keep=["calc_dt"])
     return stamp_date(latest_rows(rows, DELTA_KEYS[feed]) if feed in DELTA_KEYS else rows, calc_dt)
 
 
-def match_fleets(fleets: DataFrame, clients: DataFrame) -> DataFrame:
+def match_fleets(fleets: DataFrame, clients: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Each fleet with the client of the first system whose name matches best, or with nulls."""
     named = fleets.select("fleet_id", "fleet_name").distinct()
-    return best_matches(named, "fleet_name", clients, "clientid", "clientname")
+    return best_matches(named, "fleet_name", clients, "clientid", "clientname", min_typo_length)
 
 
 def reconcile_vehicles(assets: DataFrame, vehicles: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from dayfold.functions.sql_text import quoted
+from dayfold.functions.sql_text import literal, quoted
 
 BOOLEAN = "boolean"
 NUMBER = "number"
@@ -54,7 +54,7 @@ _SIZED_NAME = re.compile(r"\s*(\w+)\s*(?:\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\))?\s*")
 
 @dataclass(frozen=True)
 class ColumnType:
-    """A Spark type with the limits that decide whether a value fits it, and any default as SQL."""
+    """A Spark type with the limits that decide whether a value fits it, any default as SQL, and any comment."""
 
     name: str
     family: str
@@ -62,6 +62,7 @@ class ColumnType:
     scale: int | None = None
     length: int | None = None
     default: str | None = field(default=None, compare=False)
+    comment: str | None = field(default=None, compare=False)
 
     def __str__(self) -> str:
         return self.name
@@ -95,14 +96,18 @@ class ColumnType:
 
     @classmethod
     def of(cls, column: StructField) -> ColumnType:
-        """The type of a table's column, with its text limit and default if it has them."""
+        """The type of a table's column, with its text limit, default and comment if it has them."""
         parsed = cls.parse(column.metadata.get(_TEXT_LIMIT_KEY) or _type_name(column.dataType))
-        return replace(parsed, default=column.metadata.get(_DEFAULT_KEY))
+        return replace(parsed, default=column.metadata.get(_DEFAULT_KEY), comment=column.metadata.get("comment"))
 
     @property
     def is_integer(self) -> bool:
         return self.name in _INTEGER_DIGITS
 
+    @property
+    def is_decimal(self) -> bool:
+        return self.family == NUMBER and not self.is_integer
+
     @property
     def is_nested(self) -> bool:
         return self.name.endswith(">")
@@ -114,7 +119,7 @@ class ColumnType:
 
     def widened(self, digits: int) -> ColumnType:
         """A decimal with up to ``digits`` more integer digits. Other types stay as they are."""
-        if self.family != NUMBER or self.is_integer:
+        if not self.is_decimal:
             return self
         return self.decimal(min(self.integer_digits + self.scale + digits, MAX_PRECISION), self.scale)
 
@@ -151,7 +156,9 @@ def parse_columns(definitions: str) -> ColumnTypes:
 def column_definitions(types: ColumnTypes) -> str:
     """The columns as they are listed in ``CREATE TABLE`` and ``ADD COLUMNS``."""
     return ", ".join(
-        f"{quoted(name)} {kind}" + (f" DEFAULT {kind.default}" if kind.default else "")
+        f"{quoted(name)} {kind}"
+        + (f" DEFAULT {kind.default}" if kind.default else "")
+        + (f" COMMENT {literal(kind.comment)}" if kind.comment else "")
         for name, kind in types.items()
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.functions.column_types import BOOLEAN, NUMBER, OTHER, ColumnType
@@ -11,6 +11,11 @@ _END_MARK = "end of the JSON text"
 _NUMBER_KINDS = "^(BIGINT|DECIMAL|DOUBLE)"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Have the session take the last value of a key that a JSON object repeats, instead of refusing the text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_whole_json(text: Column) -> Column:
     """JSON text as a variant, or null if it is broken.
 

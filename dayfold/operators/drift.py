@@ -13,7 +13,7 @@ from dayfold.functions.column_types import NUMBER, OTHER, STRING, TEXT, ColumnTy
 from dayfold.functions.sql_text import column
 from dayfold.operators.reshape import keep_where
 from dayfold.session import local_frame
-from dayfold.sources.delimited import field_at, with_fields
+from dayfold.sources.delimited import field_at, numbered_by_file, with_fields
 
 NEW = "NEW"
 COMPATIBLE = "COMPATIBLE"
@@ -34,6 +34,13 @@ class Finding(NamedTuple):
             return NEW
         return BREAKING if self.problem else COMPATIBLE
 
+    @property
+    def warning(self) -> str | None:
+        """Text gets a typed value as Spark writes it, so that a delivered ``1.5`` may become ``1.50``."""
+        if self.verdict == COMPATIBLE and self.target_type.family == TEXT != self.source_type.family:
+            return f"values were read as {self.source_type} and may be stored in another spelling than delivered"
+        return None
+
 
 def compare_columns(
     source: ColumnTypes, target: ColumnTypes, find_misfits: Callable[[ColumnTypes], Collection[str]]
@@ -133,13 +140,15 @@ def rejected_fields(lines: DataFrame, targets: DataFrame) -> DataFrame:
     """What a sender must repair: each ``RAGGED`` record once, and each ``MISFIT`` field of the others."""
     ragged, is_first = F.col("ragged"), F.zeroifnull(F.col("check_no")) == 0
     is_rejected = F.when(ragged, is_first).otherwise(F.col("problem") != spelling.TRUNCATED)
-    return keep_where(_checked_values(lines, targets, "left"), is_rejected).select(
+    rejected = keep_where(_checked_values(lines, targets, "left"), is_rejected).select(
         "file_path",
+        "split_start",
         "line_no",
         F.when(~ragged, F.col("column_name")).alias("column_name"),
         F.when(ragged, "RAGGED").otherwise("MISFIT").alias("reason"),
         F.when(ragged, F.col("line_text")).otherwise(F.col("value")).alias("bad_text"),
     )
+    return numbered_by_file(rejected, lines)
 
 
 def column_timeline(headers: DataFrame) -> DataFrame:

@@ -45,19 +45,28 @@ def _words(name: Column) -> Column:
 
 
 def best_matches(
-    rows: DataFrame, name: str, candidates: DataFrame, candidate_id: str, candidate_name: str
+    rows: DataFrame,
+    name: str,
+    candidates: DataFrame,
+    candidate_id: str,
+    candidate_name: str,
+    min_typo_length: int = MIN_TYPO_LENGTH,
 ) -> DataFrame:
     """Add to each row the best candidate for its name, or nulls.
 
     Beside the candidate's id and name stand the ``match_rule``, the ``similarity`` of the whole names from
     0 to 1, and ``tied_candidates``, how many candidates match as well; of those the least id is shown.
+
+    A typing error is forgiven if both names have ``min_typo_length`` letters, so that they are at least
+    1 - 2 / ``min_typo_length`` similar. With 1 it is forgiven in any name.
     """
     rows = cut_lineage(rows)
     fewest = (F.min("match").alias("match"), F.sum("tied").alias("tied"))
     named = candidates.select(candidate_id, candidate_name).dropna().distinct()
     namesakes = named.groupBy(candidate_name).agg(F.min(F.struct("*")).alias("match"), F.count("*").alias("tied"))
-    offers = _lookup_keys(namesakes, candidate_name, seeking=False).groupBy(*FINGERPRINT).agg(*fewest)
-    found = join_null_safe(_lookup_keys(rows.select(name).distinct(), name, seeking=True), offers, FINGERPRINT)
+    offers = _lookup_keys(namesakes, candidate_name, min_typo_length, seeking=False).groupBy(*FINGERPRINT).agg(*fewest)
+    sought = _lookup_keys(rows.select(name).distinct(), name, min_typo_length, seeking=True)
+    found = join_null_safe(sought, offers, FINGERPRINT)
     per_rule = found.groupBy(name, "rule").agg(*fewest)
     best = per_rule.groupBy(name).agg(F.min(F.struct("rule", "match", "tied")).alias("best"))
 
@@ -72,7 +81,7 @@ def best_matches(
     )
 
 
-def _lookup_keys(names: DataFrame, name: str, seeking: bool) -> DataFrame:
+def _lookup_keys(names: DataFrame, name: str, min_typo_length: int, seeking: bool) -> DataFrame:
     """One row per name and lookup key, with the ``rule`` that the key stands for.
 
     A name yields about a hundred keys, so the names get a fixed number of partitions that adaptive
@@ -85,14 +94,14 @@ def _lookup_keys(names: DataFrame, name: str, seeking: bool) -> DataFrame:
         .select("*", both_forms)
         .where(F.col("text") != "")
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .select("*", F.inline(_keys_at(F.col("text"), F.col("place"), seeking)))
+        .select("*", F.inline(_keys_at(F.col("text"), F.col("place"), min_typo_length, seeking)))
         .where(F.col("key").isNotNull())
     )
     rule = 2 * F.col("typos") + F.col("form")
     return keyed.select(*names.columns, rule.alias("rule"), *row_fingerprint(["form", "key"]))
 
 
-def _keys_at(text: Column, place: Column, seeking: bool) -> Column:
+def _keys_at(text: Column, place: Column, min_typo_length: int, seeking: bool) -> Column:
     """The keys that concern one letter of a name, or the name as a whole at place 0.
 
     A name is offered as it is, less each of its letters, and with a gap in place of each letter. It seeks
@@ -103,8 +112,8 @@ def _keys_at(text: Column, place: Column, seeking: bool) -> Column:
     letter, following = F.substr(text, place, F.lit(1)), F.left(tail, F.lit(1))
     dropped, gapped = F.concat(head, tail), F.concat(head, F.lit("?"), tail)
     swapped = F.concat(head, following, letter, F.substr(text, place + 2))
-    long_enough, ends_run = size >= MIN_TYPO_LENGTH, (place > 0) & (letter != following)
-    droppable = ends_run & (size > MIN_TYPO_LENGTH)
+    long_enough, ends_run = size >= min_typo_length, (place > 0) & (letter != following)
+    droppable = ends_run & (size > min_typo_length)
 
     keys = [(place == 0, text, 0), ((place > 0) & long_enough, gapped, 1)]
     if seeking:

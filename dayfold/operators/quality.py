@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.amounts import count_total
+from dayfold.functions.column_types import NUMBER, column_types
 from dayfold.functions.keys import row_fingerprint
+from dayfold.functions.sql_text import column
 from dayfold.operators.joins import has_complete_key, in_period, missing_keys
 from dayfold.operators.reshape import per_column, union_labelled
 
@@ -38,6 +40,23 @@ def required_columns(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     return measured.select("calc_dt", F.inline("columns")).withColumn("status", verdict(F.col("null_count") == 0))
 
 
+def column_totals(history: DataFrame) -> DataFrame:
+    """For each day and column, its ``data_type``, the ``hist_rows``, ``non_null`` and a number's ``value_total``."""
+    measures = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind.name).alias("data_type"),
+            F.count("*").alias("hist_rows"),
+            F.count(column(name)).alias("non_null"),
+            F.sum(column(name).cast(f"decimal(38,{kind.scale})") if kind.family == NUMBER else F.lit(None))
+            .cast("double")
+            .alias("value_total"),
+        )
+        for name, kind in column_types(history.drop("calc_dt").schema).items()
+    ]
+    return history.groupBy("calc_dt").agg(F.array(*measures).alias("columns")).select("calc_dt", F.inline("columns"))
+
+
 def repeated_keys(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each day's complete keys that have several rows. One ``versions`` means that they are plain repeats."""
     entity = ["calc_dt", *keys]
@@ -125,10 +144,14 @@ def reconcile_counts(raw_counts: DataFrame, stored: Mapping[str, DataFrame], del
     empty delivery is normal for a delta feed and ``RAW_EMPTY`` for any other.
     """
     counts = raw_counts.join(union_labelled(stored, "feed"), ["feed", "calc_dt"], "left").fillna(0)
-    status = (
-        F.when((F.col("raw_rows") == 0) & ~F.col("feed").isin(*delta_feeds), "RAW_EMPTY")
+    return counts.withColumn("status", count_verdict(F.col("feed").isin(*delta_feeds)))
+
+
+def count_verdict(is_delta: Column) -> Column:
+    """What a row's ``raw_rows``, ``carried_rows`` and ``hist_rows`` say of its load."""
+    return (
+        F.when((F.col("raw_rows") == 0) & ~is_delta, "RAW_EMPTY")
         .when(F.col("hist_rows") == 0, "HIST_EMPTY")
         .when(F.col("hist_rows") != F.col("raw_rows") + F.col("carried_rows"), "MISMATCH")
         .otherwise("PASS")
     )
-    return counts.withColumn("status", status)

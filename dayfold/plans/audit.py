@@ -5,19 +5,20 @@ A run is a ``STARTED`` row, one row per source column, and a closing ``SUCCESS``
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.column_types import ColumnTypes, column_definitions, parse_columns
-from dayfold.functions.sql_text import clock
+from dayfold.functions.sql_text import clock, quoted
 from dayfold.operators.drift import BREAKING, NEW, Finding
 from dayfold.plans.feeds import LANDING
 from dayfold.session import local_frame
-from dayfold.sources.stage import Delivery
 from dayfold.sources.warehouse import Warehouse
 
 AUDIT_LOG = "schema_audit_log"
@@ -30,41 +31,63 @@ _DETAIL_COLUMNS = (
 
 @dataclass(frozen=True)
 class SchemaCheck:
-    """The findings of one comparison. ``execute`` says whether new columns were to be added."""
+    """The findings of one comparison.
+
+    ``execute`` says whether new columns were to be added, and ``alter_error`` why the target refused them.
+    """
 
     source: str
     target: str
     findings: Sequence[Finding]
-    execute: bool
+    execute: bool = False
+    alter_error: str | None = None
 
     @property
     def problems(self) -> list[str]:
-        return [f"{found.column_name}: {found.problem}" for found in self.findings if found.verdict == BREAKING]
+        breaking = [f"{found.column_name}: {found.problem}" for found in self.findings if found.verdict == BREAKING]
+        return breaking + ([f"New columns were refused: {self.alter_error}"] if self.alter_error else [])
 
     @property
     def added_columns(self) -> ColumnTypes:
-        """The columns that the target gains: all new ones, or none if any column is breaking."""
+        """The columns that the target gains: all new ones, or none if there is any problem."""
         if self.problems or not self.execute:
             return {}
         return {found.column_name: found.source_type for found in self.findings if found.verdict == NEW}
 
     def log_rows(self) -> Iterator[tuple]:
-        tables = (*_schema_and_table(self.source), *_schema_and_table(self.target))
-        steps = [
-            (None, "INFO", None, None, "STARTED"),
-            *((found.column_name.upper(), *self._outcome(found)) for found in self.findings),
-            (None, "INFO", None, None, "WARNING" if self.problems else "SUCCESS"),
-        ]
-        return ((*tables, "EXECUTE" if self.execute else "LOG_ONLY", *step) for step in steps)
+        steps = [(found.column_name.upper(), *self._outcome(found)) for found in self.findings]
+        return _run_rows(self.source, self.target, self.execute, steps, passed=not self.problems)
 
     def _outcome(self, found: Finding) -> tuple:
         if found.verdict == BREAKING:
             return "ERROR", None, f"{found.column_name.upper()}: {found.problem}", "ERROR"
         if found.verdict == NEW:
             definition = column_definitions({found.column_name: found.source_type})
-            status = "SUCCESS" if found.column_name in self.added_columns else "INFO"
-            return "ADD_COLUMN", f"ALTER TABLE {self.target} ADD COLUMN {definition}", None, status
-        return "INFO", None, None, "SUCCESS"
+            status = "ERROR" if self.alter_error else "SUCCESS" if self.added_columns else "INFO"
+            return "ADD_COLUMN", f"ALTER TABLE {self.target} ADD COLUMN {definition}", self.alter_error, status
+        return "INFO", None, found.warning and f"{found.column_name.upper()}: {found.warning}", "SUCCESS"
+
+
+@dataclass(frozen=True)
+class TypeMigration:
+    """The columns of a table that were given other ``types``."""
+
+    table: str
+    types: ColumnTypes
+
+    def log_rows(self) -> Iterator[tuple]:
+        statement = f"ALTER TABLE {self.table} ALTER COLUMN"
+        steps = [
+            (name.upper(), "ALTER_COLUMN", f"{statement} {quoted(name)} TYPE {kind}", None, "SUCCESS")
+            for name, kind in self.types.items()
+        ]
+        return _run_rows(self.table, self.table, True, steps, passed=True)
+
+
+def _run_rows(source: str, target: str, execute: bool, steps: Sequence[tuple], passed: bool) -> Iterator[tuple]:
+    shared = (*_schema_and_table(source), *_schema_and_table(target), "EXECUTE" if execute else "LOG_ONLY")
+    first, last = ((None, "INFO", None, None, status) for status in ("STARTED", "SUCCESS" if passed else "WARNING"))
+    return ((*shared, *step) for step in (first, *steps, last))
 
 
 def _schema_and_table(table: str) -> tuple[str, str]:
@@ -83,19 +106,18 @@ def last_log_id(log: DataFrame) -> int:
     return last.log_id if last else 0
 
 
-def columns_added_from(warehouse: Warehouse, deliveries: Collection[Delivery]) -> set[str]:
-    """The columns of a history that only these deliveries of its feed have brought or filled."""
-    of_history = F.col("target_table").isin({delivery.hist_table for delivery in deliveries})
-    is_theirs = F.col("source_table").isin([delivery.raw_table for delivery in deliveries])
-    applied = open_audit_log(warehouse).where(of_history).where("action_type = 'EXECUTE' AND status = 'SUCCESS'")
-    only_theirs = F.bool_or(F.col("log_action") == "ADD_COLUMN") & F.bool_and(is_theirs)
-    columns = applied.groupBy("column_name").agg(only_theirs.alias("only_theirs")).where("only_theirs")
-    return {row.column_name.lower() for row in columns.collect()}
+class AuditLog:
+    """One job's writer to the log. It looks up the greatest id once, and continues from there."""
+
+    def __init__(self, warehouse: Warehouse, now: datetime | None = None):
+        self._warehouse, self._now = warehouse, now
 
+    @cached_property
+    def _ids(self) -> Iterator[int]:
+        return count(last_log_id(open_audit_log(self._warehouse)) + 1)
 
-def append_checks(warehouse: Warehouse, checks: Sequence[SchemaCheck], now: datetime | None = None) -> None:
-    """Append one run per check in a single write. The ids continue from the greatest in the log."""
-    rows = (row for check in checks for row in check.log_rows())
-    numbered = [(log_id, *row) for log_id, row in enumerate(rows, last_log_id(open_audit_log(warehouse)) + 1)]
-    runs = local_frame(warehouse.spark, numbered, f"log_id bigint, {_DETAIL_COLUMNS}")
-    warehouse.append(AUDIT_LOG, runs.withColumn("execution_timestamp", clock(now)).coalesce(1))
+    def append(self, runs: Iterable[SchemaCheck | TypeMigration]) -> None:
+        """Append the runs in a single write."""
+        if numbered := [(next(self._ids), *row) for run in runs for row in run.log_rows()]:
+            rows = local_frame(self._warehouse.spark, numbered, f"log_id bigint, {_DETAIL_COLUMNS}")
+            self._warehouse.append(AUDIT_LOG, rows.withColumn("execution_timestamp", clock(self._now)).coalesce(1))

@@ -8,17 +8,26 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayfold.concurrency import in_parallel
+from dayfold.errors import JOB_ERRORS, summary_of
 from dayfold.functions.sql_text import clock
-from dayfold.operators.quality import reconcile_counts, snapshot_checks, stored_counts, verdict
+from dayfold.operators.quality import count_verdict, snapshot_checks, verdict
 from dayfold.operators.reshape import union_labelled
-from dayfold.operators.snapshots import ONE_DAY, snapshot_at, stamp_date
-from dayfold.plans.feeds import FeedSettings
-from dayfold.plans.ledger import is_finished, open_ledger
-from dayfold.session import local_frame
+from dayfold.operators.snapshots import snapshot_at
+from dayfold.plans.feeds import Carry, FeedSettings
+from dayfold.plans.history import is_carried, undelivered_rows
+from dayfold.plans.ledger import finished_deliveries, is_finished, open_ledger
+from dayfold.session import cut_lineage, local_frame
 from dayfold.sources.stage import Delivery, history_table
 from dayfold.sources.warehouse import BY_DAY, Warehouse
 
 QUALITY_RESULTS = "quality_results"
+COUNT_RESULTS = "count_results"
+
+_COUNT_COLUMNS = (
+    "feed string, is_delta boolean, has_raw boolean, has_hist boolean, "
+    "raw_rows bigint, carried_rows bigint, hist_rows bigint, error string"
+)
 
 
 def run_quality_suite(
@@ -57,18 +66,64 @@ def run_quality_suite(
     return results
 
 
-def reconcile_day(
-    warehouse: Warehouse, calc_dt: date, feeds: Collection[str], settings: FeedSettings | None = None
+def reconcile_loaded_feeds(
+    warehouse: Warehouse,
+    calc_dt: date,
+    settings: FeedSettings | None = None,
+    across_gaps: bool = False,
+    feeds: Collection[str] | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
-    """Compare the stored RAW tables of one date with the histories, as counted from the tables themselves."""
-    delta_keys = (settings or FeedSettings.stored_in(warehouse)).delta_keys
-    raw_counts, stored = {}, {}
-    for feed in feeds:
-        delivery = Delivery(feed, calc_dt)
-        delivered = stamp_date(warehouse.read(delivery.raw_table), calc_dt)
-        two_days = warehouse.read(delivery.hist_table).where(F.col("calc_dt").between(calc_dt - ONE_DAY, calc_dt))
-        raw_counts[feed] = stamp_date(delivered.agg(F.count("*").alias("raw_rows")), calc_dt)
-        comparable = warehouse.shaped(delivery.hist_table, delivered)
-        keys = [key for key in delta_keys.get(feed, ()) if key in comparable.columns]
-        stored[feed] = stored_counts(two_days, comparable if feed in delta_keys else None, keys)
-    return reconcile_counts(union_labelled(raw_counts, "feed"), stored, list(delta_keys.keys() & set(feeds)))
+    """Count the stored tables of every feed, or of those ``feeds``, that the ledger shows as loaded on a date.
+
+    A history's day must hold the RAW table's rows plus those that the load had to carry, so pass ``across_gaps``
+    as it was passed to the load. ``status`` is the first that applies of ``HIST_MISSING``, ``RAW_MISSING``,
+    ``UNREADABLE``, ``RAW_EMPTY`` (unless the feed delivers changes), ``HIST_EMPTY``, ``MISMATCH`` and ``PASS``.
+    The results are appended to a table and returned.
+    """
+    settings = settings or FeedSettings.stored_in(warehouse)
+    loaded = finished_deliveries(snapshot_at(open_ledger(warehouse), calc_dt)).distinct()
+    loaded = loaded if feeds is None else loaded.where(F.col("feed").isin(*feeds))
+    tables = set(map(warehouse.identifier, warehouse.tables()))
+
+    def has_table(delivery: Delivery) -> bool:
+        return not tables.isdisjoint(map(warehouse.identifier, (delivery.raw_table, delivery.hist_table)))
+
+    def count(delivery: Delivery) -> tuple:
+        return _count_stored(warehouse, delivery, settings.carry(delivery.feed, across_gaps))
+
+    counts = in_parallel(warehouse.spark, count, filter(has_table, map(Delivery._make, loaded.toLocalIterator())))
+    counted = loaded.join(local_frame(warehouse.spark, counts, _COUNT_COLUMNS), "feed", "left").fillna(False)
+    status = (
+        F.when(~F.col("has_hist"), "HIST_MISSING")
+        .when(~F.col("has_raw"), "RAW_MISSING")
+        .when(F.col("error").isNotNull(), "UNREADABLE")
+        .otherwise(count_verdict(F.col("is_delta")))
+    )
+    sizes = F.format_string("RAW %s + carried %s against history %s.", "raw_rows", "carried_rows", "hist_rows")
+    results = counted.fillna({"carried_rows": 0}).select(
+        *("feed", "calc_dt", "raw_rows", "carried_rows", "hist_rows"),
+        status.alias("status"),
+        F.coalesce("error", sizes).alias("message"),
+        clock(now).alias("execution_time"),
+    )
+    results = cut_lineage(results)
+    warehouse.append(COUNT_RESULTS, results, BY_DAY)
+    return results
+
+
+def _count_stored(warehouse: Warehouse, delivery: Delivery, carry: Carry) -> tuple:
+    has_raw, has_hist = warehouse.exists(delivery.raw_table), warehouse.exists(delivery.hist_table)
+    known, parts = (delivery.feed, bool(carry.keys), has_raw, has_hist), {}
+    try:
+        if has_raw:
+            parts["raw"] = warehouse.read(delivery.raw_table)
+        if has_hist:
+            parts["hist"] = snapshot_at(warehouse.read(delivery.hist_table), delivery.calc_dt)
+        if has_raw and has_hist:
+            parts["carried"] = undelivered_rows(warehouse, delivery, carry).where(is_carried(carry, delivery.calc_dt))
+        labelled = union_labelled({name: rows.select() for name, rows in parts.items()}, "part")
+        sizes = dict(zip(parts, labelled.agg(*(F.count_if(F.col("part") == name) for name in parts)).first()))
+    except JOB_ERRORS as error:
+        return *known, None, None, None, summary_of(error)
+    return *known, sizes.get("raw"), sizes.get("carried"), sizes.get("hist"), None

@@ -17,6 +17,11 @@ from dayfold.sources.warehouse import Warehouse
 FEED_CONFIG = "feed_config"
 TYPE_OVERRIDES = "type_overrides"
 
+# The last of these may be left out.
+FEED_CONFIG_COLUMNS = (
+    "base_name string, delta_ind boolean, delta_key string, dynamic_raw_ind boolean, carry_rule string"
+)
+
 # The name under which overrides and the audit log know the schema that receives deliveries.
 LANDING = "LANDING"
 
@@ -35,32 +40,50 @@ class TypeOverride(NamedTuple):
     end_dt: date
 
 
+class Carry(NamedTuple):
+    """How a feed's snapshot builds on the one before. A full feed has no ``keys``.
+
+    An earlier row is carried if its key was not delivered and any ``rule``, a SQL condition, is true of it. It
+    comes from the previous calendar day, or with ``across_gaps`` from the latest earlier snapshot.
+    """
+
+    keys: tuple[str, ...] = ()
+    rule: str | None = None
+    across_gaps: bool = False
+
+
 @dataclass(frozen=True)
 class FeedSettings:
     """The load rules of all feeds. A feed that is not mentioned delivers all rows and follows its history.
 
     ``delta_keys`` names the key columns of each feed that delivers only changed rows. A feed in
-    ``dynamic`` has its types inferred anew on every load. A history's types never widen, so ``headroom``
-    can add that many integer digits to each inferred decimal that is about to enter one.
+    ``dynamic`` has its types inferred anew on every load. No load widens a history's types, so ``headroom``
+    can add that many integer digits to each inferred decimal that is about to enter one. ``carry_rules``
+    let delta feeds retire rows; they may use the history's columns and ``{{ V_CALC_DT }}``, the run date.
     """
 
     delta_keys: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     dynamic: frozenset[str] = frozenset()
     overrides: tuple[TypeOverride, ...] = ()
     headroom: int = 0
+    carry_rules: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_tables(cls, config: DataFrame | None, overrides: DataFrame | None) -> FeedSettings:
         """Read the two configuration tables, which people maintain and which do not grow with the data."""
         rows = config.collect() if config is not None else []
         keys: dict[str, set[str]] = {}
+        rules: dict[str, set[str]] = {}
         for row in rows:
             if row.delta_ind and row.delta_key:
                 keys.setdefault(row.base_name, set()).add(row.delta_key.lower())
+            if rule := row.asDict().get("carry_rule"):
+                rules.setdefault(row.base_name, set()).add(f"({rule}\n)")
         return cls(
             {feed: tuple(sorted(names)) for feed, names in keys.items()},
             frozenset(row.base_name for row in rows if row.dynamic_raw_ind),
             tuple(_usable_overrides(overrides.collect() if overrides is not None else [])),
+            carry_rules={feed: " AND ".join(sorted(conditions)) for feed, conditions in rules.items()},
         )
 
     @classmethod
@@ -69,6 +92,10 @@ class FeedSettings:
         tables = (FEED_CONFIG, TYPE_OVERRIDES)
         return cls.from_tables(*(warehouse.read(table) if warehouse.exists(table) else None for table in tables))
 
+    def carry(self, feed: str, across_gaps: bool = False) -> Carry:
+        keys = self.delta_keys.get(feed, ())
+        return Carry(keys, self.carry_rules.get(feed) if keys else None, across_gaps)
+
     def overrides_in_force(self, delivery: Delivery, columns: Iterable[str]) -> dict[str, TypeOverride]:
         """The override of each of a delivery's columns that has one on its date. The latest start wins."""
         current = {

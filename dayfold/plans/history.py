@@ -4,27 +4,35 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayfold.concurrency import batched_writes
-from dayfold.functions.column_types import ColumnType
+from dayfold.errors import InvalidCarryRule, UnfinishedRawTable, summary_of
+from dayfold.functions.column_types import ColumnType, ColumnTypes
 from dayfold.operators.drift import Finding
+from dayfold.operators.joins import missing_keys
 from dayfold.operators.snapshots import ONE_DAY, carry_forward, replay_changes, snapshot_at, stamp_date
-from dayfold.plans.audit import SchemaCheck, append_checks
-from dayfold.plans.feeds import FeedSettings
-from dayfold.plans.ledger import set_history_loaded
-from dayfold.plans.reconcile import check_schema
+from dayfold.plans.audit import AuditLog, SchemaCheck
+from dayfold.plans.feeds import Carry, FeedSettings
+from dayfold.plans.ledger import days_without_raw_table, set_history_loaded
+from dayfold.plans.mappings.errors import MappingError
+from dayfold.plans.mappings.placeholders import RUN_DATE, fill_sql
+from dayfold.plans.reconcile import add_new_columns, compare_schemas
 from dayfold.sources.stage import Delivery
 from dayfold.sources.warehouse import BY_DAY, Warehouse
 
 log = logging.getLogger(__name__)
 
+# A column's comment tells which delivery brought it. It is stored by the very statement that adds the column.
+_ORIGIN = "First delivered for "
+
 
 class Promotion(NamedTuple):
     """A promotion's schema check and the size of the stored snapshot, which is None if it was blocked."""
@@ -34,33 +42,50 @@ class Promotion(NamedTuple):
     hist_rows: int | None
 
 
-def extend_history(warehouse: Warehouse, delivery: Delivery) -> SchemaCheck:
+def extend_history(warehouse: Warehouse, delivery: Delivery, carry: Carry = Carry()) -> SchemaCheck:
     """Make a history ready for a delivery: create it like the RAW table, or add that table's new columns."""
-    raw, history = delivery.raw_table, delivery.hist_table
+    raw, history, origin = delivery.raw_table, delivery.hist_table, f"{_ORIGIN}{delivery.calc_dt}"
+    if carry.rule:
+        _check_rule(warehouse, delivery, carry)
     if warehouse.exists(history):
-        return check_schema(warehouse, raw, history, execute=True, ignore=BY_DAY)
-    types = {name: kind for name, kind in warehouse.types(raw).items() if name not in BY_DAY}
+        return add_new_columns(warehouse, compare_schemas(warehouse, raw, history, ignore=BY_DAY), origin)
+    types = {name: replace(kind, comment=origin) for name, kind in warehouse.types(raw).items() if name not in BY_DAY}
     warehouse.create(history, types | {"calc_dt": ColumnType.parse("date")}, BY_DAY)
     return SchemaCheck(raw, history, [Finding(name, kind, None, None) for name, kind in types.items()], execute=True)
 
 
-def store_snapshot(
-    warehouse: Warehouse, delivery: Delivery, delta_keys: Sequence[str] = (), across_gaps: bool = False
-) -> int:
-    """Replace a delivery's date in its extended history, and return the number of rows stored.
+def column_origins(types: ColumnTypes) -> dict[str, date]:
+    """For each column of a history that a delivery brought, that delivery's date."""
+    comments = {name: kind.comment for name, kind in types.items() if (kind.comment or "").startswith(_ORIGIN)}
+    return {name: date.fromisoformat(comment.removeprefix(_ORIGIN)) for name, comment in comments.items()}
 
-    With ``delta_keys``, the previous calendar day's other rows are carried forward; with ``across_gaps``,
-    those of the latest earlier snapshot.
-    """
+
+def store_snapshot(warehouse: Warehouse, delivery: Delivery, carry: Carry = Carry()) -> int:
+    """Replace a delivery's date in its extended history, with any rows to carry, and count the rows stored."""
     history, day = delivery.hist_table, delivery.calc_dt
     snapshot = stamp_date(warehouse.read(delivery.raw_table), day)
-    if delta_keys and (previous_day := _previous_day(warehouse, history, day, across_gaps)):
-        previous = snapshot_at(warehouse.read(history), previous_day)
-        keys = _stored_keys(warehouse, history, delta_keys)
+    if carry.keys and (previous_day := _previous_day(warehouse, history, day, carry.across_gaps)):
+        previous = snapshot_at(warehouse.read(history), previous_day).where(is_carried(carry, day))
+        keys = _stored_keys(warehouse, history, carry.keys)
         snapshot = carry_forward(previous, warehouse.shaped(history, snapshot), keys, day)
     return warehouse.overwrite(history, snapshot, BY_DAY, [(day,)])
 
 
+def is_carried(carry: Carry, calc_dt: date) -> Column:
+    """Whether a feed's rule lets an earlier row into the snapshot of ``calc_dt``. Only true does."""
+    return F.expr(fill_sql(carry.rule or "true", {RUN_DATE: calc_dt})).eqNullSafe(True)
+
+
+def undelivered_rows(warehouse: Warehouse, delivery: Delivery, carry: Carry) -> DataFrame:
+    """The rows of the snapshot that a stored delivery builds on whose key it lacks. A full feed has none."""
+    history, day = delivery.hist_table, delivery.calc_dt
+    if not (carry.keys and (previous_day := _previous_day(warehouse, history, day, carry.across_gaps))):
+        return warehouse.read(history).limit(0)
+    raw, keys = warehouse.read(delivery.raw_table), _stored_keys(warehouse, history, carry.keys)
+    delivered = warehouse.shaped(history, raw.drop(*(name for name in raw.columns if name not in keys)))
+    return missing_keys(snapshot_at(warehouse.read(history), previous_day), delivered, keys)
+
+
 def promote_history(
     warehouse: Warehouse,
     feed: str,
@@ -72,22 +97,23 @@ def promote_history(
     """Fold a feed's RAW tables of one or more dates into its history, in date order.
 
     Each date is checked for breaking columns, logged, replaced and then marked in the ledger. A blocked
-    date changes nothing. Promoting a date again gives the same rows.
+    date changes nothing, and promoting a date again gives the same rows. Nothing is promoted if the ledger
+    shows that one of the RAW loads failed.
     """
-    delta_keys = (settings or FeedSettings.stored_in(warehouse)).delta_keys.get(feed, ())
-    promotions = []
-    with (
-        batched_writes(warehouse.spark, partial(append_checks, warehouse, now=now)) as audit,
-        batched_writes(warehouse.spark, partial(set_history_loaded, warehouse, now=now)) as mark_loaded,
-    ):
-        for day in [days] if isinstance(days, date) else sorted(days):
-            delivery, hist_rows = Delivery(feed, day), None
-            check = extend_history(warehouse, delivery)
-            audit(check)
-            if not check.problems:
-                hist_rows = store_snapshot(warehouse, delivery, delta_keys, across_gaps)
-                mark_loaded(delivery)
+    days = [days] if isinstance(days, date) else sorted(days)
+    if unfinished := days_without_raw_table(warehouse, feed, days):
+        raise UnfinishedRawTable(f"The last load of {Delivery(feed, unfinished[0]).raw_table} did not succeed.")
+    carry = (settings or FeedSettings.stored_in(warehouse)).carry(feed, across_gaps)
+    audit_log, promotions = AuditLog(warehouse, now), []
+    try:
+        for delivery in (Delivery(feed, day) for day in days):
+            check = extend_history(warehouse, delivery, carry)
+            audit_log.append([check])
+            hist_rows = None if check.problems else store_snapshot(warehouse, delivery, carry)
             promotions.append(Promotion(delivery, check, hist_rows))
+    finally:
+        if promoted := [done.delivery.calc_dt for done in promotions if not done.check.problems]:
+            set_history_loaded(warehouse, feed, promoted, now)
     return promotions
 
 
@@ -112,28 +138,38 @@ def replay_history(
     return warehouse.replace_days(history, rows.hint("rebalance", "calc_dt"), days)
 
 
-def replay_after(
-    warehouse: Warehouse,
-    reloaded: Delivery,
-    promoted: Collection[date],
-    delta_keys: Sequence[str],
-    across_gaps: bool = False,
-) -> list[date]:
+def replay_after(warehouse: Warehouse, reloaded: Delivery, promoted: Collection[date], carry: Carry) -> list[date]:
     """Rebuild from their RAW tables the snapshots that follow a reloaded delivery, and return their dates.
 
     Only the ``promoted`` dates can be rebuilt. Any other stored day stays, and so do those that build on it.
-    A full feed has nothing to rebuild.
+    A full feed has nothing to rebuild. A carry rule is applied day by day; without one, one job does all days.
     """
     history = reloaded.hist_table
     later = sorted(day for day in {*promoted, *warehouse.days(history)} if day > reloaded.calc_dt)
-    days = list(takewhile(lambda day: day in promoted, later)) if delta_keys else []
-    if days:
-        stamped = (stamp_date(warehouse.read(Delivery(reloaded.feed, day).raw_table), day) for day in days)
+    days = list(takewhile(lambda day: day in promoted, later)) if carry.keys else []
+    deliveries = [Delivery(reloaded.feed, day) for day in days]
+    if carry.rule:
+        for delivery in deliveries:
+            store_snapshot(warehouse, delivery, carry)
+    elif days:
+        stamped = (stamp_date(warehouse.read(delivery.raw_table), delivery.calc_dt) for delivery in deliveries)
         changes = reduce(DataFrame.unionByName, (warehouse.shaped(history, rows) for rows in stamped))
-        replay_history(warehouse, history, changes, _stored_keys(warehouse, history, delta_keys), days, across_gaps)
+        keys = _stored_keys(warehouse, history, carry.keys)
+        replay_history(warehouse, history, changes, keys, days, carry.across_gaps)
     return days
 
 
+def _check_rule(warehouse: Warehouse, delivery: Delivery, carry: Carry) -> None:
+    """Have Spark analyse the rule on the columns that the history is about to have."""
+    tables = [table for table in (delivery.raw_table, delivery.hist_table) if warehouse.exists(table)]
+    types = {name: kind for table in tables for name, kind in warehouse.types(table).items()}
+    row = warehouse.spark.range(1).select(*(F.lit(None).cast(kind.cast_name).alias(n) for n, kind in types.items()))
+    try:
+        stamp_date(row, delivery.calc_dt).where(fill_sql(carry.rule, {RUN_DATE: delivery.calc_dt}))
+    except (AnalysisException, MappingError) as error:
+        raise InvalidCarryRule(f"The carry rule of {delivery.feed} is invalid: {summary_of(error)}") from error
+
+
 def _stored_keys(warehouse: Warehouse, history: str, delta_keys: Sequence[str]) -> list[str]:
     """A key column that was never delivered is null in every row, and so tells no rows apart."""
     columns = warehouse.types(history)

@@ -1,7 +1,12 @@
 """The daily load: from staged files, through a typed RAW table per delivery, into each feed's history.
 
-One scan profiles all open deliveries, which settles their types and whether they are sound before any
-table changes. Feeds then load side by side, each taking its dates in order. A delivery that is refused
+Dates load one after the other, and a date's feeds side by side, in phases:
+
+1. One scan profiles the deliveries, which settles their types and whether they are sound.
+2. The sound ones become RAW tables, and the ledger is written.
+3. Histories gain their new columns and snapshots, the findings go to the audit log, and the ledger is written.
+
+So no history changes before the ledger shows its RAW table. A delivery that is refused, or cannot even be read,
 leaves its history as it was and holds up no other.
 """
 
@@ -10,23 +15,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
-from functools import partial
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayfold.concurrency import batched_writes, in_parallel
+from dayfold.concurrency import Result, attempt_all, in_parallel, side_by_side
+from dayfold.errors import JOB_ERRORS, summary_of
+from dayfold.functions.column_types import ColumnTypes
 from dayfold.operators.inference import DeliveryProfile, profile_deliveries
 from dayfold.plans import ledger
-from dayfold.plans.audit import SchemaCheck, append_checks
+from dayfold.plans.audit import AuditLog, SchemaCheck
 from dayfold.plans.feeds import FeedSettings
 from dayfold.plans.history import extend_history, store_snapshot
 from dayfold.session import local_frame
 from dayfold.sources.delimited import load_by_name
-from dayfold.sources.stage import Delivery, Stage, StagedFiles
+from dayfold.sources.stage import Delivery, Stage, StagedFile
 from dayfold.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,17 +43,19 @@ RAW_LOADED = "RAW_LOADED"
 BLOCKED = "BLOCKED"
 LOADED = "LOADED"
 
+Staged = Mapping[Delivery, Sequence[StagedFile]]
+
 
 class Outcome(NamedTuple):
     """What became of a delivery.
 
-    It was ``SKIPPED`` as already finished, ``QUARANTINED`` for lack of a header, ``FAILED`` on a ragged
-    record or a value that does not fit, stored as far as ``RAW_LOADED``, ``BLOCKED`` by a column that would
-    break the history, or ``LOADED``.
+    It was ``SKIPPED`` as already finished, ``QUARANTINED`` for lack of a header, ``FAILED`` on an unreadable
+    file, a ragged record or a value that does not fit, stored as far as ``RAW_LOADED``, ``BLOCKED`` by a column
+    that would break the history or that the history refuses, or ``LOADED``.
     """
 
     delivery: Delivery
-    file_names: Sequence[str]
+    files: Sequence[StagedFile]
     status: str
     raw_rows: int | None = None
     hist_rows: int | None = None
@@ -59,7 +66,7 @@ def outcome_report(spark: SparkSession, outcomes: Collection[Outcome]) -> DataFr
     """One row per delivery: ``feed, calc_dt, status, file_count, raw_rows, hist_rows, message``."""
     return local_frame(
         spark,
-        [(*o.delivery, o.status, len(o.file_names), o.raw_rows, o.hist_rows, o.message) for o in outcomes],
+        [(*o.delivery, o.status, len(o.files), o.raw_rows, o.hist_rows, o.message) for o in outcomes],
         "feed string, calc_dt date, status string, file_count bigint, "
         "raw_rows bigint, hist_rows bigint, message string",
     )
@@ -71,7 +78,7 @@ class Loader:
 
     ``settings`` default to the warehouse's configuration tables. With ``across_gaps``, a delta feed builds
     on its latest earlier snapshot instead of the previous calendar day. ``now`` fixes the time that the
-    ledger and audit log show. ``on_progress`` is called after every step of every delivery.
+    ledger and audit log show. ``on_progress`` is called whenever the ledger has recorded a delivery's step.
     """
 
     warehouse: Warehouse
@@ -92,120 +99,146 @@ class Loader:
         reload: bool = False,
         feeds: Collection[str] | None = None,
     ) -> list[Outcome]:
-        """Load every staged date from ``first`` to ``last``, as :meth:`ingest_day` would one after another."""
-        files = self.stage.files(first, last)
-        files = files if feeds is None else files.of_feeds(feeds)
-        names = files.deliveries()
-        done = self.finished(names)
-        if reload:
-            self.reopen({delivery: names[delivery] for delivery in done})
-            done = set()
-        loaded = self.load(files, {delivery: names[delivery] for delivery in names.keys() - done})
-        skipped = [Outcome(delivery, names[delivery], SKIPPED) for delivery in done]
-        return sorted(loaded + skipped, key=lambda outcome: outcome.delivery)
-
-    def ingest_raw(self, feed: str, calc_dt: date, files: StagedFiles | None = None) -> Outcome | None:
-        """Create or replace one delivery's RAW table and stop there. Without files there is no outcome.
-
-        The delivery is taken from ``files``, or else from a new listing of its day folder.
-        """
-        delivery = Delivery(feed, calc_dt)
-        files = (files or self.stage.files(calc_dt, calc_dt)).only([delivery])
-        names = files.deliveries()
-        if not names:
+        """Load every staged date from ``first`` to ``last``. Only one date's listing is held at a time."""
+        outcomes = []
+        with self.run() as run:
+            for day in self.stage.dates(first, last):
+                staged = self.stage.files(day, day, feeds).deliveries()
+                done = self.finished(staged)
+                if reload:
+                    self.reopen({delivery: staged[delivery] for delivery in done})
+                    done = set()
+                outcomes += [Outcome(delivery, staged[delivery], SKIPPED) for delivery in done]
+                outcomes += run.load({delivery: staged[delivery] for delivery in staged.keys() - done})
+        return sorted(outcomes, key=lambda outcome: outcome.delivery)
+
+    def ingest_raw(self, feed: str, calc_dt: date) -> Outcome | None:
+        """Create or replace one delivery's RAW table and stop there. Without files there is no outcome."""
+        staged = self.stage.files(calc_dt, calc_dt, [feed]).deliveries()
+        if not staged:
             return None
-        if self.finished(names):
-            self.reopen(names)
-        with self._run(files, names) as run:
-            return run.load_raw(delivery)
-
-    def load(self, files: StagedFiles, deliveries: Mapping[Delivery, Sequence[str]]) -> list[Outcome]:
-        """Load exactly these deliveries, given with their file names, whatever the ledger says."""
-        if not deliveries:
-            return []
-        by_feed = [list(days) for _, days in groupby(sorted(deliveries), key=lambda delivery: delivery.feed)]
-        with self._run(files, deliveries) as run:
-            per_feed = in_parallel(self.warehouse.spark, lambda days: [run.load(day) for day in days], by_feed)
-        return [outcome for outcomes in per_feed for outcome in outcomes]
+        if self.finished(staged):
+            self.reopen(staged)
+        with self.run() as run:
+            outcomes = [run.announce(outcome) for outcome in run.load_raw(staged).values()]
+        return outcomes[0]
 
     def finished(self, deliveries: Collection[Delivery]) -> set[Delivery]:
         """Those of ``deliveries`` that the ledger shows as finished, under any path."""
         return ledger.among(ledger.finished_deliveries(ledger.open_ledger(self.warehouse)), deliveries)
 
-    def reopen(self, deliveries: Mapping[Delivery, Sequence[str]]) -> None:
+    def reopen(self, staged: Staged) -> None:
         """Clear the ledger flags of deliveries that are loaded again, so that a crash leaves them open."""
+        self.record([Outcome(delivery, files, FAILED) for delivery, files in staged.items()])
+
+    def record(self, outcomes: Collection[Outcome]) -> None:
+        """Write to the ledger how far deliveries have got."""
         entries = [
-            ledger.LedgerEntry(delivery, self.stage.ledger_path(delivery.calc_dt), names)
-            for delivery, names in deliveries.items()
+            ledger.LedgerEntry(
+                outcome.delivery,
+                self.stage.ledger_path(outcome.delivery.calc_dt),
+                [file.name for file in outcome.files],
+                raw_loaded=outcome.status in (RAW_LOADED, BLOCKED, LOADED),
+                hist_loaded=outcome.status == LOADED,
+                enabled=outcome.status != QUARANTINED,
+            )
+            for outcome in outcomes
         ]
         ledger.record(self.warehouse, entries, self.now)
 
     @contextmanager
-    def _run(self, files: StagedFiles, deliveries: Mapping[Delivery, Sequence[str]]) -> Iterator[_Run]:
-        spark = self.warehouse.spark
-        settings = self.settings or FeedSettings.stored_in(self.warehouse)
-        profiles = profile_deliveries(files.only(deliveries).lines())
-        with (
-            batched_writes(spark, partial(ledger.record, self.warehouse, now=self.now)) as note,
-            batched_writes(spark, partial(append_checks, self.warehouse, now=self.now)) as audit,
-        ):
-            yield _Run(self, settings, files, deliveries, profiles, note, audit)
+    def run(self) -> Iterator[LoadRun]:
+        """A run over any number of dates. An unforeseen error stops only its feed, and is raised at the end."""
+        run = LoadRun(self, self.settings or FeedSettings.stored_in(self.warehouse), AuditLog(self.warehouse, self.now))
+        yield run
+        if run.errors:
+            raise next(iter(run.errors.values()))
 
 
 @dataclass(frozen=True)
-class _Run:
-    """The steps of one run of a :class:`Loader`, and what they share."""
+class LoadRun:
+    """The phases of a load, each for deliveries of one date and whatever the ledger says of them."""
 
     loader: Loader
     settings: FeedSettings
-    files: StagedFiles
-    file_names: Mapping[Delivery, Sequence[str]]
-    profiles: Mapping[Delivery, DeliveryProfile]
-    note: Callable[[ledger.LedgerEntry], None]
-    audit: Callable[[SchemaCheck], None]
-
-    def load(self, delivery: Delivery) -> Outcome:
-        outcome = self.load_raw(delivery)
-        return self.promote(delivery, outcome.raw_rows) if outcome.status == RAW_LOADED else outcome
-
-    def load_raw(self, delivery: Delivery) -> Outcome:
-        warehouse, profile = self.loader.warehouse, self.profiles.get(delivery)
-        if profile is None:
-            return self._report(delivery, QUARANTINED, message="No file has a header.")
-        if profile.has_ragged_records:
-            return self._report(delivery, FAILED, message="Some records have more or fewer fields than their header.")
-        history = warehouse.types(delivery.hist_table) if warehouse.exists(delivery.hist_table) else None
-        types = self.settings.load_types(delivery, profile.types, history)
-        if misfits := profile.misfit_columns(types):
-            problems = (f"{name}: some values do not fit {types[name]}" for name in misfits)
-            return self._report(delivery, FAILED, message="; ".join(problems))
-        warehouse.drop(delivery.raw_table)
-        records = load_by_name(self.files.only([delivery]).lines(), types)
-        return self._report(delivery, RAW_LOADED, raw_rows=warehouse.replace(delivery.raw_table, records, types=types))
-
-    def promote(self, delivery: Delivery, raw_rows: int) -> Outcome:
-        check = extend_history(self.loader.warehouse, delivery)
-        self.audit(check)
-        if check.problems:
-            return self._report(delivery, BLOCKED, message="; ".join(check.problems))
-        delta_keys = self.settings.delta_keys.get(delivery.feed, ())
-        hist_rows = store_snapshot(self.loader.warehouse, delivery, delta_keys, self.loader.across_gaps)
-        return self._report(delivery, LOADED, raw_rows=raw_rows, hist_rows=hist_rows)
-
-    def _report(self, delivery: Delivery, status: str, **details) -> Outcome:
-        outcome = Outcome(delivery, self.file_names[delivery], status, **details)
-        self.note(
-            ledger.LedgerEntry(
-                delivery,
-                self.loader.stage.ledger_path(delivery.calc_dt),
-                outcome.file_names,
-                raw_loaded=status in (RAW_LOADED, BLOCKED, LOADED),
-                hist_loaded=status == LOADED,
-                enabled=status != QUARANTINED,
-            )
+    audit_log: AuditLog
+    errors: dict[str, BaseException] = field(default_factory=dict)
+
+    def load(self, staged: Staged) -> list[Outcome]:
+        warehouse, outcomes = self.loader.warehouse, self.load_raw(staged)
+        carries = {delivery: self.settings.carry(delivery.feed, self.loader.across_gaps) for delivery in outcomes}
+
+        def extend(delivery: Delivery) -> SchemaCheck | None:
+            is_ready = self.announce(outcomes[delivery]).status == RAW_LOADED
+            return extend_history(warehouse, delivery, carries[delivery]) if is_ready else None
+
+        def promote(delivery: Delivery) -> Outcome:
+            if problems := checks[delivery].problems:
+                return Outcome(delivery, staged[delivery], BLOCKED, message="; ".join(problems))
+            hist_rows = store_snapshot(warehouse, delivery, carries[delivery])
+            return outcomes[delivery]._replace(status=LOADED, hist_rows=hist_rows)
+
+        checks = {delivery: check for delivery, check in self._each(extend, outcomes).items() if check}
+        _, promoted = side_by_side(
+            warehouse.spark, lambda: self.audit_log.append(checks.values()), lambda: self._each(promote, checks)
         )
+        self.loader.record(promoted.values())
+        self._each(lambda delivery: self.announce(promoted[delivery]), promoted)
+        return list((outcomes | promoted).values())
+
+    def load_raw(self, staged: Staged) -> dict[Delivery, Outcome]:
+        profiles = self.profile(staged)
+        outcomes = self._each(lambda one: self._store_raw(one, staged[one], profiles.get(one)), staged)
+        self.loader.record(outcomes.values())
+        return outcomes
+
+    def profile(self, staged: Staged) -> dict[Delivery, DeliveryProfile | Exception]:
+        """The profiles of the deliveries that have a header. If their scan fails, each is scanned by itself."""
+        stage = self.loader.stage
+        files = [file for delivered in staged.values() for file in delivered]
+        try:
+            return profile_deliveries(stage.holding(files).lines()) if files else {}
+        except JOB_ERRORS as error:
+            if len(staged) == 1:
+                return dict.fromkeys(staged, error)
+        alone = in_parallel(stage.spark, lambda delivery: self.profile({delivery: staged[delivery]}), staged)
+        return {delivery: profile for profiles in alone for delivery, profile in profiles.items()}
+
+    def announce(self, outcome: Outcome) -> Outcome:
         if outcome.message:
-            log.warning("%s of %s is %s. %s", delivery.feed, delivery.calc_dt, status, outcome.message)
+            log.warning("%s of %s is %s. %s", *outcome.delivery, outcome.status, outcome.message)
         if self.loader.on_progress:
             self.loader.on_progress(outcome)
         return outcome
+
+    def _store_raw(
+        self, delivery: Delivery, files: Sequence[StagedFile], profile: DeliveryProfile | Exception | None
+    ) -> Outcome:
+        warehouse = self.loader.warehouse
+        if profile is None:
+            return Outcome(delivery, files, QUARANTINED, message="No file has a header.")
+        if isinstance(profile, Exception):
+            return Outcome(delivery, files, FAILED, message=summary_of(profile))
+        history = warehouse.types(delivery.hist_table) if warehouse.exists(delivery.hist_table) else None
+        types = self.settings.load_types(delivery, profile.types, history)
+        if problem := unsoundness(profile, types):
+            return Outcome(delivery, files, FAILED, message=problem)
+        records = load_by_name(self.loader.stage.holding(files).lines(types), types)
+        try:
+            return Outcome(delivery, files, RAW_LOADED, warehouse.replace(delivery.raw_table, records, types=types))
+        except JOB_ERRORS as error:
+            return Outcome(delivery, files, FAILED, message=summary_of(error))
+
+    def _each(self, work: Callable[[Delivery], Result], deliveries: Collection[Delivery]) -> dict[Delivery, Result]:
+        """Do a step for the deliveries whose feed has had no error, and note the errors that it raises."""
+        going = sorted(delivery for delivery in deliveries if delivery.feed not in self.errors)
+        jobs = dict(zip(going, attempt_all(self.loader.warehouse.spark, work, going)))
+        self.errors.update({delivery.feed: job.exception() for delivery, job in jobs.items() if job.exception()})
+        return {delivery: job.result() for delivery, job in jobs.items() if not job.exception()}
+
+
+def unsoundness(profile: DeliveryProfile, types: ColumnTypes) -> str:
+    """Why a delivery cannot be loaded in ``types``; empty if it can."""
+    if profile.has_ragged_records:
+        return "Some records have more or fewer fields than their header."
+    return "; ".join(f"{name}: some values do not fit {types[name]}" for name in profile.misfit_columns(types))

@@ -1,74 +1,139 @@
-"""Loading files that may be late, and repairing what was built without them.
+"""Loading files that may be late, so that the histories end as if all had come on time.
 
-A late file can complete a stored day, fill a gap, or make a loaded delivery unsound. In each case its day is
-loaded anew, or withdrawn, and a delta feed's later snapshots are replayed. If its delivery is also the one
-that brings a column into the history, that column was typed without the late records. Types never change,
-so the history is then wound back to before that day and the feed's days since are loaded again.
+A late file can complete a stored day, fill a gap, or make a loaded delivery unsound. Its day is loaded anew or
+withdrawn, and a delta feed's later snapshots are rebuilt. Rows that a history held before a delivery replaced
+them are set aside, so that they return if it is withdrawn.
+
+If the late file also changes which columns its delivery brings, or their types, the history is wound back to
+before that day and the feed's later deliveries are judged anew. Earlier days are not touched in either case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from datetime import date
-
-from pyspark.sql import functions as F
-
-from dayfold.plans.audit import columns_added_from
-from dayfold.plans.history import replay_after
-from dayfold.plans.ingest import LOADED, Loader
-from dayfold.sources.delimited import headers
-from dayfold.sources.stage import Delivery, StagedFiles
+from collections.abc import Collection
+from dataclasses import dataclass
+from itertools import groupby
+
+from dayfold.concurrency import in_parallel
+from dayfold.functions.column_types import parse_columns
+from dayfold.operators.conform import conform
+from dayfold.operators.inference import DeliveryProfile
+from dayfold.operators.snapshots import snapshot_at
+from dayfold.plans.history import column_origins, store_snapshot
+from dayfold.plans.ingest import LOADED, Loader, LoadRun, Staged, unsoundness
+from dayfold.plans.ledger import among
+from dayfold.session import local_frame
+from dayfold.sources.stage import DELIVERY_COLUMNS, Delivery
 from dayfold.sources.warehouse import BY_DAY, Warehouse
 
+# The deliveries that have been taken on. What their days hold from then on is theirs to replace or withdraw.
+WATCHED = "watched_deliveries"
+
 
-def load_and_repair(
-    loader: Loader, files: StagedFiles, staged: Mapping[Delivery, Sequence[str]], arrived: set[Delivery]
-) -> None:
-    """Of the ``staged`` deliveries, load those that are unfinished or for which files have ``arrived``.
+def load_and_repair(loader: Loader, staged: Staged, arrived: Collection[Delivery]) -> None:
+    """Load the deliveries for which files have ``arrived``, and bring their feeds' later ones into line.
 
-    No other delivery's snapshot is touched. The loader must carry its settings.
+    ``staged`` holds at least those deliveries. Any later one that it lacks is left alone.
     """
-    warehouse, finished = loader.warehouse, loader.finished(staged)
-    earliest = {delivery.feed: delivery for delivery in sorted(arrived, reverse=True)}.values()
-    late = {start for start in earliest if _since(start, finished) or _days_since(warehouse, start)}
-    rewound = {start for start in late if _must_rewind(warehouse, files, start, finished)}
-    redone = {delivery for start in rewound for delivery in _since(start, staged)}
-    due = arrived | redone | (staged.keys() - finished)
-
-    loader.reopen({delivery: staged[delivery] for delivery in due & finished})
-    for start in rewound:
-        _rewind(warehouse, start, finished)
-    for outcome in loader.load(files, {delivery: staged[delivery] for delivery in due}):
-        if outcome.status != LOADED and outcome.delivery in finished - redone:
-            warehouse.drop_partitions(outcome.delivery.hist_table, BY_DAY, [(outcome.delivery.calc_dt,)])
-    for start in late - rewound:
-        promoted = [delivery.calc_dt for delivery in loader.finished(_since(start, staged))]
-        replay_after(warehouse, start, promoted, loader.settings.delta_keys.get(start.feed, ()), loader.across_gaps)
-
-
-def _since(start: Delivery, deliveries: Collection[Delivery]) -> list[Delivery]:
-    return [other for other in deliveries if other.feed == start.feed and other.calc_dt >= start.calc_dt]
-
-
-def _days_since(warehouse: Warehouse, start: Delivery) -> list[date]:
-    return [day for day in warehouse.days(start.hist_table) if day >= start.calc_dt]
-
-
-def _must_rewind(warehouse: Warehouse, files: StagedFiles, start: Delivery, loaded: Collection[Delivery]) -> bool:
-    """Whether ``start`` brings a column into its history, and all days stored since came from staged files."""
-    if any(Delivery(start.feed, day) not in loaded for day in _days_since(warehouse, start)):
-        return False
-    older = warehouse.types(start.hist_table).keys() - columns_added_from(warehouse, _since(start, loaded))
-    delivered = headers(files.only([start]).lines()).select(F.explode("columns").alias("name"))
-    return not delivered.where(~F.col("name").isin(older)).isEmpty()
-
-
-def _rewind(warehouse: Warehouse, start: Delivery, loaded: Collection[Delivery]) -> None:
-    """Take a history back to before ``start``: without the days and the columns that came since."""
-    history, gained = start.hist_table, columns_added_from(warehouse, _since(start, loaded))
-    kept = {name: kind for name, kind in warehouse.types(history).items() if name not in gained}
-    warehouse.drop_partitions(history, BY_DAY, [(day,) for day in _days_since(warehouse, start)])
-    if kept.keys() == set(BY_DAY):
-        warehouse.drop(history)
-    elif gained:
-        warehouse.replace(history, warehouse.read(history).drop(*gained), BY_DAY, kept)
+    first = {delivery.feed: delivery.calc_dt for delivery in sorted(arrived, reverse=True)}
+    concerned = {one: files for one, files in staged.items() if one.feed in first and one.calc_dt >= first[one.feed]}
+    _take_on(loader.warehouse, concerned)
+    finished = loader.finished(concerned)
+    loader.reopen({delivery: concerned[delivery] for delivery in finished.intersection(arrived)})
+    with loader.run() as run:
+        repair = _Repair(run, concerned, finished.difference(arrived))
+        for _, of_day in groupby(sorted(concerned, key=lambda one: one.calc_dt), key=lambda one: one.calc_dt):
+            repair.do_day(list(of_day))
+
+
+@dataclass(frozen=True)
+class _Repair:
+    """``standing`` holds the deliveries whose RAW tables and outcomes remain valid."""
+
+    run: LoadRun
+    staged: Staged
+    standing: set[Delivery]
+
+    @property
+    def warehouse(self) -> Warehouse:
+        return self.run.loader.warehouse
+
+    def do_day(self, deliveries: Collection[Delivery]) -> None:
+        due = {delivery: self.staged[delivery] for delivery in deliveries if delivery not in self.standing}
+        late = {delivery: files for delivery, files in due.items() if self._columns_since(delivery)}
+        profiles = self.run.profile(late)
+        for delivery in late:
+            if not self._brings_same_columns(delivery, profiles.get(delivery)):
+                self._rewind(delivery)
+        for outcome in self.run.load(due):
+            if outcome.status != LOADED:
+                self._rewind(outcome.delivery)
+                _withdraw(self.warehouse, outcome.delivery)
+        in_parallel(self.warehouse.spark, self._carry_anew, self.standing.intersection(deliveries))
+
+    def _carry_anew(self, delivery: Delivery) -> None:
+        carry = self.run.settings.carry(delivery.feed, self.run.loader.across_gaps)
+        if carry.keys:
+            store_snapshot(self.warehouse, delivery, carry)
+
+    def _columns_since(self, start: Delivery) -> dict[str, Delivery]:
+        """The columns that ``start`` and later deliveries have brought into the history, and which brought each."""
+        history = start.hist_table
+        origins = column_origins(self.warehouse.types(history)) if self.warehouse.exists(history) else {}
+        return {name: Delivery(start.feed, day) for name, day in origins.items() if day >= start.calc_dt}
+
+    def _brings_same_columns(self, start: Delivery, profile: DeliveryProfile | Exception | None) -> bool:
+        """Whether ``start``, as it now is, gives the history exactly the columns that it has gained since."""
+        gained, stored = self._columns_since(start), self.warehouse.types(start.hist_table)
+        if not isinstance(profile, DeliveryProfile) or set(gained.values()) != {start}:
+            return False
+        before = {name: kind for name, kind in stored.items() if name not in gained}
+        types = self.run.settings.load_types(start, profile.types, before if before.keys() - BY_DAY else None)
+        brought = [(name, kind) for name, kind in types.items() if name not in before]
+        return not unsoundness(profile, types) and brought == [(name, stored[name]) for name in gained]
+
+    def _rewind(self, start: Delivery) -> None:
+        """Take from a history the columns gained since ``start``, and the days whose files hold them.
+
+        That is not done if one of those days was loaded otherwise, because it could not be loaded again.
+        """
+        warehouse, history, gained = self.warehouse, start.hist_table, self._columns_since(start)
+        stored = (Delivery(start.feed, day) for day in warehouse.days(history) if day >= start.calc_dt)
+        loaded = [*gained.values(), *(delivery for delivery in stored if warehouse.exists(delivery.raw_table))]
+        if not gained or any(delivery not in self.staged for delivery in loaded):
+            return
+        since = {one: files for one, files in self.staged.items() if one.feed == start.feed and one >= start}
+        self.run.loader.reopen({delivery: since[delivery] for delivery in self.standing.intersection(since)})
+        self.standing.difference_update(since)
+        if not warehouse.types(history).keys() - gained.keys() - set(BY_DAY):
+            warehouse.drop(history)
+            return
+        warehouse.drop_partitions(history, BY_DAY, [(delivery.calc_dt,) for delivery in since])
+        warehouse.drop_columns(history, gained)
+
+
+def _displaced_table(delivery: Delivery) -> str:
+    return f"{delivery.feed}_{delivery.calc_dt:%Y%m%d}_DISPLACED"
+
+
+def _take_on(warehouse: Warehouse, deliveries: Collection[Delivery]) -> None:
+    """Set aside what the histories hold on the days of deliveries that are seen for the first time."""
+
+    def set_aside(delivery: Delivery) -> None:
+        if delivery.calc_dt in warehouse.days(delivery.hist_table):
+            held = snapshot_at(warehouse.read(delivery.hist_table), delivery.calc_dt)
+            warehouse.replace(_displaced_table(delivery), held)
+
+    warehouse.create(WATCHED, parse_columns(DELIVERY_COLUMNS), BY_DAY)
+    if unseen := set(deliveries) - among(warehouse.read(WATCHED), deliveries):
+        in_parallel(warehouse.spark, set_aside, unseen)
+        warehouse.append(WATCHED, local_frame(warehouse.spark, unseen, DELIVERY_COLUMNS).coalesce(1))
+
+
+def _withdraw(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Give a refused delivery's day back the rows that it had before, if any."""
+    history, displaced, day = delivery.hist_table, _displaced_table(delivery), delivery.calc_dt
+    if warehouse.exists(displaced) and warehouse.exists(history):
+        warehouse.replace_days(history, conform(warehouse.read(displaced), warehouse.types(history)), [day])
+    elif day in warehouse.days(history):
+        warehouse.drop_partitions(history, BY_DAY, [(day,)])

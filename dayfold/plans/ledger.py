@@ -18,7 +18,7 @@ from dayfold.functions.column_types import parse_columns
 from dayfold.functions.sql_text import clock
 from dayfold.plans.table_changes import update_where
 from dayfold.session import local_frame
-from dayfold.sources.stage import Delivery, is_one_of
+from dayfold.sources.stage import DELIVERY_COLUMNS, Delivery
 from dayfold.sources.warehouse import BY_DAY, Warehouse
 
 LEDGER = "load_ledger"
@@ -76,8 +76,41 @@ def finished_deliveries(ledger: DataFrame) -> DataFrame:
 
 def among(listed: DataFrame, deliveries: Collection[Delivery]) -> set[Delivery]:
     """Those of ``deliveries`` that are ``listed`` by ``feed`` and ``calc_dt``. Only their dates are read."""
+    if not deliveries:
+        return set()
     on_their_dates = listed.where(F.col("calc_dt").isin({delivery.calc_dt for delivery in deliveries}))
-    return {Delivery(row.feed, row.calc_dt) for row in on_their_dates.where(is_one_of(deliveries)).collect()}
+    wanted = local_frame(listed.sparkSession, deliveries, DELIVERY_COLUMNS)
+    return {Delivery(row.feed, row.calc_dt) for row in on_their_dates.join(wanted, wanted.columns, "semi").collect()}
+
+
+def finished_days(warehouse: Warehouse, feed: str) -> list[date]:
+    """The dates on which a feed's load is finished."""
+    return _days_where(open_ledger(warehouse), feed, F.bool_or(is_finished()))
+
+
+def blocked_days(warehouse: Warehouse, feed: str) -> list[date]:
+    """The dates on which a feed's RAW table is stored but has not entered its history."""
+    is_blocked = F.bool_or("raw_loaded") & (F.count_if(is_finished()) == 0)
+    days = _days_where(open_ledger(warehouse), feed, is_blocked)
+    return [day for day in days if warehouse.exists(Delivery(feed, day).raw_table)]
+
+
+def days_without_raw_table(warehouse: Warehouse, feed: str, days: Collection[date]) -> list[date]:
+    """Those of ``days`` for which the ledger knows of a feed's delivery, but not that its RAW table is loaded."""
+    return _days_where(open_ledger(warehouse).where(F.col("calc_dt").isin(*days)), feed, F.count_if("raw_loaded") == 0)
+
+
+def _days_where(ledger: DataFrame, feed: str, aggregate: Column) -> list[date]:
+    days = ledger.where(F.col("base_name") == feed).groupBy("calc_dt").agg(aggregate.alias("holds")).where("holds")
+    return sorted(row.calc_dt for row in days.collect())
+
+
+def unrecorded_files(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files of a manifest that no ledger row of their delivery names."""
+    named = F.concat(F.lit(", "), ledger["file_names"], F.lit(", "))
+    names_it = named.contains(F.concat(F.lit(", "), manifest["file_name"], F.lit(", ")))
+    same_delivery = (manifest["feed"] == ledger["base_name"]) & (manifest["calc_dt"] == ledger["calc_dt"])
+    return manifest.join(ledger, same_delivery & names_it, "left_anti")
 
 
 def with_pending(files: DataFrame, finished: DataFrame) -> DataFrame:
@@ -92,28 +125,21 @@ def record(warehouse: Warehouse, entries: Sequence[LedgerEntry], now: datetime |
     An entry replaces the flags and file names of earlier attempts, so a failed reload does not look loaded
     and a repaired file is enabled again.
     """
-    latest = {f"{e.delivery.calc_dt}/{e.delivery.feed}/{e.stage_path}": e.as_row() for e in entries}
+    latest = {(entry.delivery, entry.stage_path): entry.as_row() for entry in entries}
     if not latest:
         return
-    days = {entry.delivery.calc_dt for entry in entries}
-    is_replaced = F.concat_ws("/", "calc_dt", "base_name", "stage_path").isin(*latest)
-    kept = open_ledger(warehouse).where(F.col("calc_dt").isin(days) & ~is_replaced)
-    new = local_frame(warehouse.spark, latest.values(), _ENTRY_COLUMNS).coalesce(1)
-    stamped = new.withColumns({"last_load_dttm": clock(now), "last_update_dttm": clock(now)})
+    new = local_frame(warehouse.spark, latest.values(), _ENTRY_COLUMNS)
+    stored = open_ledger(warehouse).where(F.col("calc_dt").isin({entry.delivery.calc_dt for entry in entries}))
+    kept = stored.join(new, ["calc_dt", "base_name", "stage_path"], "left_anti")
+    stamped = new.coalesce(1).withColumns({"last_load_dttm": clock(now), "last_update_dttm": clock(now)})
     warehouse.overwrite(LEDGER, kept.unionByName(stamped, allowMissingColumns=True), BY_DAY)
 
 
-def set_history_loaded(
-    warehouse: Warehouse, deliveries: Collection[Delivery], loaded: bool = True, now: datetime | None = None
-) -> None:
-    """Set ``hist_loaded`` on those rows of the deliveries, under any path, whose RAW table is loaded."""
+def set_history_loaded(warehouse: Warehouse, feed: str, days: Collection[date], now: datetime | None = None) -> None:
+    """Set ``hist_loaded`` on a feed's rows of ``days``, under any path, whose RAW table is loaded."""
     open_ledger(warehouse)
-    concerned = (
-        F.col("calc_dt").isin(*{delivery.calc_dt for delivery in deliveries})
-        & is_one_of(deliveries, feed="base_name")
-        & F.col("raw_loaded")
-    )
-    update_where(warehouse, LEDGER, concerned, {"hist_loaded": F.lit(loaded), "last_update_dttm": clock(now)})
+    concerned = F.col("calc_dt").isin(*days) & (F.col("base_name") == feed) & F.col("raw_loaded")
+    update_where(warehouse, LEDGER, concerned, {"hist_loaded": F.lit(True), "last_update_dttm": clock(now)})
 
 
 def reopen_after_stuck_loads(warehouse: Warehouse, now: datetime | None = None) -> int:

@@ -1,7 +1,9 @@
 """Reasons for which a mapping is refused. All are raised before its target changes."""
 
+from dayfold.errors import Refusal
 
-class MappingError(ValueError):
+
+class MappingError(Refusal, ValueError):
     """The mapping itself is missing, ambiguous or malformed."""
 
 

@@ -15,21 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.column_types import ColumnTypes
-from dayfold.functions.variants import elements, fields, json_field, parse_whole_json
+from dayfold.functions.variants import accept_repeated_keys, elements, fields, json_field, parse_whole_json
 from dayfold.operators.partitioning import spread
 from dayfold.plans.mappings.errors import VariableError
+from dayfold.plans.mappings.placeholders import RUN_DATE
 from dayfold.plans.mappings.store import StoredMapping
 from dayfold.sources.warehouse import Warehouse
 
-RUN_DATE = "V_CALC_DT"
-
 
 def flatten_json(rows: DataFrame, text: str, keep: Sequence[str], types: ColumnTypes) -> DataFrame:
     """One row per element of the JSON arrays in column ``text``. Any other text gives no rows and no error.
 
     Beside the ``keep`` columns stand ``element_no``, from 0, an object's ``field_count``, and its fields
-    named in ``types``.
+    named in ``types``. Of a repeated key the last counts.
     """
+    accept_repeated_keys(rows.sparkSession)
     parsed = elements(parse_whole_json(F.col(text)))
     listed = spread(rows.select(*keep, text)).select(*keep, F.posexplode(parsed).alias("element_no", "element"))
     element = F.col("element")
@@ -54,6 +54,7 @@ def level_variables(warehouse: Warehouse, mapping: StoredMapping, calc_dt: date,
     """One row per level with its typed variables, and the ``refusal`` that keeps it from loading, if any."""
     if not mapping.binding:
         raise VariableError(f"Mapping {mapping.name} runs for all levels but has no variable binding.")
+    accept_repeated_keys(warehouse.spark)
     level = mapping.load_level
     texts = _variable_texts(warehouse, mapping, calc_dt).where(F.col(level).isNotNull())
     per_level = texts.groupBy(level).agg(F.min("_text").alias("_text"), F.max("_text").alias("_other"))

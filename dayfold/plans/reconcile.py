@@ -7,31 +7,40 @@ of the same source is breaking.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from dayfold.errors import JOB_ERRORS, summary_of
 from dayfold.operators.drift import compare_columns, misfit_columns
 from dayfold.operators.inference import DeliveryProfile
-from dayfold.plans.audit import SchemaCheck, append_checks
+from dayfold.plans.audit import AuditLog, SchemaCheck
 from dayfold.session import local_frame
 from dayfold.sources.warehouse import Warehouse
 
 Source = str | DeliveryProfile
 
 
-def check_schema(
-    warehouse: Warehouse, source: Source, target: str, execute: bool = False, ignore: Iterable[str] = ()
-) -> SchemaCheck:
-    """Compare and alter as :func:`reconcile_schema` does, but leave logging to the caller."""
+def compare_schemas(warehouse: Warehouse, source: Source, target: str, ignore: Iterable[str] = ()) -> SchemaCheck:
+    """The findings of :func:`reconcile_schema`, without a change to any table."""
     if isinstance(source, str):
         name, types, find_misfits = source, warehouse.types(source), partial(misfit_columns, warehouse.read(source))
     else:
         name, types, find_misfits = source.delivery.raw_table, source.types, source.misfit_columns
     compared = {column: kind for column, kind in types.items() if column not in ignore}
-    check = SchemaCheck(name, target, compare_columns(compared, warehouse.types(target), find_misfits), execute)
-    warehouse.add_columns(target, check.added_columns)
+    return SchemaCheck(name, target, compare_columns(compared, warehouse.types(target), find_misfits))
+
+
+def add_new_columns(warehouse: Warehouse, check: SchemaCheck, comment: str | None = None) -> SchemaCheck:
+    """Carry out a comparison's findings. If the target refuses the columns, that becomes one of its problems."""
+    check = replace(check, execute=True)
+    try:
+        commented = {name: replace(kind, comment=comment) for name, kind in check.added_columns.items()}
+        warehouse.add_columns(check.target, commented)
+    except JOB_ERRORS as error:
+        return replace(check, alter_error=summary_of(error))
     return check
 
 
@@ -42,9 +51,10 @@ def reconcile_schemas(
     checks = []
     try:
         for source, target in pairs:
-            checks.append(check_schema(warehouse, source, target, execute))
+            check = compare_schemas(warehouse, source, target)
+            checks.append(add_new_columns(warehouse, check) if execute else check)
     finally:
-        append_checks(warehouse, checks, now)
+        AuditLog(warehouse, now).append(checks)
     return checks
 
 

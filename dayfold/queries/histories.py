@@ -13,10 +13,10 @@ from dayfold.functions.sql_text import literal
 from dayfold.operators import changes
 from dayfold.operators.dedup import greatest_per_key
 from dayfold.operators.joins import has_complete_key
-from dayfold.operators.snapshots import business_dates, carried_row_ages, snapshot_at
-from dayfold.plans.feeds import FeedSettings
-from dayfold.plans.history import promote_history, replay_history
-from dayfold.plans.ledger import LEDGER
+from dayfold.operators.snapshots import business_dates, carried_row_ages, snapshot_at, stamp_date
+from dayfold.plans.feeds import FEED_CONFIG, FEED_CONFIG_COLUMNS, FeedSettings
+from dayfold.plans.history import is_carried, promote_history, replay_history, undelivered_rows
+from dayfold.plans.ledger import LEDGER, LedgerEntry, record
 from dayfold.plans.table_changes import merge_into
 from dayfold.queries.sandbox import CLOSED_DATE, VEHICLE_CHANGES, Sandbox
 from dayfold.sources.exports import export_history, read_export
@@ -27,15 +27,22 @@ from dayfold.sources.warehouse import BY_DAY
 _VEHICLES = history_table("VEHICLE")
 
 
+def _link_vehicle_deliveries(sandbox: Sandbox) -> list[Delivery]:
+    """Show each date of the vehicles' changed rows as a loaded RAW table."""
+
+    def link(delivery: Delivery) -> LedgerEntry:
+        sandbox.link(VEHICLE_CHANGES, delivery.raw_table, f"calc_dt = {literal(delivery.calc_dt)}")
+        return LedgerEntry(delivery, sandbox.extract.path(VEHICLE_CHANGES), (), raw_loaded=True)
+
+    deliveries = [Delivery("VEHICLE", day) for day in business_dates(sandbox.extract.read(VEHICLE_CHANGES))]
+    record(sandbox.warehouse, in_parallel(sandbox.spark, link, deliveries))
+    return deliveries
+
+
 def promote_history_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the vehicles' changed rows day by day into full snapshots. A missing day breaks the carry."""
     sandbox = Sandbox(spark, data_dir, [LEDGER])
-    days = business_dates(sandbox.extract.read(VEHICLE_CHANGES))
-
-    def link_raw_table(day: date) -> None:
-        sandbox.link(VEHICLE_CHANGES, Delivery("VEHICLE", day).raw_table, f"calc_dt = {literal(day)}")
-
-    in_parallel(spark, link_raw_table, days)
+    days = [delivery.calc_dt for delivery in _link_vehicle_deliveries(sandbox)]
     promote_history(sandbox.warehouse, "VEHICLE", days, FeedSettings(DELTA_KEYS))
     return sandbox.read_back(
         _VEHICLES,
@@ -44,6 +51,25 @@ def promote_history_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def carry_forward_rule(
+    spark: SparkSession, data_dir: str, rule: str = "sold_dt IS NULL OR sold_dt = 'pending'"
+) -> DataFrame:
+    """Build the vehicle snapshots under a stored rule that carries only unsold rows, and add the ``retired`` ones."""
+    sandbox = Sandbox(spark, data_dir)
+    warehouse, deliveries = sandbox.warehouse, _link_vehicle_deliveries(sandbox)
+    config = [("VEHICLE", True, key, False, rule) for key in DELTA_KEYS["VEHICLE"]]
+    warehouse.replace(FEED_CONFIG, local_frame(spark, config, FEED_CONFIG_COLUMNS))
+    settings = FeedSettings.stored_in(warehouse)
+    promote_history(warehouse, "VEHICLE", [delivery.calc_dt for delivery in deliveries], settings)
+
+    shown = "calc_dt date, asset_id string, loaded_at timestamp_ntz, vin string, sold_dt string"
+    rows, carry = sandbox.read_back(_VEHICLES, shown).withColumn("retired", F.lit(False)), settings.carry("VEHICLE")
+    for delivery in deliveries:
+        retired = undelivered_rows(warehouse, delivery, carry).where(~is_carried(carry, delivery.calc_dt))
+        rows = rows.union(stamp_date(retired, delivery.calc_dt).withColumn("retired", F.lit(True)).select(rows.columns))
+    return rows
+
+
 def delta_replay_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the vehicle history from the rows that came on time, then repair it for those that came late."""
     sandbox = Sandbox(spark, data_dir)

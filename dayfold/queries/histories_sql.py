@@ -20,6 +20,12 @@ PROMOTE_HISTORY_DELTA = f"""
 SELECT calc_dt, asset_id, loaded_at, vin, interest_rate, garagestate, sold_dt FROM {vehicle_snapshots(False)}
 """
 
+CARRY_FORWARD_RULE = f"""
+SELECT calc_dt, asset_id, loaded_at, vin, sold_dt, calc_dt > delivered_on AND is_sold AS retired
+FROM (SELECT *, coalesce(sold_dt <> 'pending', false) AS is_sold FROM {vehicle_snapshots(False)})
+WHERE NOT is_sold OR calc_dt - delivered_on <= 1
+"""
+
 DELTA_REPLAY_LATE = f"SELECT calc_dt, asset_id, loaded_at, interest_rate, garagestate FROM {vehicle_snapshots(True)}"
 
 KEYED_UPSERT = """

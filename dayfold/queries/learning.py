@@ -12,6 +12,7 @@ from dayfold.fleet.second_source import current_fleets, match_fleets
 from dayfold.fleet.tables import ASSET_KEY, ASSETS, CLIENTS, LEASES, SOURCE_DATE
 from dayfold.operators.anomalies import learn_changes, row_changes, score_changes
 from dayfold.operators.dedup import latest_rows
+from dayfold.operators.matching import MIN_TYPO_LENGTH
 from dayfold.operators.snapshots import snapshot_at
 from dayfold.queries.sandbox import CLOSED_DATE
 from dayfold.queries.staging import lines_of_feeds
@@ -42,8 +43,11 @@ def snapshot_anomaly_scores(spark: SparkSession, data_dir: str, calc_dt: date =
     return score_changes(changes, learn_changes(changes.where(F.col("calc_dt") < calc_dt)))
 
 
-def client_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each staged fleet to the client whose latest name is the same but for form or a typing error."""
+def client_name_matching(spark: SparkSession, data_dir: str, min_typo_length: int = MIN_TYPO_LENGTH) -> DataFrame:
+    """Link each staged fleet to the client whose latest name is the same but for form or a typing error.
+
+    Names of fewer than ``min_typo_length`` letters must be spelled alike.
+    """
     extract = Extract(spark, data_dir)
     clients = latest_rows(extract.read(CLIENTS), ["clientid"])
-    return match_fleets(current_fleets(lines_of_feeds(extract, ["FLEET"])), clients)
+    return match_fleets(current_fleets(lines_of_feeds(extract, ["FLEET"])), clients, min_typo_length)

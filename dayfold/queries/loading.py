@@ -14,28 +14,40 @@ from pyspark.sql import functions as F
 from dayfold.concurrency import in_parallel
 from dayfold.fleet import close
 from dayfold.fleet.tables import ASSETS, FUNDING_LOOKUP, HISTORIES, INVOICES
+from dayfold.functions.column_types import parse_columns
+from dayfold.operators.conform import conform
 from dayfold.operators.reshape import union_labelled
-from dayfold.operators.snapshots import snapshot_at
+from dayfold.operators.snapshots import ONE_DAY, snapshot_at
 from dayfold.plans.feeds import FEED_CONFIG, TYPE_OVERRIDES, FeedSettings
 from dayfold.plans.history import promote_history
-from dayfold.plans.ingest import RAW_LOADED, Loader, Outcome, outcome_report
+from dayfold.plans.ingest import LOADED, RAW_LOADED, Loader, Outcome, outcome_report
+from dayfold.plans.inspection import history_targets, store_rejects
 from dayfold.plans.ledger import LEDGER
+from dayfold.plans.widening import widen_history
 from dayfold.queries.sandbox import CLOSED_DATE, LOAD_DATE, Sandbox, staged_files
-from dayfold.sources.stage import Delivery
+from dayfold.sources.archive import write_lines
+from dayfold.sources.stage import Delivery, history_table
 
 
 def loading_sandbox(
-    spark: SparkSession, data_dir: str, files: Column | None, histories: Iterable[str] = HISTORIES.values()
+    spark: SparkSession,
+    data_dir: str,
+    files: Column | None,
+    tables: Iterable[str] = (LEDGER, *HISTORIES.values()),
+    calc_dt: date | None = None,
 ) -> tuple[Sandbox, Loader]:
-    """A sandbox with the extract's ledger and histories, and a loader with its feed configuration."""
-    sandbox = Sandbox(spark, data_dir, [LEDGER, *histories], stage=files)
+    """A sandbox with some of the extract's ``tables``, and a loader with its feed configuration.
+
+    For a load of only ``calc_dt``, the tables hold just what it can read: that date and the day before.
+    """
+    sandbox = Sandbox(spark, data_dir, tables, stage=files, days=calc_dt and [calc_dt - ONE_DAY, calc_dt])
     settings = FeedSettings.from_tables(*in_parallel(spark, sandbox.extract.read, (FEED_CONFIG, TYPE_OVERRIDES)))
     return sandbox, Loader(sandbox.warehouse, sandbox.stage, settings)
 
 
 def ingest_day(spark: SparkSession, data_dir: str, calc_dt: date = LOAD_DATE) -> DataFrame:
     """Load one date's files, skipping finished feeds, and report what became of each feed."""
-    _, loader = loading_sandbox(spark, data_dir, staged_files(calc_dt))
+    _, loader = loading_sandbox(spark, data_dir, staged_files(calc_dt), calc_dt=calc_dt)
     return outcome_report(spark, loader.ingest_day(calc_dt)).drop("calc_dt", "message")
 
 
@@ -59,7 +71,7 @@ def ingest_reload_day(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED
 
 def ingest_resume(spark: SparkSession, data_dir: str, calc_dt: date = LOAD_DATE) -> DataFrame:
     """A restart drill: break a load between a feed's RAW and history writes, run it again, show the ledger."""
-    sandbox, loader = loading_sandbox(spark, data_dir, staged_files(calc_dt))
+    sandbox, loader = loading_sandbox(spark, data_dir, staged_files(calc_dt), calc_dt=calc_dt)
     raw_tables_written = count()
 
     def stop_after_first_raw_table(outcome: Outcome) -> None:
@@ -84,7 +96,7 @@ def ingest_raw_templated(spark: SparkSession, data_dir: str, calc_dt: date = LOA
 
 def ingest_raw_inferred(spark: SparkSession, data_dir: str, calc_dt: date = LOAD_DATE) -> DataFrame:
     """Load the asset values into a RAW table whose types are inferred and then corrected by overrides."""
-    sandbox, loader = loading_sandbox(spark, data_dir, staged_files(calc_dt, ["ASSET_VALUES"]), histories=())
+    sandbox, loader = loading_sandbox(spark, data_dir, staged_files(calc_dt, ["ASSET_VALUES"]), tables=[LEDGER])
     loader.ingest_raw("ASSET_VALUES", calc_dt)
     return sandbox.read_back(
         Delivery("ASSET_VALUES", calc_dt).raw_table,
@@ -93,6 +105,41 @@ def ingest_raw_inferred(spark: SparkSession, data_dir: str, calc_dt: date = LOAD
     )
 
 
+def ingest_large_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load invoice deliveries that are one large file each, and give every loaded record or rejected line."""
+    sandbox = Sandbox(spark, data_dir, link=[INVOICES])
+    warehouse, stage = sandbox.warehouse, sandbox.stage
+    write_lines(sandbox.extract.read("bulk_lines"), stage.folder, order="line_order")
+    outcomes = [Loader(warehouse, stage).ingest_raw(*delivery) for delivery in stage.files().deliveries()]
+
+    refused = [file for outcome in outcomes if outcome.status != RAW_LOADED for file in outcome.files]
+    rejects = store_rejects(warehouse, stage.holding(refused).lines(), history_targets(warehouse))
+    shown = (
+        "file_path string, outcome string, line_no bigint, column_name string, bad_text string, invoicenumber bigint, "
+        "clientnumber decimal(18,0), assetnumber decimal(18,0), assetinvoiceopenar decimal(10,2), remark string"
+    )
+    rows = conform(rejects.withColumnRenamed("reason", "outcome"), parse_columns(shown))
+    for outcome in (outcome for outcome in outcomes if outcome.status == RAW_LOADED):
+        origin = {"file_path": F.lit(outcome.files[0].file_path), "outcome": F.lit(LOADED)}
+        rows = rows.union(sandbox.read_back(outcome.delivery.raw_table, shown).withColumns(origin))
+    return rows
+
+
+def history_widen_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the asset values, widen their history for the deliveries that it blocked, and return all of it."""
+    feed = "ASSET_VALUES"
+    sandbox, loader = loading_sandbox(spark, data_dir, staged_files(feeds=[feed]), tables=())
+    loader.backfill()
+    warehouse, history = sandbox.warehouse, history_table(feed)
+    promotions = widen_history(warehouse, feed, loader.settings)
+    recovered = [promotion.delivery.calc_dt for promotion in promotions if not promotion.check.problems]
+    book_type = warehouse.types(history).get("bookvalueamt") if warehouse.exists(history) else None
+    stored = sandbox.read_back(history, "calc_dt date, assetid string, bookvalueamt decimal(20,4), appraiser string")
+    return stored.withColumns(
+        {"book_type": F.lit(book_type and book_type.name).cast("string"), "recovered": F.col("calc_dt").isin(recovered)}
+    )
+
+
 def promote_history_full(spark: SparkSession, data_dir: str, calc_dt: date = LOAD_DATE) -> DataFrame:
     """Fold an asset delivery that gains one column and lacks another into its history, and return all of it."""
     sandbox = Sandbox(spark, data_dir, [LEDGER, ASSETS], stage=staged_files(calc_dt, ["ASSET"]))
@@ -108,6 +155,6 @@ def promote_history_full(spark: SparkSession, data_dir: str, calc_dt: date = LOA
 
 def daily_close(spark: SparkSession, data_dir: str, calc_dt: date = LOAD_DATE) -> DataFrame:
     """Run a business day from staged files to stored documents, and total them by funding company."""
-    sandbox, loader = loading_sandbox(spark, data_dir, staged_files(calc_dt))
+    sandbox, loader = loading_sandbox(spark, data_dir, staged_files(calc_dt), calc_dt=calc_dt)
     sandbox.link(FUNDING_LOOKUP)
     return close.daily_close(loader, calc_dt)

@@ -4,7 +4,7 @@ What becomes of a delivery depends on the ones before it, so the statement repea
 """
 
 from dayfold.queries.documents_sql import document_tables
-from dayfold.queries.staging_sql import STAGE_TABLES, field, fits, type_breaks
+from dayfold.queries.staging_sql import STAGE_TABLES, field, fits, scale_of, size_of, type_breaks
 
 STAGED_DATES = ("2025-04-29", "2025-04-30", "2025-05-01", "2025-05-02", "2025-05-03")
 
@@ -43,23 +43,23 @@ def _load_of_date(step: int, day: str) -> str:
         WHERE status = 'LOADED' AND target_type IS NULL
     ),
     keys_{step} AS MATERIALIZED (
-        SELECT feed, calc_dt, key FROM (
-            SELECT feed, key FROM record_keys WHERE calc_dt = DATE '{day}'
+        SELECT feed, calc_dt, key, file_path, line_no FROM (
+            SELECT feed, key, file_path, line_no FROM record_keys WHERE calc_dt = DATE '{day}'
             UNION ALL
-            SELECT feed, key FROM keys_{step - 1} ANTI JOIN (FROM record_keys WHERE calc_dt = DATE '{day}')
-                USING (feed, key)
+            SELECT feed, key, file_path, line_no
+            FROM keys_{step - 1} ANTI JOIN (FROM record_keys WHERE calc_dt = DATE '{day}') USING (feed, key)
             WHERE key IS NOT NULL
         ) JOIN status_{step} USING (feed) WHERE status = 'LOADED'
     )"""
 
 
-def load_tables(*days: str, reload: bool = False) -> str:
+def load_tables(*days: str, reload: bool = False, lines: str = "stage_lines") -> str:
     """The ``outcomes`` of loading ``days`` in order, and the histories' ``final_types``."""
     steps = range(1, len(days) + 1)
-    return f"""{STAGE_TABLES},
+    return f"""{STAGE_TABLES.replace("stage_lines", lines)},
     dynamic AS (SELECT base_name AS feed FROM feed_config WHERE dynamic_raw_ind),
     record_keys AS MATERIALIZED (
-        SELECT feed, calc_dt, array_to_string(
+        SELECT feed, calc_dt, file_path, line_no, array_to_string(
             [coalesce(fields[list_position(names, name)], '') FOR name IN key_names], '|') AS key
         FROM records LEFT JOIN (
             SELECT base_name AS feed, list(DISTINCT lower(delta_key)) AS key_names
@@ -79,16 +79,15 @@ def load_tables(*days: str, reload: bool = False) -> str:
     keys_0 AS (FROM record_keys WHERE false),
     {",".join(map(_load_of_date, steps, days))},
     final_types AS (FROM types_{len(days)}),
+    stored_records AS MATERIALIZED ({" UNION ALL ".join(f"FROM keys_{step}" for step in steps)}),
+    load_types AS ({" UNION ALL ".join(f"FROM columns_{step}" for step in steps)}),
     outcomes AS MATERIALIZED (
         SELECT feed, calc_dt, status, file_count, file_names,
             if(status = 'LOADED', coalesce(record_count, 0), NULL) AS raw_rows,
             if(status = 'LOADED', coalesce(stored, 0), NULL) AS hist_rows
         FROM ({" UNION ALL ".join(f"FROM status_{step}" for step in steps)})
         JOIN deliveries USING (feed, calc_dt)
-        LEFT JOIN (
-            SELECT feed, calc_dt, count(*) AS stored
-            FROM ({" UNION ALL ".join(f"FROM keys_{step}" for step in steps)}) GROUP BY ALL
-        ) USING (feed, calc_dt)
+        LEFT JOIN (SELECT feed, calc_dt, count(*) AS stored FROM stored_records GROUP BY ALL) USING (feed, calc_dt)
     ),
     raw_records AS (FROM records JOIN outcomes USING (feed, calc_dt) WHERE status IN ('LOADED', 'BLOCKED'))"""
 
@@ -216,3 +215,47 @@ SELECT fleetco_id, count(*) AS documents, count(c.clientid) AS with_client, coun
     coalesce(sum(l.remainingbookvalue), 0)::DECIMAL(20,2) AS book_value
 FROM built GROUP BY ALL
 """
+
+_BULK_LINES = """(
+    SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY line_order) AS line_no,
+        regexp_replace(line_text, chr(13) || '$', '') AS line_text
+    FROM bulk_lines)"""
+
+INGEST_LARGE_FILE = f"""
+WITH {STAGE_TABLES.replace("stage_lines", _BULK_LINES)},
+rejected AS (
+    SELECT file_path, 'RAGGED' AS outcome, line_no, NULL AS column_name, line_text AS bad_text FROM records WHERE ragged
+    UNION ALL SELECT file_path, 'MISFIT', line_no, column_name, value FROM history_misfits
+)
+FROM rejected
+UNION ALL BY NAME
+SELECT file_path, 'LOADED' AS outcome, {field("invoicenumber", "BIGINT")}, {field("clientnumber", "DECIMAL(18,0)")},
+    {field("assetnumber", "DECIMAL(18,0)")}, {field("assetinvoiceopenar", "DECIMAL(10,2)")}, {field("remark", "VARCHAR")}
+FROM records ANTI JOIN rejected USING (file_path)
+"""
+
+HISTORY_WIDEN_TYPES = f"""
+WITH {load_tables(*STAGED_DATES, reload=True)},
+blocked AS (
+    SELECT feed, calc_dt, column_name, load_type, final_types.target_type
+    FROM load_types JOIN outcomes USING (feed, calc_dt) JOIN final_types USING (feed, column_name)
+    WHERE feed = 'ASSET_VALUES' AND status = 'BLOCKED'
+),
+needs AS (
+    SELECT column_name, max({scale_of("kind")}) AS decimals, max({size_of("kind")} - {scale_of("kind")}) AS digits
+    FROM (SELECT column_name, unnest([load_type, target_type]) AS kind FROM blocked
+        WHERE load_type LIKE 'decimal%' AND target_type LIKE 'decimal%')
+    GROUP BY ALL HAVING decimals + digits <= 38
+),
+widened AS (
+    SELECT column_name, coalesce('decimal(' || digits + decimals || ',' || decimals || ')', target_type) AS wide
+    FROM final_types LEFT JOIN needs USING (column_name) WHERE feed = 'ASSET_VALUES'
+),
+still_blocked AS (
+    FROM blocked JOIN widened USING (column_name) LEFT JOIN cells USING (feed, calc_dt, column_name)
+    WHERE NOT {fits("wide")} OR {type_breaks("load_type", "wide")}
+)
+SELECT calc_dt, {field("assetid", "VARCHAR")}, {field("bookvalueamt", "DECIMAL(20,4)")}, {field("appraiser", "VARCHAR")},
+    (SELECT wide FROM widened WHERE column_name = 'bookvalueamt') AS book_type, status = 'BLOCKED' AS recovered
+FROM raw_records ANTI JOIN still_blocked USING (calc_dt) WHERE feed = 'ASSET_VALUES'
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from functools import partial
 from typing import ClassVar
@@ -10,7 +10,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayfold.concurrency import in_parallel
+from dayfold.concurrency import side_by_side
 from dayfold.functions.column_types import parse_columns
 from dayfold.functions.sql_text import quoted
 from dayfold.operators.conform import conform
@@ -18,7 +18,7 @@ from dayfold.operators.partitioning import clustered_by_day
 from dayfold.session import local_frame, shared_folder, unique_name
 from dayfold.sources.archive import restore_stage
 from dayfold.sources.extract import Extract
-from dayfold.sources.filesystem import OwnFolder, qualified
+from dayfold.sources.filesystem import OwnFolder, make_folder, qualified
 from dayfold.sources.stage import Stage, day_folder, feed_of
 from dayfold.sources.warehouse import BY_DAY, Warehouse
 
@@ -41,8 +41,9 @@ def staged_files(calc_dt: date | None = None, feeds: Iterable[str] | None = None
 class Sandbox:
     """A new database and stage folder inside the session's shared folder.
 
-    The tables in ``copy`` are stored in the warehouse and may be changed; those in ``link`` are read-only
-    views of the extract. The archived files that match ``stage`` are restored to the stage folder.
+    The tables in ``copy`` are stored in the warehouse, with all dates or only ``days``, and may be changed;
+    those in ``link`` are read-only views of the extract. The archived files that match ``stage`` are restored
+    to the stage folder.
 
     A query's result reads from its sandbox, so sandboxes stay until :meth:`discard_all` is called.
     """
@@ -56,17 +57,18 @@ class Sandbox:
         copy: Iterable[str] = (),
         link: Iterable[str] = (),
         stage: Column | None = None,
+        days: Collection[date] | None = None,
     ):
         self._own_folder = OwnFolder(spark, shared_folder(spark))
         self.spark = spark
         self.extract = Extract(spark, data_dir)
         self.folder = self._own_folder.location
         self.warehouse = Warehouse.open(spark, unique_name("sandbox"), f"{self.folder}/warehouse")
-        self.stage = Stage(spark, f"{self.folder}/stage", STAGE_NAME)
+        self.stage = Stage(spark, make_folder(spark, f"{self.folder}/stage"), STAGE_NAME)
         self._opened.append(self)
         steps = [] if stage is None else [partial(self.restore, stage)]
-        steps += [partial(self._copy, table) for table in copy] + [partial(self.link, table) for table in link]
-        in_parallel(spark, lambda step: step(), steps)
+        steps += [partial(self.copy, table, days) for table in copy] + [partial(self.link, table) for table in link]
+        side_by_side(spark, *steps)
 
     @classmethod
     def discard_all(cls) -> None:
@@ -107,9 +109,12 @@ class Sandbox:
             result = job(self.spark.readStream.schema(rows.schema).parquet(inbox), f"{self.folder}/checkpoint")
         return result
 
-    def _copy(self, table: str) -> None:
+    def copy(self, table: str, days: Collection[date] | None = None) -> None:
+        """Store one of the extract's tables in the warehouse, in place of any link to it."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.warehouse.identifier(table)}")
         rows = self.extract.read(table)
         if "calc_dt" in rows.columns:
+            rows = rows if days is None else rows.where(F.col("calc_dt").isin(*days))
             self.warehouse.replace(table, clustered_by_day(rows), BY_DAY)
         else:
             self.warehouse.replace(table, rows)

@@ -30,7 +30,8 @@ def lines_of_feeds(extract: Extract, feeds: Collection[str]) -> DataFrame:
 def stage_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged files with their date, feed and RAW table, and whether the ledger leaves them pending."""
     sandbox = Sandbox(spark, data_dir, stage=staged_files())
-    return with_pending(sandbox.stage.files().manifest(), finished_deliveries(sandbox.extract.read(LEDGER)))
+    manifest = sandbox.stage.files().manifest().drop("file_size")
+    return with_pending(manifest, finished_deliveries(sandbox.extract.read(LEDGER)))
 
 
 def file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from dayfold.fleet import document_stream
 from dayfold.fleet.document_reports import control_totals
 from dayfold.fleet.documents import DOCUMENTS
 from dayfold.fleet.tables import ASSETS, DELTA_KEYS, HISTORIES, INVOICES
+from dayfold.operators.quality import column_totals
 from dayfold.operators.reshape import union_labelled
 from dayfold.plans.audit import AUDIT_LOG
+from dayfold.plans.ingest import Loader
 from dayfold.plans.ledger import LEDGER
 from dayfold.queries.loading import loading_sandbox
 from dayfold.queries.sandbox import STAGE_ARCHIVE, VEHICLE_CHANGES, Sandbox
@@ -22,24 +24,37 @@ from dayfold.streaming.monitors import track_load_activity, track_schema_runs
 from dayfold.streaming.stage_watcher import ingest_available
 
 
-def stream_ingest_available(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the files in the order in which they arrived, late ones too, and size up the final histories."""
-    sandbox, loader = loading_sandbox(spark, data_dir, None)
-    for arrived in arrivals(sandbox.extract.read(STAGE_ARCHIVE)):
+def _watched_histories(sandbox: Sandbox, loader: Loader, archive: DataFrame) -> dict[str, DataFrame]:
+    """Let archived files land in the order in which they arrived, and return each feed's final history."""
+    for arrived in arrivals(archive):
         restore_stage(arrived, sandbox.stage.folder)
         ingest_available(loader, f"{sandbox.folder}/checkpoint")
-
     staged_feeds = {row.feed for row in sandbox.stage.files().manifest().select("feed").distinct().collect()}
-    sizes = {}
-    for feed in staged_feeds | HISTORIES.keys():
-        if sandbox.warehouse.exists(history_table(feed)):
-            history = sandbox.warehouse.read(history_table(feed))
-            sizes[feed] = history.select("calc_dt", F.lit(len(history.columns)).alias("column_count"))
+    tables = {feed: history_table(feed) for feed in staged_feeds | HISTORIES.keys()}
+    return {feed: sandbox.warehouse.read(table) for feed, table in tables.items() if sandbox.warehouse.exists(table)}
+
+
+def stream_ingest_available(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files in the order in which they arrived, late ones too, and size up the final histories."""
+    sandbox, loader = loading_sandbox(spark, data_dir, None)
+    sizes = {
+        feed: history.select("calc_dt", F.lit(len(history.columns)).alias("column_count"))
+        for feed, history in _watched_histories(sandbox, loader, sandbox.extract.read(STAGE_ARCHIVE)).items()
+    }
     return union_labelled(sizes, "feed").groupBy("feed", "calc_dt").agg(
         F.count("*").alias("hist_rows"), F.max("column_count").alias("column_count")
     )
 
 
+def stream_ingest_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go on loading as late files spoil or retype loaded deliveries, and sum up each final column by day."""
+    sandbox, loader = loading_sandbox(spark, data_dir, None, HISTORIES.values())
+    on_time = sandbox.extract.read(STAGE_ARCHIVE)
+    late = sandbox.extract.read("late_lines").join(on_time.select("file_path").distinct(), "file_path", "left_anti")
+    histories = _watched_histories(sandbox, loader, on_time.unionByName(late))
+    return union_labelled({feed: column_totals(history) for feed, history in histories.items()}, "feed")
+
+
 def stream_delta_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current vehicles from their changed rows, in the order in which those were loaded."""
     sandbox = Sandbox(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from dayfold.queries.documents_sql import document_tables
 from dayfold.queries.loading_sql import GIVEN_SIZES, STAGED_DATES, load_tables
+from dayfold.queries.staging_sql import scale_of
 
 STREAM_INGEST_AVAILABLE = f"""
 WITH {load_tables(*STAGED_DATES)}
@@ -12,6 +13,32 @@ JOIN (SELECT feed, (count(*) + 1)::INT AS column_count FROM final_types WHERE co
 WHERE coalesce(outcomes.hist_rows, given.hist_rows) > 0
 """
 
+_ALL_LINES = "(FROM stage_lines UNION ALL BY NAME FROM late_lines ANTI JOIN stage_lines USING (file_path))"
+_GIVEN_VALUES = " UNION ALL ".join(
+    f"""SELECT '{feed.upper()}' AS feed, calc_dt::DATE AS calc_dt, column_name, value
+    FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {feed}_hist) ON COLUMNS(* EXCLUDE calc_dt)
+        INTO NAME column_name VALUE value)"""
+    for feed in ("asset", "client", "invoice", "lease")
+)
+
+STREAM_INGEST_RETRACTION = f"""
+WITH {load_tables(*STAGED_DATES, reload=True, lines=_ALL_LINES)},
+held AS (
+    FROM ({_GIVEN_VALUES}) ANTI JOIN (FROM outcomes WHERE status = 'LOADED') USING (feed, calc_dt)
+    UNION ALL
+    SELECT stored_records.feed, stored_records.calc_dt, column_name, value
+    FROM stored_records JOIN cells USING (file_path, line_no)
+)
+SELECT feed, calc_dt, column_name, target_type AS data_type, coalesce(outcomes.hist_rows, given.hist_rows) AS hist_rows,
+    count(value) AS non_null,
+    sum(CASE {scale_of("target_type")}
+        {" ".join(f"WHEN {scale} THEN value::DECIMAL(38,{scale})::DECIMAL(38,15)" for scale in range(16))}
+    END)::DOUBLE AS value_total
+FROM ({GIVEN_SIZES}) given FULL JOIN outcomes USING (feed, calc_dt)
+JOIN final_types USING (feed) LEFT JOIN held USING (feed, calc_dt, column_name)
+WHERE coalesce(outcomes.hist_rows, given.hist_rows) > 0 AND column_name <> 'calc_dt' GROUP BY ALL
+"""
+
 STREAM_DELTA_STATE = """
 SELECT asset_id, calc_dt, loaded_at, vin, interest_rate, garagestate, sold_dt
 FROM vehicle_raw QUALIFY calc_dt = max(calc_dt) OVER (PARTITION BY asset_id)

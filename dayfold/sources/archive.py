@@ -8,23 +8,20 @@ restored to a folder to replay loads.
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.amounts import count_total
 from dayfold.operators.joins import broadcast_if_small
 from dayfold.operators.partitioning import spread
 from dayfold.sources.delimited import header_columns, holds_header
-from dayfold.sources.filesystem import qualified
+from dayfold.sources.filesystem import arrow_folder
 from dayfold.sources.stage import with_delivery
 
 _LEAVES_FOLDER = r"^/|(^|/)\.\.(/|\z)"
@@ -54,7 +51,7 @@ def archived_headers(archive: DataFrame) -> DataFrame:
 def archived_lines(archive: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The lines of the files in ``headers``, by default all that have one, as a stage would give them."""
     headers = archived_headers(archive) if headers is None else headers
-    lines = archive.select("file_path", "line_no", "line_text")
+    lines = archive.select("file_path", F.lit(0).cast("bigint").alias("split_start"), "line_no", "line_text")
     return spread(lines).join(broadcast_if_small(headers, _BROADCAST_HEADERS), "file_path")
 
 
@@ -66,41 +63,50 @@ def arrivals(archive: DataFrame) -> Iterator[DataFrame]:
 
 
 def restore_stage(archive: DataFrame, folder: str) -> None:
-    """Write the archived files under ``folder``, each streamed out by one task.
+    """Write the archived files under ``folder``.
+
+    A missing first line is written as an empty one, so that a record never becomes the header.
+    """
+    line = F.when(F.col("line_no") > 0, F.concat("line_text", F.lit("\n"))).otherwise("")
+    _write_files(archive, folder, F.col("line_no"), line, lacks_first_line=F.col("line_no") > 1)
+
+
+def write_lines(lines: DataFrame, folder: str, order: str) -> None:
+    """Write each ``line_text`` to the file of its ``file_path`` under ``folder``, in ``order``."""
+    _write_files(lines, folder, F.col(order), F.concat("line_text", F.lit("\n")), lacks_first_line=F.lit(False))
+
+
+def _write_files(lines: DataFrame, folder: str, order: Column, content: Column, lacks_first_line: Column) -> None:
+    """Stream out each file from one task, as a file can have only one writer.
 
     Spark's own writers choose their file names, so tasks write through Arrow's file systems. A file gets
-    its name only when it is complete, which makes a retried task harmless. A missing first line is written
-    as an empty one, so that a record never becomes the header.
+    its name only when it is complete, which makes a retried task harmless.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", qualified(archive.sparkSession, folder))
-    file_system, root = FileSystem.from_uri(quote(uri, safe=":/@"))
+    file_system, root = arrow_folder(lines.sparkSession, folder)
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Buffer]]:
-        """Each run of one file's lines in a batch: the file, its first line number and its bytes."""
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, pa.Buffer]]:
+        """Each run of one file's lines in a batch: the file, whether lines are missing before, and the bytes."""
         for batch in batches:
             bounds = [0, *pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()]
             joined = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["content"].cast(pa.binary())), b"")
             for start, content in zip(bounds, joined):
-                yield batch["file_path"][start].as_py(), batch["line_no"][start].as_py(), content.as_buffer()
+                yield batch["file_path"][start].as_py(), batch["after_gap"][start].as_py(), content.as_buffer()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, parts in groupby(chunks(batches), key=lambda chunk: chunk[0]):
-            parent = posixpath.dirname(f"{root}/{path}")
-            unfinished = f"{parent}/.{uuid.uuid4().hex}"
-            file_system.create_dir(parent)
+            unfinished = f"{root}/.{uuid.uuid4().hex}"
+            file_system.create_dir(posixpath.dirname(f"{root}/{path}"))
             with file_system.open_output_stream(unfinished) as output:
-                for _, first_line_no, content in parts:
-                    if first_line_no > 1 and output.tell() == 0:
+                for _, after_gap, content in parts:
+                    if after_gap and output.tell() == 0:
                         output.write(b"\n")
                     output.write(content)
             file_system.move(unfinished, f"{root}/{path}")
         yield from ()
 
     outside = F.raise_error(F.concat(F.lit("An archived path leaves the stage folder: "), "file_path"))
-    line = F.when(F.col("line_no") > 0, F.concat("line_text", F.lit("\n"))).otherwise("")
-    ordered = archive.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    ordered.select(
+    lines.repartition("file_path").sortWithinPartitions("file_path", order).select(
         F.when(F.col("file_path").rlike(_LEAVES_FOLDER), outside).otherwise(F.col("file_path")).alias("file_path"),
-        "line_no",
-        line.cast("binary").alias("content"),
+        lacks_first_line.alias("after_gap"),
+        content.cast("binary").alias("content"),
     ).mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()

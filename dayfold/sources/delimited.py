@@ -2,7 +2,8 @@
 
 Everything here works on *lines*: a DataFrame of :data:`LINES_SCHEMA`, in which ``columns`` holds the
 names in the header of the line's file, or null if the file has no header. Because a line carries its own
-header, one job can read any number of files and feeds whatever their column order.
+header, one job can read any number of files and feeds whatever their column order. ``line_no`` counts from 1
+within the split that begins at byte ``split_start``.
 
 Fields split at every pipe, with no quoting or trimming, and an empty field is null. The records of a file
 are its non-empty lines after the header. A record is ragged if it has more or fewer fields than the header.
@@ -10,9 +11,9 @@ are its non-empty lines after the header. A record is ragged if it has more or f
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions.column_types import ColumnTypes
@@ -20,7 +21,10 @@ from dayfold.functions.spelling import read_as
 from dayfold.functions.sql_text import literal
 from dayfold.operators.reshape import select_wide
 
-LINES_SCHEMA = "file_path string, feed string, calc_dt date, columns array<string>, line_no bigint, line_text string"
+LINES_SCHEMA = (
+    "file_path string, feed string, calc_dt date, columns array<string>, split_start bigint, line_no bigint, "
+    "line_text string"
+)
 
 _SEPARATOR = r"\|"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -42,11 +46,11 @@ def header_columns(first_line: Column) -> Column:
 
 
 def is_header() -> Column:
-    return F.expr("columns IS NOT NULL AND line_no = 1")
+    return F.expr("columns IS NOT NULL AND split_start = 0 AND line_no = 1")
 
 
 def is_record() -> Column:
-    return F.expr("columns IS NOT NULL AND line_no > 1 AND line_text != ''")
+    return F.expr("columns IS NOT NULL AND (split_start > 0 OR line_no > 1) AND line_text != ''")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -75,25 +79,40 @@ def cells(lines: DataFrame) -> DataFrame:
     return spread.withColumn("value", field_at(F.col("position")))
 
 
+def with_positions(rows: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Add ``positions``: for each ``wanted`` name, its place from 0 among the row's ``columns``, or -1."""
+    found = f"transform(array({literal(list(wanted))}), name -> CAST(array_position(columns, name) AS int) - 1)"
+    return rows.withColumn("positions", F.expr(found))
+
+
 def load_by_name(lines: DataFrame, types: ColumnTypes, keep: Sequence[str] = ()) -> DataFrame:
-    """The records as typed rows, matching columns by name. A column that a file lacks is null.
+    """The records as typed rows. The lines must have the ``positions`` of the columns in ``types``.
 
-    ``keep`` names line columns, such as ``calc_dt``, to put in front. Check the delivery's profile first:
-    a ragged record fails the job, and values are expected to fit.
+    A column that a file lacks is null. ``keep`` names line columns, such as ``calc_dt``, to put in front.
+    Check the delivery's profile first: a ragged record fails the job, and values are expected to fit.
     """
-    ragged = F.raise_error(F.format_string("Line %d of %s is ragged.", "line_no", "file_path"))
-    records = with_fields(lines.where(is_record()))
-    sound = records.select(*keep, "columns", F.when(F.col("ragged"), ragged).otherwise(F.col("fields")).alias("fields"))
-    values = {name: read_as(_field_named(name), kind) for name, kind in types.items()}
+    ragged = F.raise_error(F.format_string("A record of %s is ragged.", "file_path"))
+    fields = F.when(F.col("ragged"), ragged).otherwise(F.col("fields"))
+    sound = with_fields(lines.where(is_record())).select(*keep, "positions", fields.alias("fields"))
+    values = {name: read_as(_wanted_field(number), kind) for number, (name, kind) in enumerate(types.items())}
     return select_wide(sound, {name: name for name in keep} | values)
 
 
-def _field_named(name: str) -> str:
+def _wanted_field(number: int) -> str:
     """Not ``nullif``, whose argument the optimizer would move out of the projection of ``select_wide``."""
-    field = f"get(fields, CAST(array_position(columns, {literal(name)}) AS int) - 1)"
+    field = f"get(fields, positions[{number}])"
     return f"if({field} = '', NULL, {field})"
 
 
+def numbered_by_file(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+    """Make the ``line_no`` of rows ``chosen`` from ``lines`` count from the start of their file."""
+    split = ["file_path", "split_start"]
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = lines.groupBy(split).count().select(*split, F.zeroifnull(F.sum("count").over(earlier)).alias("shift"))
+    shifted = chosen.join(shifts, split).withColumn("line_no", F.col("line_no") + F.col("shift"))
+    return shifted.drop("split_start", "shift")
+
+
 def inspect_files(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Each file's ``column_count``, ``record_count``, ``ragged_count`` and ``status``.
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +21,23 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def arrow_folder(spark: SparkSession, location: str) -> tuple[FileSystem, str]:
+    """``location`` as a file system and a path in it that Python tasks can use."""
+    uri = re.sub(r"^s3[an]:", "s3:", qualified(spark, location))
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.isDirectory(path)
+
+
+def make_folder(spark: SparkSession, location: str) -> str:
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    return location
+
+
 def without_wildcards(location: str) -> str:
     """``location`` escaped so that Spark's readers take it literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -1,27 +1,29 @@
 """The stage folder, where senders put each day's files as ``YYYY_MM/YYYY_MM_DD/<name>``.
 
 The day folder gives a file its business date and the name gives its feed. All files of one feed and date
-are a delivery. As everywhere in Spark, names that start with a dot or an underscore are not listed, so
-senders can use them for unfinished uploads.
+are a delivery. Every file in a day folder counts, so senders should upload elsewhere and then move it there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayfold.functions.sql_text import literal
+from dayfold.errors import MissingStage
 from dayfold.session import local_frame
-from dayfold.sources.delimited import LINES_SCHEMA, header_columns
-from dayfold.sources.filesystem import matching_paths, without_wildcards
+from dayfold.sources.delimited import header_columns, with_positions
+from dayfold.sources.filesystem import is_folder, matching_paths
+from dayfold.sources.text_files import SPLIT_BYTES, list_files, read_blocks
 
-# Files up to this size are cut into lines inside one task, without a shuffle. Larger ones are read in splits.
-SMALL_FILE_BYTES = 16 * 1024 * 1024
+DELIVERY_COLUMNS = "feed string, calc_dt date"
+
+_BLOCK_COLUMNS = ("lines_before", "line_count", "first_line", "text")
 
 # The stage's naming rules: day folders as a glob and as a pattern, and the date suffix of a file name.
 DAY_FOLDERS = "????_??/????_??_??"
@@ -73,110 +75,65 @@ def with_delivery(files: DataFrame) -> DataFrame:
     return files.withColumns({"feed": feed_of(path), "calc_dt": business_date_of(path)})
 
 
-def is_one_of(deliveries: Collection[Delivery], feed: str = "feed") -> Column:
-    """Whether a row's ``feed`` column and ``calc_dt`` name one of ``deliveries``."""
-    names = [f"{delivery.calc_dt}/{delivery.feed}" for delivery in deliveries]
-    return F.expr(f"concat(CAST(calc_dt AS string), '/', {feed}) IN ({literal(names)})")
+class StagedFile(NamedTuple):
+    """A file's path relative to the stage folder, and its size."""
 
+    file_path: str
+    file_size: int
 
-def _relative_path(uri: Column) -> Column:
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -3), F.lit("+"), F.lit("%2B")))
+    @property
+    def name(self) -> str:
+        return self.file_path.rpartition("/")[2]
 
 
 @dataclass(frozen=True)
 class StagedFiles:
-    """The files that a stage held when it was listed. Files that land later do not join a running load."""
+    """Some of a stage's files. ``listing`` has a row for each, and ``tasks`` share the reading."""
 
+    stage: Stage
     listing: DataFrame
-    small_file_lines: DataFrame
-    large_files: DataFrame | None
-    selection: Column
+    tasks: int
 
-    def only(self, deliveries: Collection[Delivery]) -> StagedFiles:
-        """Narrow to some deliveries. Spark prunes the other files from the listing and never opens them."""
-        return replace(self, selection=self.selection & is_one_of(deliveries))
+    def where(self, condition: Column) -> StagedFiles:
+        """Narrow by ``file_path``, ``file_size``, ``feed`` or ``calc_dt``. The other files are never opened."""
+        return replace(self, listing=self.listing.where(condition))
 
-    def of_feeds(self, feeds: Collection[str]) -> StagedFiles:
-        """Narrow to some feeds."""
-        return replace(self, selection=self.selection & F.col("feed").isin(*feeds))
+    def without(self, deliveries: DataFrame) -> StagedFiles:
+        """Leave out the deliveries that are listed by ``feed`` and ``calc_dt``."""
+        return replace(self, listing=self.listing.join(deliveries, ["feed", "calc_dt"], "left_anti"))
 
     def manifest(self) -> DataFrame:
-        """One row per file, zero-byte ones too: ``file_path, file_name, calc_dt, feed, raw_table``."""
-        uris = local_frame(self.listing.sparkSession, zip(self.listing.inputFiles()), "uri string")
-        paths = uris.select(_relative_path(F.col("uri")).alias("file_path"))
-        return (
-            with_delivery(paths)
-            .where(self.selection)
-            .select(
-                "file_path",
-                file_name(F.col("file_path")).alias("file_name"),
-                "calc_dt",
-                "feed",
-                F.concat_ws("_", "feed", F.date_format("calc_dt", "yyyyMMdd"), F.lit("RAW")).alias("raw_table"),
-            )
+        """One row per file: ``file_path, file_name, file_size, calc_dt, feed, raw_table``."""
+        return self.listing.select(
+            "file_path",
+            file_name(F.col("file_path")).alias("file_name"),
+            "file_size",
+            "calc_dt",
+            "feed",
+            F.concat_ws("_", "feed", F.date_format("calc_dt", "yyyyMMdd"), F.lit("RAW")).alias("raw_table"),
         )
 
-    def deliveries(self) -> dict[Delivery, list[str]]:
-        """Each delivery's sorted file names. They come from the listing, so no job runs."""
-        names = {}
-        for feed, calc_dt, name in sorted(self.manifest().select("feed", "calc_dt", "file_name").collect()):
-            names.setdefault(Delivery(feed, calc_dt), []).append(name)
-        return names
-
-    def lines(self) -> DataFrame:
-        """Every line with its number and its file's columns, as described in :mod:`.delimited`."""
-        lines = self.small_file_lines.where(self.selection)
-        if self.large_files is None:
-            return lines
-        return lines.unionByName(_lines_of_large_files(self.large_files.where(self.selection)))
-
-
-def with_source_file(text: DataFrame) -> DataFrame:
-    """Add to rows read from a stage the path, feed, date, size and split of the file they come from."""
-    located = text.select(
-        "*",
-        _relative_path(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
-    return with_delivery(located)
-
-
-def _lines_of_small_files(files: DataFrame) -> DataFrame:
-    text = F.replace("value", F.lit("\r\n"), F.lit("\n"))
-    with_header = files.withColumn("columns", header_columns(F.regexp_extract("value", r"^[^\n]*?(?=\r?\n|\z)", 0)))
-    lines = with_header.select("*", F.posexplode(F.split(text, "\n")).alias("index", "line_text"))
-    line_no = (F.col("index") + 1).cast("bigint")
-    return lines.select("file_path", "feed", "calc_dt", "columns", line_no.alias("line_no"), "line_text")
-
-
-def _lines_of_large_files(lines: DataFrame) -> DataFrame:
-    """Number lines that many tasks read, from each split's line count. No task sees more than one split."""
-    split_key = ["file_path", "split_start"]
-    placed = lines.select(
-        *split_key,
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    splits = placed.groupBy(split_key).agg(
-        F.min("place").alias("first_place"),
-        F.count("*").alias("line_count"),
-        F.min_by("line_text", "place").alias("first_line"),
-    )
-    so_far = Window.partitionBy("file_path").orderBy("split_start")
-    splits = with_delivery(splits).withColumns(
-        {
-            "lines_before": F.sum("line_count").over(so_far) - F.col("line_count"),
-            "header": F.first("first_line").over(so_far),
-        }
-    )
-    index = F.col("place") - F.col("first_place")
-    line_no = F.when(index.between(0, F.col("line_count") - 1), F.col("lines_before") + index + 1).otherwise(
-        F.raise_error(F.concat(F.lit("Two reads of a staged file disagree; run the load again: "), "file_path"))
-    )
-    return placed.join(splits.withColumn("columns", header_columns(F.col("header"))), split_key, "left").select(
-        "file_path", "feed", "calc_dt", "columns", line_no.alias("line_no"), "line_text"
-    )
+    def deliveries(self) -> dict[Delivery, list[StagedFile]]:
+        """Each delivery's files as they are now, in order. Files that land later do not join a load of these."""
+        files = {}
+        for feed, calc_dt, *file in sorted(self.listing.select("feed", "calc_dt", *StagedFile._fields).collect()):
+            files.setdefault(Delivery(feed, calc_dt), []).append(StagedFile(*file))
+        return files
+
+    def lines(self, wanted: Collection[str] = ()) -> DataFrame:
+        """The files' lines as described in :mod:`.delimited`, with the ``positions`` of any ``wanted`` columns.
+
+        A line ends at a line feed, to which one carriage return before it belongs. Whatever depends only on
+        the header is worked out once for a whole block of lines, and no line is shuffled.
+        """
+        blocks = with_delivery(read_blocks(self.listing, self.stage.folder, self.stage.split_bytes, self.tasks))
+        header = F.regexp_replace(F.col("first_line").cast("string"), r"\r?\n\z", "")
+        described = blocks.withColumn("columns", header_columns(header))
+        described = with_positions(described, wanted) if wanted else described
+        text = F.replace(F.col("text").cast("string"), F.lit("\r\n"), F.lit("\n"))
+        lines = described.select("*", F.posexplode(F.split(text, "\n")).alias("index", "line_text"))
+        numbered = lines.withColumn("line_no", F.col("lines_before") + F.col("index") + 1)
+        return numbered.where(F.col("index") < F.col("line_count")).drop(*_BLOCK_COLUMNS, "index")
 
 
 @dataclass(frozen=True)
@@ -186,27 +143,29 @@ class Stage:
     spark: SparkSession
     folder: str
     name: str | None = None
-    small_file_bytes: int = SMALL_FILE_BYTES
+    split_bytes: int = SPLIT_BYTES
 
     def ledger_path(self, calc_dt: date) -> str:
         return f"{self.name or self.folder}/{day_folder(calc_dt)}"
 
-    def dates(self) -> list[date]:
-        """The business dates that have a folder, in ascending order."""
+    def dates(self, first: date = date.min, last: date = date.max) -> list[date]:
+        """The business dates from ``first`` to ``last`` that have a folder, in ascending order."""
+        if not is_folder(self.spark, self.folder):
+            raise MissingStage(f"The stage {self.folder} does not exist.")
         found = map(_folder_date, matching_paths(self.spark, self.folder, DAY_FOLDERS))
-        return [day for day in found if day is not None]
-
-    def files(self, first: date = date.min, last: date = date.max) -> StagedFiles:
-        """List the day folders from ``first`` to ``last``. A date without a folder has no files."""
-        root = without_wildcards(self.folder)
-        folders = [f"{root}/{day_folder(day)}" for day in self.dates() if first <= day <= last]
-        if not folders:
-            nothing = local_frame(self.spark, [], LINES_SCHEMA)
-            return StagedFiles(nothing, nothing, None, F.lit(True))
-        listing, is_small = self.spark.read.text(folders, wholetext=True), F.col("file_size") <= self.small_file_bytes
-        small_file_lines = _lines_of_small_files(with_source_file(listing).where(is_small))
-        large_files = with_source_file(self.spark.read.text(folders, lineSep="\n")).where(~is_small)
-        return StagedFiles(listing, small_file_lines, None if large_files.isEmpty() else large_files, F.lit(True))
+        return [day for day in found if day is not None and first <= day <= last]
+
+    def files(self, first: date = date.min, last: date = date.max, feeds: Collection[str] | None = None) -> StagedFiles:
+        """The files of all or some feeds from ``first`` to ``last``, listed by tasks whenever they are used."""
+        listing = list_files(self.spark, self.folder, [day_folder(day) for day in self.dates(first, last)])
+        files = StagedFiles(self, with_delivery(listing), self.spark.sparkContext.defaultParallelism)
+        return files if feeds is None else files.where(F.col("feed").isin(*feeds))
+
+    def holding(self, files: Sequence[StagedFile]) -> StagedFiles:
+        """Exactly these files, which have been listed before."""
+        listing = with_delivery(local_frame(self.spark, files, "file_path string, file_size bigint"))
+        splits = math.ceil(sum(file.file_size for file in files) / self.split_bytes)
+        return StagedFiles(self, listing, max(splits, min(len(files), self.spark.sparkContext.defaultParallelism)))
 
 
 def _folder_date(folder: str) -> date | None:

@@ -92,9 +92,13 @@ class Warehouse:
         """The dates that a table partitioned by day holds, from the catalog alone. A missing table has none."""
         if not self.exists(table):
             return []
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)}").collect()
-        dated = (re.match(r"calc_dt=(\d{4}-\d\d-\d\d)", row.partition) for row in partitions)
-        return sorted({date.fromisoformat(found[1]) for found in dated if found})
+        return sorted(date.fromisoformat(value) for value in self.partitions(table, "calc_dt") if value[0].isdigit())
+
+    def partitions(self, table: str, name: str) -> set[str]:
+        """The values of one partition column, as the catalog writes them."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)}").collect()
+        parts = (part.partition("=") for row in listed for part in row.partition.split("/"))
+        return {value for key, _, value in parts if key == name}
 
     def refresh(self, table: str) -> None:
         """Forget a table's cached file listing, after another session has written to it."""
@@ -117,6 +121,26 @@ class Warehouse:
         if types:
             self.spark.sql(f"ALTER TABLE {self.identifier(table)} ADD COLUMNS ({column_definitions(types)})")
 
+    def drop_columns(self, table: str, names: Collection[str]) -> None:
+        """Remove columns. No data file is touched unless one still holds them.
+
+        Spark's SQL cannot drop a column of a Parquet table, so the catalog is given the new list directly.
+        """
+        kept = {name: kind for name, kind in self.types(table).items() if name not in names}
+        description = self._description(table)
+        if not self.read(table).isEmpty():
+            written = self.spark.read.option("mergeSchema", True).parquet(description["location"]).columns
+            if any(name.lower() in names for name in written):
+                self.replace(table, conform(self.read(table), kept), self.partition_columns(table), kept)
+                return
+        catalog = self.spark._jsparkSession.sharedState().externalCatalog()
+        place = (description["schema_name"], description["table_name"])
+        schema = json.loads(catalog.getTable(*place).dataSchema().json())
+        schema["fields"] = [field for field in schema["fields"] if field["name"].lower() in kept]
+        parse = self.spark._jvm.org.apache.spark.sql.types.DataType.fromJson
+        catalog.alterTableDataSchema(*place, parse(json.dumps(schema)))
+        self.refresh(table)
+
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Add rows, creating the table from them if needed, and return their number."""
         self.create(table, column_types(rows.schema), partition_by)
@@ -125,11 +149,18 @@ class Warehouse:
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), types: ColumnTypes | None = None
     ) -> int:
-        """Create or replace a table, columns and all. An old table goes only once its successor is written."""
+        """Create or replace a table, columns and all.
+
+        An old table goes only once its successor is written, and a new one whose write fails goes again.
+        """
         types = types or column_types(rows.schema)
         if not self.exists(table):
             self.create(table, types, partition_by)
-            return self._insert(table, self.shaped(table, rows))["rows"]
+            try:
+                return self._insert(table, self.shaped(table, rows))["rows"]
+            except Exception:
+                self.drop(table)
+                raise
         successor, count = self._write_beside(table, rows, types, partition_by)
         self.drop(table)
         self.spark.sql(f"ALTER TABLE {self.identifier(successor)} RENAME TO {self.identifier(table)}")
@@ -183,11 +214,7 @@ class Warehouse:
     ) -> tuple[str, int]:
         """Write a table's next content to a new table. Should the final step fail, the rows are still there."""
         pending = unique_name(f"{table}_pending")
-        try:
-            return pending, self.replace(pending, rows, partition_by, types)
-        except Exception:
-            self.drop(pending)
-            raise
+        return pending, self.replace(pending, rows, partition_by, types)
 
     def _insert(self, table: str, shaped: DataFrame, overwrite: bool = False, **metrics) -> dict:
         watched, observation = observed(shaped, **metrics)

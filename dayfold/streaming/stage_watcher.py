@@ -8,21 +8,21 @@ then repaired. A file that is rewritten under the same name is not unseen and ne
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dayfold.plans import ledger
 from dayfold.plans.feeds import FeedSettings
 from dayfold.plans.ingest import Loader
 from dayfold.plans.late_files import load_and_repair
 from dayfold.sources.filesystem import matching_paths, without_wildcards
-from dayfold.sources.stage import DAY_FOLDERS, Delivery, with_source_file
+from dayfold.sources.stage import DAY_FOLDERS, Delivery, with_delivery
 from dayfold.sources.warehouse import Warehouse
 from dayfold.streaming.runner import run_available
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_DELIVERY = ["feed", "calc_dt"]
 
 # By default Spark overlooks a new file whose modification time is a week behind the newest.
 _ANY_AGE = "36500d"
@@ -32,14 +32,21 @@ def ingest_available(loader: Loader, checkpoint: str) -> None:
     """Load every delivery that has files unseen by ``checkpoint``. Without any, nothing changes.
 
     Deliveries that were finished before the stream first ran are left alone, as a load without reload
-    would leave them.
+    would leave them. Spark's stream does not show empty files, or names that start with a dot or an
+    underscore, so those are looked for afterwards by comparing the stage with the ledger.
     """
-    spark = loader.warehouse.spark
-    loader = replace(loader, settings=loader.settings or FeedSettings.stored_in(loader.warehouse))
-    reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).option("maxFileAge", _ANY_AGE)
-    unseen = with_source_file(reader.load(f"{without_wildcards(loader.stage.folder)}/{DAY_FOLDERS}"))
-    process = partial(_load_arrivals, loader, _finished_at_first_run(loader.warehouse, f"{checkpoint}/finished"))
-    run_available(unseen.select("feed", "calc_dt").dropna(), f"{checkpoint}/stream", process)
+    warehouse, manifest = loader.warehouse, loader.stage.files().manifest()
+    loader = replace(loader, settings=loader.settings or FeedSettings.stored_in(warehouse))
+    left_alone = _finished_at_first_run(warehouse, f"{checkpoint}/finished")
+
+    reader = warehouse.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).option("maxFileAge", _ANY_AGE)
+    uri = F.replace(F.substring_index("_metadata.file_path", "/", -3), F.lit("+"), F.lit("%2B"))
+    unseen = reader.load(f"{without_wildcards(loader.stage.folder)}/{DAY_FOLDERS}")
+    unseen = with_delivery(unseen.select(F.url_decode(uri).alias("file_path"))).dropna()
+    run_available(unseen, f"{checkpoint}/stream", lambda batch, _: _load_arrivals(loader, left_alone, batch))
+
+    unshown = manifest.where((F.col("file_size") == 0) | F.col("file_name").rlike("^[._]"))
+    _load_arrivals(loader, left_alone, ledger.unrecorded_files(unshown, ledger.open_ledger(warehouse)))
 
 
 def _finished_at_first_run(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -49,14 +56,9 @@ def _finished_at_first_run(warehouse: Warehouse, folder: str) -> DataFrame:
     return warehouse.spark.read.schema(finished.schema).parquet(folder)
 
 
-def _load_arrivals(loader: Loader, left_alone: DataFrame, batch: DataFrame, _batch_id: int) -> None:
-    """Load a batch's deliveries, and any from its first date on that are still unfinished.
-
-    That second kind includes zero-byte files, which Spark counts as seen but gives no row for.
-    """
-    arrived = {Delivery(*row) for row in batch.distinct().collect()}
-    first = min((delivery.calc_dt for delivery in arrived), default=max(loader.stage.dates(), default=date.max))
-    files = loader.stage.files(first)
-    names = files.deliveries()
-    allowed = names.keys() - ledger.among(left_alone, names)
-    load_and_repair(loader, files, {delivery: names[delivery] for delivery in allowed}, arrived & allowed)
+def _load_arrivals(loader: Loader, left_alone: DataFrame, files: DataFrame) -> None:
+    open_files = files.select(_DELIVERY).join(left_alone, _DELIVERY, "left_anti")
+    if arrived := {Delivery(*row) for row in open_files.distinct().collect()}:
+        first, feeds = min(delivery.calc_dt for delivery in arrived), {delivery.feed for delivery in arrived}
+        staged = loader.stage.files(first, feeds=feeds).without(left_alone).deliveries()
+        load_and_repair(loader, staged, arrived & staged.keys())

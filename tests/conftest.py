@@ -53,6 +53,7 @@ def warehouse(new_warehouse) -> Warehouse:
 
 @pytest.fixture
 def stage(spark, tmp_path) -> Stage:
+    (tmp_path / "stage").mkdir()
     return Stage(spark, str(tmp_path / "stage"), "@test")
 
 

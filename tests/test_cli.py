@@ -22,12 +22,16 @@ def test_loading_inspecting_exporting_and_mapping_from_the_command_line(dayfold,
     assert dayfold("ingest", stage.folder, MON, "--headroom", 1) == 0
     assert "LOADED" in capsys.readouterr().out
     assert dayfold("ingest", stage.folder, MON, "--to", TUE) == 1
+    assert dayfold("ingest", f"{stage.folder}-mistyped", MON) == 1
+    assert dayfold("promote", "cars", TUE) == 1
+    assert dayfold("widen", "cars") == dayfold("verify", MON) == 0
     assert dayfold("inspect", stage.folder, TUE) == 1
     assert bag(warehouse.read(REJECTED_RECORDS), "line_no", "column_name", "bad_text") == bag([(3, "price", "n/a")])
     assert dayfold("reconcile", "cars_20250602_raw", "cars_hist") == 0
 
     assert dayfold("export", "cars_hist", tmp_path / "export") == 0
     delete_where(warehouse, "cars_hist")
+    assert dayfold("verify", MON) == 1
     assert dayfold("restore", "cars_hist", tmp_path / "export") == 0
 
     config = {"source_table": "cars_hist", "target_table": "prices", "columns": [{"target": "P", "source": "price"}]}

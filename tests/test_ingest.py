@@ -3,18 +3,22 @@
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from dayfold.errors import InvalidCarryRule, UnfinishedRawTable
 from dayfold.functions.column_types import parse_columns
 from dayfold.plans.audit import AUDIT_LOG
-from dayfold.plans.checks import reconcile_day
+from dayfold.plans.checks import COUNT_RESULTS, reconcile_loaded_feeds
 from dayfold.plans.feeds import FeedSettings
 from dayfold.plans.history import promote_history
-from dayfold.plans.ingest import RAW_LOADED
+from dayfold.plans.ingest import RAW_LOADED, LoadRun
 from dayfold.plans.ledger import LEDGER
+from dayfold.plans.widening import widen_history
 from dayfold.session import local_frame
 from dayfold.sources.stage import Delivery
+from dayfold.sources.warehouse import Warehouse
 from tests.helpers import FRI, MON, THU, TUE, WED, bag, put, type_names
 
 
@@ -27,6 +31,11 @@ def flags(warehouse, day: date) -> dict[str, tuple]:
     return {row.base_name: (row.raw_loaded, row.hist_loaded, row.enable_ind) for row in rows}
 
 
+def counts(*arguments, **options):
+    checked = reconcile_loaded_feeds(*arguments, **options)
+    return bag(checked, "feed", "raw_rows", "carried_rows", "hist_rows", "status")
+
+
 def test_a_date_without_a_folder_loads_nothing(loader):
     assert loader.ingest_day(MON) == []
     assert loader.ingest_raw("CARS", MON) is None
@@ -97,8 +106,9 @@ def test_a_delta_feed_carries_undelivered_keys_but_not_over_a_gap(loader, stage,
     carried = [("a", 2, "red", None), ("a", 2, "blue", None), ("b", 1, "red", None)]
     assert bag(warehouse.read("cars_hist").where(f"calc_dt = '{WED}'").drop("calc_dt")) == bag(replaced + carried)
     assert f"CARS_HIST has no snapshot for {THU}" in caplog.text
-    assert bag(reconcile_day(warehouse, TUE, ["CARS"], settings)) == bag([("CARS", TUE, 2, 3, 5, "PASS")])
+    assert counts(warehouse, TUE, settings) == bag([("CARS", 2, 3, 5, "PASS")])
     assert promote_history(warehouse, "CARS", FRI, settings, across_gaps=True)[0].hist_rows == 6
+    assert counts(warehouse, FRI, settings, across_gaps=True) == bag([("CARS", 1, 5, 6, "PASS")])
 
 
 def test_a_crash_stops_no_other_feed_and_a_restart_finishes_only_the_open_work(loader, stage, warehouse):
@@ -116,6 +126,118 @@ def test_a_crash_stops_no_other_feed_and_a_restart_finishes_only_the_open_work(l
     assert summary(loader.ingest_day(MON)) == [("CARS", "LOADED", 1, 1), ("VANS", "SKIPPED", None, None)]
 
 
+def test_the_ledger_shows_the_raw_table_before_the_history_changes(loader, stage, warehouse, monkeypatch):
+    create, seen = Warehouse.create, []
+
+    def look_and_create(self, table, *arguments):
+        if table == "CARS_HIST":
+            seen.append(flags(warehouse, MON))
+        create(self, table, *arguments)
+
+    monkeypatch.setattr(Warehouse, "create", look_and_create)
+    put(stage, MON, "cars.csv", "id", "1")
+    loader.ingest_day(MON)
+    assert seen == [{"CARS": (True, False, "Y")}]
+
+
+def test_an_unreadable_file_or_a_refused_column_concerns_only_its_feed(spark, loader, stage, warehouse):
+    spark.sql(f"CREATE VIEW {warehouse.identifier('bikes_hist')} AS SELECT 1 AS id, DATE'{MON}' AS calc_dt")
+    put(stage, MON, "bikes.csv", "id|gears", "1|3")
+    put(stage, MON, "cars.csv.gz", "not compressed")
+    put(stage, MON, "_vans.csv", "id", "1")
+    outcomes = loader.ingest_day(MON)
+    assert [outcome.status for outcome in outcomes] == ["BLOCKED", "FAILED", "LOADED"]
+    assert "cars.csv.gz cannot be read" in outcomes[1].message
+    assert flags(warehouse, MON)["CARS"] == (False, False, "Y")
+    logged = warehouse.read(AUDIT_LOG).where("status IN ('ERROR', 'WARNING')")
+    assert bag(logged, "column_name", "log_action", "status", "isnotnull(sql_statement || error_message)") == bag(
+        [("GEARS", "ADD_COLUMN", "ERROR", True), (None, "INFO", "WARNING", False)]
+    )
+
+
+def test_a_failed_raw_write_keeps_the_old_table_and_cannot_be_promoted(loader, stage, warehouse, monkeypatch):
+    profile = LoadRun.profile
+
+    def profile_and_spoil(run, staged):
+        profiles = profile(run, staged)
+        for name in ("cars.csv", "vans.csv"):
+            put(stage, MON, name, "id", "1|2")
+        return profiles
+
+    put(stage, MON, "cars.csv", "id", "1", "2")
+    loader.ingest_day(MON)
+    put(stage, MON, "vans.csv", "id", "1")
+    monkeypatch.setattr(LoadRun, "profile", profile_and_spoil)
+    assert [outcome.status for outcome in loader.ingest_day(MON, reload=True)] == ["FAILED", "FAILED"]
+    with pytest.raises(UnfinishedRawTable):
+        promote_history(warehouse, "CARS", MON)
+    assert warehouse.tables("*_raw*") == ["cars_20250602_raw"]
+    assert warehouse.read("cars_20250602_raw").count() == warehouse.read("cars_hist").count() == 2
+
+
+def test_respelling_delivered_text_is_warned_of(loader, stage, warehouse):
+    put(stage, MON, "cars.csv", "code", "x")
+    put(stage, TUE, "cars.csv", "code", "1.5", "7")
+    replace(loader, settings=FeedSettings(dynamic=frozenset({"CARS"}))).backfill()
+    assert warehouse.read(AUDIT_LOG).where("error_message LIKE 'CODE: %another spelling%'").count() == 1
+
+
+def test_a_carry_rule_retires_rows_and_an_invalid_one_changes_nothing(loader, stage, warehouse):
+    def ruled(rule: str) -> FeedSettings:
+        return FeedSettings({"CARS": ("id",)}, carry_rules={"CARS": rule})
+
+    put(stage, MON, "cars.csv", "id|until", f"1|{MON}", f"2|{TUE}", "3|")
+    put(stage, TUE, "cars.csv", "id|until", f"4|{MON}")
+    for day in (MON, TUE):
+        loader.ingest_raw("CARS", day)
+    for rule in ("untl > 1", "until >", "until", "count(*) > 0", "until > {{ unknown }}"):
+        with pytest.raises(InvalidCarryRule):
+            promote_history(warehouse, "CARS", [MON, TUE], ruled(rule))
+    assert not warehouse.exists("cars_hist")
+
+    promote_history(warehouse, "CARS", [MON, TUE], settings := ruled("until >= {{ V_CALC_DT }}"))
+    assert bag(warehouse.read("cars_hist").where(f"calc_dt = '{TUE}'"), "id") == bag([(2,), (4,)])
+    assert counts(warehouse, TUE, settings) == bag([("CARS", 1, 1, 2, "PASS")])
+
+
+def test_every_loaded_feed_is_counted_from_its_stored_tables(loader, stage, warehouse):
+    for feed in ("sound", "doubled", "no_raw", "no_tables", "corrupt"):
+        put(stage, MON, f"{feed}.csv", "id", "1")
+    put(stage, MON, "bare.csv", "id")
+    put(stage, MON, "refused.csv")
+    loader.ingest_day(MON)
+    warehouse.append("doubled_hist", warehouse.read("sound_hist"))
+    for table in ("no_raw_20250602_raw", "no_tables_20250602_raw", "no_tables_hist"):
+        warehouse.drop(table)
+    Path(warehouse.read("corrupt_hist").inputFiles()[0].removeprefix("file:")).write_text("no Parquet")
+
+    assert counts(warehouse, MON) == bag(
+        [
+            ("SOUND", 1, 0, 1, "PASS"),
+            ("DOUBLED", 1, 0, 2, "MISMATCH"),
+            ("NO_RAW", None, 0, 1, "RAW_MISSING"),
+            ("NO_TABLES", None, 0, None, "HIST_MISSING"),
+            ("CORRUPT", None, 0, None, "UNREADABLE"),
+            ("BARE", 0, 0, 0, "RAW_EMPTY"),
+        ]
+    )
+    assert warehouse.read(COUNT_RESULTS).count() == 6
+
+
+def test_widening_keeps_every_value_and_lets_in_the_days_that_then_fit(loader, stage, warehouse):
+    settings = FeedSettings({"CARS": ("id",)}, dynamic=frozenset({"CARS"}))
+    for number, (day, price) in enumerate({MON: "10.5", TUE: "1.255", WED: "2", THU: "n/a"}.items()):
+        put(stage, day, "cars.csv", "id|price", f"{number}|{price}")
+    replace(loader, settings=settings).backfill()
+
+    for promoted in ([2, None], [None]):
+        assert [promotion.hist_rows for promotion in widen_history(warehouse, "CARS", settings)] == promoted
+    assert type_names(warehouse.types("cars_hist"))["price"] == "decimal(5,3)"
+    prices = bag(warehouse.read("cars_hist"), "price")
+    assert prices == {(Decimal("10.5"),): 3, (Decimal("1.255"),): 2, (2,): 1}
+    assert bag(warehouse.read(AUDIT_LOG).where("log_action = 'ALTER_COLUMN'"), "column_name") == bag([("PRICE",)])
+
+
 def test_load_types_follow_the_history_or_else_the_overrides_in_force(spark):
     config = local_frame(
         spark,

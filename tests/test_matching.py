@@ -57,3 +57,9 @@ def test_staged_fleets_are_linked_only_to_clients_with_nearly_the_same_name(spar
     assert len(fleets) / 3 < len(linked) < len(fleets)
     assert {"SAME_NAME", "ONE_TYPO"} <= {fleet.match_rule for fleet in linked}
     assert min(fleet.similarity for fleet in linked) > 0.7
+
+
+def test_typing_errors_can_be_forgiven_in_short_names_too(spark):
+    rows, candidates = local_frame(spark, [("Acme",)], "own string"), local_frame(spark, [(1, "Akme")], "id int, name string")
+    matched = [best_matches(rows, "own", candidates, "id", "name", shortest).first().id for shortest in (4, 5)]
+    assert matched == [1, None]

@@ -2,8 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from dayfold.concurrency import batched_writes, in_parallel
-from dayfold.session import scratch_tables, shared_folder
+from dayfold.concurrency import in_parallel
+from dayfold.session import scratch_tables, session_settings, shared_folder
 from dayfold.sources.filesystem import matching_paths
 
 
@@ -37,15 +37,8 @@ def test_parallel_work_all_ends_before_an_error_is_raised(spark):
     assert len(done) == 19
 
 
-def test_queued_items_are_written_in_order_even_if_the_block_fails(spark):
-    written = []
-    with pytest.raises(KeyError), batched_writes(spark, written.extend) as add:
-        for number in range(50):
-            add(number)
+def test_settings_are_put_back_or_unset_again(spark):
+    with pytest.raises(KeyError), session_settings(spark, {"spark.sql.shuffle.partitions": "3", "made.up": "1"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
         raise KeyError
-    assert written == list(range(50))
-
-
-def test_a_failed_write_is_not_swallowed(spark):
-    with pytest.raises(ZeroDivisionError), batched_writes(spark, lambda items: 1 / 0) as add:
-        add("entry")
+    assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("made.up", None)) == ("8", None)

@@ -12,7 +12,7 @@ from dayfold.functions import spelling
 from dayfold.functions.column_types import ColumnType
 from dayfold.operators.inference import profile_deliveries
 from dayfold.session import local_frame
-from dayfold.sources.delimited import LINES_SCHEMA, load_by_name
+from dayfold.sources.delimited import LINES_SCHEMA, load_by_name, with_positions
 from dayfold.sources.stage import Delivery
 from tests.helpers import MON, bag, type_names
 
@@ -62,7 +62,7 @@ def expected_problem(text: str, target: ColumnType) -> str | None:
 
 def lines_of(spark, columns: dict[str, list[str]]):
     texts = ["|".join(columns), *("|".join(record) for record in zip(*columns.values()))]
-    rows = [("f", "FEED", MON, list(columns), number, text) for number, text in enumerate(texts, 1)]
+    rows = [("f", "FEED", MON, list(columns), 0, number, text) for number, text in enumerate(texts, 1)]
     return local_frame(spark, rows, LINES_SCHEMA)
 
 
@@ -115,5 +115,5 @@ def test_loading_keeps_text_as_written_and_takes_halves_away_from_zero(spark):
         },
     )
     names = {"text": "string", "day": "date", "money": "decimal(4,2)", "whole": "bigint", "absent": "date"}
-    loaded = load_by_name(lines, {name: ColumnType.parse(kind) for name, kind in names.items()})
+    loaded = load_by_name(with_positions(lines, names), {name: ColumnType.parse(kind) for name, kind in names.items()})
     assert bag(loaded) == bag([(" ", MON, Decimal("0.01"), 3, None), ('"0,07"', None, Decimal("-1.00"), -3, None)])

@@ -1,14 +1,18 @@
+import gzip
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from dayfold.errors import MissingStage
+from dayfold.functions.column_types import parse_columns
 from dayfold.operators.dedup import latest_rows
 from dayfold.session import local_frame
 from dayfold.sources.archive import archived_headers, archived_lines, restore_stage
-from dayfold.sources.delimited import inspect_files
-from dayfold.sources.stage import Delivery, Stage
-from tests.helpers import MON, TUE, WED, bag, put
+from dayfold.sources.delimited import inspect_files, load_by_name, numbered_by_file
+from dayfold.sources.stage import Stage, day_folder
+from tests.helpers import MON, TUE, WED, bag, executed_plan, put
 
 ARCHIVE_COLUMNS = "file_path string, line_no bigint, line_text string"
 
@@ -20,6 +24,8 @@ def test_the_folder_gives_the_date_and_the_name_gives_the_feed(stage):
         "Asset_2025060120250602": "ASSET",
         "Asset_.csv": "ASSET",
         "Asset_Values.txt": "ASSET_VALUES",
+        "_cars.csv": "_CARS",
+        ".cars.csv": "",
         "Zone_2025.csv": "ZONE_2025",
         "Odd name+1%[é].csv": "ODD NAME+1%[É]",
     }
@@ -33,11 +39,13 @@ def test_the_folder_gives_the_date_and_the_name_gives_the_feed(stage):
     assert listed == bag([(name, feed, MON) for name, feed in feeds.items()])
 
 
-def test_a_missing_stage_or_day_has_no_files(stage):
+def test_a_missing_day_has_no_files_but_a_missing_stage_is_an_error(stage):
     assert stage.files().manifest().isEmpty()
     put(stage, MON, "a.csv", "id")
     assert stage.files(TUE, TUE).manifest().isEmpty()
-    assert stage.files(TUE, TUE).only([Delivery("A", TUE)]).lines().isEmpty()
+    assert stage.files(TUE, TUE, ["A"]).lines().isEmpty()
+    with pytest.raises(MissingStage):
+        replace(stage, folder=f"{stage.folder}x").files()
 
 
 def test_file_structure(stage):
@@ -58,26 +66,39 @@ def test_file_structure(stage):
     }
 
 
-def test_files_read_in_many_splits_give_the_same_lines_as_files_read_whole(stage, configure):
-    records = [f"{number}|é{'x' * (number % 40)}" if number % 50 else "Id|Name" for number in range(1, 900)]
-    put(stage, MON, "big.csv", "\ufeffId|Name", *records)
-    put(stage, MON, "big.2.csv", *(f"{line}\r" for line in ["Name|Id", *records, "", "a\rb|1"]))
-    put(stage, TUE, "small.csv", "id", "1")
-    shown = ("file_path", "feed", "calc_dt", "columns", "line_no", "if(line_no > 1, line_text, '')")
-    whole = bag(stage.files().lines().where("line_text != ''"), *shown)
+@pytest.mark.parametrize("split_bytes", [1, 7, 200, 10**6])
+def test_the_size_of_splits_changes_no_line(stage, split_bytes):
+    records = [f"{number}|é{'x' * (number % 9)}" if number % 10 else "Id|Name" for number in range(1, 40)]
+    put(stage, MON, "plain.csv", "\ufeffId|Name", *records)
+    put(stage, MON, "_windows.csv", *(f"{line}\r" for line in ["Name|Id", *records, "", "a\rb|1"]))
+    folder = Path(stage.folder, day_folder(MON))
+    (folder / "unended.csv").write_bytes(b"id\r\n1\r\n2\r")
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(b"id\n1\n"))
+    files = {
+        "plain.csv": (["id", "name"], ["\ufeffId|Name", *records]),
+        "_windows.csv": (["name", "id"], ["Name|Id", *records, "", "a\rb|1"]),
+        "unended.csv": (["id"], ["id", "1", "2\r"]),
+        "packed.csv.gz": (["id"], ["id", "1"]),
+    }
+    lines = replace(stage, split_bytes=split_bytes).files().lines()
+    read = bag(numbered_by_file(lines, lines), "substring_index(file_path, '/', -1)", "columns", "line_no", "line_text")
+    assert read == bag([(name, header, *line) for name, (header, texts) in files.items() for line in enumerate(texts, 1)])
+
 
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    split = replace(stage, small_file_bytes=100).files()
-    assert split.large_files.rdd.getNumPartitions() > 10
-    assert bag(split.lines().where("line_text != ''"), *shown) == whole
-    assert whole.total() == 900 + 901 + 2
+def test_a_file_of_many_blocks_loads_without_a_shuffle_of_lines_or_a_header_search_per_record(stage):
+    put(stage, MON, "big.csv", "filler|id", *(f"{'x' * 99}|{number}" for number in range(30_000)))
+    types = parse_columns("id bigint, absent string")
+    records = load_by_name(replace(stage, split_bytes=2_500_000).files().lines(types), types)
+    assert bag(records) == bag([(number, None) for number in range(30_000)])
+    per_line, per_block = executed_plan(records).split("Generate posexplode")
+    assert not re.search("Exchange|Join|array_position", per_line) and "array_position" in per_block
 
 
 def test_files_of_other_deliveries_are_never_opened(stage):
     put(stage, MON, "wanted.csv", "id", "1")
     # Made up for the test: this is no gzip data, so opening it would fail.
     put(stage, MON, "other.csv.gz", "not compressed")
-    assert stage.files().only([Delivery("WANTED", MON)]).lines().where("line_text != ''").count() == 2
+    assert stage.files(feeds=["WANTED"]).lines().where("line_text != ''").count() == 2
 
 
 def test_a_restored_archive_has_the_same_bytes_and_lines(spark, tmp_path, configure):

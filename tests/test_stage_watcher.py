@@ -3,10 +3,12 @@
 from dayfold.plans.feeds import FeedSettings
 from dayfold.plans.ingest import Loader
 from dayfold.plans.ledger import LEDGER
+from dayfold.session import local_frame
+from dayfold.sources.warehouse import BY_DAY
 from dayfold.streaming.stage_watcher import ingest_available
 from tests.helpers import MON, TUE, WED, bag, put, type_names
 
-SETTINGS = FeedSettings(dict.fromkeys(["PART", "GAP", "SPOILED"], ("id",)))
+SETTINGS = FeedSettings(dict.fromkeys(["PART", "GAP", "SPOILED", "GIVEN"], ("id",)))
 
 ON_TIME = [
     (MON, "part.csv", "id|v", "1|a", "2|a"),
@@ -21,10 +23,13 @@ ON_TIME = [
     (TUE, "first.csv", "amount", "22.5"),
     (MON, "added.csv", "id", "1"),
     (TUE, "added.csv", "id|code", "2|5"),
+    (TUE, "given.csv", "id|extra", "3|x"),
+    (WED, "given.csv", "id", "5"),
+    (MON, "_hidden.csv", "id", "1"),
 ]
 
-# Late files that complete a day, fill a gap, spoil a loaded day, widen a history's first types, and retype
-# an added column. The ragged one is made up for the test.
+# Late files that complete a day, fill a gap, spoil a loaded day, widen a history's first types, retype an
+# added column, and spoil a delivery that had replaced given rows. The ragged ones are made up for the test.
 LATE = [
     (TUE, "part.2.csv", "v|id", "b|2"),
     (TUE, "gap.csv", "id|v", "2|b"),
@@ -32,6 +37,8 @@ LATE = [
     (MON, "first.2.csv", "amount", "10.25"),
     (TUE, "added.2.csv", "id|code", "3|007"),
     (TUE, "blank.csv"),
+    (TUE, "given.2.csv", "id", "4|4"),
+    (MON, "_hidden.2.csv", "id", "2"),
 ]
 
 
@@ -42,13 +49,21 @@ def contents(warehouse) -> dict:
     return histories | {LEDGER: bag(warehouse.read(LEDGER).drop("last_load_dttm", "last_update_dttm"))}
 
 
-def test_late_files_are_repaired_into_the_result_of_a_backfill(new_warehouse, stage, tmp_path):
-    watching, checkpoint = Loader(new_warehouse(), stage, SETTINGS), str(tmp_path / "checkpoint")
-    for arrivals in ([], ON_TIME, LATE):
-        for file in arrivals:
+def test_late_files_are_repaired_into_the_result_of_a_backfill(spark, new_warehouse, stage, tmp_path):
+    def arrive(files: list[tuple]) -> None:
+        for file in files:
             put(stage, *file)
         ingest_available(watching, checkpoint)
-    backfilling = Loader(new_warehouse(), stage, SETTINGS)
+
+    watching, backfilling = (Loader(new_warehouse(), stage, SETTINGS) for _ in range(2))
+    checkpoint, given = str(tmp_path / "checkpoint"), local_frame(spark, [(1, TUE), (2, TUE)], "id int, calc_dt date")
+    for loader in (watching, backfilling):
+        loader.warehouse.replace("given_hist", given, BY_DAY)
+    arrive([])
+    arrive(ON_TIME)
+    (before_the_late_day,) = (file for file in watching.warehouse.read("added_hist").inputFiles() if str(MON) in file)
+    arrive(LATE)
+    assert before_the_late_day in watching.warehouse.read("added_hist").inputFiles()
     backfilling.backfill()
     assert contents(watching.warehouse) == contents(backfilling.warehouse)
 

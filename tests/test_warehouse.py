@@ -89,3 +89,9 @@ def test_tables_are_found_by_pattern_whatever_the_case(warehouse):
     for name in ("A_HIST", "b_hist", "ahist", "b_hist_old"):
         warehouse.create(name, {"id": ColumnType.parse("int")})
     assert warehouse.tables("*_Hist") == ["a_hist", "b_hist"]
+
+
+def test_a_dropped_column_can_return_in_another_type_even_if_files_held_it(warehouse, table):
+    warehouse.drop_columns(table, ["amount"])
+    warehouse.add_columns(table, {"amount": ColumnType.parse("string")})
+    assert bag(warehouse.read(table), "id", "amount") == bag([(row[0], None) for row in ROWS])
