@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from dayfold.fleet.document_reports import control_totals
 from dayfold.fleet.documents import combine_documents, open_documents
 from dayfold.fleet.tables import HISTORIES
-from dayfold.operators.snapshots import snapshot_at
-from dayfold.plans.checks import reconcile_day
+from dayfold.plans.checks import reconcile_loaded_feeds
 from dayfold.plans.ingest import LOADED, SKIPPED, Loader
 
 log = logging.getLogger(__name__)
@@ -32,11 +31,12 @@ def daily_close(loader: Loader, calc_dt: date) -> DataFrame:
         for outcome in loader.ingest_day(calc_dt, feeds=HISTORIES)
         if outcome.status in (LOADED, SKIPPED) and warehouse.exists(outcome.delivery.raw_table)
     ]
-    for check in reconcile_day(warehouse, calc_dt, stored, loader.settings).collect() if stored else ():
-        if check.hist_rows != check.raw_rows + check.carried_rows:
-            raise CountMismatch(f"Documents were not built, because the counts disagree: {check.asDict()}")
+    checks = reconcile_loaded_feeds(warehouse, calc_dt, loader.settings, loader.across_gaps, stored, loader.now)
+    for check in checks.collect():
+        if check.hist_rows is None or check.hist_rows != check.raw_rows + check.carried_rows:
+            raise CountMismatch(f"Documents were not built, because {check.feed} is {check.status}: {check.message}")
         if check.status != "PASS":
             log.warning("%s of %s is %s.", check.feed, calc_dt, check.status)
     combine_documents(warehouse, calc_dt, now=loader.now)
-    totals = control_totals(snapshot_at(open_documents(warehouse), calc_dt), ["fleetco_id"])
+    totals = control_totals(open_documents(warehouse).between(calc_dt, calc_dt), ["fleetco_id"])
     return totals.drop("childless", "longest_list")

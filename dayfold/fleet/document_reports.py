@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayfold.fleet.documents import is_first_page
+from dayfold.fleet.documents import Documents
 from dayfold.fleet.tables import invoice_key_of_asset
 from dayfold.functions.amounts import MONEY, array_total, count_total, total
 from dayfold.operators.changes import change_kind, day_pairs, presence
@@ -24,71 +24,64 @@ def _page_open_total() -> Column:
     return array_total(F.col("recv_json").cast(f"array<struct<assetinvoiceopenar:{MONEY}>>")["assetinvoiceopenar"])
 
 
-def document_values(documents: DataFrame, columns: Sequence[str], paths: Paths) -> DataFrame:
+def document_values(documents: Documents, columns: Sequence[str], paths: Paths) -> DataFrame:
     """One row per document, with some of its columns and typed values from its sections."""
-    return documents.where(is_first_page()).select(*columns, *extract("asset_json", paths))
+    return documents.bodies.select(*columns, *extract("asset_json", paths))
 
 
-def document_totals(documents: DataFrame, columns: Sequence[str], paths: Paths) -> DataFrame:
-    """Like :func:`document_values`, followed by each document's ``receivables_count`` and ``open_total``.
+def _narrowed(documents: Documents, paths: Paths) -> Documents:
+    """Documents with values in place of their sections, so that those cross no shuffle."""
+    return documents._replace(bodies=document_values(documents, ["*"], paths).drop("asset_json"))
 
-    All documents of one asset and day have the same receivables, so their further pages are summed once.
-    """
-    asset_day = ["calc_dt", *_ASSET]
-    pages = documents.select("*", *extract("asset_json", paths), _page_open_total().alias("page_total"))
-    further = pages.where(~is_first_page()).select(*asset_day, "recv_page", "page_total").distinct()
-    further_totals = further.groupBy(asset_day).agg(F.sum("page_total").alias("further_total"))
-    open_total = (F.col("page_total") + F.zeroifnull(F.col("further_total"))).cast(MONEY)
-    return join_null_safe(pages.where(is_first_page()), further_totals, asset_day, "left").select(
-        *columns, *paths, "receivables_count", open_total.alias("open_total")
-    )
+
+def document_totals(documents: Documents, columns: Sequence[str], paths: Paths) -> DataFrame:
+    """Like :func:`document_values`, followed by each document's ``receivables_count`` and ``open_total``."""
+    summed = _narrowed(documents, paths).with_sums(open_total=_page_open_total())
+    return summed.select(*columns, *paths, "receivables_count", F.col("open_total").cast(MONEY))
 
 
-def control_totals(documents: DataFrame, by: Sequence[str]) -> DataFrame:
+def control_totals(documents: Documents, by: Sequence[str]) -> DataFrame:
     """Counts and amounts per group. A lease or receivable counts once for each document that holds it."""
     values = {
         "client": ("CLIENT_DATA.clientid", "string"),
         "lease": ("LEASE_DATA.assetnumber", "string"),
         "book_value": ("LEASE_DATA.remainingbookvalue", MONEY),
     }
-    first, listed = is_first_page(), F.col("receivables_count")
-    return documents.select("*", *extract("asset_json", values)).groupBy(*by).agg(
-        F.count_if(first).alias("documents"),
-        F.count_if(first & F.col("client").isNotNull()).alias("with_client"),
-        F.count_if(first & F.col("lease").isNotNull()).alias("with_lease"),
+    listed = F.col("receivables_count")
+    return _narrowed(documents, values).with_sums(open_total=_page_open_total()).groupBy(*by).agg(
+        F.count("*").alias("documents"),
+        F.count("client").alias("with_client"),
+        F.count("lease").alias("with_lease"),
         F.count_if(listed == 0).alias("childless"),
-        count_total(F.when(first, listed)).alias("receivables_count"),
+        count_total(listed).alias("receivables_count"),
         F.max(listed).alias("longest_list"),
-        total(_page_open_total()).alias("open_total"),
-        total(F.when(first, F.col("book_value"))).alias("book_value"),
+        total("open_total").alias("open_total"),
+        total("book_value").alias("book_value"),
     )
 
 
-def receivable_rows(documents: DataFrame, columns: Sequence[str], paths: Paths, receivable_paths: Paths) -> DataFrame:
+def receivable_rows(documents: Documents, columns: Sequence[str], paths: Paths, receivable_paths: Paths) -> DataFrame:
     """One row per document and receivable, and one with null receivable values for a document without any."""
-    keep = [*columns, *extract("asset_json", paths), "receivables_count"]
-    return unnest(documents, keep, "recv_json", "receivables_count", receivable_paths)
+    pages = _narrowed(documents, paths).with_pages()
+    return unnest(pages, [*columns, *paths, "receivables_count"], "recv_json", receivable_paths)
 
 
-def document_keys(documents: DataFrame) -> DataFrame:
+def document_keys(documents: Documents) -> DataFrame:
     """Which keys the sections and receivables have, and how often they are filled."""
-    bodies = section_objects(documents.where(is_first_page()), "asset_json")
-    return key_census(bodies.unionByName(list_objects(documents, "recv_json")))
+    bodies = section_objects(documents.bodies, "asset_json")
+    return key_census(bodies.unionByName(list_objects(documents.with_pages(), "recv_json")))
 
 
-def document_changes(documents: DataFrame, calc_dt: date) -> DataFrame:
+def document_changes(documents: Documents, calc_dt: date) -> DataFrame:
     """The assets whose documents on ``calc_dt`` differ from the day before, dates and load time aside.
 
     Only the documents' keys and hashes are read.
     """
-
-    def list_hash(on_day: Column) -> Column:
-        """Documents that differ only in a date share a body hash, and each of them holds the same list."""
-        return F.try_divide(F.sum(F.when(on_day, F.col("recv_hash"))), F.count_if(on_day & is_first_page()))
-
-    two_days = day_pairs(documents.where(F.col("calc_dt").between(calc_dt - ONE_DAY, calc_dt)), [calc_dt])
-    bodies = two_days.groupBy(*_ASSET, "body_hash").agg(
-        *presence(), list_hash(~F.col("is_current")).alias("old_list"), list_hash(F.col("is_current")).alias("new_list")
+    hashed = documents.between(calc_dt - ONE_DAY, calc_dt).with_sums(recv_hash=F.col("recv_hash"))
+    bodies = day_pairs(hashed, [calc_dt]).groupBy(*_ASSET, "body_hash").agg(
+        *presence(),
+        F.max(F.when(~F.col("is_current"), F.col("recv_hash"))).alias("old_list"),
+        F.max(F.when(F.col("is_current"), F.col("recv_hash"))).alias("new_list"),
     )
     compared = bodies.groupBy(_ASSET).agg(
         F.bool_or("before").alias("before"),
@@ -104,7 +97,7 @@ def document_changes(documents: DataFrame, calc_dt: date) -> DataFrame:
     ).dropna(subset=["change_kind"])
 
 
-def reconcile_receivables(documents: DataFrame, assets: DataFrame, invoices: DataFrame) -> DataFrame:
+def reconcile_receivables(documents: Documents, assets: DataFrame, invoices: DataFrame) -> DataFrame:
     """Account for every invoice row: whether the documents hold it once, several times, or why not at all.
 
     ``open_total`` is what the invoice history owes under each ``outcome``, and ``documented_total`` what a
@@ -112,16 +105,16 @@ def reconcile_receivables(documents: DataFrame, assets: DataFrame, invoices: Dat
     """
     numbers = invoice_key_of_asset(invoices)
     key = ["calc_dt", *(value.alias(name) for name, value in numbers.items())]
-    stored = documents.withColumnRenamed("asset_id", "assetnumber")
+    stored = documents.with_sums(documented=_page_open_total()).withColumnRenamed("asset_id", "assetnumber")
     parts = {
         "invoice": invoices.select("calc_dt", *numbers, F.col("assetinvoiceopenar").alias("owed")),
         "asset": assets.select(*key),
-        "page": stored.select(*key, is_first_page().alias("is_document"), _page_open_total().alias("documented")),
+        "document": stored.select(*key, "documented"),
     }
     per_asset = union_labelled(parts, "part").groupBy("calc_dt", *numbers).agg(
         F.count_if(F.col("part") == "invoice").alias("invoice_rows"),
         F.count_if(F.col("part") == "asset").alias("asset_rows"),
-        F.count_if("is_document").alias("documents"),
+        F.count_if(F.col("part") == "document").alias("documents"),
         F.sum("owed").alias("owed"),
         F.sum("documented").alias("documented"),
     )

@@ -7,38 +7,50 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayfold.fleet.documents import DOCUMENT_COLUMNS, DocumentInputs, asset_documents
+from dayfold.fleet.documents import (
+    DOCUMENT_COLUMNS,
+    PAGE_COLUMNS,
+    DocumentInputs,
+    Documents,
+    document_bodies,
+    receivable_pages,
+    receivables_table,
+)
 from dayfold.functions.column_types import parse_columns
 from dayfold.functions.keys import FINGERPRINT, row_fingerprint
 from dayfold.functions.variants import content
 from dayfold.operators.snapshots import business_dates
 from dayfold.sources.extract import Tables
-from dayfold.sources.warehouse import Warehouse
+from dayfold.sources.warehouse import BY_DAY, Warehouse
 from dayfold.streaming.runner import run_available
 
 _BY_DAY_AND_BATCH = ("calc_dt", "batch_id")
 
 
-def stream_documents(assets: DataFrame, tables: Tables, warehouse: Warehouse, table: str, checkpoint: str) -> DataFrame:
+def stream_documents(assets: DataFrame, tables: Tables, warehouse: Warehouse, table: str, checkpoint: str) -> Documents:
     """Add to ``table`` the documents of asset rows that it does not hold yet, and return all documents.
 
     The other inputs are read from ``tables`` anew for each batch. A batch owns one partition under each of
     its dates and compares only with earlier batches, so repeating it replaces its own rows and no others.
+    A date's receivables are stored once, with its first assets.
     """
     warehouse.create(table, parse_columns(f"{DOCUMENT_COLUMNS}, batch_id bigint"), _BY_DAY_AND_BATCH)
+    warehouse.create(receivables_table(table), parse_columns(PAGE_COLUMNS), BY_DAY)
     run_available(assets, checkpoint, partial(add_documents, tables, warehouse, table))
-    return warehouse.read(table).drop("batch_id")
+    return Documents(warehouse.read(table).drop("batch_id"), warehouse.read(receivables_table(table)))
 
 
 def add_documents(tables: Tables, warehouse: Warehouse, table: str, assets: DataFrame, batch_id: int) -> None:
     """Store the documents of one batch of asset rows."""
-    days = business_dates(assets)
+    days, inputs, receivables = business_dates(assets), DocumentInputs.read(tables), receivables_table(table)
+    if new_days := set(days) - set(warehouse.days(receivables)):
+        warehouse.replace_days(receivables, receivable_pages(inputs.on(new_days).invoices), new_days)
     if set(days) & set(warehouse.days(table)):
         earlier = warehouse.read(table).where(F.col("calc_dt").isin(days) & (F.col("batch_id") < batch_id))
         known = _fingerprinted(earlier, F.variant_get("asset_json", "$.ASSET_DATA", "variant")).select(*FINGERPRINT)
         arrived = _fingerprinted(assets, F.to_variant_object(F.struct("*")))
         assets = arrived.join(known, list(FINGERPRINT), "left_anti").drop(*FINGERPRINT)
-    documents = asset_documents(DocumentInputs.read(tables).on(days)._replace(assets=assets))
+    documents = document_bodies(inputs.on(days)._replace(assets=assets))
     warehouse.overwrite(table, documents.withColumn("batch_id", F.lit(batch_id)), _BY_DAY_AND_BATCH)
 
 

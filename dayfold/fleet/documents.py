@@ -1,10 +1,9 @@
 """Asset documents: one nested record per asset with its client, lease, funding company and receivables.
 
-``asset_json`` has the sections ``ASSET_DATA``, ``CLIENT_DATA`` and ``LEASE_DATA``, and ``recv_json`` lists
-whole invoice rows. Both are variants, so a column that a feed gains appears without a change to the table.
-
-A document is one row, with ``recv_page`` 0. Only if its receivables are too many for one row does it
-continue on rows with higher pages. ``receivables_count`` is always the whole document's.
+A document is always one row of the document table. Its ``asset_json`` has the sections ``ASSET_DATA``,
+``CLIENT_DATA`` and ``LEASE_DATA``. Its receivables are always in a second table, once per asset and day, as
+pages whose ``recv_json`` lists whole invoice rows. So no row grows with an asset's invoices, however many it
+has. Both columns are variants, in which a column that a feed gains appears without a change to a table.
 
 ``body_hash`` and ``recv_hash`` stand for a row's content without its dates, so that changes can be found
 without reading the documents. The second is a sum over the receivables: blind to their order and paging,
@@ -23,24 +22,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayfold.concurrency import in_parallel
-from dayfold.fleet.tables import (
-    ASSETS,
-    CLIENTS,
-    FUNDING_LOOKUP,
-    INVOICES,
-    LEASES,
-    SOURCE_DATE,
-    invoice_key_of_asset,
-    with_funding,
-)
+from dayfold.concurrency import in_parallel, side_by_side
+from dayfold.fleet.tables import ASSET_KEY, ASSETS, CLIENTS, FUNDING_LOOKUP, INVOICES, LEASES, SOURCE_DATE, with_funding
 from dayfold.functions.column_types import parse_columns
-from dayfold.functions.keys import content_hash
+from dayfold.functions.keys import content_hash, key_number
 from dayfold.functions.sql_text import clock, column, quoted
-from dayfold.operators.nesting import PAGE_SIZE, nest_children, sections
-from dayfold.operators.partitioning import spread
+from dayfold.functions.variants import elements
+from dayfold.operators.nesting import PAGE_SIZE, page_children, sections
+from dayfold.operators.partitioning import spread, without_partitioning
 from dayfold.operators.snapshots import business_dates
-from dayfold.session import local_frame, observed
+from dayfold.session import local_frame
 from dayfold.sources.extract import Tables
 from dayfold.sources.warehouse import BY_DAY, Warehouse
 
@@ -53,11 +44,16 @@ BACKFILL_PROGRESS = "document_backfills"
 MAPPING_ID = "Inputs_Combined_V1"
 SECTIONS = ("ASSET_DATA", "CLIENT_DATA", "LEASE_DATA")
 
+# What ties a document to its receivables: the date, and the client and asset numbers read as numbers.
+LIST_KEY = ["calc_dt", "client_key", "asset_key"]
+
+_KEY_TYPE = "decimal(38,0)"
+_LIST_KEY_COLUMNS = f"calc_dt date, client_key {_KEY_TYPE}, asset_key {_KEY_TYPE}"
 DOCUMENT_COLUMNS = (
-    "calc_dt date, asset_id string, clientnumber string, fleetco_id bigint, ineligible_ind boolean, "
-    "asset_json variant, recv_json variant, receivables_count bigint, recv_page int, "
-    "body_hash bigint, recv_hash decimal(38,0), load_timestamp timestamp_ntz, mapping_id string"
+    f"{_LIST_KEY_COLUMNS}, asset_id string, clientnumber string, fleetco_id bigint, ineligible_ind boolean, "
+    "asset_json variant, body_hash bigint, load_timestamp timestamp_ntz, mapping_id string"
 )
+PAGE_COLUMNS = f"{_LIST_KEY_COLUMNS}, recv_page int, recv_json variant, recv_count bigint, recv_hash decimal(38,0)"
 _PROGRESS_COLUMNS = "run_name string, calc_dt date"
 
 
@@ -82,58 +78,92 @@ class BuildReport(NamedTuple):
     seconds: float
 
 
-def is_first_page() -> Column:
-    return F.col("recv_page") == 0
+class Documents(NamedTuple):
+    """The one way to read documents: ``bodies`` has a row for each, and the methods attach their ``pages``."""
+
+    bodies: DataFrame
+    pages: DataFrame
+
+    def between(self, first: date, last: date) -> Documents:
+        return Documents(*(rows.where(F.col("calc_dt").between(first, last)) for rows in self))
+
+    def with_sums(self, **per_page: Column) -> DataFrame:
+        """One row per document, with its ``receivables_count`` and the named values summed over its pages."""
+        values = {"receivables_count": F.col("recv_count"), **per_page}
+        sums = self.pages.groupBy(LIST_KEY).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        summed = self.bodies.join(without_partitioning(sums), LIST_KEY, "left")
+        return summed.withColumns({name: F.zeroifnull(F.col(name)) for name in values})
+
+    def with_pages(self) -> DataFrame:
+        """One row per document and page of ``recv_json``. A document without receivables has one, with null."""
+        return self.with_sums().join(self.pages.select(*LIST_KEY, "recv_page", "recv_json"), LIST_KEY, "left")
+
+    def whole(self) -> DataFrame:
+        """One row per document with all its receivables in ``recv_json``, for readers that can hold such a row."""
+        lists = self.pages.groupBy(LIST_KEY).agg(F.flatten(F.collect_list(elements(F.col("recv_json")))).alias("all"))
+        listed = self.bodies.join(without_partitioning(lists), LIST_KEY, "left")
+        return listed.withColumn("recv_json", F.coalesce("all", F.array()).cast("variant")).drop("all")
 
 
-def asset_documents(inputs: DocumentInputs, now: datetime | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
+def document_bodies(inputs: DocumentInputs, now: datetime | None = None) -> DataFrame:
     """One document per distinct combination of an asset row, its client and lease rows and a funding company.
 
     Each input is made distinct before the joins, so copies never multiply each other and the wide joined
     rows need no shuffle of their own. Values stay structs until the last step.
     """
     asset_row = F.struct(*map(column, inputs.assets.columns))
-    keyed = inputs.assets.select("calc_dt", "clientnumber", "assetnumber", "lendercode", asset_row.alias("asset"))
+    keyed = inputs.assets.select("calc_dt", *ASSET_KEY, "lendercode", asset_row.alias("asset"))
     funded = spread(with_funding(keyed, inputs.lookup, "fleetco_id").distinct(), inputs.assets.select("calc_dt"))
+    leases = inputs.leases.repartition("calc_dt", *ASSET_KEY).distinct()
     same_client = "a.calc_dt = c.calc_dt AND a.clientnumber = c.clientid"
     same_asset = "a.calc_dt = l.calc_dt AND a.clientnumber = l.clientnumber AND a.assetnumber = l.assetnumber"
     bodies = (
         funded.alias("a")
         .join(inputs.clients.distinct().alias("c"), F.expr(same_client), "left")
-        .join(inputs.leases.distinct().alias("l"), F.expr(same_asset), "left")
+        .join(leases.alias("l"), F.expr(same_asset), "left")
         .select("a.*", sections(dict(zip(SECTIONS, ("a.asset", "c", "l")))).alias("body"))
     )
-    on = {"calc_dt": F.col("calc_dt"), **invoice_key_of_asset(inputs.invoices)}
-    return nest_children(bodies, inputs.invoices, on, "receivables", page_size).select(
+    content = [value for name, history in zip(SECTIONS, inputs) for value in _undated(f"body.{name}", history)]
+    return bodies.select(
         "calc_dt",
+        *(key_number(F.col(text), _KEY_TYPE).alias(name) for name, text in zip(LIST_KEY[1:], ASSET_KEY)),
         F.col("assetnumber").alias("asset_id"),
         "clientnumber",
         "fleetco_id",
         F.lit(False).alias("ineligible_ind"),
         F.to_variant_object("body").alias("asset_json"),
-        F.to_variant_object("receivables.rows").alias("recv_json"),
-        F.col("receivables.total").alias("receivables_count"),
-        F.col("receivables.page").alias("recv_page"),
-        *_change_hashes(inputs),
+        F.expr(content_hash(["fleetco_id", *content])).alias("body_hash"),
         clock(now).alias("load_timestamp"),
         F.lit(MAPPING_ID).alias("mapping_id"),
     )
 
 
-def _change_hashes(inputs: DocumentInputs) -> list[Column]:
-    def undated(row: str, history: DataFrame) -> list[str]:
-        return [f"{row}.{quoted(name)}" for name in history.columns if name not in ("calc_dt", SOURCE_DATE)]
+def receivable_pages(invoices: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Every asset's invoice rows of a day, in pages."""
+    keys = [F.col("calc_dt"), *(F.col(name).cast(_KEY_TYPE) for name in ASSET_KEY)]
+    invoice = content_hash(_undated("invoice", invoices))
+    return page_children(invoices, dict(zip(LIST_KEY, keys)), page_size).select(
+        *LIST_KEY,
+        F.col("page").alias("recv_page"),
+        F.to_variant_object("rows").alias("recv_json"),
+        F.size("rows").cast("bigint").alias("recv_count"),
+        F.expr(f"aggregate(rows, CAST(0 AS decimal(38,0)), (so_far, invoice) -> so_far + {invoice})").alias("recv_hash"),
+    )
+
+
+def _undated(row: str, history: DataFrame) -> list[str]:
+    return [f"{row}.{quoted(name)}" for name in history.columns if name not in ("calc_dt", SOURCE_DATE)]
+
 
-    body = [value for name, history in zip(SECTIONS, inputs) for value in undated(f"body.{name}", history)]
-    invoice = content_hash(undated("invoice", inputs.invoices))
-    listed = f"aggregate(receivables.rows, CAST(0 AS decimal(38,0)), (so_far, invoice) -> so_far + {invoice})"
-    return [F.expr(content_hash(["fleetco_id", *body])).alias("body_hash"), F.expr(listed).alias("recv_hash")]
+def receivables_table(documents: str = DOCUMENTS) -> str:
+    return f"{documents}_receivables"
 
 
-def open_documents(warehouse: Warehouse) -> DataFrame:
-    """A warehouse's document table, created empty on first use."""
+def open_documents(warehouse: Warehouse) -> Documents:
+    """A warehouse's documents. Their tables are created empty on first use."""
     warehouse.create(DOCUMENTS, parse_columns(DOCUMENT_COLUMNS), BY_DAY)
-    return warehouse.read(DOCUMENTS)
+    warehouse.create(receivables_table(), parse_columns(PAGE_COLUMNS), BY_DAY)
+    return Documents(warehouse.read(DOCUMENTS), warehouse.read(receivables_table()))
 
 
 def combine_documents(
@@ -143,13 +173,19 @@ def combine_documents(
     now: datetime | None = None,
     page_size: int = PAGE_SIZE,
 ) -> BuildReport:
-    """Replace the stored documents of one or more dates. The inputs default to the warehouse's own tables."""
+    """Replace the stored documents of one or more dates. The inputs default to the warehouse's own tables.
+
+    If this fails after one of the two tables is written, run it again.
+    """
     started, days = time.monotonic(), [days] if isinstance(days, date) else days
-    built = asset_documents((inputs or DocumentInputs.read(warehouse)).on(days), now, page_size)
-    documents, seen = observed(built, documents=F.count_if(is_first_page()))
+    inputs = (inputs or DocumentInputs.read(warehouse)).on(days)
     open_documents(warehouse)
-    warehouse.replace_days(DOCUMENTS, documents, days)
-    report = BuildReport(seen.get["documents"], time.monotonic() - started)
+    documents, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace_days(DOCUMENTS, document_bodies(inputs, now), days),
+        lambda: warehouse.replace_days(receivables_table(), receivable_pages(inputs.invoices, page_size), days),
+    )
+    report = BuildReport(documents, time.monotonic() - started)
     log.info("Stored %d documents in %.1f seconds.", *report)
     return report
 

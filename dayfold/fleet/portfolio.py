@@ -9,7 +9,7 @@ from dayfold.fleet.tables import ASSET_KEY, invoice_key_of_asset, with_funding
 from dayfold.functions.amounts import MONEY, total
 from dayfold.operators.dedup import distinct_rows
 from dayfold.operators.joins import has_complete_key
-from dayfold.operators.nesting import collect_in_order
+from dayfold.operators.nesting import PAGE_SIZE, collect_in_order
 from dayfold.operators.ordering import number_rows, top_rows
 from dayfold.session import cut_lineage
 
@@ -96,9 +96,14 @@ def unbalanced_invoices(invoices: DataFrame) -> DataFrame:
     return checked.dropna(subset=["problem"])
 
 
-def asset_statements(invoices: DataFrame) -> DataFrame:
-    """Each asset's open invoices of a day, oldest due first, as ``receivables`` and as an ``invoice_list``."""
-    return _statements(invoices.where(has_complete_key(ASSET_KEY)), _ASSET_DAY)
+def asset_statements(invoices: DataFrame, lines_per_sort: int = PAGE_SIZE) -> DataFrame:
+    """Each asset's open invoices of a day, oldest due first, as ``receivables`` and as an ``invoice_list``.
+
+    A long list is sorted by many tasks, as pages, and only put end to end by one.
+    """
+    pages = F.sort_array(F.collect_list(F.struct("page", "receivables")))
+    whole = statement_pages(invoices, lines_per_sort).groupBy(_ASSET_DAY)
+    return _with_summaries(whole.agg(F.flatten(pages["receivables"]).alias("receivables")))
 
 
 def statement_pages(invoices: DataFrame, lines_per_page: int) -> DataFrame:
@@ -107,11 +112,12 @@ def statement_pages(invoices: DataFrame, lines_per_page: int) -> DataFrame:
     # Equal lines are interchangeable. Telling them apart lets the sort spread many copies over many tasks.
     order = [*map(F.asc_nulls_last, _STATEMENT_LINE), "copy"]
     numbered = number_rows(lines.withColumn("copy", F.monotonically_increasing_id()), order, "line", _ASSET_DAY)
-    return _statements(numbered.withColumn("page", F.ceil(F.col("line") / lines_per_page)), [*_ASSET_DAY, "page"])
+    paged = numbered.withColumn("page", F.ceil(F.col("line") / lines_per_page))
+    return _with_summaries(collect_in_order(paged, [*_ASSET_DAY, "page"], _STATEMENT_LINE, "receivables"))
 
 
-def _statements(lines: DataFrame, keys: list[str]) -> DataFrame:
-    return collect_in_order(lines, keys, _STATEMENT_LINE, "receivables").withColumns(
+def _with_summaries(statements: DataFrame) -> DataFrame:
+    return statements.withColumns(
         {
             "receivables_count": F.array_size("receivables").cast("bigint"),
             "invoice_list": F.array_join(F.col("receivables.invoicenumber").cast("array<string>"), ", "),

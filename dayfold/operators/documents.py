@@ -20,12 +20,10 @@ def extract(document: Column | str, paths: Paths) -> list[Column]:
     return [F.variant_get(document, f"$.{path}", kind).alias(name) for name, (path, kind) in paths.items()]
 
 
-def unnest(documents: DataFrame, keep: Sequence[Column | str], children: str, total: str, paths: Paths) -> DataFrame:
-    """One row per child of each document, and one with null child values where the ``total`` is 0."""
-    parents = documents.select(*keep, children, F.col(total).alias("_total"))
-    rows = parents.withColumn("_child", F.explode_outer(elements(F.col(children))))
-    present = rows.where(F.col("_child").isNotNull() | (F.col("_total") == 0))
-    return present.select(*parents.columns[: len(keep)], *extract("_child", paths))
+def unnest(documents: DataFrame, keep: Sequence[str], children: str, paths: Paths) -> DataFrame:
+    """One row per child of each document, and one with null child values for a document without any."""
+    rows = documents.select(*keep, F.explode_outer(elements(F.col(children))).alias("_child"))
+    return rows.select(*keep, *extract("_child", paths))
 
 
 def section_objects(documents: DataFrame, name: str) -> DataFrame:

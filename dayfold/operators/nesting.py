@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.functions.sql_text import column, literal, quoted
-from dayfold.operators.joins import broadcast_counted, has_complete_key, join_null_safe
+from dayfold.operators.joins import broadcast_if_small, has_complete_key
 from dayfold.operators.partitioning import without_partitioning
-from dayfold.session import cut_lineage_and_count
 
 # About how many children one row holds at most. A page of ordinary rows is a few megabytes.
 PAGE_SIZE = 20_000
@@ -47,67 +46,60 @@ def collect_in_order(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]
     return rows.groupBy(*map(column, keys)).agg(listed.alias(name))
 
 
+def page_children(children: DataFrame, keys: Mapping[str, Column], page_size: int = PAGE_SIZE) -> DataFrame:
+    """Gather child rows, repeats included, into lists of about ``page_size`` at most.
+
+    The result has the named ``keys``, a ``page`` from 0, its ``rows``, and the key's ``total`` over all pages.
+    Children with a null key belong to no parent and are left out. A crowded key's pages are built by different
+    tasks. A child's page follows from its values, so a retried task decides the same; copies of one row are
+    counted, dealt out over the pages and only then repeated again.
+    """
+    names, pages, copies, turn = list(keys), F.col("pages"), F.col("copies"), F.col("turn")
+    keyed = children.select(*(value.alias(name) for name, value in keys.items()), F.struct("*").alias("child"))
+    keyed = keyed.where(has_complete_key(names))
+    sizes = keyed.groupBy(names).agg(F.count("*").alias("total")).where(F.col("total") > page_size)
+    crowded = broadcast_if_small(sizes.withColumn("pages", F.ceil(F.col("total") / page_size).cast("int")))
+    dealt = (
+        keyed.join(crowded, names)
+        .groupBy(*names, "child", "total", "pages")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, pages) - 1)))
+        .select(
+            *names,
+            F.explode(F.array_repeat("child", F.ceil((copies - turn) / pages).cast("int"))).alias("child"),
+            F.pmod(F.hash("child") + turn, pages).cast("int").alias("page"),
+            "total",
+        )
+    )
+    ordinary = keyed.join(crowded, names, "left_anti").withColumn("page", F.lit(0))
+    return ordinary.unionByName(dealt, allowMissingColumns=True).groupBy(*names, "page").agg(
+        F.collect_list("child").alias("rows"), F.coalesce(F.max("total"), F.count("*")).alias("total")
+    )
+
+
 def nest_children(
-    parents: DataFrame, children: DataFrame, on: Mapping[str, Column], name: str, page_size: int = PAGE_SIZE
+    parents: DataFrame, children: DataFrame, on: Mapping[str, Column], name: str, page_size: int | None = None
 ) -> DataFrame:
     """Give each parent its child rows, repeats included, in a struct ``name`` of ``rows, total, page``.
 
     ``on`` maps each key column of the children to the parent expression it must equal. Null keys never
     match, and no children give an empty array. Children are grouped before they meet the wide parent rows.
 
-    A parent normally stays one row, with page 0. One with more than ``page_size`` children continues on
-    further rows, numbered from 1, that each hold a part of them, so no task ever gathers a whole hot key.
-    ``total`` counts all of the parent's children on each of its rows.
+    A parent stays one row with its whole list, as page 0. Where a list may be too long for one row, ask for
+    a ``page_size``: the parent is then repeated for each of the pages of :func:`page_children`.
     """
     keys = [f"_parent_key_{number}" for number in range(len(on))]
-    parents = parents.withColumns(dict(zip(keys, on.values())))
-    keyed = children.select(*(column(own).alias(key) for own, key in zip(on, keys)), F.struct("*").alias("child"))
-    keyed = keyed.where(has_complete_key(keys))
-
-    sizes = keyed.groupBy(keys).agg(F.count("*").alias("_total"))
-    crowded, crowded_keys = cut_lineage_and_count(sizes.where(F.col("_total") > page_size))
-    if crowded_keys:
-        crowded = crowded.withColumn("_pages", F.ceil(F.col("_total") / page_size).cast("int"))
-        nested = _paged(parents, keyed, broadcast_counted(crowded, crowded_keys), keys)
+    if page_size:
+        lists = page_children(children, dict(zip(keys, map(column, on))), page_size)
     else:
-        lists = keyed.groupBy(keys).agg(F.collect_list("child").alias("_rows"))
-        nested = parents.join(without_partitioning(lists), keys, "left")
-        nested = nested.withColumns({"_page": F.lit(0), "_total": F.lit(None)})
-
-    listed = F.struct(
-        F.coalesce("_rows", F.array()).alias("rows"),
-        F.coalesce("_total", F.array_size("_rows"), F.lit(0)).cast("bigint").alias("total"),
-        F.col("_page").alias("page"),
-    )
-    return nested.select("*", listed.alias(name)).drop(*keys, "_rows", "_total", "_page")
-
-
-def _paged(parents: DataFrame, keyed: DataFrame, crowded: DataFrame, keys: list[str]) -> DataFrame:
-    """Join parents and children on key and page, which salts the crowded keys.
-
-    A child's page follows from its values, so a retried task decides the same. Copies of one row are
-    counted, dealt out over the pages and only then repeated again.
-    """
-    pages, copies, turn = F.col("_pages"), F.col("copies"), F.col("turn")
-    ordinary = join_null_safe(keyed, crowded, keys, "left_anti").withColumns({"_page": F.lit(0), "copies": F.lit(1)})
-    dealt = (
-        join_null_safe(keyed, crowded, keys)
-        .groupBy(*keys, "child", "_pages")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, pages) - 1)))
-        .select(
-            *keys,
-            "child",
-            F.pmod(F.hash("child") + turn, pages).cast("int").alias("_page"),
-            F.ceil((copies - turn) / pages).cast("int").alias("copies"),
+        by_parent = (column(own).alias(key) for own, key in zip(on, keys))
+        lists = children.where(has_complete_key(on)).groupBy(*by_parent).agg(
+            F.collect_list(F.struct("*")).alias("rows"), F.count("*").alias("total"), F.lit(0).alias("page")
         )
+    lists = without_partitioning(lists.select(*keys, F.struct("rows", "total", "page").alias("_list")))
+    listed = F.struct(
+        F.coalesce("_list.rows", F.array()).alias("rows"),
+        *(F.zeroifnull(F.col("_list")[field]).alias(field) for field in ("total", "page")),
     )
-    repeated = F.transform(
-        F.collect_list(F.struct("child", "copies")), lambda share: F.array_repeat(share["child"], share["copies"])
-    )
-    lists = ordinary.unionByName(dealt).groupBy(*keys, "_page").agg(F.flatten(repeated).alias("_rows"))
-    parent_pages = join_null_safe(parents, crowded, keys, "left").withColumn(
-        "_page", F.explode(F.sequence(F.lit(0), F.coalesce(pages, F.lit(1)) - 1))
-    )
-    nested = parent_pages.join(without_partitioning(lists), [*keys, "_page"], "left")
-    return nested.where((F.col("_page") == 0) | F.col("_rows").isNotNull()).drop("_pages")
+    nested = parents.withColumns(dict(zip(keys, on.values()))).join(lists, keys, "left")
+    return nested.select("*", listed.alias(name)).drop(*keys, "_list")

@@ -50,7 +50,7 @@ def _joined(joined: DataFrame, rows: DataFrame, join: MappedJoin) -> DataFrame:
         return join_table(joined, rows, join.alias, join.on, join.how)
     types = column_types(rows.schema)
     on = {name: F.expr(value).try_cast(types[name.lower()].cast_name) for name, value in join.keys.items()}
-    return nest_children(joined, rows, on, join.alias)
+    return nest_children(joined, rows, on, join.alias, join.page_size)
 
 
 def group_by_clause(joined: DataFrame, aliases: Sequence[str], expressions: Sequence[str], clause: str) -> DataFrame:

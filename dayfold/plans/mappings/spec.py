@@ -31,7 +31,7 @@ _MAPPING_KEYS = {
     "level_variables",
 }
 _COLUMN_KEYS = {"source", "transformation", "prefixes", "target", "target_type", "data_type", "ordinal_position"}
-_JOIN_KEYS = {"type", "table", "alias", "on", "keys"}
+_JOIN_KEYS = {"type", "table", "alias", "on", "keys", "page_size"}
 
 # Other accepted spellings of those keys.
 _SYNONYMS = {"join_type": "type", "condition": "on", "filter_clause": "load_filter"}
@@ -57,7 +57,7 @@ class MappedJoin:
     """A join with a table, or with a query in parentheses, ``on`` a condition.
 
     The join type ``NEST`` instead attaches the matching rows as a list. Its ``keys`` give each key column
-    of the table the expression that it must equal.
+    of the table the expression that it must equal. It repeats no row unless a ``page_size`` asks for pages.
     """
 
     how: str
@@ -65,6 +65,7 @@ class MappedJoin:
     alias: str
     on: str | None
     keys: dict[str, str]
+    page_size: int | None
 
 
 @dataclass(frozen=True)
@@ -180,7 +181,10 @@ def _join(entry: _Entry) -> MappedJoin:
     on = entry.sql("on")
     if (bool(keys), bool(on)) != (how == NEST, how != NEST):
         raise MappingError(f"The join with {table} needs keys if it is a NEST join, and otherwise a condition.")
-    return MappedJoin(how, table, _alias(entry, "alias", table), on, keys)
+    page_size = entry.get("page_size", int)
+    if page_size is not None and (how != NEST or page_size < 1):
+        raise MappingError("Only a NEST join can have a page_size, which must be at least 1.")
+    return MappedJoin(how, table, _alias(entry, "alias", table), on, keys, page_size)
 
 
 def _alias(entry: _Entry, key: str, table: str) -> str:

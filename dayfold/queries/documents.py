@@ -22,10 +22,10 @@ from dayfold.sources.extract import Extract
 _CLIENT_NAME = {"clientname": ("CLIENT_DATA.clientname", "string")}
 
 
-def _stored_documents(spark: SparkSession, data_dir: str, *days: date) -> DataFrame:
+def _stored_documents(spark: SparkSession, data_dir: str, *days: date) -> documents.Documents:
     sandbox = Sandbox(spark, data_dir)
     documents.combine_documents(sandbox.warehouse, days, documents.DocumentInputs.read(sandbox.extract))
-    return sandbox.warehouse.read(documents.DOCUMENTS)
+    return documents.open_documents(sandbox.warehouse)
 
 
 def combine_documents(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DATE) -> DataFrame:
@@ -79,7 +79,7 @@ def document_preview(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_
     """Show the first few stored documents in asset order, each with its number of receivables."""
     order = ["asset_id", "clientnumber", "fleetco_id"]
     columns = ["calc_dt", *order, "receivables_count"]
-    listed = reports.document_values(_stored_documents(spark, data_dir, calc_dt), columns, {})
+    listed = _stored_documents(spark, data_dir, calc_dt).with_sums().select(columns)
     return top_rows(listed, [*map(F.asc_nulls_last, order)], count, "report_order").select("report_order", *columns)
 
 

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayfold.fleet.documents import is_first_page
 from dayfold.fleet.mappings import register_functions, shipped_mapping
 from dayfold.fleet.tables import ASSET_KEY, ASSETS, CLIENTS, FUNDING_LOOKUP, HISTORIES, INVOICES, LEASES
 from dayfold.functions.amounts import total
@@ -19,8 +18,9 @@ from dayfold.operators.snapshots import business_dates
 from dayfold.plans.mappings.errors import VariableError
 from dayfold.plans.mappings.load import load_mapping, run_mapping
 from dayfold.plans.mappings.rows import RUN_TIME
-from dayfold.plans.mappings.store import fetch_mapping, store_mapping
-from dayfold.plans.mappings.variables import flatten_json
+from dayfold.plans.mappings.spec import parse_mapping
+from dayfold.plans.mappings.store import StoredMapping, fetch_mapping, store_mapping
+from dayfold.plans.mappings.variables import flatten_json, run_variables
 from dayfold.queries.sandbox import CLOSED_DATE, Sandbox
 from dayfold.sources.extract import Extract
 from dayfold.sources.warehouse import BY_DAY
@@ -58,7 +58,7 @@ def load_mapping_documents(spark: SparkSession, data_dir: str, calc_dt: date = C
         "l_remainingbookvalue": ("ASSET_JSON.L_REMAININGBOOKVALUE", "decimal(14,2)"),
     }
     columns = ["calc_dt", "asset_id", "fleetco_id", "ineligible_ind", "mapping_id"]
-    documents = _create_and_load(sandbox, "flat_documents", calc_dt).where(is_first_page())
+    documents = _create_and_load(sandbox, "flat_documents", calc_dt)
     return documents.select(*columns, *extract("asset_json", paths), "receivables_count")
 
 
@@ -140,16 +140,31 @@ def load_mapping_join_chain(spark: SparkSession, data_dir: str, calc_dt: date =
     return _create_and_load(Sandbox(spark, data_dir, link=[ASSETS, LEASES, CLIENTS]), "lease_term_review", calc_dt)
 
 
-def load_mapping_custom(spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DATE) -> DataFrame:
-    """Load a collections worklist through a mapping with its own joins, variables and registered function."""
+def load_mapping_custom(
+    spark: SparkSession, data_dir: str, calc_dt: date = CLOSED_DATE, mapping: StoredMapping | None = None
+) -> DataFrame:
+    """Store and run any ``mapping`` over the extract's tables, and return its target.
+
+    A target that is one of those tables is changed in a copy; any other is created. The default mapping loads a
+    collections worklist with its own joins, variables and registered function.
+    """
     register_functions(spark)
-    return _load_with_variables(
-        Sandbox(spark, data_dir, link=[*HISTORIES.values(), FUNDING_LOOKUP, _VARIABLES]),
-        "collections_worklist",
-        calc_dt,
-        "calc_dt date, fleetco_entity string, clientnumber string, clientname string, salesperson string, "
-        "overdue_assets bigint, overdue_total decimal(20,2), book_value_at_risk decimal(20,2), next_step string",
-    )
+    if mapping is None:
+        return _load_with_variables(
+            Sandbox(spark, data_dir, link=[*HISTORIES.values(), FUNDING_LOOKUP, _VARIABLES]),
+            "collections_worklist",
+            calc_dt,
+            "calc_dt date, fleetco_entity string, clientnumber string, clientname string, salesperson string, "
+            "overdue_assets bigint, overdue_total decimal(20,2), book_value_at_risk decimal(20,2), next_step string",
+        )
+    sandbox = Sandbox(spark, data_dir, link=Extract(spark, data_dir).tables())
+    warehouse = sandbox.warehouse
+    target = parse_mapping(mapping, run_variables(warehouse, mapping, calc_dt)).target_table
+    if exists := warehouse.exists(target):
+        sandbox.copy(target.lower())
+    store_mapping(warehouse, mapping)
+    load_mapping(warehouse, mapping.name, calc_dt, create_table=not exists)
+    return warehouse.read(target).drop(RUN_TIME)
 
 
 def json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from dayfold.fleet.close import CountMismatch, daily_close
-from dayfold.fleet.documents import DOCUMENTS
+from dayfold.fleet.documents import open_documents
 from dayfold.fleet.tables import ASSETS, CLIENTS, FEED_KEYS, FUNDING_LOOKUP, INVOICES, LEASES, SOURCE_DATE
 from dayfold.plans.checks import QUALITY_RESULTS, run_quality_suite
 from dayfold.sources.warehouse import BY_DAY
@@ -37,4 +37,4 @@ def test_a_day_closes_without_a_refused_feed_but_not_over_a_damaged_history(spar
     warehouse.drop_partitions(INVOICES, BY_DAY, [(TUE,)])
     with pytest.raises(CountMismatch, match="INVOICE"):
         daily_close(loader, TUE)
-    assert bag(warehouse.read(DOCUMENTS), "receivables_count") == bag([(2,)])
+    assert bag(open_documents(warehouse).with_sums(), "receivables_count") == bag([(2,)])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayfold.fleet import document_reports as reports
-from dayfold.fleet.documents import DOCUMENTS, backfill_documents, combine_documents
+from dayfold.fleet.documents import DOCUMENTS, backfill_documents, combine_documents, open_documents
 from dayfold.operators.nesting import nest_children
 from dayfold.session import unique_name
 from dayfold.sources.warehouse import Warehouse
@@ -22,14 +22,20 @@ def stored(request, spark, fleet, tmp_path_factory):
     """Both days' documents. Every report must give the same result whether or not lists are paged."""
     warehouse = Warehouse.open(spark, unique_name("test"), str(tmp_path_factory.mktemp("documents")))
     assert combine_documents(warehouse, [MON, TUE], fleet, page_size=request.param).documents == 15
-    documents = warehouse.read(DOCUMENTS)
-    assert documents.where("recv_page > 0").isEmpty() == (request.param == 1000)
+    documents = open_documents(warehouse)
+    assert documents.pages.where("recv_page > 0").isEmpty() == (request.param == 1000)
+    assert warehouse.read(DOCUMENTS).count() == 15
     return documents
 
 
 @pytest.fixture
 def monday(stored):
-    return stored.where(F.col("calc_dt") == MON)
+    return stored.between(MON, MON)
+
+
+def test_a_whole_document_lists_all_its_receivables(monday):
+    lengths = bag(monday.whole(), "json_array_length(to_json(recv_json))")
+    assert lengths == {(11,): 2, (1,): 1, (3,): 2, (0,): 3}
 
 
 def test_documents_pair_distinct_rows_and_hold_only_their_own_invoices(monday):
@@ -93,9 +99,9 @@ def test_a_backfill_resumes_and_a_rebuild_replaces_only_its_date_with_any_new_co
     assert backfill_documents(warehouse, "june", inputs=fleet) == []
 
     combine_documents(warehouse, TUE, fleet._replace(assets=fleet.assets.withColumn("colour", F.lit("red"))))
-    colours = reports.document_values(warehouse.read(DOCUMENTS), ["calc_dt"], {"c": ("ASSET_DATA.colour", "string")})
+    colours = reports.document_values(open_documents(warehouse), ["calc_dt"], {"c": ("ASSET_DATA.colour", "string")})
     assert bag(colours) == {(MON, None): 8, (TUE, "red"): 7}
-    assert reports.document_changes(warehouse.read(DOCUMENTS), TUE).where("body_changed").count() == 5
+    assert reports.document_changes(open_documents(warehouse), TUE).where("body_changed").count() == 5
 
     assert combine_documents(warehouse, TUE, fleet._replace(assets=fleet.assets.limit(0))).documents == 0
     assert warehouse.days(DOCUMENTS) == [MON]

@@ -12,6 +12,7 @@ from dayfold.plans.mappings.placeholders import fill_name, fill_sql
 from dayfold.plans.mappings.spec import parse_mapping
 from dayfold.plans.mappings.store import BINDINGS, StoredMapping, VariableBinding, fetch_mapping, store_mapping
 from dayfold.plans.mappings.variables import flatten_json, run_variables
+from dayfold.queries.mappings import load_mapping_custom
 from dayfold.session import local_frame
 from tests.helpers import MON, TUE, bag, type_names
 
@@ -20,7 +21,7 @@ TERMS = VariableBinding("variables", "text", "TERMS")
 # Each level's stored texts. The broken ones are made up for the tests.
 LEVEL_TEXTS = {
     "north": ['[{"least": 15, "V_CALC_DT": "1999-01-01"}, {"least": 0}]'] * 2 + [None],
-    "east": ['[{"least": 1}]'],
+    "east": ['[{"least": null, "least": 1}]'],
     "twice": ['[{"least": 1}]', '[{"least": 2}]'],
     "nothing": [None],
     "cut_off": ['[{"least": 1'],
@@ -140,6 +141,31 @@ def test_joins_of_any_kind_keep_their_aliases_through_any_grouping(spark, wareho
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_full_join_may_compare_values_inside_documents(warehouse, sales):
+    documents = """(SELECT parse_json(col1) AS doc FROM VALUES ('{"id": 1}'), ('{"id": 9}'))"""
+    joins = [{"type": "FULL", "table": "sales", "on": "variant_get(d.doc, '$.id', 'int') = sales.id"}]
+    columns = exposed(id="sales.id", doc="to_json(d.doc)")
+    run_mapping(warehouse, mapping(source_table=documents, source_alias="d", joins=joins, columns=columns), MON, True)
+    expected = [(1, '{"id":1}'), (None, '{"id":9}'), (2, None), (3, None), (4, None)]
+    assert bag(warehouse.read("report"), "id", "doc") == bag(expected)
+
+
+@pytest.mark.parametrize(("children", "asked", "rows"), [(20_000, {}, 1), (20_001, {}, 1), (20_001, {"page_size": 9999}, 3)])
+def test_nesting_repeats_a_parent_only_if_the_mapping_asks_for_pages(warehouse, sales, children, asked, rows):
+    nest = {"type": "NEST", "table": f"(SELECT 1 AS of, id FROM range({children}))", "alias": "n", "keys": {"of": "s.id"}}
+    nested = mapping(joins=[nest | asked], columns=exposed(amount="amount", listed="size(n.rows)"), load_filter="id = 1")
+    run_mapping(warehouse, nested, MON, create_table=True)
+    assert bag(warehouse.read("report"), "sum(amount)", "sum(listed)") == bag([(10 * rows, children)])
+
+
+def test_any_mapping_can_run_over_an_extract(spark, data_root):
+    folder, columns = str(data_root / "sf0.001"), exposed(days="count(DISTINCT calc_dt)")
+    counted = load_mapping_custom(spark, folder, mapping=mapping(source_table="lease_hist", columns=columns))
+    assert bag(counted) == bag([(7,)])
+    purge = StoredMapping("purge", "DELETE", '{"target_table": "lease_hist"}')
+    assert load_mapping_custom(spark, folder, mapping=purge).isEmpty()
+
+
 def test_one_level_takes_its_variables_as_placeholders(warehouse, variables):
     def variables_of(level: str) -> dict:
         return run_variables(warehouse, mapping(level=("region", level), binding=TERMS), MON)
@@ -178,7 +204,7 @@ def test_a_mapping_must_exist_and_have_at_most_one_binding(warehouse):
 
 
 def test_flattening_takes_only_whole_arrays_and_fields_of_the_right_kind(spark):
-    good = '[{"n": 7, "t": "\\u00fc", "x": null}, {"n": "7", "t": 7}, {"n": 7.5, "N": 1}, {}, null, [1], "{}"]'
+    good = '[{"n": 6, "n": 7, "t": "\\u00fc", "x": null}, {"n": "7", "t": 7}, {"n": 7.5, "N": 1}, {}, null, [1], "{}"]'
     # The broken texts are made up for the test.
     texts = [good, None, "", "[]", "[1", "[1]]", "[1] x", "[1],2", "{}", "7", '"[1]"', "[NaN]", "[{'n': 1}]"]
     flat = flatten_json(local_frame(spark, zip(texts), "text string"), "text", [], parse_columns("n int, t string"))

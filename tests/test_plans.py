@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from dayfold.fleet.documents import DocumentInputs, asset_documents
+from dayfold.fleet.documents import DocumentInputs, document_bodies, receivable_pages
 from dayfold.fleet.mappings import shipped_mapping
 from dayfold.fleet.tables import FUNDING_LOOKUP, HISTORIES
 from dayfold.functions.keys import register_key_number
@@ -78,11 +78,18 @@ def test_one_day_of_a_history_is_read_by_partition(spark, warehouse):
 def test_documents_filter_every_history_at_the_scan_and_stay_in_the_jvm(spark, data_root, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     inputs = DocumentInputs.read(Extract(spark, str(data_root / "sf0.001"))).on([CLOSED_DATE])
-    plan = executed_plan(asset_documents(inputs))
+    plan = executed_plan(document_bodies(inputs)) + executed_plan(receivable_pages(inputs.invoices))
     assert len(re.findall(DATE_PUSHED_DOWN, plan)) == 4
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_documents_shuffle_leases_and_invoices_once(spark, data_root, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "3k"})
+    inputs = DocumentInputs.read(Extract(spark, str(data_root / "sf0.01"))).on([CLOSED_DATE])
+    plans = executed_plan(document_bodies(inputs)), executed_plan(receivable_pages(inputs.invoices))
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [6, 1]
+
+
 def test_a_mappings_date_filter_reaches_the_scan_of_every_joined_history(spark, data_root, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     register_key_number(spark)

@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dayfold.fleet.document_stream import stream_documents
-from dayfold.fleet.documents import asset_documents
+from dayfold.fleet.documents import Documents, document_bodies, receivable_pages
 from dayfold.fleet.tables import ASSETS, CLIENTS, FUNDING_LOOKUP, INVOICES, LEASES
 from dayfold.session import local_frame
 from dayfold.sources.warehouse import Warehouse
 from dayfold.streaming.current_rows import maintain_current_rows
 from dayfold.streaming.lifecycle import track_lifecycles
 from dayfold.streaming.monitors import track_load_activity, track_schema_runs
+from dayfold.streaming.state_table import StateTable
 from tests.helpers import MON, TUE, WED, bag
 from tests.small_fleet import small_fleet
 
@@ -51,6 +52,22 @@ def two_batches(spark, tmp_path):
     return run
 
 
+def test_a_batch_writes_only_its_keys_and_repeating_it_changes_nothing(spark, warehouse):
+    state = StateTable(warehouse, "sums", ["id"], lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"), 3)
+    everything = spark.range(5000).selectExpr("id", "1L AS n")
+    state.create(everything)
+    state.fold(everything, 0)
+    first_files = set(warehouse.read("sums").inputFiles())
+    for batch_id in (1, 1, 2):
+        state.fold(everything.where("id % 50 = 0"), batch_id)
+    assert first_files < set(warehouse.read("sums").inputFiles()) and warehouse.read("sums").count() == 5200
+
+    for batch_id in (3, 3):
+        state.fold(everything.where("id = 0"), batch_id)
+    assert warehouse.read("sums").count() == 5001
+    assert bag(state.read(), "n") == {(1,): 4900, (3,): 99, (4,): 1}
+
+
 def test_current_rows_go_by_business_date_not_by_arrival(warehouse, two_batches):
     current = two_batches(
         lambda stream, checkpoint: maintain_current_rows(stream, warehouse, "current", ["id"], checkpoint),
@@ -115,5 +132,6 @@ def test_streamed_documents_equal_those_built_at_once_though_asset_rows_repeat(s
         assets[:6],
         assets[1:],
     )
+    at_once = Documents(document_bodies(fleet), receivable_pages(fleet.invoices))
     shown = ("calc_dt", "fleetco_id", "to_json(asset_json)", "receivables_count")
-    assert bag(streamed, *shown) == bag(asset_documents(fleet), *shown)
+    assert bag(streamed.with_sums(), *shown) == bag(at_once.with_sums(), *shown)
