@@ -83,7 +83,7 @@ def without_spans(text: Column, spans: Column) -> Column:
 def _scan(
     docs: DataFrame, benchmark: DataFrame, window_words: int, max_hashes: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:
-    """Each text's ``key`` and ``n_words``, and its verified hits with their ``item_id``."""
+    """Each distinct text's ``key`` and ``n_words``, and its verified hits with their ``item_id``."""
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
     content = text_of().cast("binary")
@@ -94,8 +94,8 @@ def _scan(
     for scan in range(scans):
         hashes = windows.where(F.pmod("hash", F.lit(scans)) == scan).select("hash").toArrow()["hash"]
         known = docs.sparkSession.sparkContext.broadcast(np.unique(hashes.to_numpy()))
-        searched = docs.select(fingerprint(content).alias("key"), _search(content, known, seen["widths"]).alias("found"))
-        parts.append(store(searched.select("key", "found.*"))[0])
+        searched = docs.select(fingerprint(content), _search(content, known, seen["widths"])).toDF("key", "found")
+        parts.append(store(searched.select("key", "found.*").distinct())[0])
         known.unpersist()
     scanned = reduce(DataFrame.union, parts)
     return scanned, scanned.select("key", F.inline("suspects")).join(windows.select("words", "item_id"), "words")
