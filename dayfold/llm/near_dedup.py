@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayfold.llm.columns import Lookup, fingerprint, text_of
+from dayfold.llm.columns import WORD, Lookup, fingerprint, text_of
 from dayfold.llm.hashing import odd_constants, scramble, window_hashes, word_hashes
 from dayfold.llm.linking import LinkTest, linked_groups
 from dayfold.operators.joins import broadcast_counted, join_null_safe
@@ -84,10 +84,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Wordless documents stay, one row for each id and text.
     """
-    leaders = _components(docs, similarity).where("leads")
-    keyed = docs.select(fingerprint(text_of()).alias("key"), "doc_id", F.struct("*").alias("row"))
-    is_kept = (F.col("n_shingles") == 0) | F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return keyed.join(leaders, "key").where(is_kept).dropDuplicates(["key", "doc_id"]).select("row.*")
+    components = _components(docs, similarity)
+    leaders = components.where("leads").selectExpr("struct(key, component_id AS doc_id) AS identity", "leads")
+    identity = F.struct(fingerprint(text_of()).alias("key"), "doc_id")
+    keyed = docs.select(identity, ~text_of().rlike(WORD), F.struct("*")).toDF("identity", "wordless", "row")
+    kept = keyed.join(leaders, "identity", "left").where("leads OR wordless")
+    return kept.dropDuplicates(["identity"]).select("row.*")
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
