@@ -53,8 +53,8 @@ def _marks_within(outer: int, tag: str, attribute_text: str) -> int:
     attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text.lower())}
     names = (re.findall("[a-z]+", name) for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split())
     named = {word for name in names if _STATE_NAMES.isdisjoint(name) for word in name}
-    role = attributes.get("role", tag)
-    if tag in _INVISIBLE_TAGS or "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+    role, style = attributes.get("role", tag), attributes.get("style", "").replace(" ", "")
+    if tag in _INVISIBLE_TAGS or "hidden" in attributes or "display:none" in style:
         return outer | _INVISIBLE
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or named & _FURNITURE_NAMES:
         return outer | FURNITURE
@@ -95,7 +95,7 @@ def _pieces(page: str) -> Iterator[tuple[str | None, int]]:
 def text_lines(page: str) -> list[tuple[str, int]]:
     """A page's non-empty blocks of text in order, with references decoded and white space as single spaces."""
     lines, parts, line_marks = [], [], 0
-    for text, marks in _pieces(_ENDLESS_NUMBER.sub("�", page)):
+    for text, marks in _pieces(_ENDLESS_NUMBER.sub("\ufffd", page)):
         if text and not marks & _INVISIBLE:
             parts.append(html.unescape(text))
             line_marks = marks

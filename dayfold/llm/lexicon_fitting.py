@@ -45,7 +45,7 @@ def fit_lexicon(
     ``max_terms`` new terms. Labels with a null or without a document are ignored, and of several labels or
     texts for one id the greatest counts. Without both toxic and clean examples the result is ``prior``.
     """
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
+    known = labels.groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic")).dropna()
     drawn = broadcast_counted(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), max_examples)
     labelled = docs.select("doc_id", text_of().cast("binary").alias("text")).join(drawn, "doc_id")
     with scratch_tables(docs.sparkSession) as store:
@@ -90,7 +90,8 @@ def _matches(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
         matcher, match = Matcher(lexicon), pa.struct([("term", pa.int32()), ("rate", pa.float64())])
         for texts in batches:
             found = (matcher.rates(text.as_py()) for text in texts)
-            yield pa.array([[(positions[term], rate) for term, rate in rates.items()] for rates in found], pa.list_(match))
+            numbered = [[(positions[term], rate) for term, rate in rates.items()] for rates in found]
+            yield pa.array(numbered, pa.list_(match))
 
     return examples.select("doc_id", "toxic", F.inline(term_rates("text")))
 

@@ -124,7 +124,10 @@ RULES = (
     Rule("Unlicense", "public-domain", "unlicense-grant"),
     *(Rule(name, category, f"names-{name}") for name, category, _ in _named_licenses()),
     Rule("LicenseRef-public-domain", "public-domain", "public-domain"),
-    *(Rule("LicenseRef-unknown", "unknown", grant) for grant in (UNKNOWN_SENTENCE, "bsd-grant", "mit-grant", "isc-grant")),
+    *(
+        Rule("LicenseRef-unknown", "unknown", left_over)
+        for left_over in (UNKNOWN_SENTENCE, "bsd-grant", "mit-grant", "isc-grant")
+    ),
 )
 
 # Many open licences follow "all rights reserved", so that decides only if no other rule does.

@@ -41,7 +41,9 @@ _NORMALISATIONS = (
 )
 
 
-def scan_licenses(docs: DataFrame, sentences: Sequence[Sentence] = SENTENCES, rules: Sequence[Rule] = RULES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, sentences: Sequence[Sentence] = SENTENCES, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Add ``sentence_ids``, ``licenses`` and ``license_category`` to rows with a ``text``.
 
     ``sentence_ids`` lists the recognised legal sentences of the whole text in order, and ``licenses`` the

@@ -66,12 +66,13 @@ def nearest_paths(addresses: DataFrame) -> DataFrame:
     )
 
     def first_difference(other: str) -> Column:
-        return F.array_position(F.zip_with(F.split("path", ""), F.split(other, ""), lambda a, b: a.eqNullSafe(b)), False)
+        equal = F.zip_with(F.split("path", ""), F.split(other, ""), lambda left, right: left.eqNullSafe(right))
+        return F.array_position(equal, False)
 
     after_is_nearer = F.col("before").isNull() | (first_difference("after") > first_difference("before"))
-    nearest = F.when(after_is_nearer, F.col("after")).otherwise(F.col("before"))
+    nearest = F.when(after_is_nearer, F.col("after")).otherwise(F.col("before")).alias("path")
     paired = triples.where(F.col("path").isNotNull() & F.coalesce("before", "after").isNotNull())
-    return paired.select(F.struct("host", "path").alias("key"), F.struct("host", nearest.alias("path")).alias("partner"))
+    return paired.select(F.struct("host", "path").alias("key"), F.struct("host", nearest).alias("partner"))
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[bool]:

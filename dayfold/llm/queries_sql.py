@@ -1,22 +1,23 @@
 """What SQL can state of the corpus queries' results, in DuckDB's dialect. The tests compare these columns."""
 
+from dayfold.llm.queries import BLOCKED_SITES
+
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')".format
 _TEXT = "coalesce(text, '')"
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')".format
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWER(_TEXT)}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
-URL_VERDICTS = rf"""
+URL_VERDICTS = f"""
 WITH parsed AS (
     SELECT page_id, {_LOWER("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
-        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        list_bool_or([ends_with('.' || host, '.' || site) FOR site IN {list(BLOCKED_SITES)}]) AS listed
     FROM pages),
 rules(verdict, host, path) AS (
     VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
         ('allow', 'com', '/fr/'), ('block', 'com', '/de/'))
 SELECT page_id, p.host, p.path, r.host || r.path AS rule,
-    coalesce(r.verdict, if(regexp_matches(p.host,
-        '(^|\.)((ads-track|casino-win|cheap-pills|free-bets|spam-farm)\.example\.com|adult-x\.example\.net)$'
-    ), 'block', 'allow')) AS verdict
+    coalesce(r.verdict, if(listed, 'block', 'allow')) AS verdict, listed
 FROM parsed p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
@@ -44,7 +45,8 @@ shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, shingle FROM (
         SELECT doc_id, place, total, string_agg(word, ' ')
             OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total FROM texts))
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total
+            FROM texts))
     WHERE place <= greatest(1, total - 3)),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 links AS MATERIALIZED (

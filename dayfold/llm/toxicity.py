@@ -33,7 +33,7 @@ _HOMOGLYPHS = {
 }
 
 # The soft hyphen and the characters without width.
-_INVISIBLE = "­​‌‍⁠﻿"
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 # Digits and symbols, and the letters that they are written for.
 _SUBSTITUTIONS = str.maketrans("0134578@$!", "oieastbasi")
