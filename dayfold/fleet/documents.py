@@ -141,13 +141,14 @@ def document_bodies(inputs: DocumentInputs, now: datetime | None = None) -> Data
 def receivable_pages(invoices: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Every asset's invoice rows of a day, in pages."""
     keys = [F.col("calc_dt"), *(F.col(name).cast(_KEY_TYPE) for name in ASSET_KEY)]
-    invoice = content_hash(_undated("invoice", invoices))
+    one_hash = content_hash(_undated("invoice", invoices))
+    all_hashes = f"aggregate(rows, CAST(0 AS decimal(38,0)), (so_far, invoice) -> so_far + {one_hash})"
     return page_children(invoices, dict(zip(LIST_KEY, keys)), page_size).select(
         *LIST_KEY,
         F.col("page").alias("recv_page"),
         F.to_variant_object("rows").alias("recv_json"),
         F.size("rows").cast("bigint").alias("recv_count"),
-        F.expr(f"aggregate(rows, CAST(0 AS decimal(38,0)), (so_far, invoice) -> so_far + {invoice})").alias("recv_hash"),
+        F.expr(all_hashes).alias("recv_hash"),
     )
 
 

@@ -75,7 +75,7 @@ def rate_keys(history: DataFrame, columns: Sequence[str], max_width: int = 2) ->
 
 
 def type_headroom(history: DataFrame) -> DataFrame:
-    """How near each numeric column has come to the limit of its type, which a history can never widen.
+    """How near each numeric column has come to the limit of its type, which no load widens.
 
     A column is ``FULL`` if its largest value uses every integer digit, ``TIGHT`` with one to spare, and
     otherwise ``OK``. ``rows_at_limit`` counts the values that use the last digit.

@@ -44,6 +44,7 @@ BLOCKED = "BLOCKED"
 LOADED = "LOADED"
 
 Staged = Mapping[Delivery, Sequence[StagedFile]]
+Profiles = Mapping[Delivery, DeliveryProfile | Exception]
 
 
 class Outcome(NamedTuple):
@@ -164,8 +165,8 @@ class LoadRun:
     audit_log: AuditLog
     errors: dict[str, BaseException] = field(default_factory=dict)
 
-    def load(self, staged: Staged) -> list[Outcome]:
-        warehouse, outcomes = self.loader.warehouse, self.load_raw(staged)
+    def load(self, staged: Staged, profiles: Profiles | None = None) -> list[Outcome]:
+        warehouse, outcomes = self.loader.warehouse, self.load_raw(staged, profiles)
         carries = {delivery: self.settings.carry(delivery.feed, self.loader.across_gaps) for delivery in outcomes}
 
         def extend(delivery: Delivery) -> SchemaCheck | None:
@@ -186,13 +187,13 @@ class LoadRun:
         self._each(lambda delivery: self.announce(promoted[delivery]), promoted)
         return list((outcomes | promoted).values())
 
-    def load_raw(self, staged: Staged) -> dict[Delivery, Outcome]:
-        profiles = self.profile(staged)
+    def load_raw(self, staged: Staged, profiles: Profiles | None = None) -> dict[Delivery, Outcome]:
+        profiles = self.profile(staged) if profiles is None else profiles
         outcomes = self._each(lambda one: self._store_raw(one, staged[one], profiles.get(one)), staged)
         self.loader.record(outcomes.values())
         return outcomes
 
-    def profile(self, staged: Staged) -> dict[Delivery, DeliveryProfile | Exception]:
+    def profile(self, staged: Staged) -> Profiles:
         """The profiles of the deliveries that have a header. If their scan fails, each is scanned by itself."""
         stage = self.loader.stage
         files = [file for delivered in staged.values() for file in delivered]

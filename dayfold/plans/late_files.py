@@ -60,12 +60,11 @@ class _Repair:
 
     def do_day(self, deliveries: Collection[Delivery]) -> None:
         due = {delivery: self.staged[delivery] for delivery in deliveries if delivery not in self.standing}
-        late = {delivery: files for delivery, files in due.items() if self._columns_since(delivery)}
-        profiles = self.run.profile(late)
-        for delivery in late:
-            if not self._brings_same_columns(delivery, profiles.get(delivery)):
+        profiles = self.run.profile(due)
+        for delivery in due:
+            if self._columns_since(delivery) and not self._brings_same_columns(delivery, profiles.get(delivery)):
                 self._rewind(delivery)
-        for outcome in self.run.load(due):
+        for outcome in self.run.load(due, profiles):
             if outcome.status != LOADED:
                 self._rewind(outcome.delivery)
                 _withdraw(self.warehouse, outcome.delivery)

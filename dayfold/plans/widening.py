@@ -32,9 +32,9 @@ def widen_history(
         return []
     old, delivered = warehouse.types(history), [warehouse.types(Delivery(feed, day).raw_table) for day in days]
     new = {name: _holding(kind, [raw[name] for raw in delivered if name in raw]) for name, kind in old.items()}
-    if new != old:
+    if changed := {name: kind for name, kind in new.items() if kind != old[name]}:
         warehouse.replace(history, warehouse.read(history), BY_DAY, new)
-        AuditLog(warehouse, now).append([TypeMigration(history, {n: kind for n, kind in new.items() if kind != old[n]})])
+        AuditLog(warehouse, now).append([TypeMigration(history, changed)])
     settings = settings or FeedSettings.stored_in(warehouse)
     promotions = promote_history(warehouse, feed, days, settings, across_gaps, now)
     if recovered := [promotion.delivery for promotion in promotions if not promotion.check.problems]:

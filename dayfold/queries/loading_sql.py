@@ -230,7 +230,8 @@ rejected AS (
 FROM rejected
 UNION ALL BY NAME
 SELECT file_path, 'LOADED' AS outcome, {field("invoicenumber", "BIGINT")}, {field("clientnumber", "DECIMAL(18,0)")},
-    {field("assetnumber", "DECIMAL(18,0)")}, {field("assetinvoiceopenar", "DECIMAL(10,2)")}, {field("remark", "VARCHAR")}
+    {field("assetnumber", "DECIMAL(18,0)")}, {field("assetinvoiceopenar", "DECIMAL(10,2)")},
+    {field("remark", "VARCHAR")}
 FROM records ANTI JOIN rejected USING (file_path)
 """
 
@@ -255,7 +256,8 @@ still_blocked AS (
     FROM blocked JOIN widened USING (column_name) LEFT JOIN cells USING (feed, calc_dt, column_name)
     WHERE NOT {fits("wide")} OR {type_breaks("load_type", "wide")}
 )
-SELECT calc_dt, {field("assetid", "VARCHAR")}, {field("bookvalueamt", "DECIMAL(20,4)")}, {field("appraiser", "VARCHAR")},
+SELECT calc_dt, {field("assetid", "VARCHAR")}, {field("bookvalueamt", "DECIMAL(20,4)")},
+    {field("appraiser", "VARCHAR")},
     (SELECT wide FROM widened WHERE column_name = 'bookvalueamt') AS book_type, status = 'BLOCKED' AS recovered
 FROM raw_records ANTI JOIN still_blocked USING (calc_dt) WHERE feed = 'ASSET_VALUES'
 """

@@ -150,10 +150,13 @@ def test_a_full_join_may_compare_values_inside_documents(warehouse, sales):
     assert bag(warehouse.read("report"), "id", "doc") == bag(expected)
 
 
-@pytest.mark.parametrize(("children", "asked", "rows"), [(20_000, {}, 1), (20_001, {}, 1), (20_001, {"page_size": 9999}, 3)])
+@pytest.mark.parametrize(
+    ("children", "asked", "rows"), [(20_000, {}, 1), (20_001, {}, 1), (20_001, {"page_size": 9999}, 3)]
+)
 def test_nesting_repeats_a_parent_only_if_the_mapping_asks_for_pages(warehouse, sales, children, asked, rows):
-    nest = {"type": "NEST", "table": f"(SELECT 1 AS of, id FROM range({children}))", "alias": "n", "keys": {"of": "s.id"}}
-    nested = mapping(joins=[nest | asked], columns=exposed(amount="amount", listed="size(n.rows)"), load_filter="id = 1")
+    table, columns = f"(SELECT 1 AS of, id FROM range({children}))", exposed(amount="amount", listed="size(n.rows)")
+    nest = {"type": "NEST", "table": table, "alias": "n", "keys": {"of": "s.id"}}
+    nested = mapping(joins=[nest | asked], columns=columns, load_filter="id = 1")
     run_mapping(warehouse, nested, MON, create_table=True)
     assert bag(warehouse.read("report"), "sum(amount)", "sum(listed)") == bag([(10 * rows, children)])
 

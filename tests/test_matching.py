@@ -60,6 +60,7 @@ def test_staged_fleets_are_linked_only_to_clients_with_nearly_the_same_name(spar
 
 
 def test_typing_errors_can_be_forgiven_in_short_names_too(spark):
-    rows, candidates = local_frame(spark, [("Acme",)], "own string"), local_frame(spark, [(1, "Akme")], "id int, name string")
+    rows = local_frame(spark, [("Acme",)], "own string")
+    candidates = local_frame(spark, [(1, "Akme")], "id int, name string")
     matched = [best_matches(rows, "own", candidates, "id", "name", shortest).first().id for shortest in (4, 5)]
     assert matched == [1, None]

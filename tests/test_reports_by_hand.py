@@ -95,7 +95,8 @@ def test_required_columns(run):
 
 
 def test_history_row_counts(run):
-    report = run("history_row_counts", asset_hist=("calc_dt", (DAY,), (DAY,), (NEXT,)), lease_hist=("calc_dt", (BEFORE,)))
+    assets, leases = ("calc_dt", (DAY,), (DAY,), (NEXT,)), ("calc_dt", (BEFORE,))
+    report = run("history_row_counts", asset_hist=assets, lease_hist=leases)
     empty = [(table, 0, 0, None, None, 0, "FAIL") for table in ("client_hist", "invoice_hist")]
     filled = [("asset_hist", 3, 2, DAY, NEXT, 2, "PASS"), ("lease_hist", 1, 1, BEFORE, BEFORE, 0, "FAIL")]
     assert bag(report) == bag(empty + filled)
@@ -167,23 +168,28 @@ def test_type_headroom(run):
 
 def test_receivables_aging(run):
     due = [(1, 7, DAY - timedelta(days), 1) for days in (-1, 0, 60, 60, 61, 270, 271)]
+    due += [(1, 8, None, -5), (1, None, DAY, None)]
+    assets = [("1", "007", "A"), ("1", "7", "A"), ("1", "8", "A"), ("1", "8", "B")]
     report = run(
         "receivables_aging",
-        invoice_hist=("clientnumber assetnumber invoiceduedate assetinvoiceopenar", *due, (1, 8, None, -5), (1, None, DAY, None)),
-        asset_hist=("clientnumber assetnumber lendercode", ("1", "007", "A"), ("1", "7", "A"), ("1", "8", "A"), ("1", "8", "B")),
+        invoice_hist=("clientnumber assetnumber invoiceduedate assetinvoiceopenar", *due),
+        asset_hist=("clientnumber assetnumber lendercode", *assets),
         fleetco_lookup=LOOKUP,
     )
     bands = [(1, "NOT_DUE", 1, 1), (1, "0_60", 3, 3), (1, "61_270", 2, 2), (1, "270_PLUS", 1, 1)]
-    assert bag(report.drop("calc_dt")) == bag([*bands, (1, "UNKNOWN", 1, -5), (2, "UNKNOWN", 1, -5), (None, "0_60", 1, 0)])
+    bands += [(1, "UNKNOWN", 1, -5), (2, "UNKNOWN", 1, -5), (None, "0_60", 1, 0)]
+    assert bag(report.drop("calc_dt")) == bag(bands)
 
 
 def test_client_concentration(run):
     clients = [str(number) for number in range(11)]
-    leases = [(client, "7", 10, None) for client in clients] * 2 + [("9", "7", 90, 0), ("1", "7", 500, 1), ("1", "7", -5, 0)]
+    leases = [(client, "7", 10, None) for client in clients] * 2
+    leases += [("9", "7", 90, 0), ("1", "7", 500, 1), ("1", "7", -5, 0)]
+    assets = [(client, "7", code) for client in clients for code in "AB"]
     report = run(
         "client_concentration",
         lease_hist=("clientnumber assetnumber remainingbookvalue leaseineligibleind", *leases),
-        asset_hist=("clientnumber assetnumber lendercode", *((client, "7", code) for client in clients for code in "AB")),
+        asset_hist=("clientnumber assetnumber lendercode", *assets),
         fleetco_lookup=LOOKUP,
     )
     tied = [(rank, client, 10, 0.05) for rank, client in enumerate(["0", "1", "10", *"234567"], 2)]
@@ -191,7 +197,8 @@ def test_client_concentration(run):
 
 
 def test_invoice_allocation_check(run):
-    rows = [(1, 5, 7), (1, 5, 7), (1, 5, -2), (2, None, 1), (3, 5, 6), (3, 6, None), (4, 1, Decimal("0.99")), (None, 1, 2)]
+    rows = [(1, 5, 7), (1, 5, 7), (1, 5, -2), (2, None, 1), (3, 5, 6), (3, 6, None)]
+    rows += [(4, 1, Decimal("0.99")), (None, 1, 2)]
     report = run("invoice_allocation_check", invoice_hist=("invoicenumber invoicetotal assetinvoicetotal", *rows))
     assert bag(report.drop("calc_dt")) == bag(
         [
@@ -204,15 +211,22 @@ def test_invoice_allocation_check(run):
 
 def test_cross_source_vehicles(run):
     a, b, c, d = (letter * 17 for letter in "ABCD")
-    assets = [("1", f" {a.lower()}", "ford "), ("1", a, "Kia"), (None, a, None), ("2", b, "Kia"), ("3", c, "Kia"), ("4", "A", "Kia")]
-    vehicles = [(DAY, "x", a, "FORD"), (BEFORE, "x", c, "Kia"), (BEFORE, None, b, "Ford"), (NEXT, None, c, "Kia"), (DAY, "y", d, None)]
+    assets = [("1", f" {a.lower()}", "ford "), ("1", a, "Kia"), (None, a, None)]
+    assets += [("2", b, "Kia"), ("3", c, "Kia"), ("4", "A", "Kia")]
+    vehicles = [(DAY, "x", a, "FORD"), (BEFORE, "x", c, "Kia"), (BEFORE, None, b, "Ford")]
+    vehicles += [(NEXT, None, c, "Kia"), (DAY, "y", d, None)]
     report = run(
         "cross_source_vehicles",
         asset_hist=("assetnumber vin make", *assets),
         vehicle_raw=("calc_dt asset_id vin make", *vehicles),
     )
     assert bag(report) == bag(
-        [(a, 2, 1, "BOTH", True), (b, 1, 1, "BOTH", False), (c, 1, 0, "ASSET_ONLY", None), (d, 0, 1, "VEHICLE_ONLY", None)]
+        [
+            (a, 2, 1, "BOTH", True),
+            (b, 1, 1, "BOTH", False),
+            (c, 1, 0, "ASSET_ONLY", None),
+            (d, 0, 1, "VEHICLE_ONLY", None),
+        ]
     )
 
 
@@ -225,8 +239,12 @@ def test_vehicle_documents(run):
         (NEXT, "Fleet.txt", "fleet_id|fleet_name", "07|Seven"),
         (last, "Asset_Values.txt", "assetid|fleetid|bookvalueamt", "1|07|.00005", "2|7|", "||1"),
     )
-    shown = bag(run("vehicle_documents", stage_lines=files), "assetid", "bookvalueamt", "vin", "batterykwh", "fleet_name")
-    assert shown == bag([("1", Decimal("0.0001"), "new", 60, "Seven"), *[("2", None, "kept", None, None)] * 2, (None, 1, None, None, None)])
+    documents = run("vehicle_documents", stage_lines=files)
+    assert bag(documents, "assetid", "bookvalueamt", "vin", "batterykwh", "fleet_name") == {
+        ("1", Decimal("0.0001"), "new", 60, "Seven"): 1,
+        ("2", None, "kept", None, None): 2,
+        (None, 1, None, None, None): 1,
+    }
 
 
 def test_statements_whole_and_in_pages(run):
@@ -245,7 +263,8 @@ def test_a_hot_asset_is_sorted_in_pages_and_still_listed_whole(spark, configure)
         *("current_date() AS calc_dt", "1 AS clientnumber", "7 AS assetnumber", "current_date() AS invoiceduedate"),
         *("id * 7 % 3000 AS invoicenumber", "1 AS assetinvoiceopenar"),
     )
-    assert bag(asset_statements(invoices, lines_per_sort=100), "receivables.invoicenumber") == bag([(list(range(3000)),)])
+    statements = asset_statements(invoices, lines_per_sort=100)
+    assert bag(statements, "receivables.invoicenumber") == bag([(list(range(3000)),)])
 
 
 def test_carried_row_age(run):
@@ -256,7 +275,12 @@ def test_carried_row_age(run):
 
 
 def test_schema_timeline(run):
-    files = staged((BEFORE, "a.csv", "﻿Id|Old|ID"), (DAY, "a.csv", "", "x"), (NEXT, "a.csv", "id"), (NEXT, "a.2.csv", "new|ID"))
+    files = staged(
+        (BEFORE, "a.csv", "\ufeffId|Old|ID"),
+        (DAY, "a.csv", "", "x"),
+        (NEXT, "a.csv", "id"),
+        (NEXT, "a.2.csv", "new|ID"),
+    )
     initial = [("A", BEFORE, name, None, "INITIAL") for name in ("id", "old")]
     changes = [("A", NEXT, "old", BEFORE, "DROPPED"), ("A", NEXT, "new", BEFORE, "ADDED")]
     assert bag(run("schema_timeline", stage_lines=files)) == bag(initial + changes)

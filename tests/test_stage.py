@@ -82,7 +82,8 @@ def test_the_size_of_splits_changes_no_line(stage, split_bytes):
     }
     lines = replace(stage, split_bytes=split_bytes).files().lines()
     read = bag(numbered_by_file(lines, lines), "substring_index(file_path, '/', -1)", "columns", "line_no", "line_text")
-    assert read == bag([(name, header, *line) for name, (header, texts) in files.items() for line in enumerate(texts, 1)])
+    expected = [(name, header, *line) for name, (header, texts) in files.items() for line in enumerate(texts, 1)]
+    assert read == bag(expected)
 
 
 def test_a_file_of_many_blocks_loads_without_a_shuffle_of_lines_or_a_header_search_per_record(stage):
