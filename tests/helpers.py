@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from dayfold.sources.stage import Stage, day_folder
 
@@ -37,6 +38,11 @@ def put(stage: Stage, day: date, name: str, *lines: str) -> None:
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
+def dtypes(columns: str) -> list[tuple[str, str]]:
+    """A column list in the form of ``DataFrame.dtypes``."""
+    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(columns)]
+
+
 def type_names(types: dict) -> dict[str, str]:
     return {name: kind.name for name, kind in types.items()}
 

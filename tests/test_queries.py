@@ -1,13 +1,15 @@
-"""Every ready-made query that SQL can state gives the same rows as DuckDB."""
+"""Every ready-made query has its promised columns, and the same rows as DuckDB if SQL can state them."""
 
 from concurrent.futures import ThreadPoolExecutor
+from configparser import ConfigParser
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 
 from dayfold.queries.catalog import all_queries
-from tests.helpers import bag, duckdb_over
+from tests.helpers import bag, dtypes, duckdb_over
 
 # These have no exact result. Their own test modules hold them to error bounds or held-out accuracy.
 INEXACT = {
@@ -42,11 +44,11 @@ def results(request, spark, data_dir):
 
     def run(name: str):
         result = all_queries()[name](spark, str(data_dir))
-        return result.columns, bag(result)
+        return result.dtypes, bag(result)
 
-    selected = [item for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    own = (item for item in request.session.items if item.module is request.module and "results" in item.fixturenames)
     pool = ThreadPoolExecutor(4)
-    yield {item.callspec.id: pool.submit(run, item.callspec.id) for item in selected}
+    yield {name: pool.submit(run, name) for name in sorted({item.callspec.id for item in own}, reverse=True)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -57,7 +59,14 @@ def test_only_inexact_queries_lack_sql():
 @pytest.mark.parametrize("name", [name for name in all_queries() if name not in INEXACT])
 def test_query_matches_sql(name, results, duck):
     expected = duck.sql(sql_of(name))
-    columns, rows = results[name].result()
-    assert columns == list(expected.columns)
+    types, rows = results[name].result()
+    assert [column for column, _ in types] == list(expected.columns)
     assert rows
     assert rows == bag(expected.fetchall())
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_query_has_its_promised_column_types(name, results):
+    promised = ConfigParser(delimiters="=")
+    promised.read(Path(__file__).with_name("result_columns.ini"))
+    assert results[name].result()[0] == dtypes(promised["columns"][name])
