@@ -1,9 +1,13 @@
 """Removing lines that occur elsewhere in the corpus, exactly or with small changes.
 
-Each normalised line gets a 128-bit SimHash (Charikar, 2002) of its distinct words, cut into blocks. By the
-pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree in a whole block,
-and those that differ in more often do. Lines that share a block are linked if their edit similarity is high
-enough, and of each connected group only the first occurrence stays.
+Each normalised line gets a 128-bit SimHash (Charikar, 2002) of its word pairs, cut into blocks. By the
+pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree in a whole block.
+Lines that share a block are linked if their edit similarity is high enough, and of each connected group only
+the first occurrence stays.
+
+A line has so few words that changing one flips a tenth of a plain SimHash's bits, and spoils all blocks. So the
+fingerprint has four parts, and each quarter of the line abstains from voting on one of them. Changes within a
+quarter, such as a typing error or another date, then leave that part as it was.
 """
 
 from __future__ import annotations
@@ -24,7 +28,10 @@ BLOCKS = 4
 _HALVES = ("upper", "lower")
 
 # Unrelated lines differ in 64 of the 128 bits, give or take 6. So far apart, a shared block is mere chance.
-MAX_DIFFERING_BITS = 32
+MAX_DIFFERING_BITS = 40
+
+# Three quarters of a shorter line are a common phrase, which too many unrelated lines share.
+MIN_WORDS_TO_ABSTAIN = 8
 
 _FEW_EDITS = 8
 
@@ -37,8 +44,9 @@ def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks:
     the least ``doc_id``, and there the earliest. ``removed_lines`` lists the others' positions from 0 among the
     ``n_lines`` that the text had.
 
-    Lines that normalise alike always meet. With 4 ``blocks`` of 32 bits, unrelated lines hardly ever do, even
-    among billions; 8 or 16 blocks find far more of the edited lines, but suit only corpora of millions.
+    Lines that normalise alike always meet, as do those of eight words or more that differ in one. With 4
+    ``blocks`` of 32 bits, unrelated lines hardly ever do, even among billions. 8 or 16 blocks also find most lines
+    with scattered changes, but suit only corpora of millions.
 
     Lines without a letter or digit always stay, so empty and null texts are unchanged. Long lines count whole.
     A null id counts as the greatest, and texts with the same id are ordered by hash. Rows with the same id and
@@ -71,19 +79,34 @@ def normalise(line: Column) -> Column:
 def simhashes(lines: DataFrame) -> DataFrame:
     """Replace the normalised ``line`` of rows that differ in their other columns by its SimHash's two halves.
 
-    Each word votes on every bit. Votes are counted in lanes of 64-bit sums, eight lanes at once for the many
-    lines with few enough words for that, and two for the others. A tied vote gives 0.
+    Each word, paired with the next, votes on the bits of the parts that it does not abstain from. Votes are
+    counted in lanes of 64-bit sums: eight lanes at once for the many lines with few enough words for that, and
+    two for the others. A tied vote gives 0.
     """
-    keys = lines.drop("line").columns
+    keys, place, count = lines.drop("line").columns, F.col("word_no"), F.size("words")
+    quarter = F.shiftright(count, 2)
+
+    def part_bits(part: int) -> Column:
+        in_quarter = (place + 1 >= part * quarter) & (place < count - (3 - part) * quarter)
+        return F.when(in_quarter & (count >= MIN_WORDS_TO_ABSTAIN), 0).otherwise(-1 << 32 if part % 2 else 2**32 - 1)
 
     def vote(some: DataFrame, lane_bits: int) -> DataFrame:
         ones = sum(1 << lane for lane in range(0, 64, lane_bits))
-        words = some.select(*keys, F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
-        hashes = words.select(*keys, *(F.xxhash64(F.lit(half), "word").alias(half) for half in _HALVES))
-        to_top_bit = (2 ** (lane_bits - 1) - 1 - F.shiftright(F.count("*"), 1)) * ones
+        below_top_bits = (2 ** (lane_bits - 1) - 1) * ones
+        words = some.withColumn("words", F.split("line", " "))
+        pairs = words.select("*", F.posexplode_outer("words").alias("word_no", "word")).select(
+            *keys,
+            F.xxhash64("word", F.get("words", place + 1)).alias("pair"),
+            *(part_bits(2 * n).bitwiseOR(part_bits(2 * n + 1)).alias(f"{half}_bits") for n, half in enumerate(_HALVES)),
+        )
+        hashes = pairs.withColumns(
+            {half: F.xxhash64("pair", F.lit(n)).bitwiseAND(F.col(f"{half}_bits")) for n, half in enumerate(_HALVES)}
+        )
 
         def majorities(half: str, shift: int) -> Column:
             votes = F.sum(F.shiftrightunsigned(half, shift).bitwiseAND(ones))
+            voters = F.sum(F.col(f"{half}_bits").bitwiseAND(ones))
+            to_top_bit = below_top_bits - F.shiftright(voters, 1).bitwiseAND(below_top_bits)
             return F.shiftleft(F.shiftright(votes - 2**62 - 2**62 + to_top_bit, lane_bits - 1).bitwiseAND(ones), shift)
 
         def bits(half: str) -> Column:

@@ -1,22 +1,30 @@
 from functools import cache
+from itertools import zip_longest
 
 from pyspark.sql import functions as F
 
-from dayfold.llm.line_dedup import MAX_DIFFERING_BITS, dedup_lines, simhashes
+from dayfold.llm.line_dedup import MAX_DIFFERING_BITS, MIN_WORDS_TO_ABSTAIN, dedup_lines, simhashes
 from dayfold.session import local_frame
 from tests.llm.helpers import documents, edited, in_order, least_reachable, prose
 
 
 def simhashes_by_hand(spark, lines: list[str]) -> list[int]:
-    """Only the words' hashes come from Spark."""
-    words = local_frame(spark, zip({word for line in lines for word in line.split()}), "word string")
-    halves = words.select("word", *(F.xxhash64(F.lit(half), "word") for half in ("upper", "lower"))).collect()
-    hashes = {word: upper % 2**64 << 64 | lower % 2**64 for word, upper, lower in halves}
+    """Only the hashes of word pairs come from Spark."""
+    pairs_of = {line: list(zip_longest(line.split(), line.split()[1:])) for line in lines}
+    pairs = local_frame(spark, set().union(*pairs_of.values()), "word string, next string")
+    halves = pairs.select("*", *(F.xxhash64(F.xxhash64("word", "next"), F.lit(half)) for half in (0, 1))).collect()
+    hashes = {row[:2]: as_one_number(*row[2:]) for row in halves}
 
-    def majority(voters: set[str], bit: int) -> bool:
-        return 2 * sum(hashes[word] >> bit & 1 for word in voters) > len(voters)
+    def majority(own: list[tuple], bit: int) -> bool:
+        head, tail = (len(own) // 4 * quarters for quarters in (bit // 32, 3 - bit // 32))
+        voters = own if len(own) < MIN_WORDS_TO_ABSTAIN else own[:head][:-1] + own[len(own) - tail :]
+        return 2 * sum(hashes[pair] >> bit & 1 for pair in voters) > len(voters)
 
-    return [sum(majority(set(line.split()), bit) << bit for bit in range(128)) for line in lines]
+    return [sum(majority(pairs_of[line], bit) << bit for bit in range(128)) for line in lines]
+
+
+def as_one_number(upper: int, lower: int) -> int:
+    return upper % 2**64 | lower % 2**64 << 64
 
 
 @cache
@@ -30,9 +38,9 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def test_packed_votes_equal_votes_bit_by_bit(spark):
-    lines = [" ".join(prose(count, count)) for count in (1, 2, 3, 10, 126, 127, 128, 300, 3000)] + ["a b a a"]
+    lines = [" ".join(prose(count, count)) for count in (1, 2, 7, 8, 10, 126, 127, 128, 300, 3000)] + [" ".join("a" * 127)]
     computed = simhashes(local_frame(spark, enumerate(lines), "number int, line string"))
-    joined = [upper % 2**64 << 64 | lower % 2**64 for upper, lower in in_order(computed, "upper", "lower")]
+    joined = [as_one_number(*halves) for halves in in_order(computed, "upper", "lower")]
     assert joined == simhashes_by_hand(spark, lines)
 
 
@@ -66,6 +74,14 @@ def test_groups_equal_those_of_testing_all_pairs(spark):
     assert 4 < len(set(expected)) < len(set(lines)) - 10
 
 
+def test_a_typing_error_anywhere_in_a_line_is_found(spark):
+    places = [(count, place) for count in (8, 9, 10, 11, 30) for place in range(count)]
+    lines = [prose(str(place), place[0]) for place in places]
+    mistyped = [[*words[:place], f"{words[place]}x", *words[place + 1 :]] for words, (_, place) in zip(lines, places)]
+    texts = ["\n".join(map(" ".join, some)) for some in (lines, mistyped)]
+    assert in_order(dedup_lines(documents(spark, texts)), "text") == [texts[0], ""]
+
+
 def test_a_very_long_line_meets_its_edited_copy(spark):
     words = prose("long", 20_000)
     cleaned = dedup_lines(documents(spark, [" ".join(words), f"Kept.\n{edited(words, 3, 1)}"]))
