@@ -48,6 +48,7 @@ def mark_contamination(
     A null or wordless text has no hits, and such an item no windows. An item without an id hits words but
     is not listed. Repeated documents get the same result and repeated items count once. With an empty
     benchmark every document is clean, and no documents give no rows.
+    Input columns named like the results are replaced.
     """
     with scratch_tables(docs.sparkSession) as store:
         scanned, hits = _scan(docs, benchmark, window_words, max_hashes, store)

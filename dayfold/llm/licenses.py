@@ -51,6 +51,7 @@ def scan_licenses(
 
     A null or empty text, like any without a notice, has empty lists and a null category. Repeated rows get the
     same result, and an empty table gives no rows.
+    Input columns named like the results are replaced.
     """
 
     def judged(identifiers: Column) -> Column:

@@ -51,6 +51,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks:
     Lines without a letter or digit always stay, so empty and null texts are unchanged. Long lines count whole.
     A null id counts as the greatest, and texts with the same id are ordered by hash. Rows with the same id and
     text are one document and get the same result. An empty table gives no rows.
+    Input columns named like the results are replaced.
     """
     if blocks not in (2, 4, 8, 16) or not 0 < min_similarity <= 1:
         raise ValueError("Use 2, 4, 8 or 16 blocks, and a similarity above 0 and at most 1.")

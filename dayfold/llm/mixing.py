@@ -37,6 +37,7 @@ def plan_mix(
     A null text has no words; a long one counts whole. Null is a source and an id like any other. A source
     without words or a positive weight gets no copies, and several weights of one source add up. Ties in size
     are ordered by hash, repeated rows are sampled one after the other, and an empty table gives no rows.
+    Input columns named like the results are replaced.
     """
     key = F.struct("doc_id", "source", F.xxhash64(text_of()).alias("text"))
     with scratch_tables(docs.sparkSession) as store:

@@ -71,6 +71,7 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A null or wordless text has no shingles and no links. A null id counts as the greatest. Repeated rows all
     get the same result, and an empty table gives no rows.
+    Input columns named like the results are replaced.
     """
     found = Lookup(docs, fingerprint(text_of()), _components(docs, similarity))
     component = F.when(found["n_shingles"] > 0, found["component_id"]).otherwise(F.col("doc_id"))

@@ -37,6 +37,7 @@ def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE) -> DataF
     Null or empty HTML gives an empty text. A page without a host, or alone on it, has no partner and is judged
     by its markup alone. Pages with the same path are never partners, so repeated rows get the same result. An
     empty table gives no rows.
+    Input columns named like the results are replaced.
     """
     url, lines = text_of("url"), lines_of(text_of("html"))
     address = F.struct(url_host(url).alias("host"), url_path(url).alias("path"))

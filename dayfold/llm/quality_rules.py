@@ -72,6 +72,7 @@ def judge_quality(
     A null text measures like an empty one and fails the base rule; a long one is measured whole. A null
     language or source is a group like any other. A value on a fence passes. Repeated rows each count and
     get the same verdict, and an empty table gives no rows.
+    Input columns named like the results are replaced.
     """
     sketches = cut_lineage(sketch_signals(docs, rules)) if sketches is None else sketches
     fences = signal_fences(docs.select(*_GROUP).distinct(), sketches, rules)

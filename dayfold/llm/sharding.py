@@ -58,6 +58,7 @@ def assign_shards(
     A null text has only the overhead as its size, and no text is ever split. Rows that share an id, null
     included, go to neighbouring slots of one shard. Links with a null, unknown or twice the same id are
     ignored, and repeated ones count once. Ties are broken by hash. An empty table gives no rows.
+    Input columns named like the results are replaced.
     """
     if shards < 1:
         raise ValueError("At least one shard is needed.")

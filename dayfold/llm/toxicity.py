@@ -119,6 +119,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = BASIC_ENGLISH, threshold:
     ``predicted`` is 1 if the score is at or above ``threshold``, else 0. Nothing but the text counts, and all
     of it does. A null or empty text scores 0, as does every text under an empty lexicon. Repeated rows get the
     same result, and an empty table gives no rows.
+    Input columns named like the results are replaced.
     """
 
     def judge(rates: dict[str, float]) -> tuple[float, list[str]]:

@@ -48,6 +48,7 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null and empty entries list
     nothing. Repeated rows get the same verdict. An empty list blocks nothing, and no pages give no rows.
+    Input columns named like the results are replaced.
     """
     url = text_of("url")
     address = F.struct(url_host(url).alias("host"), url_path(url).alias("path"))
