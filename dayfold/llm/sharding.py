@@ -91,6 +91,15 @@ def assign_shards(
     return found.adding(shard=found["shard"], slot=found["before"] + found.repeat_number(F.col("size")))
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write rows of :func:`assign_shards` as Parquet to a new ``folder``, with one subfolder per shard.
+
+    A large shard is written by several tasks. Its files, taken by name, hold its rows in the order of their slots.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
 def _fill(nodes: DataFrame, order: Sequence[Column | str], rooms: Sequence[float], store: Store) -> DataFrame:
     """Pour nodes in ``order`` into the shards' ``rooms``. A node goes where its middle falls."""
     middle, ends = F.col("before") + F.col("size") / 2, F.lit([float(end) for end in accumulate(rooms)])

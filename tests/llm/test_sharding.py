@@ -1,10 +1,11 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from dayfold.llm.sharding import assign_shards, equal_text_links, grant_moves
+from dayfold.llm.sharding import assign_shards, equal_text_links, grant_moves, write_shards
 from dayfold.session import local_frame
 from tests.helpers import bag
 from tests.llm.helpers import documents, in_order
@@ -41,6 +42,14 @@ def test_a_group_with_a_third_of_the_rows_is_split_to_keep_the_quota(spark):
     assert len(loads) == 10 and 0.99 * 3600 <= min(loads) <= max(loads) <= 1.01 * 3600
 
 
+def test_a_shard_is_written_in_the_order_of_its_slots(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    write_shards(spark.range(600).selectExpr("id % 2 AS shard", "299 - id DIV 2 AS slot"), str(tmp_path / "shards"))
+    files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
+    assert len(files) > 1
+    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(300))
+
+
 def test_propagation_finds_planted_communities_within_the_quota(spark):
     chance, ids = random.Random(2), list(range(400))
     chance.shuffle(ids)
