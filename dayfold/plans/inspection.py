@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from dayfold.concurrency import in_parallel
 from dayfold.functions import spelling
 from dayfold.functions.column_types import column_types
+from dayfold.operators.dedup import greatest_per_key
 from dayfold.operators.drift import conversion_problems, feed_targets, rejected_fields
-from dayfold.operators.inference import profile_deliveries
+from dayfold.operators.inference import profile_columns
+from dayfold.operators.joins import in_period
 from dayfold.plans.feeds import FeedSettings
-from dayfold.session import local_frame
+from dayfold.session import cut_lineage, local_frame
 from dayfold.sources.delimited import inspect_files
 from dayfold.sources.extract import Tables
 from dayfold.sources.stage import StagedFiles, history_table
@@ -45,25 +47,19 @@ def store_rejects(warehouse: Warehouse, lines: DataFrame, targets: DataFrame) ->
 
 
 def override_report(lines: DataFrame, settings: FeedSettings) -> DataFrame:
-    """One row per delivered column with an override in force: both types, and how many values do not fit.
-
-    The profile already knows which columns fit, so values are read a second time only if some do not.
-    """
-    rows = []
-    for delivery, profile in profile_deliveries(lines).items():
-        for name, override in settings.overrides_in_force(delivery, profile.columns).items():
-            measured, forced = profile.columns[name], override.data_type
-            target = spelling.limits(forced) if profile.misfit_columns({name: forced}) else None
-            types = (measured.data_type, forced.name)
-            rows.append((*delivery, name, *types, override.start_dt, measured.non_null, target))
-    applied = local_frame(
+    """One row per delivered column with an override in force: both types, and how many values do not fit."""
+    overrides = local_frame(
         lines.sparkSession,
-        rows,
-        "feed string, calc_dt date, column_name string, inferred_type string, applied_type string, start_dt date, "
-        f"non_null bigint, target {spelling.LIMITS_TYPE}",
+        [(*one._replace(data_type=one.data_type.name), spelling.limits(one.data_type)) for one in settings.overrides],
+        f"feed string, name string, applied_type string, start_dt date, end_dt date, target {spelling.LIMITS_TYPE}",
     )
     key = ["feed", "calc_dt", "column_name"]
-    misfits = conversion_problems(lines, applied.where(F.col("target").isNotNull())).select(
+    columns = profile_columns(lines).withColumn("name", F.upper("column_name"))
+    in_force = columns.join(overrides, ["feed", "name"]).where(in_period(F.col("calc_dt"))).select(
+        *key, F.col("data_type").alias("inferred_type"), "applied_type", "start_dt", "non_null", "target"
+    )
+    applied = cut_lineage(greatest_per_key(in_force, key, ["start_dt"]))
+    misfits = conversion_problems(lines, applied).select(
         *key, (F.col(spelling.UNREADABLE) + F.col(spelling.OVERFLOWING)).alias("misfit_count")
     )
     return applied.drop("target").join(misfits, key, "left").fillna(0)

@@ -43,6 +43,18 @@ def snapshot_anomaly_scores(spark: SparkSession, data_dir: str, calc_dt: date =
     return score_changes(changes, learn_changes(changes.where(F.col("calc_dt") < calc_dt)))
 
 
+def balance_anomaly_scores(spark: SparkSession, data_dir: str, checked_until: date = CLOSED_DATE) -> DataFrame:
+    """Score the daily changes in the unchecked lease balances against those of the checked history before them.
+
+    A wrong value that stands for one day is flagged when it comes and again when it is put right.
+    """
+    extract = Extract(spark, data_dir)
+    balances, is_checked = extract.read("lease_balances"), F.col("calc_dt") <= checked_until
+    days = extract.read(LEASES).where(is_checked).select(balances.columns).union(balances.where(~is_checked))
+    changes = cut_lineage(row_changes(days, ASSET_KEY))
+    return score_changes(changes.where(~is_checked), learn_changes(changes.where(is_checked)))
+
+
 def client_name_matching(spark: SparkSession, data_dir: str, min_typo_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Link each staged fleet to the client whose latest name is the same but for form or a typing error.
 

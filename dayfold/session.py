@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -67,17 +69,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="dayfold-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="dayfold-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def unique_name(prefix: str) -> str:
     """A name for a folder or database that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:16]}"

@@ -89,3 +89,10 @@ def test_few_of_the_real_lease_changes_are_flagged(spark, data_root):
     scores = learning.snapshot_anomaly_scores(spark, str(data_root / "sf0.1")).collect()
     assert len(scores) > 100 and all(0 <= row.anomaly_score < math.inf for row in scores)
     assert fmean(row.flagged for row in scores) < 0.05
+
+
+def test_a_financed_cost_that_moves_is_flagged_and_a_billing_step_is_not(spark, data_root):
+    scores = learning.balance_anomaly_scores(spark, str(data_root / "sf0.1")).collect()
+    billing = "accumdepreciation,monthsbilled,remainingbookvalue"
+    assert fmean(row.flagged for row in scores if row.changed_columns == "capcosttotal") == 1
+    assert fmean(row.flagged for row in scores if row.changed_columns == billing) < 0.05

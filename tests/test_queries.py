@@ -16,6 +16,7 @@ INEXACT = {
     "approx_amount_quantiles",
     "approx_column_cardinality",
     "approx_heavy_clients",
+    "balance_anomaly_scores",
     "charge_off_risk_model",
     "client_name_matching",
     "resale_value_model",
