@@ -28,10 +28,16 @@ _MEMBERS_PER_SLICE = 256
 
 @dataclass(frozen=True)
 class LinkTest:
-    """A symmetric test in two steps: ``screen`` on two small summaries, then ``confirm`` on the full contents."""
+    """A symmetric test in two steps: ``screen`` on two small summaries, then ``confirm`` on the full contents.
+
+    ``rebucket`` may put the nodes that pivots leave unsettled into finer buckets, in which any two linked
+    nodes of different groups still meet. It gets their ``node``, ``group``, ``summary`` and ``content``, and
+    returns rows of ``bucket``, ``node``, its ``size``, and the ``max_size`` of a partner through that bucket.
+    """
 
     screen: Callable[[Column, Column], Column]
     confirm: Callable[[Column, Column], Column]
+    rebucket: Callable[[DataFrame, Store], DataFrame] | None = None
 
 
 def linked_groups(
@@ -47,18 +53,18 @@ def linked_groups(
     candidates, counted = store(members.select("node").distinct())
     nodes, _ = store(describe(candidates, counted["rows"]))
 
+    members = members.withColumns({"size": F.lit(0), "max_size": F.lit(0)})
     groups = members.select(F.col("node").alias("high"), F.col("node").alias("low")).limit(0)
     unsettled = members.withColumns({"group": F.col("node"), "outsider": F.lit(True)})
     pairs_before = math.inf
     for turn in itertools.count():
         groups = _merge(groups, _pivot_pairs(unsettled, seen["rows"], nodes, test, turn), nodes, test, store)
-        labelled = members.join(groups.toDF("node", "group"), "node", "left")
-        labelled = labelled.withColumn("group", F.coalesce("group", "node"))
-        buckets, seen = store(_mixed_buckets(labelled), members=F.sum("size"), pairs=F.sum("open_pairs"))
+        unsettled, seen = _unsettled(members, groups, store)
+        if turn == 0 and test.rebucket and seen["rows"]:
+            members, _ = store(test.rebucket(unsettled.select("node", "group").distinct().join(nodes, "node"), store))
+            unsettled, seen = _unsettled(members, groups, store)
         if not seen["rows"]:
             return groups.toDF("node", "group")
-        unsettled = labelled.join(broadcast_counted(buckets, seen["rows"]), "bucket")
-        unsettled = unsettled.withColumn("outsider", F.col("group") != F.col("largest"))
         if not _OPEN_PAIRS_PER_MEMBER * seen["members"] < seen["pairs"] < _WORTHWHILE_SHRINKAGE * pairs_before:
             break
         pairs_before = seen["pairs"]
@@ -79,33 +85,37 @@ def _pivot_pairs(members: DataFrame, buckets: int, nodes: DataFrame, test: LinkT
     return ends.select("node", F.explode("others").alias("other"))
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several groups: their ``size``, ``largest`` group and ``open_pairs`` across groups."""
-    share = F.col("count").cast("double")
-    buckets = members.groupBy("bucket", "group").count().groupBy("bucket").agg(
-        F.sum("count").alias("size"),
+def _unsettled(members: DataFrame, groups: DataFrame, store: Store) -> tuple[DataFrame, dict]:
+    """The members of buckets with several groups, each with its ``group`` and whether it is an ``outsider`` to the
+    largest. Also counts those buckets, their ``members``, and their ``pairs`` across groups."""
+    labelled = members.join(groups.toDF("node", "group"), "node", "left")
+    labelled, share = labelled.withColumn("group", F.coalesce("group", "node")), F.col("count").cast("double")
+    buckets = labelled.groupBy("bucket", "group").count().groupBy("bucket").agg(
+        F.sum("count").alias("members"),
         F.max_by("group", "count").alias("largest"),
-        ((F.sum(share) ** 2 - F.sum(share**2)) / 2).alias("open_pairs"),
+        ((F.sum(share) ** 2 - F.sum(share**2)) / 2).alias("pairs"),
         F.count("*").alias("groups"),
     )
-    return buckets.where("groups > 1").drop("groups")
+    mixed, seen = store(buckets.where("groups > 1"), members=F.sum("members"), pairs=F.sum("pairs"))
+    unsettled = labelled.join(broadcast_counted(mixed, seen["rows"]), "bucket")
+    return unsettled.withColumn("outsider", F.col("group") != F.col("largest")), seen
 
 
 def _remaining_pairs(members: DataFrame, nodes: DataFrame, test: LinkTest) -> DataFrame:
     """Screen the members outside a bucket's largest group against its other groups, a slice of them per task."""
-    slices = F.ceil(F.col("size") / _MEMBERS_PER_SLICE)
+    slices = F.ceil(F.col("members") / _MEMBERS_PER_SLICE)
     described = members.join(nodes.select("node", "summary"), "node")
+    member = F.struct("node", "group", "outsider", "size", "max_size", "summary")
     probes = described.where("outsider").select(
-        "bucket", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), "node", "group", "summary"
+        "bucket", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), member.alias("own")
     )
-    sliced = described.select(
-        "bucket",
-        F.pmod(F.xxhash64("node"), slices).alias("slice"),
-        F.struct("node", "group", "summary", "outsider").alias("met"),
+    sliced = described.select("bucket", F.pmod(F.xxhash64("node"), slices).alias("slice"), member.alias("met"))
+    return (
+        probes.join(sliced, ["bucket", "slice"])
+        .where("(NOT met.outsider OR own.group < met.group) AND own.size <= met.max_size AND met.size <= own.max_size")
+        .where(test.screen(F.col("own.summary"), F.col("met.summary")))
+        .select("own.node", F.col("met.node").alias("other"))
     )
-    is_open = ~F.col("met.outsider") | (F.col("group") < F.col("met.group"))
-    passes = F.when(is_open, test.screen(F.col("summary"), F.col("met.summary")))
-    return probes.join(sliced, ["bucket", "slice"]).where(passes).select("node", F.col("met.node").alias("other"))
 
 
 def _merge(groups: DataFrame, pairs: DataFrame, nodes: DataFrame, test: LinkTest, store: Store) -> DataFrame:

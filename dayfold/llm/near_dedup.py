@@ -10,17 +10,18 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayfold.llm.columns import WORD, Lookup, fingerprint, text_of
 from dayfold.llm.hashing import odd_constants, scramble, window_hashes, word_hashes
 from dayfold.llm.linking import LinkTest, linked_groups
 from dayfold.operators.joins import broadcast_counted, join_null_safe
-from dayfold.session import cut_lineage, scratch_tables
+from dayfold.session import Store, cut_lineage, scratch_tables
 
 _UNFILLED = np.iinfo(np.uint64).max
 _ROUND_BITS = 16
@@ -47,10 +48,13 @@ class Similarity:
         if not 0 < 2 * self.bands * self.band_rows < 2**_ROUND_BITS:
             raise ValueError(f"A sketch has from 1 to {2 ** (_ROUND_BITS - 1) - 1} coordinates.")
 
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
     def is_reached(self, shared, together):
         """Whether ``shared / together`` reaches the threshold, in whole numbers or columns of them."""
-        ratio = Fraction(self.threshold).limit_denominator(10_000)
-        return shared * ratio.denominator >= together * ratio.numerator
+        return shared * self.ratio.denominator >= together * self.ratio.numerator
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
@@ -189,6 +193,33 @@ def _folded(bitmap: Column, words: Column) -> Column:
     return F.when(F.size(bitmap) == words, bitmap).otherwise(F.transform(F.sequence(F.lit(0), words - 1), word))
 
 
+def _by_rarest_shingles(similarity: Similarity, nodes: DataFrame, store: Store) -> DataFrame:
+    """Bucket texts by their rarest shingles: the prefix and position filters of Xiao et al., "PPJoin" (2008).
+
+    A heavily edited copy shares bands with its whole family without being similar to any of it. Order every
+    set from its rarest shingle to its commonest; two sets can share only what follows their first common one.
+    That rules out a text with too many shingles of its own at once, and loses no link.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingle_hashes(texts: pa.Array) -> pa.Array:
+        hashes = [similarity.shingle_hashes(text.as_py()).view(np.int64) for text in texts]
+        return pa.array(hashes, pa.list_(pa.int64()))
+
+    size = F.col("summary.n_shingles").alias("size")
+    shingles, _ = store(nodes.select("node", "group", size, F.explode(shingle_hashes("content")).alias("bucket")))
+    counts = shingles.groupBy("bucket").agg(F.count("*").alias("count"), F.expr("min(group) < max(group) AS mixed"))
+    shared = join_null_safe(shingles, counts.where("mixed"), ["bucket"])
+    from_here_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    part, whole = similarity.ratio.as_integer_ratio()
+    both_sizes = F.floor(from_here_on.cast("bigint") * (part + whole) / part)
+    reaching = shared.withColumn("max_size", both_sizes - F.col("size"))
+    prefixes, _ = store(reaching.where(similarity.is_reached(F.col("max_size"), F.col("size"))))
+    smallest = prefixes.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    usable = join_null_safe(prefixes, smallest, ["bucket"]).where("max_size >= smallest")
+    return usable.select("bucket", "node", "size", "max_size")
+
+
 def _link_test(similarity: Similarity) -> LinkTest:
     def may_be_similar(one: Column, other: Column) -> Column:
         sizes = one["n_shingles"], other["n_shingles"]
@@ -212,4 +243,4 @@ def _link_test(similarity: Similarity) -> LinkTest:
     def is_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
         return pa.array(map(are_similar, ones, others), pa.bool_())
 
-    return LinkTest(may_be_similar, is_similar)
+    return LinkTest(may_be_similar, is_similar, partial(_by_rarest_shingles, similarity))
