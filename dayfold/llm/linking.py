@@ -21,7 +21,7 @@ from dayfold.operators.joins import broadcast_counted, join_null_safe
 from dayfold.session import Store
 
 # These steer only the order of the work, never its result.
-_OPEN_PAIRS_PER_MEMBER = 100
+_CROWDED_PAIRS_PER_MEMBER = 4
 _WORTHWHILE_SHRINKAGE = 0.8
 _MEMBERS_PER_SLICE = 256
 
@@ -65,15 +65,18 @@ def linked_groups(
             unsettled, seen = _unsettled(members, groups, store)
         if not seen["rows"]:
             return groups.toDF("node", "group")
-        if not _OPEN_PAIRS_PER_MEMBER * seen["members"] < seen["pairs"] < _WORTHWHILE_SHRINKAGE * pairs_before:
+        if not seen["members"] < seen["pairs"] < _WORTHWHILE_SHRINKAGE * pairs_before:
             break
         pairs_before = seen["pairs"]
     return _merge(groups, _remaining_pairs(unsettled, nodes, test), nodes, test, store).toDF("node", "group")
 
 
 def _pivot_pairs(members: DataFrame, buckets: int, nodes: DataFrame, test: LinkTest, turn: int) -> DataFrame:
-    """For each node, the least and the greatest pivot of another group that passes the screen."""
-    draw = F.xxhash64(F.lit(turn), "bucket", "node")
+    """For each node, the least and the greatest pivot of another group that passes the screen.
+
+    A bucket's pivots are drawn from those of its members that admit the most partners.
+    """
+    draw = F.struct(-F.col("max_size"), F.xxhash64(F.lit(turn), "bucket", "node"))
     pivots = members.groupBy("bucket", "outsider").agg(
         F.min_by("node", draw).alias("other"), F.min_by("group", draw).alias("other_group")
     )
@@ -87,7 +90,7 @@ def _pivot_pairs(members: DataFrame, buckets: int, nodes: DataFrame, test: LinkT
 
 def _unsettled(members: DataFrame, groups: DataFrame, store: Store) -> tuple[DataFrame, dict]:
     """The members of buckets with several groups, each with its ``group`` and whether it is an ``outsider`` to the
-    largest. Also counts those buckets, their ``members``, and their ``pairs`` across groups."""
+    largest. Also counts those buckets, their ``members``, and the crowded ones' ``pairs`` across groups."""
     labelled = members.join(groups.toDF("node", "group"), "node", "left")
     labelled, share = labelled.withColumn("group", F.coalesce("group", "node")), F.col("count").cast("double")
     buckets = labelled.groupBy("bucket", "group").count().groupBy("bucket").agg(
@@ -96,7 +99,8 @@ def _unsettled(members: DataFrame, groups: DataFrame, store: Store) -> tuple[Dat
         ((F.sum(share) ** 2 - F.sum(share**2)) / 2).alias("pairs"),
         F.count("*").alias("groups"),
     )
-    mixed, seen = store(buckets.where("groups > 1"), members=F.sum("members"), pairs=F.sum("pairs"))
+    if_crowded = F.when(F.col("pairs") > _CROWDED_PAIRS_PER_MEMBER * F.col("members"), F.col("pairs")).otherwise(0)
+    mixed, seen = store(buckets.where("groups > 1"), members=F.sum("members"), pairs=F.sum(if_crowded))
     unsettled = labelled.join(broadcast_counted(mixed, seen["rows"]), "bucket")
     return unsettled.withColumn("outsider", F.col("group") != F.col("largest")), seen
 
