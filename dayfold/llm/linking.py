@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.operators.graphs import stars
-from dayfold.operators.joins import broadcast_counted, join_null_safe
+from dayfold.operators.joins import BROADCAST_ROWS, broadcast_counted, join_null_safe
 from dayfold.session import Store
 
 # These steer only the order of the work, never its result.
@@ -124,7 +124,13 @@ def _remaining_pairs(members: DataFrame, nodes: DataFrame, test: LinkTest) -> Da
 
 def _merge(groups: DataFrame, pairs: DataFrame, nodes: DataFrame, test: LinkTest, store: Store) -> DataFrame:
     """The stars of ``groups`` after adding those ``pairs`` that their contents confirm."""
-    pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+    ordered = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    pairs, seen = store(ordered.distinct())
+    if not seen["rows"]:
+        return groups
+    if 2 * seen["rows"] <= BROADCAST_ROWS:
+        involved = pairs.select(F.explode(F.array("node", "other")).alias("node"))
+        nodes = nodes.join(F.broadcast(involved), "node", "left_semi")
     links, seen = store(_passing(pairs, nodes, "content", test.confirm))
     return stars(groups.union(links), store) if seen["rows"] else groups
 
