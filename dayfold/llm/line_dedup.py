@@ -33,8 +33,6 @@ MAX_DIFFERING_BITS = 40
 # Three quarters of a shorter line are a common phrase, which too many unrelated lines share.
 MIN_WORDS_TO_ABSTAIN = 8
 
-_FEW_EDITS = 8
-
 
 def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks: int = BLOCKS) -> DataFrame:
     """Remove repeated lines from the ``text`` of rows with a ``doc_id``, and add ``n_lines`` and ``removed_lines``.
@@ -129,7 +127,8 @@ def _removals(numbered: DataFrame, min_similarity: float, blocks: int) -> DataFr
         measured = lines.where("line != ''").withColumns({"exact": F.xxhash64("line"), "length": F.length("line")})
         summary = F.struct("exact", "length", *_HALVES).alias("summary")
         occurrences, _ = store(simhashes(measured).select("node", "place", summary))
-        distinct, _ = store(occurrences.groupBy("summary").agg(F.min("node").alias("node"), F.count("*").alias("count")))
+        merged = occurrences.groupBy("summary").agg(F.min("node").alias("node"), F.count("*").alias("count"))
+        distinct, _ = store(merged)
 
         def describe(nodes: DataFrame, count: int) -> DataFrame:
             wanted = broadcast_counted(distinct.join(broadcast_counted(nodes, count), "node"), count)
@@ -138,10 +137,10 @@ def _removals(numbered: DataFrame, min_similarity: float, blocks: int) -> DataFr
         members = distinct.select("node", F.explode(_block_keys(F.col("summary"), blocks)).alias("bucket"))
         test = LinkTest(partial(_may_be_similar, min_similarity), partial(_is_similar, min_similarity))
         grouped = distinct.join(linked_groups(members, describe, test, store), "node", "left")
-        linked, seen = store(grouped.select("summary", "count", F.coalesce("group", "node").alias("group")))
+        linked, _ = store(grouped.select("summary", "count", F.coalesce("group", "node").alias("group")))
         repeated = linked.groupBy("group").agg(F.sum("count").alias("count")).where("count > 1").select("group")
         repeated, seen = store(join_null_safe(linked.drop("count"), repeated, ["group"]))
-        rivals, _ = store(occurrences.join(broadcast_counted(repeated, seen["rows"]), "summary").select("group", "place"))
+        rivals, _ = store(occurrences.join(broadcast_counted(repeated, seen["rows"]), "summary").drop("summary"))
         firsts = broadcast_counted(rivals.groupBy("group").agg(F.min("place").alias("first")), seen["rows"])
         losers = join_null_safe(rivals, firsts, ["group"]).where("place != first").select("place.*")
         return cut_lineage(losers.groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("positions")))
@@ -165,9 +164,19 @@ def _may_be_similar(min_similarity: float, one: Column, other: Column) -> Column
 
 
 def _is_similar(min_similarity: float, one: Column, other: Column) -> Column:
-    """A bounded edit distance costs the length times the bound, so a small bound is tried first."""
+    """Edit distance costs the square of the length. So the words that both lines start or end with are left out,
+    which does not change it, and comparing the rest word by word, which can only overstate it, is tried first."""
     allowed = _allowed_edits(min_similarity, F.length(one), F.length(other))
-    bounds = [F.least(allowed, F.lit(_FEW_EDITS**power)) for power in (1, 2, 3)] + [allowed]
-    needed = [F.lit(True), *(bound < allowed for bound in bounds[:-1])]
-    tries = (worth & (F.call_function("levenshtein", one, other, bound) >= 0) for worth, bound in zip(needed, bounds))
-    return reduce(Column.__or__, tries)
+
+    def reversed_remainders(pair: Column) -> Column:
+        equal = F.zip_with(pair[0], pair[1], lambda left, right: left.eqNullSafe(right))
+        start = F.array_position(F.array_append(equal, False), False).cast("int")
+        return bind(start, lambda at: F.transform(pair, lambda words: F.reverse(F.slice(words, at, F.size(words)))))
+
+    def are_close(pair: Column) -> Column:
+        edits = F.zip_with(pair[0], pair[1], lambda left, right: F.levenshtein(left, right))
+        by_word = F.aggregate(edits, F.lit(0), lambda total, more: total + more)
+        texts = (F.array_join(F.array_append(pair[side], ""), " ") for side in (0, 1))
+        return (by_word <= allowed).eqNullSafe(True) | (F.call_function("levenshtein", *texts, allowed) >= 0)
+
+    return reduce(bind, [reversed_remainders] * 2 + [are_close], F.array(F.split(one, " "), F.split(other, " ")))
