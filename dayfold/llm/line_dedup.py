@@ -27,6 +27,9 @@ BLOCKS = 4
 
 _HALVES = ("upper", "lower")
 
+# What lies between two words, unless it is a single space already.
+_ODD_GAP = r"{0}(?:{0}+|(?<! ))".format(r"[^a-z\p{L}\p{M}\p{N}]")
+
 # Unrelated lines differ in 64 of the 128 bits, give or take 6. So far apart, a shared block is mere chance.
 MAX_DIFFERING_BITS = 40
 
@@ -72,7 +75,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks:
 
 def normalise(line: Column) -> Column:
     """A line's runs of letters and digits in lower case, with single spaces between them."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(line), _ODD_GAP, " "))
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
