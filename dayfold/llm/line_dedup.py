@@ -125,11 +125,12 @@ def simhashes(lines: DataFrame) -> DataFrame:
 def _removals(numbered: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
     """For each document's ``key``, the ``positions`` of its lines that are not the first of their group."""
     with scratch_tables(numbered.sparkSession) as store:
-        normalised = numbered.select(F.struct("key", "position").alias("place"), normalise(F.col("line")).alias("line"))
-        lines, _ = store(normalised.withColumn("node", F.monotonically_increasing_id()))
-        measured = lines.where("line != ''").withColumns({"exact": F.xxhash64("line"), "length": F.length("line")})
+        normalised = numbered.select("key.*", "position", normalise(F.col("line")).alias("line"))
+        measures = {"node": F.monotonically_increasing_id(), "exact": F.xxhash64("line"), "length": F.length("line")}
+        lines, _ = store(normalised.withColumns(measures))
+        place = F.struct(F.struct(*numbered.select("key.*").columns).alias("key"), "position").alias("place")
         summary = F.struct("exact", "length", *_HALVES).alias("summary")
-        occurrences, _ = store(simhashes(measured).select("node", "place", summary))
+        occurrences, _ = store(simhashes(lines.where("length > 0")).select("node", place, summary))
         merged = occurrences.groupBy("summary").agg(F.min("node").alias("node"), F.count("*").alias("count"))
         distinct, _ = store(merged)
 
