@@ -67,7 +67,8 @@ class Lookup:
     def __init__(self, rows: DataFrame, key: Column, table: DataFrame):
         self._key, table_key, self._found = (spare_name(rows, name) for name in ("_key", "_table_key", "_found"))
         values = table.select(F.col("key").alias(table_key), F.struct(*table.drop("key").columns).alias(self._found))
-        keyed = rows.withColumn(self._key, key)
+        # With a cast in the join's condition, numbering the repeats would shuffle the rows a second time.
+        keyed = rows.withColumn(self._key, key.cast(table.schema["key"].dataType))
         self._joined = keyed.join(values, F.col(self._key) == F.col(table_key), "left").drop(table_key)
 
     def __getitem__(self, name: str) -> Column:

@@ -5,7 +5,7 @@ import pytest
 
 from dayfold.llm.mixing import emit_copies, plan_mix, rotating_weights
 from dayfold.session import local_frame
-from tests.helpers import bag
+from tests.helpers import bag, executed_plan
 from tests.llm.helpers import in_order
 
 COLUMNS = "doc_id bigint, text string, source string"
@@ -57,6 +57,12 @@ def test_only_the_seed_changes_the_draw(corpus, configure):
     assert draw(corpus.repartition(3), 0) == first != draw(corpus, 1)
 
 
+def test_texts_are_shuffled_once(corpus, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    above_the_join, _ = executed_plan(plan_mix(corpus, rotating_weights(corpus))).split("SortMergeJoin")
+    assert "Window" in above_the_join and "Exchange" not in above_the_join
+
+
 def test_repeated_rows_are_sampled_one_by_one(spark):
     docs = local_frame(spark, [(None, "one two", None)] * 10, COLUMNS)
     assert bag(plan_mix(docs, rotating_weights(docs), budget=6), "copies") == {(0,): 7, (1,): 3}
