@@ -55,10 +55,11 @@ def linked_groups(
 
     members = members.withColumns({"size": F.lit(0), "max_size": F.lit(0)})
     groups = members.select(F.col("node").alias("high"), F.col("node").alias("low")).limit(0)
-    unsettled = members.withColumns({"group": F.col("node"), "outsider": F.lit(True)})
+    unsettled = members.withColumns({"group": F.col("node"), "outsider": F.lit(True), "crowded": F.lit(True)})
     pairs_before = math.inf
     for turn in itertools.count():
-        groups = _merge(groups, _pivot_pairs(unsettled, seen["rows"], nodes, test, turn), nodes, test, store)
+        pairs = _pivot_pairs(unsettled.where("crowded"), seen["rows"], nodes, test, turn)
+        groups = _merge(groups, pairs, nodes, test, store)
         unsettled, seen = _unsettled(members, groups, store)
         if turn == 0 and test.rebucket and seen["rows"]:
             members, _ = store(test.rebucket(unsettled.select("node", "group").distinct().join(nodes, "node"), store))
@@ -99,8 +100,8 @@ def _unsettled(members: DataFrame, groups: DataFrame, store: Store) -> tuple[Dat
         ((F.sum(share) ** 2 - F.sum(share**2)) / 2).alias("pairs"),
         F.count("*").alias("groups"),
     )
-    if_crowded = F.when(F.col("pairs") > _CROWDED_PAIRS_PER_MEMBER * F.col("members"), F.col("pairs")).otherwise(0)
-    mixed, seen = store(buckets.where("groups > 1"), members=F.sum("members"), pairs=F.sum(if_crowded))
+    rated = buckets.withColumn("crowded", F.col("pairs") > _CROWDED_PAIRS_PER_MEMBER * F.col("members"))
+    mixed, seen = store(rated.where("groups > 1"), members=F.sum("members"), pairs=F.expr("sum(if(crowded, pairs, 0))"))
     unsettled = labelled.join(broadcast_counted(mixed, seen["rows"]), "bucket")
     return unsettled.withColumn("outsider", F.col("group") != F.col("largest")), seen
 
