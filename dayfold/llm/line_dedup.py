@@ -82,8 +82,8 @@ def simhashes(lines: DataFrame) -> DataFrame:
     """Replace the normalised ``line`` of rows that differ in their other columns by its SimHash's two halves.
 
     Each word, paired with the next, votes on the bits of the parts that it does not abstain from. Votes are
-    counted in lanes of 64-bit sums: eight lanes at once for the many lines with few enough words for that, and
-    two for the others. A tied vote gives 0.
+    counted in lanes of 64-bit sums: as many at once as leave room for the line's ``n_words``.
+    A tied vote gives 0.
     """
     keys, place, count = lines.drop("line").columns, F.col("word_no"), F.size("words")
     quarter = F.shiftright(count, 2)
@@ -118,8 +118,8 @@ def simhashes(lines: DataFrame) -> DataFrame:
 
         return hashes.groupBy(keys).agg(*(bits(half).alias(half) for half in _HALVES))
 
-    has_few_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) < 127
-    return vote(lines.where(has_few_words), 8).union(vote(lines.where(~has_few_words), 32))
+    by_lane = {8: "n_words < 128", 16: "n_words BETWEEN 128 AND 32767", 32: "n_words > 32767"}
+    return reduce(DataFrame.union, (vote(lines.where(fits), lane_bits) for lane_bits, fits in by_lane.items()))
 
 
 def _removals(numbered: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
@@ -127,7 +127,8 @@ def _removals(numbered: DataFrame, min_similarity: float, blocks: int) -> DataFr
     with scratch_tables(numbered.sparkSession) as store:
         normalised = numbered.select("key.*", "position", normalise(F.col("line")).alias("line"))
         measures = {"node": F.monotonically_increasing_id(), "exact": F.xxhash64("line"), "length": F.length("line")}
-        lines, _ = store(normalised.withColumns(measures))
+        n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
+        lines, _ = store(normalised.withColumns(measures | {"n_words": n_words}))
         place = F.struct(F.struct(*numbered.select("key.*").columns).alias("key"), "position").alias("place")
         summary = F.struct("exact", "length", *_HALVES).alias("summary")
         occurrences, _ = store(simhashes(lines.where("length > 0")).select("node", place, summary))

@@ -38,9 +38,10 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def test_packed_votes_equal_votes_bit_by_bit(spark):
-    lines = [" ".join(prose(count, count)) for count in (1, 2, 7, 8, 10, 126, 127, 128, 300, 3000)]
+    lines = [" ".join(prose(count, count)) for count in (1, 2, 7, 8, 10, 126, 127, 128, 3000, 32_767, 32_768)]
     lines.append(" ".join("a" * 127))
-    computed = simhashes(local_frame(spark, enumerate(lines), "number int, line string"))
+    rows = [(number, line, len(line.split())) for number, line in enumerate(lines)]
+    computed = simhashes(local_frame(spark, rows, "number int, line string, n_words int"))
     joined = [as_one_number(*halves) for halves in in_order(computed, "upper", "lower")]
     assert joined == simhashes_by_hand(spark, lines)
 
