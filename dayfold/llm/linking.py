@@ -32,7 +32,7 @@ class LinkTest:
 
     ``rebucket`` may put the nodes that pivots leave unsettled into finer buckets, in which any two linked
     nodes of different groups still meet. It gets their ``node``, ``group``, ``summary`` and ``content``, and
-    returns rows of ``bucket``, ``node``, its ``size``, and the ``max_size`` of a partner through that bucket.
+    returns rows of ``bucket``, ``node``, its ``group`` and ``size``, and the ``max_size`` of a partner there.
     """
 
     screen: Callable[[Column, Column], Column]
@@ -53,23 +53,28 @@ def linked_groups(
     candidates, counted = store(members.select("node").distinct())
     nodes, _ = store(describe(candidates, counted["rows"]))
 
-    members = members.withColumns({"size": F.lit(0), "max_size": F.lit(0)})
-    groups = members.select(F.col("node").alias("high"), F.col("node").alias("low")).limit(0)
-    unsettled = members.withColumns({"group": F.col("node"), "outsider": F.lit(True), "crowded": F.lit(True)})
-    pairs_before = math.inf
+    start = {"size": F.lit(0), "max_size": F.lit(0), "outsider": F.lit(True), "crowded": F.lit(True)}
+    unsettled = members.withColumns({"group": F.col("node")} | start)
+    merges, pairs_before = [], math.inf
     for turn in itertools.count():
         pairs = _pivot_pairs(unsettled.where("crowded"), seen["rows"], nodes, test, turn)
-        groups = _merge(groups, pairs, nodes, test, store)
-        unsettled, seen = _unsettled(members, groups, store)
+        merges.append(_merge(pairs, nodes, test, store))
+        unsettled, seen = _unsettled(_regrouped(unsettled, merges[-1]), store)
         if turn == 0 and test.rebucket and seen["rows"]:
-            members, _ = store(test.rebucket(unsettled.select("node", "group").distinct().join(nodes, "node"), store))
-            unsettled, seen = _unsettled(members, groups, store)
-        if not seen["rows"]:
-            return groups.toDF("node", "group")
-        if not seen["members"] < seen["pairs"] < _WORTHWHILE_SHRINKAGE * pairs_before:
+            grouped = unsettled.select("node", "group").distinct()
+            members, _ = store(test.rebucket(grouped.join(nodes, "node"), store))
+            unsettled, seen = _unsettled(members, store)
+        if not seen["rows"] or not seen["members"] < seen["pairs"] < _WORTHWHILE_SHRINKAGE * pairs_before:
             break
         pairs_before = seen["pairs"]
-    return _merge(groups, _remaining_pairs(unsettled, nodes, test), nodes, test, store).toDF("node", "group")
+    if seen["rows"]:
+        merges.append(_merge(_remaining_pairs(unsettled, nodes, test), nodes, test, store))
+
+    groups = merges.pop()
+    for earlier in reversed(merges):
+        groups, seen = store(_regrouped(earlier, groups).union(groups))
+        groups = broadcast_counted(groups, seen["rows"])
+    return groups
 
 
 def _pivot_pairs(members: DataFrame, buckets: int, nodes: DataFrame, test: LinkTest, turn: int) -> DataFrame:
@@ -82,18 +87,25 @@ def _pivot_pairs(members: DataFrame, buckets: int, nodes: DataFrame, test: LinkT
         F.min_by("node", draw).alias("other"), F.min_by("group", draw).alias("other_group")
     )
     met = join_null_safe(members, broadcast_counted(pivots.drop("outsider"), 2 * buckets), ["bucket"])
-    pairs = met.where(F.col("group") != F.col("other_group")).select("node", "other").distinct()
-    ends = _passing(pairs, nodes, "summary", test.screen).groupBy("node").agg(
-        F.array_distinct(F.array(F.min("other"), F.max("other"))).alias("others")
+    pairs = met.where(F.col("group") != F.col("other_group")).select("node", "group", "other", "other_group").distinct()
+    least = F.struct(F.min("other").alias("other"), F.min_by("other_group", "other").alias("other_group"))
+    greatest = F.struct(F.max("other").alias("other"), F.max_by("other_group", "other").alias("other_group"))
+    ends = _passing(pairs, nodes, "summary", test.screen).groupBy("node", "group").agg(
+        F.array_distinct(F.array(least, greatest)).alias("others")
     )
-    return ends.select("node", F.explode("others").alias("other"))
+    return ends.select("node", "group", F.inline("others"))
+
 
+def _regrouped(rows: DataFrame, merge: DataFrame) -> DataFrame:
+    """The rows with each ``group`` replaced by the one that the ``merge`` made it part of."""
+    moved = join_null_safe(rows, merge.toDF("group", "new_group"), ["group"], "left")
+    return moved.withColumn("group", F.coalesce("new_group", "group")).drop("new_group")
 
-def _unsettled(members: DataFrame, groups: DataFrame, store: Store) -> tuple[DataFrame, dict]:
-    """The members of buckets with several groups, each with its ``group`` and whether it is an ``outsider`` to the
-    largest. Also counts those buckets, their ``members``, and the crowded ones' ``pairs`` across groups."""
-    labelled = members.join(groups.toDF("node", "group"), "node", "left")
-    labelled, share = labelled.withColumn("group", F.coalesce("group", "node")), F.col("count").cast("double")
+
+def _unsettled(members: DataFrame, store: Store) -> tuple[DataFrame, dict]:
+    """The members of buckets with several groups, and whether each is an ``outsider`` to the largest. Also counts
+    those buckets, their ``members``, and the crowded ones' ``pairs`` across groups."""
+    labelled, share = members.select("bucket", "node", "group", "size", "max_size"), F.col("count").cast("double")
     buckets = labelled.groupBy("bucket", "group").count().groupBy("bucket").agg(
         F.sum("count").alias("members"),
         F.max_by("group", "count").alias("largest"),
@@ -102,7 +114,7 @@ def _unsettled(members: DataFrame, groups: DataFrame, store: Store) -> tuple[Dat
     )
     rated = buckets.withColumn("crowded", F.col("pairs") > _CROWDED_PAIRS_PER_MEMBER * F.col("members"))
     mixed, seen = store(rated.where("groups > 1"), members=F.sum("members"), pairs=F.expr("sum(if(crowded, pairs, 0))"))
-    unsettled = labelled.join(broadcast_counted(mixed, seen["rows"]), "bucket")
+    unsettled, _ = store(labelled.join(broadcast_counted(mixed.drop("pairs", "groups"), seen["rows"]), "bucket"))
     return unsettled.withColumn("outsider", F.col("group") != F.col("largest")), seen
 
 
@@ -119,24 +131,28 @@ def _remaining_pairs(members: DataFrame, nodes: DataFrame, test: LinkTest) -> Da
         probes.join(sliced, ["bucket", "slice"])
         .where("(NOT met.outsider OR own.group < met.group) AND own.size <= met.max_size AND met.size <= own.max_size")
         .where(test.screen(F.col("own.summary"), F.col("met.summary")))
-        .select("own.node", F.col("met.node").alias("other"))
+        .selectExpr("own.node", "own.group", "met.node AS other", "met.group AS other_group")
     )
 
 
-def _merge(groups: DataFrame, pairs: DataFrame, nodes: DataFrame, test: LinkTest, store: Store) -> DataFrame:
-    """The stars of ``groups`` after adding those ``pairs`` that their contents confirm."""
-    ordered = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+def _merge(pairs: DataFrame, nodes: DataFrame, test: LinkTest, store: Store) -> DataFrame:
+    """Join the groups of those ``pairs`` that their contents confirm: a row of each absorbed group's least ``node``
+    and its new ``group``. Only links between groups are contracted, so a turn costs what it changes."""
+    ordered = pairs.selectExpr(
+        "greatest(node, other) AS node",
+        "least(node, other) AS other",
+        "greatest(group, other_group) AS high",
+        "least(group, other_group) AS low",
+    )
     pairs, seen = store(ordered.distinct())
-    if not seen["rows"]:
-        return groups
     if 2 * seen["rows"] <= BROADCAST_ROWS:
         involved = pairs.select(F.explode(F.array("node", "other")).alias("node"))
         nodes = nodes.join(F.broadcast(involved), "node", "left_semi")
-    links, seen = store(_passing(pairs, nodes, "content", test.confirm))
-    return stars(groups.union(links), store) if seen["rows"] else groups
+    links = _passing(pairs, nodes, "content", test.confirm) if seen["rows"] else pairs
+    return stars(links.select("high", "low"), store).toDF("node", "group")
 
 
 def _passing(pairs: DataFrame, nodes: DataFrame, column: str, check: Callable[[Column, Column], Column]) -> DataFrame:
     values = nodes.select("node", column)
     both = pairs.join(values.toDF("node", "own"), "node").join(values.toDF("other", "others"), "other")
-    return both.where(check(F.col("own"), F.col("others"))).select("node", "other")
+    return both.where(check(F.col("own"), F.col("others"))).select(pairs.columns)

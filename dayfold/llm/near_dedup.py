@@ -217,7 +217,7 @@ def _by_rarest_shingles(similarity: Similarity, nodes: DataFrame, store: Store)
     prefixes, _ = store(reaching.where(similarity.is_reached(F.col("max_size"), F.col("size"))))
     smallest = prefixes.groupBy("bucket").agg(F.min("size").alias("smallest"))
     usable = join_null_safe(prefixes, smallest, ["bucket"]).where("max_size >= smallest")
-    return usable.select("bucket", "node", "size", "max_size")
+    return usable.select("bucket", "node", "group", "size", "max_size")
 
 
 def _link_test(similarity: Similarity) -> LinkTest:
