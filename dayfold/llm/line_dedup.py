@@ -12,6 +12,7 @@ quarter, such as a typing error or another date, then leave that part as it was.
 
 from __future__ import annotations
 
+import string
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,9 @@ BLOCKS = 4
 
 _HALVES = ("upper", "lower")
 
-# What lies between two words, unless it is a single space already.
-_ODD_GAP = r"{0}(?:{0}+|(?<! ))".format(r"[^a-z\p{L}\p{M}\p{N}]")
+# From the first character between two words that is not a space up to the next word. Most characters are
+# ruled out by the opening list, which is one table lookup, before any Unicode class is asked.
+_PUNCTUATION = r"[[^ {0}]&&[^{1}]][^{1}]*".format(string.ascii_lowercase, r"\p{L}\p{M}\p{N}")
 
 # Unrelated lines differ in 64 of the 128 bits, give or take 6. So far apart, a shared block is mere chance.
 MAX_DIFFERING_BITS = 40
@@ -58,7 +60,8 @@ def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks:
         raise ValueError("Use 2, 4, 8 or 16 blocks, and a similarity above 0 and at most 1.")
     document = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(text_of()).alias("text"))
     lines = F.split(text_of(), "\n")
-    numbered = docs.select(document.alias("key"), F.posexplode(lines).alias("position", "line"))
+    keyed = docs.select(document.alias("key"), "text")
+    numbered = keyed.select("key", F.posexplode(lines).alias("position", "line"))
     found = Lookup(docs, document, _removals(numbered, min_similarity, blocks))
     removed = F.coalesce(found["positions"], F.array())
 
@@ -73,9 +76,11 @@ def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks:
     )
 
 
-def normalise(line: Column) -> Column:
-    """A line's runs of letters and digits in lower case, with single spaces between them."""
-    return F.trim(F.regexp_replace(F.lower(line), _ODD_GAP, " "))
+def normalised(lines: DataFrame) -> DataFrame:
+    """Reduce each ``line`` to its runs of letters and digits in lower case, with single spaces between them."""
+    line = F.col("line")
+    spaced = lines.withColumn("line", F.trim(F.regexp_replace(F.lower(line), _PUNCTUATION, " ")))
+    return spaced.withColumn("line", F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line))
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
@@ -125,10 +130,10 @@ def simhashes(lines: DataFrame) -> DataFrame:
 def _removals(numbered: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
     """For each document's ``key``, the ``positions`` of its lines that are not the first of their group."""
     with scratch_tables(numbered.sparkSession) as store:
-        normalised = numbered.select("key.*", "position", normalise(F.col("line")).alias("line"))
+        plain = normalised(numbered.select("key.*", "position", "line"))
         measures = {"node": F.monotonically_increasing_id(), "exact": F.xxhash64("line"), "length": F.length("line")}
         n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
-        lines, _ = store(normalised.withColumns(measures | {"n_words": n_words}))
+        lines, _ = store(plain.withColumns(measures | {"n_words": n_words}))
         place = F.struct(F.struct(*numbered.select("key.*").columns).alias("key"), "position").alias("place")
         summary = F.struct("exact", "length", *_HALVES).alias("summary")
         occurrences, _ = store(simhashes(lines.where("length > 0")).select("node", place, summary))

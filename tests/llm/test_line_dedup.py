@@ -1,9 +1,11 @@
+import random
+import unicodedata
 from functools import cache
 from itertools import zip_longest
 
 from pyspark.sql import functions as F
 
-from dayfold.llm.line_dedup import MAX_DIFFERING_BITS, MIN_WORDS_TO_ABSTAIN, dedup_lines, simhashes
+from dayfold.llm.line_dedup import MAX_DIFFERING_BITS, MIN_WORDS_TO_ABSTAIN, dedup_lines, normalised, simhashes
 from dayfold.session import local_frame
 from tests.llm.helpers import documents, edited, in_order, least_reachable, prose
 
@@ -46,6 +48,14 @@ def test_packed_votes_equal_votes_bit_by_bit(spark):
     assert joined == simhashes_by_hand(spark, lines)
 
 
+def test_normalising_keeps_exactly_the_letters_marks_and_digits(spark):
+    chance = random.Random(1)
+    lines = ["".join(chance.choices("aZé7٣中𝐀\u0301    \t\r\u00a0.,-…😀", k=length % 20)) for length in range(600)]
+    spaced = ("".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in line.lower()) for line in lines)
+    computed = normalised(local_frame(spark, enumerate(lines), "number int, line string"))
+    assert in_order(computed, "line") == [" ".join(line.split()) for line in spaced]
+
+
 def test_the_first_occurrence_stays_whatever_the_case_and_punctuation(spark):
     texts = ["Read more!\n\nOwn line.\nread  MORE\n---", "---\nRead, more…\r\nmore read\n", "OWN LINE", "", None]
     assert in_order(dedup_lines(documents(spark, texts)), "text", "n_lines", "removed_lines") == [
