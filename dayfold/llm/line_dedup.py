@@ -4,10 +4,6 @@ Each normalised line gets a 128-bit SimHash (Charikar, 2002) of its word pairs,
 pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree in a whole block.
 Lines that share a block are linked if their edit similarity is high enough, and of each connected group only
 the first occurrence stays.
-
-A line has so few words that changing one flips a tenth of a plain SimHash's bits, and spoils all blocks. So the
-fingerprint has four parts, and each quarter of the line abstains from voting on one of them. Changes within a
-quarter, such as a typing error or another date, then leave that part as it was.
 """
 
 from __future__ import annotations
@@ -20,14 +16,13 @@ from pyspark.sql import functions as F
 
 from dayfold.llm.columns import Lookup, bind, text_of
 from dayfold.llm.linking import LinkTest, linked_groups
+from dayfold.llm.simhash import HALVES, simhashes
 from dayfold.operators.joins import broadcast_counted, join_null_safe
 from dayfold.session import cut_lineage, scratch_tables
 
 MIN_SIMILARITY = 0.9
 BLOCKS = 4
 
-_HALVES = ("upper", "lower")
-
 # From the first character between two words that is not a space up to the next word. Most characters are
 # ruled out by the opening list, which is one table lookup, before any Unicode class is asked.
 _PUNCTUATION = r"[[^ {0}]&&[^{1}]][^{1}]*".format(string.ascii_lowercase, r"\p{L}\p{M}\p{N}")
@@ -35,9 +30,6 @@ _PUNCTUATION = r"[[^ {0}]&&[^{1}]][^{1}]*".format(string.ascii_lowercase, r"\p{L
 # Unrelated lines differ in 64 of the 128 bits, give or take 6. So far apart, a shared block is mere chance.
 MAX_DIFFERING_BITS = 40
 
-# Three quarters of a shorter line are a common phrase, which too many unrelated lines share.
-MIN_WORDS_TO_ABSTAIN = 8
-
 
 def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks: int = BLOCKS) -> DataFrame:
     """Remove repeated lines from the ``text`` of rows with a ``doc_id``, and add ``n_lines`` and ``removed_lines``.
@@ -83,59 +75,13 @@ def normalised(lines: DataFrame) -> DataFrame:
     return spaced.withColumn("line", F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line))
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """Replace the normalised ``line`` of rows that differ in their other columns by its SimHash's two halves.
-
-    Each word, paired with the next, votes on the bits of the parts that it does not abstain from. Votes are
-    counted in lanes of 64-bit sums: as many at once as leave room for the line's ``n_words``.
-    A tied vote gives 0.
-    """
-    keys, place, count = lines.drop("line").columns, F.col("word_no"), F.size("words")
-    quarter = F.shiftright(count, 2)
-
-    def part_bits(part: int) -> Column:
-        in_quarter = (place + 1 >= part * quarter) & (place < count - (3 - part) * quarter)
-        return F.when(in_quarter & (count >= MIN_WORDS_TO_ABSTAIN), 0).otherwise(-1 << 32 if part % 2 else 2**32 - 1)
-
-    def vote(some: DataFrame, lane_bits: int) -> DataFrame:
-        ones = sum(1 << lane for lane in range(0, 64, lane_bits))
-        below_top_bits = (2 ** (lane_bits - 1) - 1) * ones
-        words = some.withColumn("words", F.split("line", " "))
-        pairs = words.select("*", F.posexplode_outer("words").alias("word_no", "word")).select(
-            *keys,
-            F.xxhash64("word", F.get("words", place + 1)).alias("pair"),
-            *(part_bits(2 * n).bitwiseOR(part_bits(2 * n + 1)).alias(f"{half}_bits") for n, half in enumerate(_HALVES)),
-        )
-        hashes = pairs.withColumns(
-            {half: F.xxhash64("pair", F.lit(n)).bitwiseAND(F.col(f"{half}_bits")) for n, half in enumerate(_HALVES)}
-        )
-
-        def majorities(half: str, shift: int) -> Column:
-            votes = F.sum(F.shiftrightunsigned(half, shift).bitwiseAND(ones))
-            voters = F.sum(F.col(f"{half}_bits").bitwiseAND(ones))
-            to_top_bit = below_top_bits - F.shiftright(voters, 1).bitwiseAND(below_top_bits)
-            return F.shiftleft(F.shiftright(votes - 2**62 - 2**62 + to_top_bit, lane_bits - 1).bitwiseAND(ones), shift)
-
-        def bits(half: str) -> Column:
-            """Lowering the sums by 2^63 keeps them from overflowing, but inverts the top lane's verdict."""
-            top_lane = -1 << (64 - lane_bits)
-            return reduce(Column.bitwiseOR, map(partial(majorities, half), range(lane_bits))).bitwiseXOR(top_lane)
-
-        return hashes.groupBy(keys).agg(*(bits(half).alias(half) for half in _HALVES))
-
-    by_lane = {8: "n_words < 128", 16: "n_words BETWEEN 128 AND 32767", 32: "n_words > 32767"}
-    return reduce(DataFrame.union, (vote(lines.where(fits), lane_bits) for lane_bits, fits in by_lane.items()))
-
-
 def _removals(numbered: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
     """For each document's ``key``, the ``positions`` of its lines that are not the first of their group."""
     with scratch_tables(numbered.sparkSession) as store:
-        plain = normalised(numbered.select("key.*", "position", "line"))
         measures = {"node": F.monotonically_increasing_id(), "exact": F.xxhash64("line"), "length": F.length("line")}
-        n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
-        lines, _ = store(plain.withColumns(measures | {"n_words": n_words}))
+        lines, _ = store(normalised(numbered.select("key.*", "position", "line")).withColumns(measures))
         place = F.struct(F.struct(*numbered.select("key.*").columns).alias("key"), "position").alias("place")
-        summary = F.struct("exact", "length", *_HALVES).alias("summary")
+        summary = F.struct("exact", "length", *HALVES).alias("summary")
         occurrences, _ = store(simhashes(lines.where("length > 0")).select("node", place, summary))
         merged = occurrences.groupBy("summary").agg(F.min("node").alias("node"), F.count("*").alias("count"))
         distinct, _ = store(merged)
@@ -158,7 +104,7 @@ def _removals(numbered: DataFrame, min_similarity: float, blocks: int) -> DataFr
 
 def _block_keys(summary: Column, blocks: int) -> Column:
     width = 128 // blocks
-    starts = [(half, start) for half in _HALVES for start in range(0, 64, width)]
+    starts = [(half, start) for half in HALVES for start in range(0, 64, width)]
     values = (F.shiftrightunsigned(F.shiftleft(summary[half], start), 64 - width) for half, start in starts)
     return F.array(*(F.xxhash64(F.lit(number), value) for number, value in enumerate(values)))
 
@@ -168,7 +114,7 @@ def _allowed_edits(min_similarity: float, *lengths: Column) -> Column:
 
 
 def _may_be_similar(min_similarity: float, one: Column, other: Column) -> Column:
-    differing = sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in _HALVES)
+    differing = sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in HALVES)
     allowed = _allowed_edits(min_similarity, one["length"], other["length"])
     return (differing <= MAX_DIFFERING_BITS) & (F.abs(one["length"] - other["length"]) <= allowed)
 

@@ -5,7 +5,8 @@ from itertools import zip_longest
 
 from pyspark.sql import functions as F
 
-from dayfold.llm.line_dedup import MAX_DIFFERING_BITS, MIN_WORDS_TO_ABSTAIN, dedup_lines, normalised, simhashes
+from dayfold.llm.line_dedup import MAX_DIFFERING_BITS, dedup_lines, normalised
+from dayfold.llm.simhash import MIN_WORDS_TO_ABSTAIN, simhashes
 from dayfold.session import local_frame
 from tests.llm.helpers import documents, edited, in_order, least_reachable, prose
 
@@ -41,9 +42,9 @@ def edit_distance(one: str, other: str) -> int:
 
 def test_packed_votes_equal_votes_bit_by_bit(spark):
     lines = [" ".join(prose(count, count)) for count in (1, 2, 7, 8, 10, 126, 127, 128, 3000, 32_767, 32_768)]
-    lines.append(" ".join("a" * 127))
-    rows = [(number, line, len(line.split())) for number, line in enumerate(lines)]
-    computed = simhashes(local_frame(spark, rows, "number int, line string, n_words int"))
+    lines += [" ".join("a" * count) for count in (6, 7, 14, 15, 127, 16_383, 16_384)]
+    rows = [(number, line, len(line)) for number, line in enumerate(lines)]
+    computed = simhashes(local_frame(spark, rows, "number int, line string, length int"))
     joined = [as_one_number(*halves) for halves in in_order(computed, "upper", "lower")]
     assert joined == simhashes_by_hand(spark, lines)
 
