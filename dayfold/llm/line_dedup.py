@@ -2,8 +2,9 @@
 
 Each normalised line gets a 128-bit SimHash (Charikar, 2002) of its word pairs, cut into blocks. By the
 pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree in a whole block.
-Lines that share a block are linked if their edit similarity is high enough, and of each connected group only
-the first occurrence stays.
+Lines that share a block are linked if their edit similarity is high enough, which joins large families of close
+copies cheaply. Many similar lines share no block, so a lossless search then finds all links between those groups.
+Of each connected group only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.llm.columns import Lookup, bind, text_of
-from dayfold.llm.linking import LinkTest, linked_groups
+from dayfold.llm.edit_candidates import edit_candidates
+from dayfold.llm.linking import LinkTest, joined_groups, linked_groups
 from dayfold.llm.simhash import HALVES, simhashes
 from dayfold.operators.joins import broadcast_counted, join_null_safe
 from dayfold.session import cut_lineage, scratch_tables
@@ -39,9 +41,9 @@ def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks:
     the least ``doc_id``, and there the earliest. ``removed_lines`` lists the others' positions from 0 among the
     ``n_lines`` that the text had.
 
-    Lines that normalise alike always meet, as do those of eight words or more that differ in one. With 4
-    ``blocks`` of 32 bits, unrelated lines hardly ever do, even among billions. 8 or 16 blocks also find most lines
-    with scattered changes, but suit only corpora of millions.
+    The groups are those that measuring every pair of lines would give, wherever the edits lie. ``blocks`` only
+    decides which links are found early; more than 4 suit only corpora of millions. A part of the search grows
+    with the square of the number of distinct lines; see :mod:`.edit_candidates`.
 
     Lines without a letter or digit always stay, so empty and null texts are unchanged. Long lines count whole.
     A null id counts as the greatest, and texts with the same id are ordered by hash. Rows with the same id and
@@ -93,7 +95,12 @@ def _removals(numbered: DataFrame, min_similarity: float, blocks: int) -> DataFr
         members = distinct.select("node", F.explode(_block_keys(F.col("summary"), blocks)).alias("bucket"))
         test = LinkTest(partial(_may_be_similar, min_similarity), partial(_is_similar, min_similarity))
         grouped = distinct.join(linked_groups(members, describe, test, store), "node", "left")
-        linked, _ = store(grouped.select("summary", "count", F.coalesce("group", "node").alias("group")))
+        grouped, seen = store(grouped.withColumn("group", F.coalesce("group", "node")))
+        labelled = lines.join(broadcast_counted(grouped.select("node", "group"), seen["rows"]), "node")
+        labelled, _ = store(labelled.select("node", "group", "line", "length"))
+        pairs = edit_candidates(labelled, partial(_allowed_edits, min_similarity), store)
+        contents = labelled.select("node", F.col("line").alias("content"))
+        linked, _ = store(joined_groups(grouped.drop("node"), pairs, contents, test, store))
         repeated = linked.groupBy("group").agg(F.sum("count").alias("count")).where("count > 1").select("group")
         repeated, seen = store(join_null_safe(linked.drop("count"), repeated, ["group"]))
         rivals, _ = store(occurrences.join(broadcast_counted(repeated, seen["rows"]), "summary").drop("summary"))
@@ -109,20 +116,20 @@ def _block_keys(summary: Column, blocks: int) -> Column:
     return F.array(*(F.xxhash64(F.lit(number), value) for number, value in enumerate(values)))
 
 
-def _allowed_edits(min_similarity: float, *lengths: Column) -> Column:
-    return F.floor(F.greatest(*lengths) * F.lit(1 - min_similarity).cast("decimal(7,6)")).cast("int")
+def _allowed_edits(min_similarity: float, longer: Column) -> Column:
+    return F.floor(longer * F.lit(1 - min_similarity).cast("decimal(7,6)")).cast("int")
 
 
 def _may_be_similar(min_similarity: float, one: Column, other: Column) -> Column:
     differing = sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in HALVES)
-    allowed = _allowed_edits(min_similarity, one["length"], other["length"])
+    allowed = _allowed_edits(min_similarity, F.greatest(one["length"], other["length"]))
     return (differing <= MAX_DIFFERING_BITS) & (F.abs(one["length"] - other["length"]) <= allowed)
 
 
 def _is_similar(min_similarity: float, one: Column, other: Column) -> Column:
     """Edit distance costs the square of the length. So the words that both lines start or end with are left out,
     which does not change it, and comparing the rest word by word, which can only overstate it, is tried first."""
-    allowed = _allowed_edits(min_similarity, F.length(one), F.length(other))
+    allowed = _allowed_edits(min_similarity, F.greatest(F.length(one), F.length(other)))
 
     def reversed_remainders(pair: Column) -> Column:
         equal = F.zip_with(pair[0], pair[1], lambda left, right: left.eqNullSafe(right))

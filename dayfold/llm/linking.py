@@ -77,6 +77,21 @@ def linked_groups(
     return groups
 
 
+def joined_groups(groups: DataFrame, pairs: DataFrame, nodes: DataFrame, test: LinkTest, store: Store) -> DataFrame:
+    """The rows of ``groups`` with the ``group`` that each has once the confirmed ``pairs`` are linked too.
+
+    ``pairs`` have a ``node``, ``group``, ``other`` and ``other_group``, and ``nodes`` the ``content``. One pair of
+    any two groups is tested first, and the others wherever the two are still apart.
+    """
+    first = pairs.groupBy("group", "other_group").agg(F.min("node").alias("node"), F.min_by("other", "node"))
+    early = _merge(first.toDF("group", "other_group", "node", "other"), nodes, test, store)
+    swapped = _regrouped(pairs, early).selectExpr(
+        "other AS node", "other_group AS group", "node AS other", "group AS other_group"
+    )
+    late = _merge(_regrouped(swapped, early).where("group != other_group"), nodes, test, store)
+    return _regrouped(_regrouped(groups, early), late)
+
+
 def _pivot_pairs(members: DataFrame, buckets: int, nodes: DataFrame, test: LinkTest, turn: int) -> DataFrame:
     """For each node, the least and the greatest pivot of another group that passes the screen.
 

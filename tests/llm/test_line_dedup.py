@@ -3,9 +3,11 @@ import unicodedata
 from functools import cache
 from itertools import zip_longest
 
+import pytest
 from pyspark.sql import functions as F
 
-from dayfold.llm.line_dedup import MAX_DIFFERING_BITS, dedup_lines, normalised
+from dayfold.llm import edit_candidates
+from dayfold.llm.line_dedup import dedup_lines, normalised
 from dayfold.llm.simhash import MIN_WORDS_TO_ABSTAIN, simhashes
 from dayfold.session import local_frame
 from tests.llm.helpers import documents, edited, in_order, least_reachable, prose
@@ -72,14 +74,10 @@ def test_groups_equal_those_of_testing_all_pairs(spark):
     lines = [edited(prose(number % 3, 24), number % 4, number) for number in range(60)]
     lines += [" ".join(prose(0, 24)[:gap] + prose(0, 24)[gap + 1 + gap % 3 :]) for gap in range(0, 24, 2)]
     lines += [" ".join(prose(1, 24)[::-1]), " ".join(prose(1, 25)[1:])]
-    prints = simhashes_by_hand(spark, lines)
 
     def are_linked(one: int, other: int) -> bool:
-        differing = prints[one] ^ prints[other]
-        meet = any(differing >> start & 0xFFFF == 0 for start in range(0, 128, 16))
         longer = max(len(lines[one]), len(lines[other]))
-        is_candidate = meet and differing.bit_count() <= MAX_DIFFERING_BITS
-        return is_candidate and 10 * edit_distance(lines[one], lines[other]) <= longer
+        return 10 * edit_distance(lines[one], lines[other]) <= longer
 
     firsts = set(least_reachable(len(lines), are_linked))
     expected = [line if number in firsts else "" for number, line in enumerate(lines)]
@@ -87,6 +85,28 @@ def test_groups_equal_those_of_testing_all_pairs(spark):
     assert 4 < len(set(expected)) < len(set(lines)) - 10
 
 
+def scattered(line: str, edits: int, chance: random.Random) -> str:
+    """``line`` with characters added, replaced or dropped anywhere. The damage is made up for the test."""
+    for _ in range(edits):
+        place, (added, dropped) = chance.randrange(len(line)), chance.choice([("é", 0), ("𠀀", 1), ("", 1)])
+        line = line[:place] + added + line[place + dropped :]
+    return " ".join(line.split())
+
+
+@pytest.mark.parametrize("in_small_portions", [False, True])
+def test_scattered_edits_are_judged_by_edit_distance_alone(spark, monkeypatch, in_small_portions):
+    if in_small_portions:
+        monkeypatch.setattr(edit_candidates, "_CHARACTERS_PER_CELL", 200)
+        monkeypatch.setattr(edit_candidates, "_LEAST_CHARACTERS_PER_PASS", 20_000)
+    chance = random.Random(2)
+    lines = [" ".join(prose(number, 3 + number % 25)) for number in range(400)]
+    copies = [scattered(line, len(line) // 10 + chance.randrange(2), chance) for line in lines]
+    distances = map(edit_distance, lines, copies)
+    close = [n for n, distance in enumerate(distances) if 10 * distance <= max(len(lines[n]), len(copies[n]))]
+    assert in_order(dedup_lines(documents(spark, map("\n".join, (lines, copies)))), "removed_lines") == [[], close]
+    assert 100 < len(close) < 350
+
+
 def test_a_typing_error_anywhere_in_a_line_is_found(spark):
     places = [(count, place) for count in (8, 9, 10, 11, 30) for place in range(count)]
     lines = [prose(str(place), place[0]) for place in places]
