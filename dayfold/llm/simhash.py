@@ -3,7 +3,8 @@
 Each word, paired with the next, is hashed and votes on the fingerprint's bits. A line has so few words that
 changing one flips a tenth of a plain SimHash's bits. So the fingerprint has four parts of 32 bits, and each
 quarter of the line abstains from voting on one of them. Changes within a quarter, such as a typing error or
-another date, then leave that part as it was.
+another date, then leave that part as it was. That does not hold for short lines, nor where an added or dropped word
+moves the quarters, so equal parts alone do not find all similar lines.
 
 No bit is counted alone. Runs of seven words are added up bitwise, and their counts are summed in the lanes of
 64-bit numbers. That makes one aggregated row per run. No value may be nullable: null checks would take the

@@ -115,6 +115,21 @@ def test_a_typing_error_anywhere_in_a_line_is_found(spark):
     assert in_order(dedup_lines(documents(spark, texts)), "text") == [texts[0], ""]
 
 
+def test_one_added_dropped_or_mistyped_word_is_found_at_every_length(spark):
+    # The edits are made up for the test.
+    pairs = []
+    for count in range(1, 65):
+        for place in {0, count // 2, count}:
+            for kind in ("added", "dropped", "mistyped"):
+                words = prose(f"{count} {place} {kind}", count + 6)
+                words = ["".join(words[:7]), *words[7:]]
+                line, longer = " ".join(words), " ".join([*words[:place], "i", *words[place:]])
+                mistyped = f"{line[:place]}l{line[place + 1 :]}"
+                pairs.append({"added": (line, longer), "dropped": (longer, line), "mistyped": (line, mistyped)}[kind])
+    texts = ["\n".join(lines) for lines in zip(*pairs, ("Read more", "Read moore"))]
+    assert in_order(dedup_lines(documents(spark, texts)), "text") == [texts[0], ""]
+
+
 def test_a_very_long_line_meets_its_edited_copy(spark):
     words = prose("long", 20_000)
     cleaned = dedup_lines(documents(spark, [" ".join(words), f"Kept.\n{edited(words, 3, 1)}"]))
