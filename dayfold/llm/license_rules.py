@@ -14,10 +14,11 @@ CATEGORIES = ("public-domain", "permissive", "copyleft", "unknown", "no-derivati
 
 UNKNOWN_SENTENCE = "unknown"
 
-# A sentence is about legal terms only if it holds one of these.
+# Whatever SENTENCES or SETS_TERMS match holds one of these, so other sentences need not be tried. They are sought
+# before normalising, when anything may stand between two words, so each must lie within one word.
 LEGAL_WORDS = (
-    "cc by", "cc-by", "cc0", "commons", "copyright", "gpl", "liable", "licen", "permission", "public domain",
-    "redistribut", "reserved", "warrant",
+    "copy", "distribut", "domain", "endorse", "identifier", "liable", "licen", "permission", "provided", "reserved",
+    "subject", "under",
 )
 
 # Words by which an unrecognised sentence sets terms of its own.

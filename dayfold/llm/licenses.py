@@ -70,10 +70,13 @@ def scan_licenses(
 
 
 def sentence_identifiers(text: Column, sentences: Sequence[Sentence] = SENTENCES) -> Column:
-    """The identifiers of a text's legal sentences, in order. A text without a legal word is not even split."""
+    """The identifiers of a text's legal sentences, in order.
+
+    A text without a legal word is not even split, unless there are own ``sentences``, which may do without one.
+    """
 
     def is_legal(lowered: Column) -> Column:
-        return reduce(or_, map(lowered.contains, LEGAL_WORDS))
+        return reduce(or_, map(lowered.contains, LEGAL_WORDS)) if set(sentences) <= set(SENTENCES) else F.lit(True)
 
     def identify(sentence: Column) -> Column:
         known = [*sentences, Sentence(UNKNOWN_SENTENCE, SETS_TERMS)]

@@ -63,6 +63,32 @@ def test_own_sentences_and_rules_can_be_given(spark):
     assert in_order(scanned, "sentence_ids", "licenses") == [(["ask", "pay"], ["Own"]), (["pay", "ask"], [])]
 
 
+def test_skipping_sentences_without_legal_words_changes_no_result(spark, monkeypatch):
+    terse = {
+        "Released under Apache 2.0.": "names-Apache-2.0",
+        "Distributed under BSD-3-Clause.": "names-BSD-3-Clause",
+        "Released under MIT.": "names-MIT",
+        "Subject\nto the MPL 2.0.": "names-MPL-2.0",
+        "Identifier: ISC": "names-ISC",
+        "Placed in the public\n * domain.": "public-domain",
+        'The software is provided "as is".': "as-is",
+        'Distributed on an "AS IS" basis.': "as-is",
+        "You may obtain a copy of the terms.": "where-to-find",
+        "No name may be used to endorse or promote products derived from this software without it.": "bsd-endorsement",
+        "In no event shall we be liable.": "no-liability",
+    }
+    docs = documents(spark, [*terse, *(text for text in EXPECTED if len(text or "") < 2000)])
+    found = in_order(scan_licenses(docs), "sentence_ids")
+    assert found[: len(terse)] == [[identifier] for identifier in terse.values()]
+    monkeypatch.setattr("dayfold.llm.licenses.LEGAL_WORDS", ("",))
+    assert in_order(scan_licenses(docs), "sentence_ids") == found
+
+
+def test_own_sentences_need_no_legal_word(spark):
+    own = [Sentence("ask", "ask us first")], [Rule("Own", "proprietary", "ask")]
+    assert in_order(scan_licenses(documents(spark, ["Ask us first."]), *own), "licenses") == [["Own"]]
+
+
 def test_the_corpus_notices_are_all_found_and_nothing_else(spark, data_root):
     names = {"Apache": "Apache-2.0", "MIT Lic": "MIT", "GNU Gen": "GPL-3.0-only", "BY-NC": "CC-BY-NC-4.0"}
     folder = str(data_root / "sf0.01")
