@@ -8,8 +8,10 @@ restored to a folder to replay loads.
 from __future__ import annotations
 
 import posixpath
+import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import closing
 from itertools import groupby
 
 import pyarrow as pa
@@ -21,7 +23,7 @@ from dayfold.functions.amounts import count_total
 from dayfold.operators.joins import broadcast_if_small
 from dayfold.operators.partitioning import spread
 from dayfold.sources.delimited import header_columns, holds_header
-from dayfold.sources.filesystem import arrow_folder
+from dayfold.sources.filesystem import OwnFolder, arrow_folder
 from dayfold.sources.stage import with_delivery
 
 _LEAVES_FOLDER = r"^/|(^|/)\.\.(/|\z)"
@@ -29,6 +31,8 @@ _LEAVES_FOLDER = r"^/|(^|/)\.\.(/|\z)"
 # With a header of a kilobyte or two each, this many files make a broadcast of some tens of megabytes.
 _BROADCAST_HEADERS = 20_000
 
+_COPY_BYTES = 8 * 1024 * 1024
+
 
 def archived_record_counts(archive: DataFrame) -> DataFrame:
     """One row per archived delivery with its records, ragged ones too: ``feed, calc_dt, raw_rows``."""
@@ -72,8 +76,44 @@ def restore_stage(archive: DataFrame, folder: str) -> None:
 
 
 def write_lines(lines: DataFrame, folder: str, order: str) -> None:
-    """Write each ``line_text`` to the file of its ``file_path`` under ``folder``, in ``order``."""
-    _write_files(lines, folder, F.col(order), F.concat("line_text", F.lit("\n")), lacks_first_line=F.lit(False))
+    """Write each ``line_text`` to the file of its ``file_path`` under ``folder``, in ``order``.
+
+    Files may be of any size: many tasks sort and write a file's parts, and its one writer only joins their bytes.
+    Each attempt writes under a new name and a file gets its own only when complete, so a retried task is harmless.
+    """
+    file_system, root = arrow_folder(lines.sparkSession, folder)
+
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (path, number), chunks in groupby(runs(batches), key=lambda run: run[:2]):
+            part = f"{scratch}/{uuid.uuid4().hex}"
+            with file_system.open_output_stream(part) as output:
+                for *_, content in chunks:
+                    output.write(content)
+            yield pa.RecordBatch.from_pylist([{"file_path": path, "number": number, "part": part}])
+
+    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for path, parts in groupby(rows, key=lambda row: row["file_path"]):
+            unfinished = f"{scratch}/{uuid.uuid4().hex}"
+            with file_system.open_output_stream(unfinished) as output:
+                for row in parts:
+                    with file_system.open_input_stream(row["part"]) as part:
+                        shutil.copyfileobj(part, output, _COPY_BYTES)
+            file_system.create_dir(posixpath.dirname(f"{root}/{path}"))
+            file_system.move(unfinished, f"{root}/{path}")
+        yield from ()
+
+    runs = _file_runs("number")
+    ordered = lines.repartitionByRange("file_path", order).sortWithinPartitions("file_path", order).select(
+        _checked_path(),
+        F.spark_partition_id().alias("number"),
+        F.concat("line_text", F.lit("\n")).cast("binary").alias("content"),
+    )
+    with closing(OwnFolder(lines.sparkSession, folder)) as own:
+        _, scratch = arrow_folder(lines.sparkSession, own.location)
+        written = ordered.mapInArrow(write_parts, "file_path string, number bigint, part string")
+        by_file = written.repartition("file_path").sortWithinPartitions("file_path", "number")
+        by_file.mapInArrow(join_parts, "file_path string").write.format("noop").mode("append").save()
 
 
 def _write_files(lines: DataFrame, folder: str, order: Column, content: Column, lacks_first_line: Column) -> None:
@@ -83,14 +123,7 @@ def _write_files(lines: DataFrame, folder: str, order: Column, content: Column,
     its name only when it is complete, which makes a retried task harmless.
     """
     file_system, root = arrow_folder(lines.sparkSession, folder)
-
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, pa.Buffer]]:
-        """Each run of one file's lines in a batch: the file, whether lines are missing before, and the bytes."""
-        for batch in batches:
-            bounds = [0, *pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()]
-            joined = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["content"].cast(pa.binary())), b"")
-            for start, content in zip(bounds, joined):
-                yield batch["file_path"][start].as_py(), batch["after_gap"][start].as_py(), content.as_buffer()
+    chunks = _file_runs("after_gap")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, parts in groupby(chunks(batches), key=lambda chunk: chunk[0]):
@@ -104,9 +137,27 @@ def _write_files(lines: DataFrame, folder: str, order: Column, content: Column,
             file_system.move(unfinished, f"{root}/{path}")
         yield from ()
 
-    outside = F.raise_error(F.concat(F.lit("An archived path leaves the stage folder: "), "file_path"))
     lines.repartition("file_path").sortWithinPartitions("file_path", order).select(
-        F.when(F.col("file_path").rlike(_LEAVES_FOLDER), outside).otherwise(F.col("file_path")).alias("file_path"),
+        _checked_path(),
         lacks_first_line.alias("after_gap"),
         content.cast("binary").alias("content"),
     ).mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
+
+
+def _file_runs(mark: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]:
+    """A local function travels with the job, so executors need not have the library installed."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each run of one file's lines in a batch: the file, the ``mark`` of its first line, and the bytes."""
+        for batch in batches:
+            bounds = [0, *pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()]
+            joined = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["content"].cast(pa.binary())), b"")
+            for start, content in zip(bounds, joined):
+                yield batch["file_path"][start].as_py(), batch[mark][start].as_py(), content.as_buffer()
+
+    return runs
+
+
+def _checked_path() -> Column:
+    outside = F.raise_error(F.concat(F.lit("An archived path leaves the stage folder: "), "file_path"))
+    return F.when(F.col("file_path").rlike(_LEAVES_FOLDER), outside).otherwise(F.col("file_path")).alias("file_path")

@@ -9,8 +9,9 @@ from dayfold.errors import MissingStage
 from dayfold.functions.column_types import parse_columns
 from dayfold.operators.dedup import latest_rows
 from dayfold.session import local_frame
-from dayfold.sources.archive import archived_headers, archived_lines, restore_stage
+from dayfold.sources.archive import archived_headers, archived_lines, restore_stage, write_lines
 from dayfold.sources.delimited import inspect_files, load_by_name, numbered_by_file
+from dayfold.sources.filesystem import OwnFolder
 from dayfold.sources.stage import Stage, day_folder
 from tests.helpers import MON, TUE, WED, bag, executed_plan, put
 
@@ -119,6 +120,25 @@ def test_a_restored_archive_has_the_same_bytes_and_lines(spark, tmp_path, config
     assert bag(restored) == bag(archived_lines(archive).where("line_text != ''"), *restored.columns)
 
 
+def test_a_large_file_is_written_in_parts_that_join_in_order(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    part_sizes, close = [], OwnFolder.close
+
+    def measure_and_close(own: OwnFolder) -> None:
+        part_sizes.extend(part.stat().st_size for part in Path(own.location).iterdir())
+        close(own)
+
+    monkeypatch.setattr(OwnFolder, "close", measure_and_close)
+    files = {"day/large.csv": [f"{number}|é\r" for number in range(20_000)], "day/small.csv": ["id", "", "1"]}
+    rows = [(path, 3 * number, line) for path, lines in files.items() for number, line in enumerate(lines)]
+    write_lines(local_frame(spark, reversed(rows), ARCHIVE_COLUMNS), str(tmp_path), "line_no")
+
+    for path, lines in files.items():
+        assert (tmp_path / path).read_bytes() == "".join(f"{line}\n" for line in lines).encode()
+    assert part_sizes and max(part_sizes) < sum(part_sizes) / 4
+    assert [path.name for path in tmp_path.iterdir()] == ["day"]
+
+
 def test_a_record_does_not_become_the_header_of_a_file_whose_first_line_is_missing(spark, stage):
     restore_stage(local_frame(spark, [("2025_06/2025_06_04/a.csv", 2, "1|x")], ARCHIVE_COLUMNS), stage.folder)
     assert set(bag(stage.files().lines(), "columns")) == {(None,)}
