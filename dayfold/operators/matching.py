@@ -66,7 +66,8 @@ def best_matches(
     namesakes = named.groupBy(candidate_name).agg(F.min(F.struct("*")).alias("match"), F.count("*").alias("tied"))
     offers = _lookup_keys(namesakes, candidate_name, min_typo_length, seeking=False).groupBy(*FINGERPRINT).agg(*fewest)
     sought = _lookup_keys(rows.select(name).distinct(), name, min_typo_length, seeking=True)
-    found = join_null_safe(sought, offers, FINGERPRINT)
+    # Spark sizes the keys as if each name had one, and would broadcast a hundred times what it expects.
+    found = join_null_safe(sought, offers.hint("merge"), FINGERPRINT)
     per_rule = found.groupBy(name, "rule").agg(*fewest)
     best = per_rule.groupBy(name).agg(F.min(F.struct("rule", "match", "tied")).alias("best"))
 

@@ -1,11 +1,12 @@
 """Name matching, against comparing every pair. All company names are made up."""
 
 import random
+import re
 
 from dayfold.operators.matching import MIN_TYPO_LENGTH, best_matches
 from dayfold.queries.learning import client_name_matching
 from dayfold.session import local_frame
-from tests.helpers import bag
+from tests.helpers import bag, executed_plan
 
 
 def match(spark, names: list, candidates: list):
@@ -64,3 +65,8 @@ def test_typing_errors_can_be_forgiven_in_short_names_too(spark):
     candidates = local_frame(spark, [(1, "Akme")], "id int, name string")
     matched = [best_matches(rows, "own", candidates, "id", "name", shortest).first().id for shortest in (4, 5)]
     assert matched == [1, None]
+
+
+def test_lookup_keys_are_not_broadcast_however_small_the_names_look(spark):
+    plan = executed_plan(match(spark, ["Quillon Foods"], ["Quillon Fods", "Embervale Haulage"]))
+    assert re.findall(r"(\w+Join)\b.*_fingerprint_high", plan) == ["SortMergeJoin"]
