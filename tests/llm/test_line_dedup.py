@@ -4,6 +4,7 @@ from functools import cache
 from itertools import zip_longest
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dayfold.llm import edit_candidates
@@ -134,3 +135,18 @@ def test_a_very_long_line_meets_its_edited_copy(spark):
     words = prose("long", 20_000)
     cleaned = dedup_lines(documents(spark, [" ".join(words), f"Kept.\n{edited(words, 3, 1)}"]))
     assert in_order(cleaned, "text") == [" ".join(words), "Kept."]
+
+
+def test_the_text_of_unrelated_lines_is_stored_only_once(spark, monkeypatch):
+    write, stored_lines = DataFrameWriter.parquet, []
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        table = spark.read.parquet(path)
+        if "string" in dict(table.dtypes).values():
+            stored_lines.append(table.count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    lines = [" ".join(prose(number, 12)) for number in range(30)]
+    assert in_order(dedup_lines(documents(spark, lines)), "text") == lines
+    assert sum(stored_lines) == len(lines)
