@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _MORE_THAN_ANY_JOB_HAS = 100_000_000
+_ROWS_WORTH_A_FILE = 10_000
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
@@ -20,11 +22,15 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
 def clustered_by_day(scan: DataFrame) -> DataFrame:
     """Arrange a scan so that writing it by day gives few, well-sized files.
 
-    Rebalancing splits a large day over tasks by size. It would also merge all days of a small scan into
-    one task that creates their files one by one, so those are dealt out over the cores instead.
+    Splits that hold enough rows of each of their days on average are written as they are, without a shuffle.
+    Otherwise rebalancing splits a large day over tasks by size. It would also merge all days of a small scan
+    into one task that creates their files one by one, so those are dealt out over the cores instead.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, "calc_dt") if scan.rdd.getNumPartitions() <= 2 else scan.hint("rebalance", "calc_dt")
+    if scan.rdd.getNumPartitions() <= 2:
+        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, "calc_dt")
+    files = scan.select(F.spark_partition_id().alias("split"), "calc_dt").groupBy("split", "calc_dt").count()
+    rows_per_file = files.agg(F.avg("count")).first()[0] or 0
+    return scan if rows_per_file >= _ROWS_WORTH_A_FILE else scan.hint("rebalance", "calc_dt")
 
 
 def without_partitioning(rows: DataFrame) -> DataFrame:

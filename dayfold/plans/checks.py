@@ -19,7 +19,7 @@ from dayfold.plans.history import is_carried, undelivered_rows
 from dayfold.plans.ledger import finished_deliveries, is_finished, open_ledger
 from dayfold.session import cut_lineage, local_frame
 from dayfold.sources.stage import Delivery, history_table
-from dayfold.sources.warehouse import BY_DAY, Warehouse
+from dayfold.sources.warehouse import BY_DAY, Warehouse, catalog_name
 
 QUALITY_RESULTS = "quality_results"
 COUNT_RESULTS = "count_results"
@@ -84,15 +84,11 @@ def reconcile_loaded_feeds(
     settings = settings or FeedSettings.stored_in(warehouse)
     loaded = finished_deliveries(snapshot_at(open_ledger(warehouse), calc_dt)).distinct()
     loaded = loaded if feeds is None else loaded.where(F.col("feed").isin(*feeds))
-    tables = set(map(warehouse.identifier, warehouse.tables()))
-
-    def has_table(delivery: Delivery) -> bool:
-        return not tables.isdisjoint(map(warehouse.identifier, (delivery.raw_table, delivery.hist_table)))
 
     def count(delivery: Delivery) -> tuple:
         return _count_stored(warehouse, delivery, settings.carry(delivery.feed, across_gaps))
 
-    counts = in_parallel(warehouse.spark, count, filter(has_table, map(Delivery._make, loaded.toLocalIterator())))
+    counts = in_parallel(warehouse.spark, count, _with_a_table(warehouse, loaded, calc_dt))
     counted = loaded.join(local_frame(warehouse.spark, counts, _COUNT_COLUMNS), "feed", "left").fillna(False)
     status = (
         F.when(~F.col("has_hist"), "HIST_MISSING")
@@ -112,6 +108,13 @@ def reconcile_loaded_feeds(
     return results
 
 
+def _with_a_table(warehouse: Warehouse, loaded: DataFrame, calc_dt: date) -> list[Delivery]:
+    """The ``loaded`` deliveries that have a RAW table or a history. The catalog bounds their number."""
+    endings = Delivery("", calc_dt).raw_table.lower(), history_table("").lower()
+    feeds = {table.removesuffix(ending) for table in warehouse.tables() for ending in endings if table.endswith(ending)}
+    return [Delivery(*row) for row in loaded.where(catalog_name(F.col("feed")).isin(feeds)).collect()]
+
+
 def _count_stored(warehouse: Warehouse, delivery: Delivery, carry: Carry) -> tuple:
     has_raw, has_hist = warehouse.exists(delivery.raw_table), warehouse.exists(delivery.hist_table)
     known, parts = (delivery.feed, bool(carry.keys), has_raw, has_hist), {}

@@ -14,7 +14,7 @@ from dayfold.plans.checks import COUNT_RESULTS, reconcile_loaded_feeds
 from dayfold.plans.feeds import FeedSettings
 from dayfold.plans.history import promote_history
 from dayfold.plans.ingest import RAW_LOADED, LoadRun
-from dayfold.plans.ledger import LEDGER
+from dayfold.plans.ledger import LEDGER, LedgerEntry, record
 from dayfold.plans.widening import widen_history
 from dayfold.session import local_frame
 from dayfold.sources.stage import Delivery
@@ -269,3 +269,16 @@ def test_load_types_follow_the_history_or_else_the_overrides_in_force(spark):
     assert types("VANS", MON, None) == ["decimal(2,0)", "decimal(9,2)"]
     assert types("VANS", MON, history) == ["bigint", "decimal(3,1)"]
     assert types("VANS", MON, history, replace(settings, headroom=4)) == ["bigint", "decimal(7,1)"]
+
+
+def test_feeds_without_tables_are_reported_without_being_looked_up_one_by_one(spark, warehouse, monkeypatch):
+    stored, absent = ["CARS", "TOLL-É 𠀀"], ["ABSENT", "ABSENT-2", "ABSENT.3"]
+    record(warehouse, [LedgerEntry(Delivery(feed, MON), "@test", ["a.csv"], True, True) for feed in stored + absent])
+    warehouse.replace(Delivery(stored[0], MON).raw_table, spark.range(2))
+    snapshot = local_frame(spark, [(1, MON)], "id int, calc_dt date")
+    warehouse.replace_days(Delivery(stored[1], MON).hist_table, snapshot, [])
+    identifier, looked_up = Warehouse.identifier, []
+    monkeypatch.setattr(Warehouse, "identifier", lambda self, table: looked_up.append(table) or identifier(self, table))
+    expected = [(stored[0], 2, 0, None, "HIST_MISSING"), (stored[1], None, 0, 1, "RAW_MISSING")]
+    assert counts(warehouse, MON) == bag(expected + [(feed, None, 0, None, "HIST_MISSING") for feed in absent])
+    assert not [table for table in looked_up if table.startswith("ABSENT")]

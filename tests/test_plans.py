@@ -14,6 +14,7 @@ from dayfold.operators.joins import broadcast_if_small, join_table, missing_keys
 from dayfold.operators.merge import upserted
 from dayfold.operators.nesting import nest_children
 from dayfold.operators.ordering import top_rows
+from dayfold.operators.partitioning import clustered_by_day
 from dayfold.operators.snapshots import replay_changes, snapshot_at
 from dayfold.plans.mappings.rows import group_by_clause, mapped_rows
 from dayfold.plans.mappings.spec import parse_mapping
@@ -113,3 +114,9 @@ def test_aging_reads_five_invoice_columns_and_shuffles_each_table_once(spark, da
     (read,) = re.findall(r"FileScan parquet \[([^\]]*)\].*invoice_hist", plan)
     assert len(read.split(",")) == 5
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize(("days", "is_shuffled"), [(2, False), (200, True)])
+def test_a_history_is_shuffled_by_day_only_if_its_files_would_be_small(spark, days, is_shuffled):
+    history = spark.range(80_000, numPartitions=4).withColumn("calc_dt", F.expr(f"DATE'{MON}' + int(id % {days})"))
+    assert ("Exchange" in executed_plan(clustered_by_day(history))) == is_shuffled
