@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayfold.concurrency import side_by_side
 from dayfold.fleet.documents import (
     DOCUMENT_COLUMNS,
     PAGE_COLUMNS,
@@ -41,16 +43,28 @@ def stream_documents(assets: DataFrame, tables: Tables, warehouse: Warehouse, ta
 
 
 def add_documents(tables: Tables, warehouse: Warehouse, table: str, assets: DataFrame, batch_id: int) -> None:
-    """Store the documents of one batch of asset rows."""
-    days, inputs, receivables = business_dates(assets), DocumentInputs.read(tables), receivables_table(table)
-    if new_days := set(days) - set(warehouse.days(receivables)):
-        warehouse.replace_days(receivables, receivable_pages(inputs.on(new_days).invoices), new_days)
+    """Store the documents of one batch of asset rows. If only one of the two tables gets written, run it again."""
+    days, inputs = side_by_side(warehouse.spark, partial(business_dates, assets), partial(DocumentInputs.read, tables))
+    side_by_side(
+        warehouse.spark,
+        partial(_add_bodies, warehouse, table, inputs.on(days)._replace(assets=assets), days, batch_id),
+        partial(_add_receivables, warehouse, receivables_table(table), inputs, days),
+    )
+
+
+def _add_receivables(warehouse: Warehouse, table: str, inputs: DocumentInputs, days: list[date]) -> None:
+    if new_days := set(days) - set(warehouse.days(table)):
+        warehouse.replace_days(table, receivable_pages(inputs.on(new_days).invoices), new_days)
+
+
+def _add_bodies(warehouse: Warehouse, table: str, inputs: DocumentInputs, days: list[date], batch_id: int) -> None:
+    assets = inputs.assets
     if set(days) & set(warehouse.days(table)):
         earlier = warehouse.read(table).where(F.col("calc_dt").isin(days) & (F.col("batch_id") < batch_id))
         known = _fingerprinted(earlier, F.variant_get("asset_json", "$.ASSET_DATA", "variant")).select(*FINGERPRINT)
         arrived = _fingerprinted(assets, F.to_variant_object(F.struct("*")))
         assets = arrived.join(known, list(FINGERPRINT), "left_anti").drop(*FINGERPRINT)
-    documents = document_bodies(inputs.on(days)._replace(assets=assets))
+    documents = document_bodies(inputs._replace(assets=assets))
     warehouse.overwrite(table, documents.withColumn("batch_id", F.lit(batch_id)), _BY_DAY_AND_BATCH)
 
 

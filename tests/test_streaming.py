@@ -3,13 +3,14 @@
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dayfold.fleet.document_stream import stream_documents
-from dayfold.fleet.documents import Documents, document_bodies, receivable_pages
+from dayfold.fleet.document_stream import add_documents, stream_documents
+from dayfold.fleet.documents import Documents, document_bodies, receivable_pages, receivables_table
 from dayfold.fleet.tables import ASSETS, CLIENTS, FUNDING_LOOKUP, INVOICES, LEASES
 from dayfold.session import local_frame
 from dayfold.sources.warehouse import Warehouse
@@ -135,3 +136,17 @@ def test_streamed_documents_equal_those_built_at_once_though_asset_rows_repeat(s
     at_once = Documents(document_bodies(fleet), receivable_pages(fleet.invoices))
     shown = ("calc_dt", "fleetco_id", "to_json(asset_json)", "receivables_count")
     assert bag(streamed.with_sums(), *shown) == bag(at_once.with_sums(), *shown)
+
+
+def test_a_batch_writes_its_documents_and_receivables_side_by_side(spark, warehouse, monkeypatch):
+    fleet = small_fleet(spark)
+    by_name = dict(zip((ASSETS, CLIENTS, LEASES, INVOICES, FUNDING_LOOKUP), fleet))
+    both_writing, written = Barrier(2, timeout=60), []
+
+    def wait_for_the_other_write(_, table, *arguments):
+        both_writing.wait()
+        written.append(table)
+
+    monkeypatch.setattr(Warehouse, "overwrite", wait_for_the_other_write)
+    add_documents(SimpleNamespace(spark=spark, read=by_name.get), warehouse, "documents", fleet.assets, 0)
+    assert sorted(written) == ["documents", receivables_table("documents")]
