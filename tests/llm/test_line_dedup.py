@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dayfold.llm import edit_candidates
 from dayfold.llm.line_dedup import dedup_lines, normalised
 from dayfold.llm.simhash import MIN_WORDS_TO_ABSTAIN, simhashes
-from dayfold.session import local_frame
+from dayfold.session import local_frame, scratch_tables
 from tests.llm.helpers import documents, edited, in_order, least_reachable, prose
 
 
@@ -150,3 +150,55 @@ def test_the_text_of_unrelated_lines_is_stored_only_once(spark, monkeypatch):
     lines = [" ".join(prose(number, 12)) for number in range(30)]
     assert in_order(dedup_lines(documents(spark, lines)), "text") == lines
     assert sum(stored_lines) == len(lines)
+
+
+def candidates(spark, groups: list[list[str]]) -> set[frozenset[str]]:
+    """The pairs of lines from different groups that the search proposes at one edit in ten characters."""
+    lines = [(line, group) for group, members in enumerate(groups) for line in members]
+    rows = [(node, group, line, len(line)) for node, (line, group) in enumerate(lines)]
+    table = local_frame(spark, rows, "node long, group long, line string, length int")
+    with scratch_tables(spark) as store:
+        pairs = edit_candidates.edit_candidates(
+            table.drop("group"), table.drop("line"), lambda length: F.floor(length / 10).cast("int"), store
+        )
+        return {frozenset((lines[pair.node][0], lines[pair.other][0])) for pair in pairs.collect()}
+
+
+def test_each_place_is_searched_once_and_in_a_short_stretch(spark, monkeypatch):
+    places, seen = edit_candidates._places, []
+
+    def measured(*arguments):
+        rows = places(*arguments)
+        seen.append(rows.selectExpr("count(*) - count(DISTINCT node, place)", "max(length(text))").first())
+        return rows
+
+    monkeypatch.setattr(edit_candidates, "_places", measured)
+    repetitive = ["la " * 2000, "la " * 2100]
+    lines = [" ".join(prose(count, count)) for count in range(20, 60)] + repetitive
+    assert candidates(spark, [[line] for line in lines]) == {frozenset(repetitive)}
+    [(repeated_places, longest_stretch)] = seen
+    assert repeated_places == 0
+    assert longest_stretch < 200
+
+
+def test_a_shared_piece_with_too_many_edits_after_it_is_no_candidate(spark):
+    # The edits are made up for the test.
+    line = " ".join(prose(0, 40))[:150]
+    lookalikes = [f"{line[:9]}{'é' * edits}{line[9 + edits : 18]}é{line[19:27]}é{line[28:36]}" for edits in (1, 2)]
+    within, beyond = (start.ljust(149, "0") for start in lookalikes)
+    assert candidates(spark, [[line], [within, beyond]]) == {frozenset((line, within))}
+
+
+@pytest.mark.parametrize("characters_per_cell", [10_000, 200_000])
+def test_the_only_unchanged_piece_is_found_however_far_it_moved(spark, monkeypatch, characters_per_cell):
+    # The edits are made up for the test. Each replaces the middle character of a piece by none, one or two others.
+    monkeypatch.setattr(edit_candidates, "_CHARACTERS_PER_CELL", characters_per_cell)
+    line, edits = " ".join(prose(0, 300))[:1200], 120
+    copies = set()
+    for kept in range(edits + 1):
+        forward = min(kept, edits - kept)
+        for before in ([""] * kept, ["é𠀀"] * forward + ["é"] * (kept - forward)):
+            characters = list(line)
+            characters[4 : 9 * (edits + 1) : 9] = [*before, line[9 * kept + 4], *[""] * (edits - kept)]
+            copies.add("".join(characters))
+    assert candidates(spark, [sorted(copies), [line]]) == {frozenset((line, copy)) for copy in copies}
