@@ -1,11 +1,12 @@
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from dayfold.llm.linking import LinkTest, linked_groups
+from dayfold.llm.linking import LinkTest, joined_groups, linked_groups
 from dayfold.llm.prefix_sums import with_sum_before
 from dayfold.session import local_frame, scratch_tables
-from tests.llm.helpers import least_reachable
+from tests.llm.helpers import in_order, least_reachable
 
 
 def groups_of(members, values, test: LinkTest) -> dict[int, int]:
@@ -40,6 +41,36 @@ def test_a_large_family_costs_one_comparison_per_member(spark):
     assert comparisons.value < 5000
 
 
+def joined(spark, values: list[int], pairs: dict[tuple[int, int], int], confirm) -> list[int]:
+    """Each value's group once the ``pairs`` of their positions, given with their evidence, are confirmed."""
+    nodes = local_frame(spark, enumerate(values), "node long, content int")
+    rows = [(one, one, other, other, evidence) for (one, other), evidence in pairs.items()]
+    proposed = local_frame(spark, rows, "node long, group long, other long, other_group long, evidence long")
+    alone = nodes.selectExpr("node", "node AS group")
+    with scratch_tables(spark) as store:
+        return in_order(joined_groups(alone, proposed, nodes, LinkTest(confirm, confirm), store), "group")
+
+
+def test_a_family_proposed_pair_by_pair_costs_few_comparisons_per_member(spark):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(one, other):
+        comparisons.add(1)
+        return True
+
+    assert joined(spark, list(range(120)), dict.fromkeys(combinations(range(120), 2), 1), counted) == [0] * 120
+    assert comparisons.value <= 2 * 120
+
+
+def test_no_link_is_lost_where_the_evidence_misleads(spark):
+    values = random.Random(5).sample(range(400), 120)
+    gaps = {(one, other): abs(values[one] - values[other]) for one, other in combinations(range(120), 2)}
+    pairs = {pair: gap if sum(pair) % 40 else 100 - gap for pair, gap in gaps.items() if gap < 40}
+    found = joined(spark, values, pairs, lambda one, other: F.abs(one - other) < 6)
+    assert found == least_reachable(120, lambda one, other: gaps[one, other] < 6)
+
+
 def test_prefix_sums_carry_on_across_the_slices_of_a_hot_group(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(3000).selectExpr("id", "id % 7 AS value", "if(id % 2 = 0, NULL, id % 40) AS team")
