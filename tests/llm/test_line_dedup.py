@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from dayfold.llm import edit_candidates
+from dayfold.llm import edit_candidates, line_dedup
 from dayfold.llm.line_dedup import dedup_lines, normalised
 from dayfold.llm.simhash import MIN_WORDS_TO_ABSTAIN, simhashes
 from dayfold.session import local_frame, scratch_tables
@@ -152,6 +152,24 @@ def test_the_text_of_unrelated_lines_is_stored_only_once(spark, monkeypatch):
     assert sum(stored_lines) == len(lines)
 
 
+def test_a_family_of_loose_copies_is_joined_without_listing_its_pairs(spark, monkeypatch):
+    listed = []
+
+    def counted(*arguments):
+        pairs = edit_candidates.edit_candidates(*arguments)
+        listed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "edit_candidates", counted)
+    words = prose("family", 70)
+    family = [*(edited(words, 5, number) for number in range(120)), " ".join(words)]
+    with_the_same_ends = " ".join([*words[:30], *prose("stranger", 12), *words[42:]])
+    close_copies = [edited(words, 1, f"close {number}") for number in range(60)]
+    cleaned = in_order(dedup_lines(documents(spark, [*family, *close_copies, with_the_same_ends])), "text")
+    assert cleaned == [family[0], *[""] * 180, with_the_same_ends]
+    assert sum(listed) < 3 * len(family)
+
+
 def candidates(spark, groups: list[list[str]]) -> set[frozenset[str]]:
     """The pairs of lines from different groups that the search proposes at one edit in ten characters."""
     lines = [(line, group) for group, members in enumerate(groups) for line in members]
@@ -202,3 +220,25 @@ def test_the_only_unchanged_piece_is_found_however_far_it_moved(spark, monkeypat
             characters[4 : 9 * (edits + 1) : 9] = [*before, line[9 * kept + 4], *[""] * (edits - kept)]
             copies.add("".join(characters))
     assert candidates(spark, [sorted(copies), [line]]) == {frozenset((line, copy)) for copy in copies}
+
+
+@pytest.mark.parametrize("surplus", [0, 17, 40])
+def test_pieces_reach_every_place_that_the_difference_in_length_allows(spark, monkeypatch, surplus):
+    # The edits are made up for the test. They move the only unchanged piece as far as they can either way.
+    monkeypatch.setattr(edit_candidates, "_CHARACTERS_PER_CELL", 500)
+    line, edits = " ".join(prose(0, 100))[:400], 40
+    copies = set()
+
+    def changing_length(by: int, count: int) -> list[str]:
+        return ["é{}" if by > 0 else ""] * abs(by) + ["é"] * (count - abs(by))
+
+    for kept in range(edits + 1):
+        moves = [move for move in range(-kept, kept + 1) if abs(move + surplus) <= edits - kept]
+        for move in (moves[0], moves[-1]):
+            before, after = changing_length(move, kept), changing_length(-move - surplus, edits - kept)
+            characters = list(line)
+            characters[4 : 9 * (edits + 1) : 9] = map(str.format, [*before, "{}", *after], line[4::9])
+            copies.add("".join(characters))
+    shortest_of_their_band = "0" * (10 * (len(line) - surplus) // 11 + 1)
+    found = candidates(spark, [sorted(copies), [line], [shortest_of_their_band]])
+    assert found == {frozenset((line, copy)) for copy in copies}
